@@ -1,0 +1,46 @@
+"""Inputs that have landed as Parquet, read in batch or as a stream, always with a declared schema."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowferry.files import Location
+from rowferry.sources.schemas import SCHEMAS
+
+# Input per micro-batch and core, so that a backlog is worked off in batches that fit the cluster.
+BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def read_table(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    """Read the Parquet file or folder at `path` as the input `kind`, a key of `SCHEMAS`."""
+    return spark.read.schema(SCHEMAS[kind]).parquet(path)
+
+
+def stream_table(spark: SparkSession, kind: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow the Parquet file or folder at `path`. Batches are cut by size unless `files_per_batch` is given."""
+    reader = spark.readStream.schema(SCHEMAS[kind])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    if Location(spark, path).is_file():
+        # A file stream takes folders and patterns only, so name the file by a pattern that matches just it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A folder that holds each input as ``<kind>.parquet``."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, kind: str) -> str:
+        return f"{self.folder}/{kind}.parquet"
+
+    def read(self, kind: str) -> DataFrame:
+        return read_table(self.spark, kind, self.path(kind))
+
+    def stream(self, kind: str, files_per_batch: int | None = None) -> DataFrame:
+        return stream_table(self.spark, kind, self.path(kind), files_per_batch)

@@ -1,0 +1,100 @@
+"""Jobs that pass records on to append-only outputs, each record exactly once."""
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowferry.functions.text import join_names
+from rowferry.operators.envelopes import parse_bodies, parse_headers
+from rowferry.operators.joins import lookup
+from rowferry.operators.latest import latest
+from rowferry.operators.routing import route
+from rowferry.sinks.tables import MergeTable, RecordTable
+from rowferry.sources.landing import Landing
+from rowferry.sources.schemas import COMMIT_ORDER, POSITION, RECORD_SCHEMA
+from rowferry.streaming.rule_state import RuleWatch
+from rowferry.streaming.runner import Pace, consume
+from rowferry.workspace import new_folder
+
+
+class RouteFanOut:
+    """Appends each envelope's listed payload to its sink's folder, under the rule in force when it arrived."""
+
+    def __init__(self, spark: SparkSession, output: str, read_rule_changes: Callable[[], DataFrame]):
+        schema = f"{RECORD_SCHEMA}, sink_table STRING, rule_seq BIGINT, pk STRING, payload MAP<STRING, STRING>"
+        self.routed = RecordTable(spark, f"{output}/routed", schema, "sink_table")
+        self._rules = RuleWatch(read_rule_changes)
+
+    def apply(self, records: DataFrame, token: str) -> None:
+        self.routed.append(route(parse_bodies(records), self._rules.versions(), "seq AS rule_seq"), token)
+
+
+def route_stream(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+    """Fan the feed out into one append-only folder per sink, and list what the folders hold."""
+    landing, output = Landing(spark, data_dir), output or new_folder(spark, "route_stream")
+    fan_out = RouteFanOut(spark, output, partial(landing.read, "rule_changes"))
+    consume(landing, "change_feed", fan_out.apply, output, pace)
+    kept_columns = join_names(F.map_keys("payload")).alias("kept_columns")
+    return fan_out.routed.read().select(*POSITION, "sink_table", "rule_seq", "pk", kept_columns)
+
+
+class TopicRelay:
+    """Publishes every body as a keyless UTF-8 message: envelopes to `clean_topic`, the rest to `dirty_topic`."""
+
+    def __init__(self, spark: SparkSession, output: str, clean_topic: str = "clean_data", dirty_topic: str = "dirty_data"):
+        schema = f"{RECORD_SCHEMA}, topic STRING, msg_key BINARY, msg_value BINARY"
+        self.topics = RecordTable(spark, f"{output}/topics", schema, "topic")
+        self.clean_topic, self.dirty_topic = clean_topic, dirty_topic
+
+    def apply(self, records: DataFrame, token: str) -> DataFrame:
+        """Returns the messages that this batch published."""
+        message = {
+            "topic": F.when(F.col("is_envelope"), self.clean_topic).otherwise(self.dirty_topic),
+            "msg_key": F.lit(None).cast("binary"),
+            "msg_value": F.col("body").cast("binary"),
+        }
+        messages = parse_headers(records.where("body IS NOT NULL")).withColumns(message)
+        return self.topics.added_by(self.topics.append(messages, token))
+
+
+def topic_relay_once(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+    """Relay the feed to a clean and a dirty topic, a folder each, and return the messages that readers see."""
+    output = output or new_folder(spark, "topic_relay_once")
+    relay = TopicRelay(spark, output)
+    consume(Landing(spark, data_dir), "change_feed", relay.apply, output, pace)
+    return relay.topics.read().drop("arrived_at")
+
+
+def _furthest(positions: DataFrame) -> DataFrame:
+    return positions.groupBy("shard").agg(F.max("next_offset").alias("next_offset"))
+
+
+class GroupReader:
+    """Consumes the feed from where a consumer group left off, and keeps the group's `positions` up to date.
+
+    The group's commits are read on the first start only and become version 0 of `positions`. From then
+    on the checkpoint says what is left to read.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, commits: DataFrame, group: str):
+        self.consumed = RecordTable(spark, f"{output}/consumed", f"{RECORD_SCHEMA}, source_table STRING, change_type STRING")
+        self.positions = MergeTable(spark, f"{output}/positions", "shard BIGINT, next_offset BIGINT", _furthest)
+        self.positions.start_from(latest(commits.where(F.col("group_name") == group), ["shard"], COMMIT_ORDER))
+        self._start = self.positions.read_commit(self.positions.log.get(0))
+
+    def apply(self, records: DataFrame, token: str) -> None:
+        due = lookup(records, self._start, ["shard"], POSITION).where("next_offset IS NULL OR log_offset >= next_offset")
+        self.consumed.append(parse_headers(due.where("body IS NOT NULL")), token)
+        self.positions.merge(records.selectExpr("shard", "log_offset + 1 AS next_offset"), token)
+
+
+def change_table_resume(
+    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace(), group: str = "dim_loader"
+) -> DataFrame:
+    """Read the feed from where a consumer group left off, record how far it got, and return the consumed records."""
+    landing, output = Landing(spark, data_dir), output or new_folder(spark, "change_table_resume")
+    reader = GroupReader(spark, output, landing.read("offset_commits"), group)
+    consume(landing, "change_feed", reader.apply, output, pace)
+    return reader.consumed.read()
