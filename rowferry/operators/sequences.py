@@ -1,10 +1,10 @@
 """Windows over each key's history that don't put a hot key into a single task.
 
-A plain ``PARTITION BY key ORDER BY time`` sends all rows of a key to one task. Here the rows are
-thought of as sorted by key hash and order, and cut into pieces of similar size. An ordinary key lies
-within one piece; a hot key spans many, in proportion to its rows, even if they share one timestamp.
-The window runs per key and piece. For the few keys that lie on a cut, a summary of each piece is
-handed to the others as one extra row. The rows themselves are shuffled once.
+A plain ``PARTITION BY key ORDER BY time`` sends all rows of a key to one task. Here a bounded number
+of rows is drawn by hash. A key that is drawn repeatedly is hot, and its history is cut into pieces at
+the drawn rows: the more rows it has, the more pieces, even if they all share one timestamp. Every
+other key is one piece. The window runs per key and piece, and each piece of a hot key gets one extra
+row that sums up the other pieces. So the result is exact, and the rows themselves are shuffled once.
 
 Keys compare null-safely. Nulls come first in `order`, and rows that tie in it count in any order.
 """
@@ -16,29 +16,34 @@ from pyspark.sql import functions as F
 
 from rowferry.workspace import materialize, shuffle_partitions
 
-MAX_CUTS = 4096
-_CUTS_PER_PARTITION = 8
+MAX_DRAWS = 1 << 14
+_DRAWS_PER_PARTITION = 16
 
 
-def _choose_cuts(rows: DataFrame, place: Sequence[Column]) -> Column:
-    """A sorted array literal with the places of at most `MAX_CUTS` rows, each the winner of a draw by hash."""
-    count = min(shuffle_partitions(rows.sparkSession) * _CUTS_PER_PARTITION, MAX_CUTS)
-    places = rows.select(*place)
+def _draw_cuts(places: DataFrame) -> tuple[Column, int, list[int]]:
+    """The places at which to cut, as a sorted array literal; their number; and the hashes of their keys."""
+    draws = min(shuffle_partitions(places.sparkSession) * _DRAWS_PER_PARTITION, MAX_DRAWS)
     fields = places.columns
-    lot = F.xxhash64(*fields)
-    winners = places.groupBy(F.pmod(F.hash(*fields), count)).agg(*(F.min_by(f, lot).alias(f) for f in fields))
-    cuts = winners.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("cuts"))
-    return F.from_json(F.lit(cuts.select(F.to_json("cuts")).first()[0]), cuts.schema["cuts"].dataType)
-
-
-def _cuts_up_to(cuts: Column, place: Column) -> Column:
-    """How many of the sorted `cuts` are at or before `place`, by binary search."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(MAX_CUTS.bit_length())))
-    return F.aggregate(
-        F.expr(f"array({strides})"),
-        F.lit(0),
-        lambda found, stride: F.when(F.try_element_at(cuts, found + stride) <= place, found + stride).otherwise(found),
-    )
+    lots = places.withColumn("lot", F.xxhash64(*fields)).groupBy(F.pmod("lot", draws))
+    drawn = lots.agg(*(F.min_by(field, "lot").alias(field) for field in fields))
+    hot = drawn.groupBy("key_hash").agg(F.collect_list(F.struct(*fields)).alias("cuts")).where("size(cuts) > 1")
+    all_cuts = F.sort_array(F.flatten(F.collect_list("cuts")))
+    text, count, hot_hashes = hot.agg(F.to_json(all_cuts), F.size(all_cuts), F.collect_list("key_hash")).first()
+    return F.from_json(F.lit(text), hot.schema["cuts"].dataType), count, hot_hashes
+
+
+def _with_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `_is_hot`, and `_piece`: for a hot key the number of cuts up to the row, found by binary search."""
+    types = dict(rows.dtypes)
+    fields = [f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order]
+    placed = rows.selectExpr("*", f"struct(xxhash64({', '.join(keys)}) AS key_hash, {', '.join(fields)}) AS _place")
+    cuts, count, hot_hashes = _draw_cuts(placed.select("_place.*"))
+    pieces = placed.withColumns({"_cuts": cuts, "_is_hot": F.col("_place.key_hash").isin(hot_hashes), "_piece": F.lit(0)})
+    # One projection per step of the search, because a higher-order function would leave generated code.
+    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
+        step = f"if(_is_hot AND try_element_at(_cuts, _piece + {stride}) <= _place, {stride}, 0)"
+        pieces = pieces.withColumn("_piece", F.expr(f"_piece + {step}"))
+    return pieces.drop("_cuts", "_place")
 
 
 def _in_pieces(
@@ -53,20 +58,11 @@ def _in_pieces(
     `summary` aggregates such rows. `handover` turns a window over a key's summaries into what a
     piece must know about the others. Rows get it as `_handover`, or null if their key is in one piece.
     """
-    stored = materialize(rows)
-    types = dict(stored.dtypes)
-    key_hash = F.xxhash64(*keys)
-    place = [key_hash.alias("key_hash")]
-    place += [F.unix_micros(name).alias(name) if types[name] == "timestamp" else F.col(name) for name in order]
-    cuts = _choose_cuts(stored, place)
-    pieces = stored.withColumn("_piece", _cuts_up_to(cuts, F.struct(*place)))
-
-    piece = F.col("_piece")
-    on_a_cut = (F.get(cuts, piece - 1)["key_hash"] == key_hash) | (F.get(cuts, piece)["key_hash"] == key_hash)
-    summaries = pieces.where(on_a_cut).groupBy(*keys, piece).agg(*summary)
-    handovers = summaries.select(*keys, piece, handover(Window.partitionBy(*keys).orderBy(piece)).alias("_handover"))
-
-    within = Window.partitionBy(*keys, piece).orderBy("_is_row", *order)
+    pieces = _with_piece(materialize(rows), keys, order)
+    summaries = pieces.where("_is_hot").groupBy(*keys, "_piece").agg(*summary)
+    handovers = summaries.select(*keys, "_piece", handover(Window.partitionBy(*keys).orderBy("_piece")).alias("_handover"))
+
+    within = Window.partitionBy(*keys, "_piece").orderBy("_is_row", *order)
     merged = pieces.withColumn("_is_row", F.lit(True)).unionByName(handovers, allowMissingColumns=True)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return merged.withColumn("_handover", F.first("_handover").over(so_far)).where("_is_row"), within
