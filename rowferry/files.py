@@ -2,17 +2,23 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system of `path`, with the session's own configuration and credentials, and the path in it."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
 class Location:
-    """A path, resolved with the session's own Hadoop configuration and credentials."""
+    """A file, or a folder whose entries are addressed by relative names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._path = hadoop_path(spark, path)
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path.suffix(f"/{name}")
 
     def is_file(self) -> bool:

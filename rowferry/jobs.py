@@ -8,7 +8,7 @@ from rowferry.plans.loads import backfill, compaction, merges, versions
 from rowferry.plans.monitoring import offsets, traffic, volume
 from rowferry.plans.routing import accounting, outputs
 from rowferry.plans.rules import replays, review, sink_tables, suggestions
-from rowferry.streaming import changelogs, counters, dimension_sync, enrichment, recovery, relays, rule_state
+from rowferry.streaming import changelogs, counters, dimension_sync, enrichment, relays, rule_state
 
 STREAMING_JOBS = (
     dimension_sync.dim_sync_stream,
@@ -82,4 +82,4 @@ BATCH_JOBS = (
     topics.changelog_retractions,
 )
 
-JOBS = {job.__name__: job for job in (*STREAMING_JOBS, recovery.dim_sync_restart, *BATCH_JOBS)}
+JOBS = {job.__name__: job for job in (*STREAMING_JOBS, *BATCH_JOBS)}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.operators.rules import usable
+from rowferry.sizes import collect_bounded
 from rowferry.sources.schemas import SCHEMAS
-from rowferry.workspace import collect_bounded
 
 CATALOG_SCHEMA = f"{SCHEMAS['sink_catalog']}, created_seq BIGINT, sink_extend STRING"
 

@@ -11,16 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.functions.text import empty_as_null
 from rowferry.functions.times import event_time
 from rowferry.operators.latest import latest
 from rowferry.operators.routing import to_cells
 from rowferry.sources.schemas import ARRIVAL, CELL, RECORD_SCHEMA, ROW, SCHEMAS
 
 STAMPED_SCHEMA = f"{SCHEMAS['dim_store']}, {RECORD_SCHEMA}"
-NO_ARRIVAL = ("timestamp(NULL) AS arrived_at", "bigint(NULL) AS shard", "bigint(NULL) AS log_offset")
 
-_STAMP_ORDER = ("arrived_at IS NOT NULL", "written_at", *ARRIVAL)
-STAMP = f"struct({', '.join(_STAMP_ORDER)})"
+_STAMP_COLUMNS = ("written_at", *ARRIVAL)
+STAMP = f"struct(arrived_at IS NOT NULL, {', '.join(_STAMP_COLUMNS)})"
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ class UpsertPolicy:
 
 def stamp_stored(stored: DataFrame) -> DataFrame:
     """Stamp cells that come from outside the feed, such as existing tables."""
-    return stored.selectExpr(*CELL, "val", "written_at", *NO_ARRIVAL)
+    no_arrival = ("timestamp(NULL) AS arrived_at", "bigint(NULL) AS shard", "bigint(NULL) AS log_offset")
+    return stored.selectExpr(*CELL, "val", "written_at", *no_arrival)
 
 
 def stamp_writes(writes: DataFrame, policy: UpsertPolicy = UpsertPolicy()) -> DataFrame:
@@ -47,12 +48,14 @@ def stamp_writes(writes: DataFrame, policy: UpsertPolicy = UpsertPolicy()) -> Da
     if not policy.apply_deletes:
         return to_cells(timed, "written_at", *ARRIVAL)
     cells_or_deletion = "explode_outer(if(change_type = 'delete', NULL, payload)) AS (col, val)"
-    return timed.selectExpr(*ROW, "written_at", *ARRIVAL, cells_or_deletion).withColumn("val", F.expr("nullif(val, '')"))
+    cells = timed.selectExpr(*ROW, "written_at", *ARRIVAL, cells_or_deletion)
+    return cells.withColumn("val", empty_as_null(F.col("val")))
 
 
 def winning_cells(stamped: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """One row per cell, and one per deleted row, within each group of `per`. A null value wins like any other."""
-    return latest(stamped, [*per, *CELL], _STAMP_ORDER)
+    ranked = stamped.selectExpr("*", "arrived_at IS NOT NULL AS _is_write")
+    return latest(ranked, [*per, *CELL], ["_is_write", *_STAMP_COLUMNS]).drop("_is_write")
 
 
 def hide_deleted(winners: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from rowferry.functions.json_text import TEXT, parse_object, sorted_object
 from rowferry.functions.times import micros_between
 from rowferry.operators.cells import hide_deleted, row_images
 from rowferry.operators.joins import lookup
-from rowferry.operators.latest import latest
+from rowferry.operators.latest import latest, per_key
 from rowferry.operators.sequences import with_last_known
 from rowferry.sources.schemas import ARRIVAL
 
@@ -39,7 +39,7 @@ def compact(records: DataFrame, tombstone_retention: timedelta) -> DataFrame:
     """
     keyed = records.where("msg_key IS NOT NULL").distinct()
     last = F.max_by(F.struct("msg_value", "shard", "log_offset", "arrived_at"), F.struct(*ARRIVAL))
-    kept = keyed.groupBy(*TOPIC_KEY).agg(last.alias("last"), (F.count("*") - 1).alias("superseded"))
+    kept = per_key(keyed, TOPIC_KEY, last.alias("last"), (F.count("*") - 1).alias("superseded"))
     topic_ends = records.groupBy("topic").agg(F.max("arrived_at").alias("topic_end"))
     age = micros_between(F.col("last.arrived_at"), F.col("topic_end"))
     return (
@@ -51,8 +51,7 @@ def compact(records: DataFrame, tombstone_retention: timedelta) -> DataFrame:
 
 def retractions(records: DataFrame) -> DataFrame:
     """Spell out each record as the rows that a consumer without state needs: `row_kind` and `image`."""
-    keyed = records.where("msg_key IS NOT NULL").distinct()
-    boxed = keyed.select(*TOPIC_KEY, *ARRIVAL, F.struct("msg_value").alias("sent"))
+    boxed = records.where("msg_key IS NOT NULL").select(*TOPIC_KEY, *ARRIVAL, F.struct("msg_value").alias("sent"))
     paired = with_last_known(boxed, TOPIC_KEY, ARRIVAL, {"sent": "previous"})
     images = paired.selectExpr(
         "topic",

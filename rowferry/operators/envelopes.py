@@ -1,6 +1,5 @@
 """Change envelopes: JSON bodies that name a source `table` and carry the changed row as `data`."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -10,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.json_text import TEXT, TEXT_MAP, parse_object, quote_numbers, text_struct, unquote_numbers
 from rowferry.functions.text import decode_utf8
+from rowferry.operators.joins import lookup
+from rowferry.sizes import input_bytes
 from rowferry.sources.schemas import POSITION
-from rowferry.workspace import input_bytes
 
 # The envelope's text fields, and the columns that they become.
 HEADER_FIELDS = {"database": "source_db", "table": "source_table", "type": "change_type", "ts": "ts"}
@@ -20,8 +20,8 @@ HEADER_FIELDS = {"database": "source_db", "table": "source_table", "type": "chan
 _SCAN_TASK_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 256 << 10
 
-_PLAIN_WORD = r"(?!true$|false$)[A-Za-z_][A-Za-z0-9_-]*"
-_MAX_SEARCHED_WORDS = 8
+# How producers usually begin an envelope: with plain string members, one of which names the table.
+_LEADING_TABLE = r'\A\{\s*+(?:"[^"\\]*+":\s*+"[^"\\]*+",\s*+){0,8}?"table":\s*+"([^"\\]*+)"'
 
 
 def spread_small_input(records: DataFrame) -> DataFrame:
@@ -36,15 +36,19 @@ def spread_small_input(records: DataFrame) -> DataFrame:
 def mentioning(records: DataFrame, words: Sequence[str]) -> DataFrame:
     """Drop, without parsing, records whose body can't hold any of `words` as a whole JSON string.
 
-    A plain word is either spelt out or written with ``\\u00..`` escapes. Other values have more
-    spellings, and searching for many words costs more than it saves; then all records are kept.
+    `words` consist of ASCII letters, ``_`` and ``-``, which JSON either spells out or escapes as ``\\u00..``.
     """
-    if len(words) > _MAX_SEARCHED_WORDS or not all(re.fullmatch(_PLAIN_WORD, word) for word in words):
-        return records
     body = F.col("body")
     return records.where(reduce(or_, (body.contains(f'"{word}"') for word in words), body.contains("\\u00")))
 
 
+def _skip_other_tables(records: DataFrame, tables: DataFrame) -> DataFrame:
+    """Drop the records that plainly name a table outside `tables`. Any that leave a doubt are kept."""
+    named = records.withColumn("_table", F.regexp_extract("body", _LEADING_TABLE, 1))
+    wanted = tables.select("source_table").distinct().selectExpr("source_table AS _table", "true AS _is_wanted")
+    return lookup(named, wanted, ["_table"], ["body"]).where("_is_wanted OR _table = ''").select(records.columns)
+
+
 def _parse(records: DataFrame, body: str, objects: dict[str, str]) -> DataFrame:
     fields = dict.fromkeys(HEADER_FIELDS, TEXT) | objects
     return records.withColumn("_parsed", parse_object(body, fields)).selectExpr(
@@ -55,7 +59,9 @@ def _parse(records: DataFrame, body: str, objects: dict[str, str]) -> DataFrame:
     )
 
 
-def parse_bodies(records: DataFrame, with_old: bool = False, exact_numbers: bool = False) -> DataFrame:
+def parse_bodies(
+    records: DataFrame, with_old: bool = False, exact_numbers: bool = False, tables: DataFrame | None = None
+) -> DataFrame:
     """Parse each `body` once, keeping all rows and columns.
 
     Adds the text columns `source_db`, `source_table`, `change_type` and `ts`, the text map `data`
@@ -64,9 +70,14 @@ def parse_bodies(records: DataFrame, with_old: bool = False, exact_numbers: bool
 
     Spark's parser respells some numbers (1.10 as 1.1, 1e3 as 1000.0). `exact_numbers` keeps them as
     they were sent, at the cost of one more pass over each body.
+
+    Parsing is the largest cost of most jobs. A caller that needs only the envelopes of some tables
+    passes those as the column `source_table` of `tables`, and most other records are dropped unparsed.
     """
     maps = dict.fromkeys(["data", "old"] if with_old else ["data"], TEXT_MAP)
     records = spread_small_input(records)
+    if tables is not None:
+        records = _skip_other_tables(records, tables)
     if not exact_numbers:
         return _parse(records, "body", maps)
     # No body contains its own digest, so that makes a safe mark.
@@ -78,9 +89,9 @@ def parse_bodies(records: DataFrame, with_old: bool = False, exact_numbers: bool
     return parsed.withColumns(restored).drop("_mark", "_quoted")
 
 
-def parse_headers(records: DataFrame, entries: Sequence[str] = ("id",)) -> DataFrame:
+def parse_headers(records: DataFrame, entries: Sequence[str] = ()) -> DataFrame:
     """Like `parse_bodies`, but skips over the payload: `data` is a struct of just the named `entries`."""
-    return _parse(spread_small_input(records), "body", {"data": text_struct(entries)})
+    return _parse(spread_small_input(records), "body", {"data": text_struct(entries or ["_unused"])})
 
 
 def envelope_defect() -> Column:
@@ -100,6 +111,12 @@ def once_per_record(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(*POSITION, *columns).distinct()
 
 
+def drop_redeliveries(rows: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
+    """Like `once_per_record`, for whole rows, which may be wide or hold maps."""
+    # The offset goes first because it alone decides nearly every comparison of the sort.
+    return rows.dropDuplicates(list(reversed(position)))
+
+
 def decode_parked(parked: DataFrame) -> DataFrame:
     """Give raw broker records their `body` as text, dropping those without one."""
     return parked.where(F.col("raw_body").isNotNull()).withColumn("body", decode_utf8(F.col("raw_body")))

@@ -5,21 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.workspace import input_bytes, materialize, shuffle_partitions
-
-BROADCAST_SETTING = "spark.rowferry.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 10 << 20
+from rowferry.sizes import is_small, shuffle_partitions
+from rowferry.workspace import materialize
 
 # A key with more than this share of the rows is hot. There can be at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
 MAX_SALTS = 1000
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether all the files behind `table` together are within the broadcast limit."""
-    return input_bytes(table) <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def _measurable(table: DataFrame) -> DataFrame:
     """A table that comes from large inputs may still be small. Storing it shows its real size."""
     return table if is_small(table) else materialize(table)

@@ -1,17 +1,25 @@
-"""Last write wins, as an aggregation."""
+"""Last write wins, as an aggregation.
+
+Each task reduces its own rows before the shuffle, so a hot key sends one row per task, and
+redelivered rows need no removal beforehand.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep, per `keys`, the whole row that comes last in `order`, a list of columns or SQL expressions.
+def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)``, for aggregates that pick text values.
 
-    Each task reduces its own rows before the shuffle, so a hot key sends one row per task, and
-    redelivered rows need no removal beforehand.
+    Spark computes those by sorting. Keys mostly begin alike, with the name of a table, so the sort
+    is cheaper when a hash comes first and decides nearly every comparison.
     """
-    others = ", ".join(f"`{column}`" for column in rows.columns if column not in keys)
-    winner = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS winner")
-    return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "winner.*")
+    return rows.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep, per `keys`, the whole row that comes last in the columns `order`. The other columns break ties."""
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    return per_key(rows, keys, F.max(F.struct(*order, *others)).alias("_last")).selectExpr(*keys, "_last.*")

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import envelope_defect, mentioning, parse_bodies
+from rowferry.functions.text import empty_as_null
+from rowferry.operators.envelopes import drop_redeliveries, envelope_defect, parse_bodies
 from rowferry.operators.joins import lookup
 from rowferry.operators.rules import usable
 from rowferry.sources.schemas import ARRIVAL, POSITION, ROW
-from rowferry.workspace import collect_bounded
 
 # The value of the rule's key column in the payload; null if it is missing, null or empty.
 KEY_VALUE = "nullif(data[key_column], '')"
@@ -41,25 +41,22 @@ def _project(parsed: DataFrame, rules: DataFrame, how: str, rule_columns: Sequen
     )
 
 
-def route(parsed: DataFrame, rules: DataFrame, *rule_columns: str) -> DataFrame:
-    """The envelopes that have a usable rule, with its `sink_table`, the listed `payload` and the `pk`, if any."""
-    return _project(parsed.where("is_envelope"), rules, "inner", rule_columns)
+def route(records: DataFrame, rules: DataFrame, *rule_columns: str, with_old: bool = False) -> DataFrame:
+    """Parse raw records into the envelopes that have a usable rule, with their `sink_table`, `payload` and `pk`.
 
-
-def writes(records: DataFrame, rules: DataFrame, with_old: bool = False) -> DataFrame:
-    """Parse and route raw records, keeping those with a key. Redelivered rows are still among them."""
-    return route(parse_bodies(records, with_old), rules).where("pk IS NOT NULL")
+    `payload` holds the listed entries, and `pk` may be null. Redelivered rows are still among them.
+    """
+    envelopes = parse_bodies(records, with_old, tables=usable(rules)).where("is_envelope")
+    return _project(envelopes, rules, "inner", rule_columns)
 
 
-def writes_to(sinks: Sequence[str], records: DataFrame, rules: DataFrame) -> DataFrame:
-    """The `writes` of a few sinks. Bodies that name none of their source tables aren't even parsed."""
-    chosen = usable(rules).where(F.col("sink_table").isin(list(sinks)))
-    sources = [row.source_table for row in collect_bounded(chosen.select("source_table"), "rules")]
-    return writes(mentioning(records, sources), chosen)
+def writes(records: DataFrame, rules: DataFrame, with_old: bool = False) -> DataFrame:
+    """Like `route`, but only the envelopes with a key."""
+    return route(records, rules, with_old=with_old).where("pk IS NOT NULL")
 
 
 def triage(parsed: DataFrame, rules: DataFrame, *rule_columns: str) -> DataFrame:
-    """Like `route`, but keeps every record that has a body and adds the `reason` why it can't be applied.
+    """Route parsed records, keeping every one that has a body, with the `reason` why it can't be applied.
 
     `reason` is null for writes, and for envelopes that no usable rule asks for.
     """
@@ -73,7 +70,7 @@ def triage(parsed: DataFrame, rules: DataFrame, *rule_columns: str) -> DataFrame
 
 def distinct_writes(writes: DataFrame, *columns: str) -> DataFrame:
     """Each write once, narrowed to its arrival, its row, its `payload` and `columns`."""
-    return writes.selectExpr(*ARRIVAL, *ROW, "payload", *columns).dropDuplicates(list(POSITION))
+    return drop_redeliveries(writes.selectExpr(*ARRIVAL, *ROW, "payload", *columns))
 
 
 def listed_entries(routed: DataFrame, *columns: str) -> DataFrame:
@@ -90,4 +87,4 @@ def listed_entries(routed: DataFrame, *columns: str) -> DataFrame:
 
 def to_cells(writes: DataFrame, *columns: str) -> DataFrame:
     """The cells of writes: `sink_table`, `pk`, `columns`, `col` and `val`. Empty text clears a cell, like null."""
-    return listed_entries(writes, *ROW, *columns).withColumn("val", F.expr("nullif(val, '')"))
+    return listed_entries(writes, *ROW, *columns).withColumn("val", empty_as_null(F.col("val")))

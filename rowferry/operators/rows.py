@@ -1,8 +1,8 @@
 """Dimension rows over time, with one DataFrame column per dimension column.
 
 Where only a few columns matter, or a write must see its whole row, this is cheaper than cells: there
-is one row per write instead of one per value. Values are boxed in a struct, so that a null box means
-"not named" and a box holding null means "cleared".
+is one row per write instead of one per value. No cell ever holds empty text, so within this module
+empty text stands for a cleared value, and null for a column that the write doesn't name.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,29 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.operators.catalog import sink_layouts
-from rowferry.operators.cells import NO_ARRIVAL
 from rowferry.operators.joins import lookup
-from rowferry.operators.routing import distinct_writes, writes_to
-from rowferry.operators.sequences import with_last_known
+from rowferry.operators.latest import per_key
+from rowferry.operators.routing import writes
+from rowferry.operators.sequences import PIECE, with_last_known
 from rowferry.sources.schemas import ARRIVAL, POSITION, ROW
-from rowferry.workspace import materialize
 
-# Of the `cells` from `with_prior_row`, those that the write sets to another value.
-CHANGED_CELLS = "filter(cells, cell -> cell.is_named AND cell.val IS DISTINCT FROM cell.prior)"
+
+def _sent_value(name: str) -> str:
+    """What a write sets the column to that the SQL expression `name` names."""
+    return f"if(map_contains_key(data, {name}) AND array_contains(names, {name}), coalesce(data[{name}], ''), NULL)"
+
+
+def _after_stored(routed_writes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each stored cell as a write of that one column, without an arrival."""
+    as_writes = stored.selectExpr(*ROW, "array(col) AS names", "map(col, val) AS data")
+    return routed_writes.unionByName(as_writes, allowMissingColumns=True)
 
 
 def column_changes(
     stored: DataFrame, feed: DataFrame, rules: DataFrame, sinks: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """What sets `columns` (plain identifiers) in `sinks`: a row per write, and one without arrival per stored cell."""
-    sent = (
-        f"if(array_contains(names, '{name}') AND map_contains_key(data, '{name}'),"
-        f" struct(nullif(data['{name}'], '') AS val), NULL) AS `{name}`"
-        for name in columns
-    )
-    kept = (f"if(col = '{name}', struct(val), NULL) AS `{name}`" for name in columns)
-    from_store = stored.where(F.col("sink_table").isin(list(sinks))).selectExpr(*ROW, *NO_ARRIVAL, *kept)
-    return writes_to(sinks, feed, rules).selectExpr(*ROW, *ARRIVAL, *sent).unionByName(from_store)
+    is_wanted = F.col("sink_table").isin(list(sinks))
+    changes = _after_stored(writes(feed, rules.where(is_wanted)), stored.where(is_wanted))
+    return changes.selectExpr(*ROW, *ARRIVAL, *(f"{_sent_value(repr(name))} AS `{name}`" for name in columns))
 
 
 def current_rows(
@@ -41,57 +43,54 @@ def current_rows(
 ) -> DataFrame:
     """Every row of `sinks` after all writes, with the text of `columns`. This takes a single shuffle."""
     arrival = f"struct({', '.join(ARRIVAL)})"
-    values = (F.expr(f"max_by(`{name}`.val, nvl2(`{name}`, {arrival}, NULL)) AS `{name}`") for name in columns)
-    return column_changes(stored, feed, rules, sinks, columns).groupBy(*ROW).agg(*values)
+    values = (F.expr(f"nullif(max_by(`{name}`, nvl2(`{name}`, {arrival}, NULL)), '') AS `{name}`") for name in columns)
+    return per_key(column_changes(stored, feed, rules, sinks, columns), ROW, *values)
 
 
 def lookup_as_of(facts: DataFrame, key: str, changes: DataFrame, sink: str, columns: Mapping[str, str]) -> DataFrame:
-    """Add to each fact the `columns` that the row `key` of `sink` had just before the fact arrived.
+    """Each fact once, with the `columns` that the row `key` of `sink` had just before the fact arrived.
 
     `changes` come from `column_changes`, and `columns` maps their columns to the names to add. Facts
     and changes are sorted together per key, so no pair of a fact and an outdated change is ever formed.
     """
-    boxes = {f"_{name}": result for name, result in columns.items()}
-    named = " OR ".join(f"`{name}` IS NOT NULL" for name in columns)
-    history = changes.where(F.col("sink_table") == sink).where(named)
-    timeline = facts.withColumn("_is_change", F.lit(False)).unionByName(
-        history.selectExpr(f"pk AS `{key}`", *ARRIVAL, "true AS _is_change", *(f"`{n}` AS `_{n}`" for n in columns)),
-        allowMissingColumns=True,
+    history = changes.where((F.col("sink_table") == sink) & F.coalesce(*columns).isNotNull()).selectExpr(
+        f"pk AS `{key}`", *ARRIVAL, "true AS _is_change", *(f"`{name}` AS `_{name}`" for name in columns)
     )
-    known = with_last_known(timeline, [key], [*ARRIVAL, "_is_change"], boxes).where("NOT _is_change")
-    return known.selectExpr(*facts.columns, *(f"`{result}`.val AS `{result}`" for result in columns.values()))
+    timeline = facts.withColumn("_is_change", F.lit(False)).unionByName(history, allowMissingColumns=True)
+    carried = {f"_{name}": result for name, result in columns.items()}
+    known = with_last_known(timeline, [key], [*ARRIVAL, "_is_change"], carried).where("NOT _is_change")
+    return known.selectExpr(*facts.columns, *(f"nullif(`{result}`, '') AS `{result}`" for result in columns.values()))
+
 
+def row_changes(feed: DataFrame, rules: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The writes that alter their row, each with that row `before` and `after` it, starting from `stored`.
 
-def with_prior_row(writes: DataFrame, rules: DataFrame, *columns: str, stored: DataFrame | None = None) -> DataFrame:
-    """Let each distinct write see its row as it stood just before, starting from the cells in `stored`.
+    Both are arrays in step with `columns`, the sorted names that the snapshot `rules` list for the
+    sink, and hold empty text where there is no value. `row_known` tells whether the row existed.
+    The arrival, the `change_type` and the `PIECE` of each write are kept.
 
-    Returns the arrival, the row, `columns`, `row_known` and `cells`. The latter has, for each column
-    that the snapshot `rules` list for the sink, its `col`, whether it `is_named` by the write, the
-    `val` sent and the `prior` value. All sinks share one plan: the n-th column of each uses the n-th slot.
+    All sinks share one plan: the n-th column of each is carried along in the n-th slot.
     """
-    layouts = materialize(sink_layouts(rules))
+    layouts = sink_layouts(rules).withColumn("columns", F.sort_array("columns"))
     slots = range(layouts.selectExpr("max(size(columns))").first()[0] or 1)
 
     def with_layout(rows: DataFrame) -> DataFrame:
         return lookup(rows, layouts, ["sink_table"], ["pk", *POSITION], "inner")
 
-    sent = (
-        f"if(map_contains_key(payload, get(columns, {i})),"
-        f" struct(nullif(payload[get(columns, {i})], '') AS val), NULL) AS sent_{i}"
-        for i in slots
-    )
-    timeline = with_layout(distinct_writes(writes, *columns)).selectExpr("* EXCEPT (payload, columns)", *sent)
-    if stored is not None:
-        kept = (F.expr(f"struct(max(if(col = get(columns, {i}), val, NULL)) AS val) AS sent_{i}") for i in slots)
-        first_rows = with_layout(stored.selectExpr("*", *NO_ARRIVAL)).groupBy(*ROW).agg(*kept)
-        timeline = timeline.unionByName(first_rows, allowMissingColumns=True)
-
-    carried = {"exists": "existed"} | {f"sent_{i}": f"prior_{i}" for i in slots}
-    known = with_last_known(timeline.withColumn("exists", F.lit(True)), ROW, ARRIVAL, carried)
-    cells = ", ".join(
-        f"struct(get(columns, {i}) AS col, sent_{i} IS NOT NULL AS is_named, sent_{i}.val AS val, prior_{i}.val AS prior)"
-        for i in slots
+    write_columns = (*ROW, *ARRIVAL, "change_type")
+    changes = writes(feed, rules) if stored is None else _after_stored(writes(feed, rules), stored)
+    timeline = (
+        with_layout(changes)
+        .selectExpr(*write_columns, f"transform(columns, name -> {_sent_value('name')}) AS sent")
+        .selectExpr(*write_columns, "true AS is_row", *(f"get(sent, {i}) AS sent_{i}" for i in slots))
     )
-    return with_layout(known.where("arrived_at IS NOT NULL")).selectExpr(
-        *ARRIVAL, *ROW, *columns, "existed IS NOT NULL AS row_known", f"slice(array({cells}), 1, size(columns)) AS cells"
+    carried = {"is_row": "was_row"} | {f"sent_{i}": f"prior_{i}" for i in slots}
+    before = ", ".join(f"coalesce(prior_{i}, '')" for i in slots)
+    after = ", ".join(f"coalesce(sent_{i}, prior_{i}, '')" for i in slots)
+    compared = with_last_known(timeline, ROW, ARRIVAL, carried).selectExpr(
+        *write_columns,
+        *PIECE,
+        "was_row IS NOT NULL AS row_known",
+        f"stack(1, array({before}), array({after})) AS (before, after)",
     )
+    return with_layout(compared.where("before != after"))

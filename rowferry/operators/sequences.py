@@ -1,113 +1,134 @@
 """Windows over each key's history that don't put a hot key into a single task.
 
-A plain ``PARTITION BY key ORDER BY time`` sends all rows of a key to one task. Here a bounded number
-of rows is drawn by hash. A key that is drawn repeatedly is hot, and its history is cut into pieces at
-the drawn rows: the more rows it has, the more pieces, even if they all share one timestamp. Every
-other key is one piece. The window runs per key and piece, and each piece of a hot key gets one extra
-row that sums up the other pieces. So the result is exact, and the rows themselves are shuffled once.
+A plain ``PARTITION BY key ORDER BY time`` sends all rows of a key to one task. Here the history of a
+hot key is first cut into pieces, and the window runs per key and piece. What a piece must know about
+the others is worked out from one summary row per piece. The result is exact wherever the cuts fall,
+and the rows themselves are shuffled once.
 
-Keys compare null-safely. Nulls come first in `order`, and rows that tie in it count in any order.
+Keys compare null-safely. The columns of an `order` are timestamps, integers or booleans.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowferry.workspace import materialize, shuffle_partitions
-
-MAX_DRAWS = 1 << 14
-_DRAWS_PER_PARTITION = 16
-
-
-def _draw_cuts(places: DataFrame) -> tuple[Column, int, list[int]]:
-    """The places at which to cut, as a sorted array literal; their number; and the hashes of their keys."""
-    draws = min(shuffle_partitions(places.sparkSession) * _DRAWS_PER_PARTITION, MAX_DRAWS)
-    fields = places.columns
-    lots = places.withColumn("lot", F.xxhash64(*fields)).groupBy(F.pmod("lot", draws))
-    drawn = lots.agg(*(F.min_by(field, "lot").alias(field) for field in fields))
-    hot = drawn.groupBy("key_hash").agg(F.collect_list(F.struct(*fields)).alias("cuts")).where("size(cuts) > 1")
-    all_cuts = F.sort_array(F.flatten(F.collect_list("cuts")))
-    text, count, hot_hashes = hot.agg(F.to_json(all_cuts), F.size(all_cuts), F.collect_list("key_hash")).first()
-    return F.from_json(F.lit(text), hot.schema["cuts"].dataType), count, hot_hashes
-
-
-def _with_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_is_hot`, and `_piece`: for a hot key the number of cuts up to the row, found by binary search."""
-    types = dict(rows.dtypes)
-    fields = [f"unix_micros({name}) AS {name}" if types[name] == "timestamp" else name for name in order]
-    placed = rows.selectExpr("*", f"struct(xxhash64({', '.join(keys)}) AS key_hash, {', '.join(fields)}) AS _place")
-    cuts, count, hot_hashes = _draw_cuts(placed.select("_place.*"))
-    pieces = placed.withColumns({"_cuts": cuts, "_is_hot": F.col("_place.key_hash").isin(hot_hashes), "_piece": F.lit(0)})
-    # One projection per step of the search, because a higher-order function would leave generated code.
-    for stride in (1 << bit for bit in reversed(range(count.bit_length()))):
-        step = f"if(_is_hot AND try_element_at(_cuts, _piece + {stride}) <= _place, {stride}, 0)"
-        pieces = pieces.withColumn("_piece", F.expr(f"_piece + {step}"))
-    return pieces.drop("_cuts", "_place")
-
-
-def _in_pieces(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    summary: Sequence[Column],
-    handover: Callable[[WindowSpec], Column],
-) -> tuple[DataFrame, WindowSpec]:
-    """Cut `rows` into pieces, and return them with the window over one key's rows in one piece.
-
-    `summary` aggregates such rows. `handover` turns a window over a key's summaries into what a
-    piece must know about the others. Rows get it as `_handover`, or null if their key is in one piece.
+from rowferry.sizes import collect_bounded, is_small, shuffle_partitions
+from rowferry.workspace import materialize
+
+# The columns that `in_pieces` adds: a hash of the key, and the piece's number, null unless the key is hot.
+PIECE = ("_key_hash", "_piece")
+
+MAX_CUTS = 1 << 14
+_CUTS_PER_PARTITION = 16
+_DRAWS_PER_CUT = 4
+
+
+def _draw_cuts(places: DataFrame) -> list[list[int]]:
+    """Where to cut, in order: at every few of a key's places in a random draw, as range partitioning does.
+
+    So the more rows a key has, the more pieces it gets, even if they all share one timestamp.
+    """
+    draws = min(shuffle_partitions(places.sparkSession) * _CUTS_PER_PARTITION, MAX_CUTS) * _DRAWS_PER_CUT
+    drawn = collect_bounded(places.sample(draws / max(places.count(), draws), seed=0), "drawn rows")
+    in_order = sorted(place for (place,) in drawn if None not in place)
+    per_key = (list(of_key) for _, of_key in groupby(in_order, itemgetter(0)))
+    return [cut for of_key in per_key for cut in of_key[_DRAWS_PER_CUT::_DRAWS_PER_CUT]]
+
+
+def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:
+    """How many of the sorted `cuts` lie at or before `place`, by binary search."""
+    table = F.from_json(F.lit(json.dumps(cuts)), "ARRAY<ARRAY<BIGINT>>")
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(table, count + stride) <= place, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the `PIECE` columns, unless `rows` have them. Nothing is cut in an input that one task could hold.
+
+    The functions below call this themselves. Pieces stay valid when rows are dropped or their key is
+    refined, so a caller that keeps the columns can use one cut for several windows.
     """
-    pieces = _with_piece(materialize(rows), keys, order)
-    summaries = pieces.where("_is_hot").groupBy(*keys, "_piece").agg(*summary)
-    handovers = summaries.select(*keys, "_piece", handover(Window.partitionBy(*keys).orderBy("_piece")).alias("_handover"))
+    if set(PIECE) <= set(rows.columns):
+        return rows
+    uncut = {"_key_hash": F.xxhash64(*keys), "_piece": F.lit(None).cast("int")}
+    if is_small(rows):
+        return rows.withColumns(uncut)
 
-    within = Window.partitionBy(*keys, "_piece").orderBy("_is_row", *order)
-    merged = pieces.withColumn("_is_row", F.lit(True)).unionByName(handovers, allowMissingColumns=True)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return merged.withColumn("_handover", F.first("_handover").over(so_far)).where("_is_row"), within
+    stored, types = materialize(rows).withColumns(uncut), dict(rows.dtypes)
+    ranks = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("bigint") for name in order)
+    place = F.array("_key_hash", *ranks)
+    cuts = _draw_cuts(stored.select(place))
+    if not cuts:
+        return stored
+    is_hot = F.expr(f"_key_hash IN ({', '.join(sorted({f'{cut[0]}L' for cut in cuts}))})")
+    return stored.withColumn("_piece", F.when(is_hot, _cuts_up_to(place, cuts)))
 
 
-def _before(window: WindowSpec) -> WindowSpec:
+def _within_piece(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*PIECE, *keys).orderBy(*order)
+
+
+def _across_pieces(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy("_piece")
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def with_last_known(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Mapping[str, str]) -> DataFrame:
+def _summaries(pieces: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    return pieces.where("_piece IS NOT NULL").groupBy("_piece", "_key_hash", *keys).agg(*aggregates)
+
+
+def with_last_known(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Mapping[str, str]
+) -> DataFrame:
     """Give each row the last non-null value that earlier rows of its key had in some columns.
 
     `carried` maps each such column to the name of its result. To carry a value that may itself be
     null, as `lag` would, wrap it in a struct.
+
+    Rows of a key that tie in `order` are taken for deliveries of one record and returned once. Rows
+    whose `order` is null hold opening values: they come before all others and aren't returned.
     """
-    rank = F.struct(*order)
-    closing = [F.max_by(name, F.when(F.col(name).isNotNull(), rank)).alias(name) for name in carried]
+    pieces, rank = in_pieces(rows, keys, order), ", ".join(order)
+
+    def last_values(window: WindowSpec, names: Mapping[str, str]) -> dict[str, Column]:
+        earlier = _earlier(window)
+        return {result: F.last(name, ignorenulls=True).over(earlier) for name, result in names.items()}
 
-    def opening(across: WindowSpec) -> Column:
-        return F.struct(*(F.last(name, ignorenulls=True).over(_before(across)).alias(name) for name in carried))
+    closing = (F.expr(f"max_by(`{name}`, nvl2(`{name}`, struct({rank}), NULL)) AS `{name}`") for name in carried)
+    opening = last_values(_across_pieces(keys), {name: name for name in carried})
+    opened = pieces.unionByName(_summaries(pieces, keys, *closing).withColumns(opening), allowMissingColumns=True)
 
-    pieces, within = _in_pieces(rows, keys, order, closing, opening)
-    earlier = _before(within)
-    known = [
-        F.coalesce(F.last(name, ignorenulls=True).over(earlier), f"_handover.{name}").alias(result)
-        for name, result in carried.items()
-    ]
-    return pieces.select(*rows.columns, *known)
+    within = _within_piece(keys, order)
+    known = opened.withColumns(last_values(within, carried) | {"_previous": F.lag(F.struct(*order)).over(within)})
+    return known.where(f"{order[0]} IS NOT NULL AND _previous IS DISTINCT FROM struct({rank})").drop("_previous")
 
 
 def with_number_and_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, following: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, until: str
 ) -> DataFrame:
-    """Number the rows of each key from 1, in the column `number`, and let each see the next row.
-
-    `following` maps columns without nulls to the names under which the next row's values appear.
-    """
-    rank = F.struct(*order)
-    summary = [F.count("*").alias("_rows"), *(F.min_by(name, rank).alias(name) for name in following)]
-
-    def neighbours(across: WindowSpec) -> Column:
-        leads = [F.lead(name).over(across).alias(name) for name in following]
-        return F.struct(F.sum("_rows").over(_before(across)).alias("_rows"), *leads)
-
-    pieces, within = _in_pieces(rows, keys, order, summary, neighbours)
-    numbered = F.coalesce("_handover._rows", F.lit(0)) + F.row_number().over(within)
-    leads = [F.coalesce(F.lead(name).over(within), f"_handover.{name}").alias(to) for name, to in following.items()]
-    return pieces.select(*rows.columns, numbered.alias(number), *leads)
+    """Number the rows of each key from 1 as `number`, and add as `until` the next row's first `order` column."""
+    pieces, across, within = in_pieces(rows, keys, order), _across_pieces(keys), _within_piece(keys, order)
+    piece = F.struct(*keys, "_piece").alias("_key_piece")
+    neighbours = _summaries(pieces, keys, F.count("*").alias("_rows"), F.min(order[0]).alias("_start")).select(
+        piece, F.sum("_rows").over(_earlier(across)).alias("_rows_before"), F.lead("_start").over(across).alias("_end")
+    )
+    numbered = pieces.select(
+        "*", piece, F.row_number().over(within).alias(number), F.lead(order[0]).over(within).alias(until)
+    )
+    # There are at most two pieces per cut, so `MAX_CUTS` bounds this broadcast whatever the data's size.
+    return numbered.join(F.broadcast(neighbours), "_key_piece", "left").select(
+        *rows.columns,
+        (F.coalesce("_rows_before", F.lit(0)) + F.col(number)).alias(number),
+        F.coalesce(until, "_end").alias(until),
+    )

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import matches
-from rowferry.operators.envelopes import parse_bodies
+from rowferry.operators.envelopes import drop_redeliveries, parse_bodies
 from rowferry.operators.joins import lookup
 from rowferry.operators.routing import distinct_writes, to_cells, writes
 from rowferry.operators.rules import snapshot_rules, usable
-from rowferry.operators.sequences import with_last_known
+from rowferry.operators.sequences import in_pieces, with_last_known
 from rowferry.sources.landing import Landing
 from rowferry.sources.schemas import ARRIVAL, POSITION
 
@@ -21,8 +21,7 @@ def column_drift(feed: DataFrame, rules: DataFrame) -> DataFrame:
     envelopes = parse_bodies(feed).where("is_envelope")
     emptiness = "transform_values(data, (name, value) -> value IS NULL OR value = '') AS emptiness"
     sent = (
-        envelopes.selectExpr(*ARRIVAL, "source_table", emptiness)
-        .dropDuplicates(list(POSITION))
+        drop_redeliveries(envelopes.selectExpr(*ARRIVAL, "source_table", emptiness))
         .selectExpr("arrived_at", "source_table", "explode(emptiness) AS (col, is_empty)")
         .groupBy("source_table", "col")
         .agg(
@@ -38,7 +37,7 @@ def column_drift(feed: DataFrame, rules: DataFrame) -> DataFrame:
     return columns.selectExpr(
         "source_table",
         "col",
-        "CASE WHEN is_listed THEN nvl2(seen, 'kept', 'never_seen') WHEN is_routed THEN 'dropped' ELSE 'unrouted' END AS status",
+        "if(is_listed, nvl2(seen, 'kept', 'never_seen'), if(is_routed, 'dropped', 'unrouted')) AS status",
         "coalesce(seen, 0) AS seen",
         "coalesce(nulls, 0) AS nulls",
         "first_at",
@@ -94,28 +93,28 @@ def chain_breaks(feed: DataFrame) -> DataFrame:
 
     Updates that change the id itself aren't checked, as their former values belong to another row.
     """
-    source_cell = ("source_db", "source_table", "row_id", "col")
+    source_row = ("source_db", "source_table", "row_id")
     envelopes = parse_bodies(feed, with_old=True).where("is_envelope AND data['id'] != ''")
     changes = envelopes.selectExpr(
         *ARRIVAL,
         "source_db",
         "source_table",
+        "data['id'] AS row_id",
         "data",
         "if(change_type = 'update' AND NOT map_contains_key(old, 'id'), old, map()) AS claims",
-    ).dropDuplicates(list(POSITION))
-    entries = changes.selectExpr(
-        "*", "data['id'] AS row_id", "explode(array_union(map_keys(data), map_keys(claims))) AS col"
+    )
+    entries = in_pieces(changes, source_row, ARRIVAL).selectExpr(
+        "*", "explode(array_union(map_keys(data), map_keys(claims))) AS col"
     )
     timeline = entries.where("col != 'id'").selectExpr(
-        *source_cell,
-        *ARRIVAL,
+        "* EXCEPT (data, claims)",
         "if(map_contains_key(data, col), struct(data[col] AS val), NULL) AS sent",
         "if(map_contains_key(claims, col), struct(claims[col] AS val), NULL) AS claimed",
     )
     return (
-        with_last_known(timeline, source_cell, ARRIVAL, {"sent": "seen"})
+        with_last_known(timeline, ["col", *source_row], ARRIVAL, {"sent": "seen"})
         .where("claimed != seen")
-        .selectExpr(*POSITION, *source_cell, "claimed.val AS claimed_val", "seen.val AS seen_val")
+        .selectExpr(*POSITION, *source_row, "col", "claimed.val AS claimed_val", "seen.val AS seen_val")
     )
 
 

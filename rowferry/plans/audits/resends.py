@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import mentioning, once_per_record, parse_headers
-from rowferry.operators.routing import writes
-from rowferry.operators.rows import CHANGED_CELLS, with_prior_row
+from rowferry.operators.envelopes import mentioning, parse_headers
+from rowferry.operators.rows import row_changes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.operators.sequences import with_last_known
 from rowferry.sources.landing import Landing
@@ -23,9 +22,8 @@ def resend_runs(feed: DataFrame) -> DataFrame:
     table, kind = ("source_db", "source_table"), F.col("change_type")
     parsed = parse_headers(mentioning(feed, [START, INSERT, COMPLETE]))
     marker = F.when(kind != INSERT, F.struct("change_type", *ARRIVAL)).alias("marker")
-    events = once_per_record(
-        parsed.where("is_envelope").where(kind.isin(START, INSERT, COMPLETE)), "arrived_at", *table, kind, marker
-    )
+    resent = parsed.where(F.col("is_envelope") & kind.isin(START, INSERT, COMPLETE))
+    events = resent.select(*table, *ARRIVAL, marker)
     shares = with_last_known(events, table, ARRIVAL, {"marker": "last_marker"}).selectExpr(
         *table, "stack(2, last_marker, marker, marker IS NULL, marker, NULL, false) AS (opening, closing, is_row)"
     )
@@ -39,7 +37,7 @@ def resend_runs(feed: DataFrame) -> DataFrame:
         "opening.log_offset",
         *table,
         "opening.arrived_at AS started_at",
-        f"CASE closing.change_type WHEN '{COMPLETE}' THEN 'complete' WHEN '{START}' THEN 'restarted' ELSE 'open' END AS status",
+        f"nvl2(closing, if(closing.change_type = '{COMPLETE}', 'complete', 'restarted'), 'open') AS status",
         "closing.arrived_at AS ended_at",
         "rows_sent",
     )
@@ -52,9 +50,11 @@ def bootstrap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resend_drift(stored: DataFrame, feed: DataFrame, rules: DataFrame) -> DataFrame:
     """The cells in which a resent row differs from what the store held just before it."""
-    compared = with_prior_row(writes(feed, rules), rules, "change_type", stored=stored)
-    differences = compared.where(F.col("change_type") == INSERT).selectExpr("*", f"inline({CHANGED_CELLS})")
-    return differences.selectExpr(*POSITION, *ROW, "col", "prior AS stored_val", "val AS source_val", "row_known")
+    resent = row_changes(feed, rules, stored).where(F.col("change_type") == INSERT)
+    cells = resent.selectExpr("*", "inline(arrays_zip(columns, before, after)) AS (col, held, sent)")
+    return cells.where("held != sent").selectExpr(
+        *POSITION, *ROW, "col", "nullif(held, '') AS stored_val", "nullif(sent, '') AS source_val", "row_known"
+    )
 
 
 def bootstrap_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.text import join_names
 from rowferry.functions.times import event_time
-from rowferry.operators.envelopes import once_per_record
-from rowferry.operators.latest import latest
+from rowferry.operators.latest import latest, per_key
 from rowferry.operators.routing import distinct_writes, to_cells, writes
-from rowferry.operators.rows import CHANGED_CELLS, with_prior_row
+from rowferry.operators.rows import row_changes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.operators.sequences import with_last_known
 from rowferry.sources.landing import Landing
@@ -44,9 +43,8 @@ def upsert_null_vs_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effective_writes(stored: DataFrame, feed: DataFrame, rules: DataFrame) -> DataFrame:
     """The writes that change at least one cell, with the `changed_columns`."""
-    compared = with_prior_row(writes(feed, rules), rules, stored=stored)
-    changed = join_names(F.expr(CHANGED_CELLS)["col"]).alias("changed_columns")
-    return compared.select(*POSITION, *ROW, changed).where("changed_columns != ''")
+    changed = "array_join(filter(columns, (name, i) -> before[i] != after[i]), ',') AS changed_columns"
+    return row_changes(feed, rules, stored).selectExpr(*POSITION, *ROW, changed)
 
 
 def upsert_skip_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +60,9 @@ def net_changes(stored: DataFrame, routed_writes: DataFrame) -> DataFrame:
     Every write names its key column once, so counting those cells counts the writes.
     """
     sent = to_cells(distinct_writes(routed_writes, "key_column"), *ARRIVAL, "key_column")
-    cells = sent.unionByName(stored, allowMissingColumns=True).groupBy(*CELL)
-    compared = cells.agg(
+    compared = per_key(
+        sent.unionByName(stored, allowMissingColumns=True),
+        CELL,
         F.max_by("val", F.struct(*ARRIVAL)).alias("final_val"),
         F.expr("max(val) FILTER (WHERE arrived_at IS NULL) AS stored_val"),
         F.expr("bool_or(arrived_at IS NULL) AS is_stored"),
@@ -71,14 +70,15 @@ def net_changes(stored: DataFrame, routed_writes: DataFrame) -> DataFrame:
     )
     rows = compared.groupBy(*ROW).agg(
         F.sum("writes").alias("writes"),
-        join_names(F.expr("collect_list(col) FILTER (WHERE final_val IS DISTINCT FROM stored_val)")).alias("changed_columns"),
-        F.expr("""
-            CASE WHEN NOT bool_or(is_stored) THEN 'inserted'
-                 WHEN bool_or(final_val IS DISTINCT FROM stored_val) THEN 'updated'
-                 ELSE 'unchanged' END AS outcome
-        """),
+        F.bool_or("is_stored").alias("is_stored"),
+        F.expr("collect_list(col) FILTER (WHERE final_val IS DISTINCT FROM stored_val) AS changed"),
+    )
+    return rows.where("writes > 0").select(
+        *ROW,
+        "writes",
+        join_names(F.col("changed")).alias("changed_columns"),
+        F.expr("if(is_stored, if(size(changed) > 0, 'updated', 'unchanged'), 'inserted') AS outcome"),
     )
-    return rows.where("writes > 0")
 
 
 def store_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def store_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collisions(routed_writes: DataFrame) -> DataFrame:
     """The rows that several origins (database and table) write to, and how often one took over from another."""
-    origin = F.struct("source_db", "source_table").alias("origin")
-    paired = with_last_known(once_per_record(routed_writes, "arrived_at", *ROW, origin), ROW, ARRIVAL, {"origin": "previous"})
+    origins = routed_writes.select(*ROW, *ARRIVAL, F.struct("source_db", "source_table").alias("origin"))
+    paired = with_last_known(origins, ROW, ARRIVAL, {"origin": "previous"})
     per_origin = paired.groupBy(*ROW, "origin").agg(
         F.count("*").alias("writes"),
         F.expr("count_if(previous != origin) AS takeovers"),
@@ -115,9 +115,11 @@ def stale_cells(routed_writes: DataFrame) -> DataFrame:
     """The cells whose last write to arrive is older, by source time, than one with another value."""
     timed = routed_writes.withColumn("second", F.unix_seconds(event_time(F.col("ts"))))
     write = F.struct("val", "second", "shard")
-    cells = to_cells(timed, *ARRIVAL, "second").groupBy(*CELL)
-    rivals = cells.agg(
-        F.max_by(write, F.struct(*ARRIVAL)).alias("kept"), F.max_by(write, F.struct("second", *ARRIVAL)).alias("newest")
+    rivals = per_key(
+        to_cells(timed, *ARRIVAL, "second"),
+        CELL,
+        F.max_by(write, F.struct(*ARRIVAL)).alias("kept"),
+        F.max_by(write, F.struct("second", *ARRIVAL)).alias("newest"),
     )
     return rivals.where("kept.second < newest.second AND kept.val IS DISTINCT FROM newest.val").selectExpr(
         *CELL,

@@ -1,13 +1,10 @@
 """Every version of every dimension row (a slowly changing dimension of type 2)."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rowferry.functions.json_text import sorted_object
-from rowferry.operators.routing import writes
-from rowferry.operators.rows import CHANGED_CELLS, with_prior_row
+from rowferry.operators.rows import row_changes
 from rowferry.operators.rules import snapshot_rules
-from rowferry.operators.sequences import with_number_and_next
+from rowferry.operators.sequences import PIECE, with_number_and_next
 from rowferry.sinks.snapshots import publish
 from rowferry.sources.landing import Landing
 from rowferry.sources.schemas import ARRIVAL, ROW
@@ -19,13 +16,9 @@ def row_versions(feed: DataFrame, rules: DataFrame) -> DataFrame:
 
     A row's first write always alters it, since it sets the key column.
     """
-    image = F.expr("""
-        filter(transform(cells, cell -> struct(cell.col AS col, if(cell.is_named, cell.val, cell.prior) AS val)),
-               cell -> cell.val IS NOT NULL)
-    """)
-    altering = with_prior_row(writes(feed, rules), rules).where(f"size({CHANGED_CELLS}) > 0")
-    versions = altering.select(*ROW, *ARRIVAL, sorted_object(image).alias("row_json"))
-    numbered = with_number_and_next(versions, ROW, ARRIVAL, "version_no", {"arrived_at": "valid_to"})
+    image = "map_filter(map_from_arrays(columns, slice(after, 1, size(columns))), (name, value) -> value != '')"
+    versions = row_changes(feed, rules).selectExpr(*ROW, *ARRIVAL, *PIECE, f"to_json({image}) AS row_json")
+    numbered = with_number_and_next(versions, ROW, ARRIVAL, "version_no", "valid_to")
     return numbered.selectExpr(*ROW, "version_no", "arrived_at AS valid_from", "valid_to", "row_json")
 
 

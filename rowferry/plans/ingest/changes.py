@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import event_time
-from rowferry.operators.envelopes import mentioning, parse_bodies
+from rowferry.operators.envelopes import drop_redeliveries, mentioning, parse_bodies
 from rowferry.sinks.snapshots import publish
 from rowferry.sources.landing import Landing
 from rowferry.sources.schemas import ARRIVAL, POSITION
@@ -17,16 +17,17 @@ STREAMING_CHANGE_VIEW = "topic_db_stream"
 def change_table(records: DataFrame, redelivery_horizon: str = "1 day") -> DataFrame:
     """The records whose body is a JSON object, each once, as a typed table with a processing time.
 
-    `records` may be a stream. Its state is then bounded by `redelivery_horizon`: the stream must
-    not deliver a row more than that much arrival time behind the rows that it delivered before.
+    `records` may be a stream. It then remembers a position for `redelivery_horizon` of processing time,
+    which bounds its state without ever dropping a record for being late.
     """
     table = parse_bodies(records, with_old=True).where("is_object")
     table = table.selectExpr(
         *ARRIVAL, "source_db AS `database`", "source_table AS `table`", "change_type AS `type`", "ts", "data", "old"
     )
-    if records.isStreaming:
-        table = table.withWatermark("arrived_at", redelivery_horizon)
-    return table.dropDuplicates(list(ARRIVAL)).withColumn("proc_time", F.current_timestamp())
+    if not records.isStreaming:
+        return drop_redeliveries(table).withColumn("proc_time", F.current_timestamp())
+    timed = table.withColumn("proc_time", F.current_timestamp()).withWatermark("proc_time", redelivery_horizon)
+    return timed.dropDuplicatesWithinWatermark(list(POSITION))
 
 
 def change_table_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import once_per_record, parse_bodies, parse_headers
+from rowferry.operators.envelopes import once_per_record, parse_bodies, parse_headers, spread_small_input
 from rowferry.operators.joins import lookup
 from rowferry.operators.routing import triage, with_rule
 from rowferry.operators.rules import snapshot_rules, usable
@@ -13,7 +13,7 @@ from rowferry.sinks.store import DimensionStore, quarantine_table
 from rowferry.sinks.tables import RecordTable
 from rowferry.sources.landing import Landing
 from rowferry.sources.schemas import POSITION, SCHEMAS
-from rowferry.workspace import cached, materialize, new_folder, run_concurrently
+from rowferry.workspace import materialize, new_folder
 
 _log = logging.getLogger(__name__)
 
@@ -31,14 +31,10 @@ def envelope_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     feed, rules = landing.read("change_feed"), snapshot_rules(landing.read("route_rules"))
     passed = RecordTable(spark, f"{output}/passed", SCHEMAS["change_feed"])
     quarantine = quarantine_table(spark, f"{output}/quarantine")
-    with cached(triage(parse_bodies(feed), rules).select(*feed.columns, "reason")) as checked:
-        run_concurrently(
-            spark,
-            [
-                lambda: passed.append(checked.where("reason IS NULL")),
-                lambda: quarantine.append(checked.where("reason IS NOT NULL")),
-            ],
-        )
+    quarantine.append(triage(parse_bodies(feed), rules).where("reason IS NOT NULL"))
+    # Taking the rejects away from the raw feed costs less than parsing it again or caching its bodies.
+    with_body = spread_small_input(feed.where("body IS NOT NULL"))
+    passed.append(with_body.join(quarantine.read(), list(POSITION), "left_anti"))
     return quarantine.read()
 
 

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from rowferry.operators.catalog import sink_layouts
 from rowferry.operators.cells import filled
 from rowferry.operators.envelopes import parse_bodies, to_envelopes
-from rowferry.operators.latest import latest
+from rowferry.operators.latest import latest, per_key
 from rowferry.operators.routing import to_cells, triage, writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.commits import new_load_id
 from rowferry.sinks.snapshots import SinkTables, publish
 from rowferry.sinks.store import quarantine_table, split_outcomes
+from rowferry.sizes import collect_bounded
 from rowferry.sources.landing import Landing
 from rowferry.sources.schemas import ARRIVAL, CELL, POSITION, ROW, RULE_FIELDS
-from rowferry.workspace import collect_bounded, materialize, new_folder
+from rowferry.workspace import materialize, new_folder
 
 
 def _columns_by_sink(rules: DataFrame) -> dict[str, list[str]]:
@@ -69,6 +70,11 @@ def upsert_selected_sources(
     return rebuild(landing.read("change_feed"), landing.read("route_rules"), output, databases, types).cells()
 
 
+def _last_writes(routed_writes: DataFrame, order: Sequence[str]) -> DataFrame:
+    last = F.max_by(F.struct("payload", *order), F.struct(*order))
+    return per_key(routed_writes, ROW, last.alias("last")).select(*ROW, "last.*")
+
+
 def _replace_whole_rows(last_writes: DataFrame, rules: DataFrame, tables: SinkTables) -> None:
     image = "map_filter(payload, (name, value) -> value != '') AS image"
     tables.replace_rows(last_writes.selectExpr(*ROW, image), _columns_by_sink(rules))
@@ -78,8 +84,7 @@ def upsert_whole_row(spark: SparkSession, data_dir: str, output: str | None = No
     """Rebuild the tables so that the last write of a key is its whole row, and return their cells with that write."""
     landing, output = Landing(spark, data_dir), output or new_folder(spark, "upsert_whole_row")
     rules = snapshot_rules(landing.read("route_rules"))
-    routed = writes(landing.read("change_feed"), rules).select(*ROW, *ARRIVAL, "payload")
-    last_writes = materialize(latest(routed, ROW, ARRIVAL))
+    last_writes = materialize(_last_writes(writes(landing.read("change_feed"), rules), ARRIVAL))
     _replace_whole_rows(last_writes, rules, SinkTables(spark, f"{output}/tables"))
     return filled(to_cells(last_writes, *POSITION), *POSITION)
 
@@ -93,7 +98,7 @@ def load_snapshots(sources: Mapping[str, DataFrame], route_rules: DataFrame, out
     spark, rules = route_rules.sparkSession, materialize(snapshot_rules(route_rules))
     folder = f"{output}/envelopes/load={new_load_id()}"
     reduce(DataFrame.union, (to_envelopes(rows, name) for name, rows in sources.items())).write.text(folder)
-    routed = writes(spark.read.text(folder).toDF("body"), rules).select(*ROW, "body", "payload")
+    routed = writes(spark.read.text(folder).toDF("body"), rules)
     tables = SinkTables(spark, f"{output}/tables")
-    _replace_whole_rows(latest(routed, ROW, ["body"]), rules, tables)
+    _replace_whole_rows(_last_writes(routed, ["body"]), rules, tables)
     return tables

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.times import utc_day
 from rowferry.operators.cells import STAMP, filled, stamp_stored, stamp_writes, winning_cells
+from rowferry.operators.latest import per_key
 from rowferry.operators.routing import writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.snapshots import SinkTables
 from rowferry.sinks.store import DimensionStore
+from rowferry.sizes import collect_bounded
 from rowferry.sources.landing import Landing
 from rowferry.sources.schemas import CELL, ROW
-from rowferry.workspace import collect_bounded, materialize, new_folder
+from rowferry.workspace import materialize, new_folder
 
 DEFAULT_MOMENT = datetime(2024, 3, 11, tzinfo=UTC)
 
@@ -90,9 +92,9 @@ def cells_as_of(stored: DataFrame, routed_writes: DataFrame, moment: datetime) -
     cells = stamp_stored(stored).unionByName(stamp_writes(routed_writes))
     arrived_at = F.col("arrived_at")
     in_time = arrived_at.isNull() | (arrived_at <= F.lit(moment.replace(tzinfo=moment.tzinfo or UTC)))
-    values = cells.groupBy(*CELL).agg(
-        F.max_by("val", F.when(in_time, F.expr(STAMP))).alias("val"), F.max_by("val", F.expr(STAMP)).alias("final_val")
-    )
+    stamp = F.expr(STAMP)
+    at_moment, at_end = F.max_by("val", F.when(in_time, stamp)), F.max_by("val", stamp)
+    values = per_key(cells, CELL, at_moment.alias("val"), at_end.alias("final_val"))
     return filled(values, "val <=> final_val AS still_current")
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from rowferry.operators.envelopes import once_per_record
 from rowferry.operators.joins import lookup
 from rowferry.operators.sequences import with_last_known
+from rowferry.sizes import collect_bounded
 from rowferry.sources.landing import Landing
 from rowferry.sources.schemas import COMMIT_ORDER, POSITION
-from rowferry.workspace import collect_bounded, materialize
+from rowferry.workspace import materialize
 
 BLOCK_BITS = 16
 

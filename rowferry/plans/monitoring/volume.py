@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.times import epoch_hour, hour_start
 from rowferry.operators.envelopes import once_per_record, parse_headers
+from rowferry.sizes import collect_bounded
 from rowferry.sources.landing import Landing
-from rowferry.workspace import collect_bounded, materialize
+from rowferry.workspace import materialize
 
 HOURS_PER_DAY = 24
 # Counts are taken to scatter like Poisson counts; this many standard deviations off is unusual.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.statements import DEFAULT_NAMESPACE, upsert_statement
-from rowferry.operators.envelopes import once_per_record, parse_bodies
+from rowferry.operators.envelopes import drop_redeliveries, once_per_record
 from rowferry.operators.routing import listed_entries, route, writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.snapshots import publish
@@ -16,8 +16,8 @@ from rowferry.workspace import cached, new_folder
 def route_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each envelope by its table, and list the payload entries that its rule keeps, tagged with their sink."""
     landing = Landing(spark, data_dir)
-    routed = route(parse_bodies(landing.read("change_feed")), snapshot_rules(landing.read("route_rules")))
-    once = routed.select(*POSITION, "sink_table", "payload").dropDuplicates(list(POSITION))
+    routed = route(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+    once = drop_redeliveries(routed.select(*POSITION, "sink_table", "payload"))
     return listed_entries(once, *POSITION, "sink_table")
 
 

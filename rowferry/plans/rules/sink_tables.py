@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.statements import DEFAULT_NAMESPACE, create_table_statement
 from rowferry.operators.catalog import existing_definitions, new_tables, with_misfits
-from rowferry.operators.envelopes import once_per_record, parse_bodies
+from rowferry.operators.envelopes import once_per_record
 from rowferry.operators.routing import route
 from rowferry.operators.rules import check_rules, rule_versions, snapshot_rules, usable
 from rowferry.sinks.metastore import Namespace
@@ -34,7 +34,7 @@ def sink_provision(
     catalog. None is ever altered or dropped. Unusable rules are listed in ``refused_rules``.
     """
     landing, output = Landing(spark, data_dir), output or new_folder(spark, "sink_provision")
-    target = Namespace(spark, namespace, f"{output}/tables")
+    target = Namespace(namespace, f"{output}/tables")
     versions = materialize(rule_versions(landing.read("rule_changes")))
     publish(versions.where("flaw IS NOT NULL").select("seq", *RULE_FIELDS, "flaw"), f"{output}/refused_rules")
 
@@ -49,7 +49,7 @@ def sink_provision(
 def refused_cells(feed: DataFrame, rules: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per column that writes name and `catalog` lacks: why, how many writes and rows it affects, and since when."""
     misfits = with_misfits(usable(rules), catalog).where("size(unknown_names) > 0")
-    routed = route(parse_bodies(feed), misfits, "unknown_names", "if(has_table, 'no_column', 'no_table') AS reason")
+    routed = route(feed, misfits, "unknown_names", "if(has_table, 'no_column', 'no_table') AS reason")
     refused = F.expr("array_intersect(unknown_names, map_keys(data)) AS refused")
     return (
         once_per_record(routed.where("pk IS NOT NULL"), "arrived_at", *ROW, "reason", refused)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import loose_name
-from rowferry.operators.envelopes import parse_bodies
+from rowferry.operators.envelopes import drop_redeliveries, parse_bodies
 from rowferry.operators.joins import lookup
 from rowferry.operators.rules import snapshot_rules, usable
 from rowferry.sources.landing import Landing
@@ -32,11 +32,8 @@ def column_profiles(feed: DataFrame) -> DataFrame:
     """
     envelopes = parse_bodies(feed, with_old=True).where("is_envelope")
     digests = "transform_values(data, (name, value) -> if(value != '', xxhash64(value), NULL)) AS digests"
-    entries = (
-        envelopes.selectExpr(*POSITION, "source_table", "change_type", "map_keys(old) AS changed_names", digests)
-        .dropDuplicates(list(POSITION))
-        .selectExpr("source_table", "change_type", "changed_names", "posexplode(digests) AS (place, col, digest)")
-    )
+    digested = envelopes.selectExpr(*POSITION, "source_table", "change_type", "map_keys(old) AS changed_names", digests)
+    entries = drop_redeliveries(digested).selectExpr("*", "posexplode(digests) AS (place, col, digest)")
     return entries.groupBy("source_table", "col").agg(
         F.expr("count(*) AS seen"),
         F.expr("count(digest) AS filled"),

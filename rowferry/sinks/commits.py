@@ -11,11 +11,12 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.files import Location
 from rowferry.functions.text import matches
+from rowferry.sizes import is_small
 
 # Values that may stand in a folder name as they are; others are replaced by their digest.
 FOLDER_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,127}"
@@ -26,8 +27,8 @@ class Commit:
     """One version of a table.
 
     `parent` is the version that it builds on, and `added` the loads that it brought. `token`
-    identifies the micro-batch that it came from. Merged tables list all their `loads`, each with the
-    number of times that its rows have been compacted.
+    identifies the micro-batch that it came from. `loads`, where given, lists all loads of the version,
+    each with the number of times that its rows have been compacted.
     """
 
     version: int
@@ -87,5 +88,20 @@ def new_load_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def folder_name(value: Column) -> Column:
+def _folder_name(value: Column) -> Column:
     return F.when(matches(value, FOLDER_NAME), value).otherwise(F.md5(value))
+
+
+def with_folder(rows: DataFrame, column: str, gather: bool = False) -> DataFrame:
+    """Add `part`, a folder name for the value of `column` that is safe on any file system.
+
+    Every task writes a file into every folder that it has rows for. Where folders are many, `gather`
+    keeps a small batch from leaving tasks times folders tiny files.
+    """
+    labelled = rows.withColumn("part", _folder_name(F.col(column)))
+    return labelled.hint("rebalance", "part") if gather and is_small(rows) else labelled
+
+
+def in_folder(column: str, value: str) -> Column:
+    """Selects the rows with one `value` in `column`, without opening the other folders of `with_folder`."""
+    return (F.col("part") == _folder_name(F.lit(value))) & (F.col(column) == value)

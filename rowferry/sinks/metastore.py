@@ -1,37 +1,85 @@
 """Sink tables in the session's catalog, where SQL users look for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowferry.functions.statements import checked_namespace
-from rowferry.operators.catalog import collect_definitions
-from rowferry.sinks.snapshots import distinct_ignoring_case
+from rowferry.operators.catalog import TableDefinition, collect_definitions
+from rowferry.sinks.names import column_labels, distinct_labels, sql_name, sql_text
+from rowferry.sizes import collect_bounded
+from rowferry.sources.schemas import ROW
+from rowferry.workspace import materialize
 
 
-def _name(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def merged_values(table: TableDefinition) -> dict[str, str]:
+    """SQL for each column of a `stored` row after an upsert: what the map `change.sent` holds, or else as it was."""
+    return {
+        sql_name(label): f"if(map_contains_key(change.sent, {sql_text(name)}), "
+        f"change.sent[{sql_text(name)}], stored.{sql_name(label)})"
+        for name, label in column_labels(table.columns).items()
+    }
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def merge_statement(table: TableDefinition, target: str, changes: str) -> str:
+    """``MERGE INTO`` the table `target`, from the view `changes` with `sink_table`, `pk` and the map `sent`."""
+    merged = merged_values(table)
+    return f"""
+        MERGE INTO {target} AS stored
+        USING (SELECT pk, sent FROM {changes} WHERE sink_table = {sql_text(table.name)}) AS change
+        ON stored.{sql_name(column_labels(table.columns)[table.key_column])} = change.pk
+        WHEN MATCHED THEN UPDATE SET {", ".join(f"{column} = {value}" for column, value in merged.items())}
+        WHEN NOT MATCHED THEN INSERT ({", ".join(merged)})
+            VALUES ({", ".join(f"change.sent[{sql_text(name)}]" for name in table.columns)})
+    """
 
 
+@dataclass(frozen=True)
 class Namespace:
-    """A catalog namespace. If it has to be created, its tables keep their files under `location`."""
+    """All-text tables in a catalog namespace. If that has to be created, they keep their files under `location`.
+
+    `upsert` needs a `table_format` with row-level operations, such as Delta Lake or Iceberg.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
-        self.spark, self.name, self.location = spark, checked_namespace(name), location
+    name: str
+    location: str
+    table_format: str = "parquet"
+
+    def __post_init__(self):
+        checked_namespace(self.name)
+
+    def _tables(self, catalog: DataFrame) -> dict[str, TableDefinition]:
+        tables = collect_definitions(catalog)
+        labels = distinct_labels(table.name for table in tables)
+        return {f"{sql_name(self.name)}.{sql_name(label)}": table for label, table in zip(labels, tables, strict=True)}
 
     def create_missing(self, catalog: DataFrame) -> None:
-        """Create an empty all-text table for each sink in `catalog` that doesn't have one.
+        """Create an empty table for each sink in `catalog` that doesn't have one.
 
         Spark tables have neither keys nor an external store's options, so both are kept as the table
         properties ``key_column`` and ``sink_extend``.
         """
-        tables = collect_definitions(catalog)
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_name(self.name)} LOCATION {_text(self.location)}")
-        for table, name in zip(tables, distinct_ignoring_case(table.name for table in tables)):
-            columns = ", ".join(f"{_name(column)} STRING" for column in distinct_ignoring_case(table.columns))
-            self.spark.sql(f"""
-                CREATE TABLE IF NOT EXISTS {_name(self.name)}.{_name(name)} ({columns}) USING parquet
-                TBLPROPERTIES (key_column = {_text(table.key_column)}, sink_extend = {_text(table.storage_options)})
+        spark = catalog.sparkSession
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(self.name)} LOCATION {sql_text(self.location)}")
+        for target, table in self._tables(catalog).items():
+            columns = ", ".join(f"{sql_name(label)} STRING" for label in column_labels(table.columns).values())
+            key, options = sql_text(table.key_column), sql_text(table.storage_options)
+            spark.sql(f"""
+                CREATE TABLE IF NOT EXISTS {target} ({columns}) USING {self.table_format}
+                TBLPROPERTIES (key_column = {key}, sink_extend = {options})
             """)
+
+    def upsert(self, cells: DataFrame, catalog: DataFrame) -> None:
+        """Merge `cells`, at most one per column and row, into their tables. Other columns keep their values."""
+        spark, view = cells.sparkSession, f"changes_{uuid.uuid4().hex}"
+        changes = materialize(cells.groupBy(*ROW).agg(F.expr("map_from_entries(collect_list((col, val))) AS sent")))
+        touched = {row.sink_table for row in collect_bounded(changes.select("sink_table").distinct(), "sinks")}
+        changes.createTempView(view)
+        try:
+            for target, table in self._tables(catalog).items():
+                if table.name in touched:
+                    spark.sql(merge_statement(table, target, view))
+        finally:
+            spark.catalog.dropTempView(view)

@@ -4,17 +4,17 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from rowferry.operators.cells import row_images
-from rowferry.sinks.commits import FOLDER_NAME, Commit, CommitLog, folder_name, new_load_id
-from rowferry.sinks.tables import AppendTable
-from rowferry.workspace import new_folder, run_concurrently
-
-ROW_KEY = "_pk"
+from rowferry.operators.cells import filled, row_images
+from rowferry.sinks.commits import FOLDER_NAME, Commit, CommitLog, in_folder, new_load_id, with_folder
+from rowferry.sinks.names import ROW_KEY, column_labels, sql_name, sql_text
+from rowferry.sources.schemas import ROW
+from rowferry.workspace import materialize, run_concurrently
 
 
 def publish(
@@ -28,12 +28,13 @@ def publish(
     """Write `rows` as the new content of the table at `path`, and return what was written.
 
     Each value of `folder_by` gets a ``part=`` folder, divided further by the columns in `subfolders`.
-    `sort_by` orders the rows within each file. `check` may refuse the written rows by raising.
+    With `sort_by`, the partitions of `rows` are kept and ordered within each file. `check` may refuse
+    the written rows by raising.
     """
     log, load = CommitLog(rows.sparkSession, path), new_load_id()
     labelled, levels = rows, list(subfolders)
     if folder_by:
-        labelled, levels = rows.withColumn("part", folder_name(F.col(folder_by))), ["part", *subfolders]
+        labelled, levels = with_folder(rows, folder_by, gather=not sort_by), ["part", *subfolders]
     if sort_by:
         labelled = labelled.sortWithinPartitions(*levels, *sort_by)
     labelled.write.partitionBy(*levels).parquet(f"{path}/load={load}")
@@ -61,21 +62,10 @@ def _committed(log: CommitLog, path: str) -> Commit:
     return head
 
 
-def distinct_ignoring_case(names: Iterable[str]) -> list[str]:
-    """Spark can't tell ``kind`` from ``Kind``, so a name that clashes with an earlier one gets underscores added."""
-    taken: dict[str, str] = {}
-    for name in names:
-        while name.lower() in taken:
-            name += "_"
-        taken[name.lower()] = name
-    return list(taken.values())
-
-
 class SinkTables:
     """One plain Parquet table per sink, all replaced together.
 
-    A table has one row per key: the key as `ROW_KEY`, since the sources of a sink needn't agree on a
-    key column, and one text column per name.
+    A table has one row per key, with the key as `ROW_KEY` and one text column per name.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -96,39 +86,37 @@ class SinkTables:
         A Spark write has a single schema, so the rows are first sorted into one folder per sink.
         Each table is then written from its own folder alone.
         """
-        schema = "sink_table STRING, pk STRING, image MAP<STRING, STRING>"
-        staged = AppendTable(self.spark, new_folder(self.spark, "scratch"), schema, "sink_table")
-        staged.append(images)
+        staged = materialize(with_folder(images, "sink_table", gather=True), partition_by=["part"])
         load = new_load_id()
 
         def write(sink: str, names: Sequence[str]) -> None:
-            image = F.col("image")
-            rows = staged.read(only=sink).select("pk", *(image[name] for name in names))
-            rows.toDF(*distinct_ignoring_case([ROW_KEY, *names])).write.parquet(self._folder(load, sink))
+            values = (f"image[{sql_text(name)}] AS {sql_name(label)}" for name, label in column_labels(names).items())
+            rows = staged.where(in_folder("sink_table", sink)).selectExpr(f"pk AS {ROW_KEY}", *values)
+            rows.write.parquet(self._folder(load, sink))
 
         run_concurrently(self.spark, [partial(write, sink, names) for sink, names in columns.items()])
         self.log.publish_after(self.log.head(), [load], notes={"columns": dict(columns)})
 
     def _read(self, commit: Commit, sink: str) -> DataFrame:
-        names = distinct_ignoring_case([ROW_KEY, *commit.notes["columns"][sink]])
-        schema = StructType([StructField(name, StringType()) for name in names])
+        labels = column_labels(commit.notes["columns"][sink]).values()
+        schema = ", ".join(f"{sql_name(label)} STRING" for label in (ROW_KEY, *labels))
         return self.spark.read.schema(schema).parquet(self._folder(commit.added[0], sink))
 
     def sinks(self) -> list[str]:
         return sorted(_committed(self.log, self.path).notes["columns"])
 
     def table(self, sink: str) -> DataFrame:
+        """One sink's table, as last written."""
         return self._read(_committed(self.log, self.path), sink)
 
     def cells(self) -> DataFrame:
         """All tables as one frame of their non-null cells: `sink_table`, `pk`, `col` and `val`."""
         commit = _committed(self.log, self.path)
-        tables = [
-            self._read(commit, sink).select(F.lit(sink), ROW_KEY, F.lit([None, *names]), F.array("*"))
-            for sink, names in commit.notes["columns"].items()
-        ]
-        nothing = self.spark.range(0).selectExpr("'' AS sink_table", "'' AS pk", "array('') AS cols", "array('') AS vals")
-        entries = reduce(DataFrame.union, tables, nothing).selectExpr(
-            "sink_table", "pk", "inline(arrays_zip(cols, vals)) AS (col, val)"
-        )
-        return entries.where("col IS NOT NULL AND val IS NOT NULL")
+
+        def unpivot(sink: str, names: Sequence[str]) -> DataFrame:
+            pairs = ", ".join(f"{sql_text(name)}, {sql_name(label)}" for name, label in column_labels(names).items())
+            return self._read(commit, sink).selectExpr(sql_text(sink), ROW_KEY, f"map({pairs})")
+
+        nothing = self.spark.range(0).selectExpr("'' AS sink_table", "'' AS pk", "map('', '') AS image")
+        images = reduce(DataFrame.union, starmap(unpivot, commit.notes["columns"].items()), nothing)
+        return filled(images.selectExpr(*ROW, "explode(image) AS (col, val)"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +18,24 @@ from rowferry.operators.cells import (
     winning_cells,
 )
 from rowferry.sinks.commits import Commit
-from rowferry.sinks.snapshots import ROW_KEY, distinct_ignoring_case
+from rowferry.sinks.names import ROW_KEY, column_labels
 from rowferry.sinks.tables import AppendTable, MergeTable, RecordTable
+from rowferry.sizes import collect_bounded
 from rowferry.sources.schemas import ARRIVAL, RECORD_SCHEMA, ROW
-from rowferry.workspace import cached, collect_bounded, run_concurrently
+from rowferry.workspace import cached, run_concurrently
+
+Result = TypeVar("Result")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> RecordTable:
     """Feed records that couldn't be applied, with their original body, in one folder per reason."""
-    return RecordTable(spark, path, f"{RECORD_SCHEMA}, reason STRING, body STRING", "reason")
+    schema = f"{RECORD_SCHEMA}, reason STRING, body STRING"
+    return RecordTable(spark, path, schema, folder_by="reason", many_folders=True)
 
 
-def split_outcomes(triaged: DataFrame, on_writes: Callable, on_rejects: Callable):
+def split_outcomes(
+    triaged: DataFrame, on_writes: Callable[[DataFrame], Result], on_rejects: Callable[[DataFrame], object]
+) -> Result:
     """Hand the writes and the rejected records of `triaged` to two actions, parsing the feed only once.
 
     Returns the result of `on_writes`.
@@ -53,7 +60,9 @@ class DimensionStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.versions = MergeTable(spark, f"{path}/cells", STAMPED_SCHEMA, winning_cells, "sink_table")
+        self.versions = MergeTable(
+            spark, f"{path}/cells", STAMPED_SCHEMA, winning_cells, folder_by="sink_table", many_folders=True
+        )
         self.catalog = AppendTable(spark, f"{path}/catalog", CATALOG_SCHEMA)
         self.quarantine = quarantine_table(spark, f"{path}/quarantine")
 
@@ -88,9 +97,7 @@ class DimensionStore:
 
     def table(self, sink: str, version: int | None = None) -> DataFrame:
         """One dimension table: a row per key, with the key as `ROW_KEY` and one text column per name."""
-        columns = self.columns(sink)
-        names = distinct_ignoring_case([ROW_KEY, *columns])[1:]
-        return pivot(self.cells(version, sink), ROW_KEY, dict(zip(columns, names)))
+        return pivot(self.cells(version, sink), ROW_KEY, column_labels(self.columns(sink)))
 
     def fetch(self, sink: str, facts: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
         """The rows of one table that the column `key` of `facts` refers to, with `columns` under the names given."""

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.files import Location
+from rowferry.operators.envelopes import drop_redeliveries
 from rowferry.operators.joins import keep_matching
-from rowferry.sinks.commits import Commit, CommitLog, folder_name, new_load_id
+from rowferry.sinks.commits import Commit, CommitLog, new_load_id, with_folder
 from rowferry.sources.schemas import POSITION
 from rowferry.workspace import cached
 
+# An append-only table lists all its loads in every n-th marker, so that readers needn't go back further.
+_LISTING_INTERVAL = 64
+
+Fold = Callable[[DataFrame], DataFrame]
+
 
 def _loads_added(commits: Iterable[Commit]) -> list[str]:
     return [load for commit in commits for load in commit.added]
@@ -23,8 +29,11 @@ class _Table:
 
     _LEVELS = ("load", "part")
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, folder_by: str | None = None):
-        self.spark, self.path, self.schema, self.folder_by = spark, path, schema, folder_by
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, folder_by: str | None = None, many_folders: bool = False
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.folder_by, self.many_folders = folder_by, many_folders
         self.log = CommitLog(spark, path)
         self._fields = StructType.fromDDL(schema)
         self._columns = self._fields.names
@@ -35,8 +44,9 @@ class _Table:
         return f"part=*/load={load}" if self._levels[0] == "part" else f"load={load}"
 
     def _save(self, rows: DataFrame, load: Column) -> None:
-        labels = {"load": load} | ({"part": folder_name(F.col(self.folder_by))} if self.folder_by else {})
-        labelled = rows.withColumns(labels).selectExpr(*self._columns, *self._levels)
+        if self.folder_by:
+            rows = with_folder(rows, self.folder_by, gather=self.many_folders)
+        labelled = rows.withColumn("load", load).selectExpr(*self._columns, *self._levels)
         labelled.write.mode("append").partitionBy(*self._levels).parquet(self.path)
 
     def _write_load(self, rows: DataFrame) -> list[str]:
@@ -60,10 +70,6 @@ class _Table:
         """The rows that one commit brought."""
         return self._scan(commit.added)
 
-    def history(self, only: str | None = None) -> DataFrame:
-        """The rows that all commits leading to the current version brought."""
-        return self._scan(_loads_added(self.log.lineage()), only)
-
 
 class AppendTable(_Table):
     """A table that only grows, laid out as one folder per value of `folder_by`."""
@@ -75,13 +81,26 @@ class AppendTable(_Table):
         head = self.log.head()
         if token and head and head.token == token:
             return head
-        return self._commit(head, rows, token)
-
-    def _commit(self, head: Commit | None, rows: DataFrame, token: str | None) -> Commit:
-        return self.log.publish_after(head, self._write_load(rows), token=token)
+        added, notes = self._write_new(rows, head)
+        is_listing = head and (head.version + 1) % _LISTING_INTERVAL == 0
+        loads = dict.fromkeys(self._loads() + added, 0) if is_listing else {}
+        return self.log.publish_after(head, added, token=token, loads=loads, notes=notes)
+
+    def _write_new(self, rows: DataFrame, head: Commit | None) -> tuple[list[str], dict]:
+        """Write what `rows` add to the version `head`, and return those loads with the notes for their marker."""
+        return self._write_load(rows), {}
+
+    def _loads(self) -> list[str]:
+        recent: list[str] = []
+        for commit in self.log.lineage():
+            if commit.loads:
+                return [*commit.loads, *recent]
+            recent += commit.added
+        return recent
 
     def read(self, only: str | None = None) -> DataFrame:
-        return self.history(only)
+        """All committed rows, or just those with the value `only` in the column `folder_by`."""
+        return self._scan(self._loads(), only)
 
 
 class RecordTable(AppendTable):
@@ -93,29 +112,23 @@ class RecordTable(AppendTable):
     exact without a watermark, and without state that grows in the executors.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        folder_by: str | None = None,
-        position: Sequence[str] = POSITION,
-    ):
-        super().__init__(spark, path, schema, folder_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str, position: Sequence[str] = POSITION, **layout):
+        super().__init__(spark, path, schema, **layout)
         self.position = list(position)
 
-    def _commit(self, head: Commit | None, rows: DataFrame, token: str | None) -> Commit:
-        records = rows.selectExpr(*self._columns).dropDuplicates(self.position)
+    def _write_new(self, rows: DataFrame, head: Commit | None) -> tuple[list[str], dict]:
+        records = drop_redeliveries(rows.selectExpr(*self._columns), self.position)
         reached = head.notes["reached"] if head else None
         if reached is None:
-            added = self._write_load(records)
-        else:
-            with cached(records):
-                added = self._write_load(self._unseen(records))
-        if added:
-            latest = self._scan(added).selectExpr("max(unix_micros(arrived_at))").first()[0]
-            reached = latest if reached is None else max(reached, latest)
-        return self.log.publish_after(head, added, token=token, notes={"reached": reached})
+            return self._write_noting_arrival(records, reached)
+        with cached(records):
+            return self._write_noting_arrival(self._unseen(records), reached)
+
+    def _write_noting_arrival(self, records: DataFrame, reached: int | None) -> tuple[list[str], dict]:
+        written = Observation()
+        latest = F.greatest(F.max(F.unix_micros("arrived_at")), F.lit(reached))
+        added = self._write_load(records.observe(written, latest.alias("reached")))
+        return added, written.get if added else {"reached": reached}
 
     def _unseen(self, records: DataFrame) -> DataFrame:
         earliest = records.selectExpr("min(unix_micros(arrived_at))").first()[0]
@@ -137,16 +150,8 @@ class MergeTable(_Table):
     loads of one generation have piled up they are folded into one, so a version has few loads.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        fold: Callable[[DataFrame], DataFrame],
-        folder_by: str | None = None,
-        fan_in: int = 16,
-    ):
-        super().__init__(spark, path, schema, folder_by)
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold, fan_in: int = 16, **layout):
+        super().__init__(spark, path, schema, **layout)
         self.fold, self.fan_in = fold, fan_in
 
     def _folded(self, rows: DataFrame) -> DataFrame:
@@ -200,8 +205,13 @@ class MergeTable(_Table):
         return self._folded(rows) if len(loads) > 1 else rows
 
     def read(self, only: str | None = None) -> DataFrame:
+        """One row per key as the table stands, or just those with the value `only` in the column `folder_by`."""
         return self.read_commit(self.log.head(), only)
 
+    def history(self) -> DataFrame:
+        """The rows that each commit leading to the current version brought, not folded with the others'."""
+        return self._scan(_loads_added(self.log.lineage()))
+
     def restore(self, version: int) -> Commit:
         """Make an earlier version current again, as a new version and without copying data."""
         earlier = self.log.get(version)

@@ -23,7 +23,7 @@ ORDERS_TOPIC, PAYMENTS_TOPIC = "order_state", "order_payment"
 
 
 def _last_records(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, f"{output}/last_records", SCHEMAS["keyed_changelog"], last_per_key, "topic")
+    return MergeTable(spark, f"{output}/last_records", SCHEMAS["keyed_changelog"], last_per_key, folder_by="topic")
 
 
 class ChangelogTable:
@@ -159,7 +159,7 @@ class DimensionPublisher:
 
     def __init__(self, spark: SparkSession, output: str, rules: DataFrame):
         schema = "topic STRING, msg_key STRING, msg_value STRING, sequence BIGINT"
-        self.topics = AppendTable(spark, f"{output}/topics", schema, "topic")
+        self.topics = AppendTable(spark, f"{output}/topics", schema, folder_by="topic", many_folders=True)
         self._store, self.rules = DimensionStore(spark, f"{output}/dimensions"), rules
 
     def apply(self, records: DataFrame, token: str) -> DataFrame:

@@ -6,15 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators.routing import writes
-from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.store import DimensionStore
 from rowferry.sinks.tables import RecordTable
-from rowferry.sources.landing import Landing, stream_table
 from rowferry.sources.schemas import ARRIVAL, RECORD_SCHEMA, ROW
 from rowferry.streaming.runner import BatchHandler, Pace, run_stream
-from rowferry.workspace import materialize, new_folder
-
-DRILL_BATCHES = 3
 
 
 class JournaledUpsert:
@@ -59,19 +54,14 @@ def crash_once(apply_batch: BatchHandler) -> BatchHandler:
     return apply_then_crash
 
 
-def dim_sync_restart(spark: SparkSession, data_dir: str, pace: Pace = Pace(restart_delay_seconds=0)) -> DataFrame:
-    """Upsert the feed in several batches, through one stop and one crash, and return what each stored row received.
+def recovery_drill(feed: DataFrame, rules: DataFrame, output: str, checkpoint: str, pace: Pace = Pace()) -> DataFrame:
+    """Upsert the stream `feed` through one stop and one crash, and return what each stored row received.
 
-    The feed is dealt out over the batches without regard to its order, so redelivered rows fall into
-    different ones. The second run shares nothing with the first but what that left in storage.
+    The stop comes after the first batch and the crash in the second. The run that follows the stop
+    shares nothing with the first but what that left in storage.
     """
-    landing, output = Landing(spark, data_dir), new_folder(spark, "dim_sync_restart")
-    feed, rules = landing.read("change_feed"), materialize(snapshot_rules(landing.read("route_rules")))
-    files_per_batch = max(feed.rdd.getNumPartitions(), 1)
-    feed.repartition(DRILL_BATCHES * files_per_batch).write.parquet(f"{output}/feed")
-    source, checkpoint = stream_table(spark, "change_feed", f"{output}/feed", files_per_batch), f"{output}/checkpoint"
-
-    run_stream(source, JournaledUpsert(spark, output, rules).apply, checkpoint, replace(pace, max_batches=1))
+    spark = feed.sparkSession
+    run_stream(feed, JournaledUpsert(spark, output, rules).apply, checkpoint, replace(pace, max_batches=1))
     resumed = JournaledUpsert(spark, output, rules)
-    run_stream(source, crash_once(resumed.apply), checkpoint, pace)
+    run_stream(feed, crash_once(resumed.apply), checkpoint, pace)
     return resumed.read()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import join_names
-from rowferry.operators.envelopes import parse_bodies, parse_headers
+from rowferry.operators.envelopes import parse_headers
 from rowferry.operators.joins import lookup
 from rowferry.operators.latest import latest
 from rowferry.operators.routing import route
@@ -24,11 +24,11 @@ class RouteFanOut:
 
     def __init__(self, spark: SparkSession, output: str, read_rule_changes: Callable[[], DataFrame]):
         schema = f"{RECORD_SCHEMA}, sink_table STRING, rule_seq BIGINT, pk STRING, payload MAP<STRING, STRING>"
-        self.routed = RecordTable(spark, f"{output}/routed", schema, "sink_table")
+        self.routed = RecordTable(spark, f"{output}/routed", schema, folder_by="sink_table", many_folders=True)
         self._rules = RuleWatch(read_rule_changes)
 
     def apply(self, records: DataFrame, token: str) -> None:
-        self.routed.append(route(parse_bodies(records), self._rules.versions(), "seq AS rule_seq"), token)
+        self.routed.append(route(records, self._rules.versions(), "seq AS rule_seq"), token)
 
 
 def route_stream(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -45,7 +45,7 @@ class TopicRelay:
 
     def __init__(self, spark: SparkSession, output: str, clean_topic: str = "clean_data", dirty_topic: str = "dirty_data"):
         schema = f"{RECORD_SCHEMA}, topic STRING, msg_key BINARY, msg_value BINARY"
-        self.topics = RecordTable(spark, f"{output}/topics", schema, "topic")
+        self.topics = RecordTable(spark, f"{output}/topics", schema, folder_by="topic")
         self.clean_topic, self.dirty_topic = clean_topic, dirty_topic
 
     def apply(self, records: DataFrame, token: str) -> DataFrame:

@@ -29,7 +29,7 @@ class RuleWatch:
         changes = self._read_changes()
         extent = changes.selectExpr("count(*)", "max(seq)").first()
         if extent != self._extent:
-            versions = materialize(rule_versions(changes))
+            versions = materialize(rule_versions(changes), lasting=True)
             self._versions = self._prepare(versions) if self._prepare else versions
             self._extent = extent
         return self._versions

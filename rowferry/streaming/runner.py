@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from rowferry.sources.landing import Landing
+from rowferry.workspace import scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -51,7 +52,8 @@ class _Dispatcher:
             raise _BatchLimitReached
         # The query's id lives in its checkpoint, so batches of a new checkpoint can't pass for replays.
         query_id = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.apply_batch(records, f"{query_id}/{batch_id}")
+        with scratch_scope(records.sparkSession):
+            self.apply_batch(records, f"{query_id}/{batch_id}")
         if self.remaining:
             self.remaining -= 1
 

@@ -1,25 +1,29 @@
-"""Intermediate results: where they are kept, and how much of them may leave the executors."""
+"""Intermediate results: where they are kept, and for how long."""
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from rowferry.files import hadoop_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 8
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="rowferry-"))
     return context.getCheckpointDir()
@@ -30,13 +34,32 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/rowferry/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage. The copy has no lineage and outlives any executor."""
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), lasting: bool = False) -> DataFrame:
+    """Compute `rows` once into shared storage. The copy has no lineage and outlives any executor.
+
+    It is removed at the end of an enclosing `scratch_scope`, unless it is `lasting`.
+    """
     folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    if not lasting:
+        _scoped_folders.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that `materialize` makes within a block, so that an endless stream doesn't pile them up."""
+    made_here: list[str] = []
+    outer = _scoped_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in made_here:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while a block uses them repeatedly; lost parts are recomputed."""
@@ -47,26 +70,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def collect_bounded(rows: DataFrame, what: str, bound: int = MAX_COLLECTED_ROWS) -> list[Row]:
-    """Fetch configuration-sized `rows`. More than `bound` is an error, never a silent cut."""
-    fetched = rows.limit(bound + 1).collect()
-    if len(fetched) > bound:
-        raise ValueError(f"expected at most {bound} {what}")
-    return fetched
-
-
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
     """Submit independent Spark actions side by side, wait for all and raise the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [outcome.result() for outcome in pending]
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that `rows` reads. Sources of unknown size count as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
