@@ -3,14 +3,14 @@
 from collections.abc import Callable, Iterable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.files import Location
 from rowferry.operators.envelopes import drop_redeliveries
 from rowferry.operators.joins import keep_matching
-from rowferry.sinks.commits import Commit, CommitLog, new_load_id, with_folder
+from rowferry.sinks.commits import Commit, CommitLog, in_folder, new_load_id, with_folder
 from rowferry.sources.schemas import POSITION
 from rowferry.workspace import cached
 
@@ -63,7 +63,7 @@ class _Table:
         reader = self.spark.read.schema(", ".join([self.schema, *(f"{level} STRING" for level in self._levels)]))
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{self._pattern(load)}" for load in loads))
         if only is not None:
-            rows = rows.where((F.col("part") == folder_name(F.lit(only))) & (F.col(self.folder_by) == only))
+            rows = rows.where(in_folder(self.folder_by, only))
         return rows.drop(*self._levels)
 
     def added_by(self, commit: Commit) -> DataFrame:
