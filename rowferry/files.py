@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The file system of `path`, with the session's own configuration and credentials, and the path in it."""
+    """The file system of `path`, with the cluster's configuration and credentials, and the path in it."""
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 

@@ -8,15 +8,8 @@ from pyspark.sql import functions as F
 TEXT = "STRING"
 TEXT_MAP = "MAP<STRING, STRING>"
 
-_READ_OPTIONS = "map('columnNameOfCorruptRecord', '_misfit', 'allowUnquotedControlChars', 'true')"
-
-# `from_json` keeps both entries of a name that is sent twice. This keeps the last.
-_LAST_OF_EACH_NAME = """
-    CASE WHEN size(array_distinct(map_keys({map}))) < size({map})
-         THEN map_from_entries(filter(
-             map_entries({map}),
-             (entry, i) -> NOT array_contains(slice(map_keys({map}), i + 2, size({map})), entry.key)))
-         ELSE {map} END
+_READ_OPTIONS = """
+    map('columnNameOfCorruptRecord', '_misfit', 'allowUnquotedControlChars', 'true', 'maxStringLen', '2147483647')
 """
 
 # Tokens of the JSON grammar. The possessive quantifiers keep matching linear on values of any length.
@@ -24,6 +17,11 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*[,}}\]])'
 
+# The escapes of a surrogate pair, once more escaped as part of a JSON string.
+_ESCAPED_PAIR = r"\\(\\uD[89AB][0-9A-F]{2})\\(\\uD[C-F][0-9A-F]{2})"
+# The ways in which JSON text can hold a real backslash before "uD", which would pass for such an escape.
+_PAIR_LOOKALIKE = r"\\\\uD|\\u00(5[cC]|75|44)"
+
 
 def text_struct(names: Sequence[str]) -> str:
     """The type of a JSON object of which only `names` are read."""
@@ -37,22 +35,37 @@ def parse_object(column: str, fields: Mapping[str, str]) -> Column:
     case and cut-off text alike, so the flagged rows, and only they, are checked once more.
 
     The result is a generator that yields one row per input row: select it under an alias before
-    reading its fields. That keeps the optimizer from copying the parse into later filters, and
-    keeps everything after it in generated code.
+    reading its fields. That keeps the optimizer from copying the parse into later filters.
     """
     schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
-    values = {name: f"result.`{name}`" for name in fields}
-    values |= {name: _LAST_OF_EACH_NAME.format(map=values[name]) for name in fields if fields[name] == TEXT_MAP}
-    members = ", ".join(f"{value} AS `{name}`" for name, value in values.items())
     return F.expr(f"""
-        explode_outer(transform(
-            filter(
-                array(from_json(`{column}`, '{schema}, _misfit STRING', {_READ_OPTIONS})),
-                result -> result IS NOT NULL AND (result._misfit IS NULL OR json_object_keys(`{column}`) IS NOT NULL)),
-            result -> struct({members})))
+        explode_outer(filter(
+            array(from_json(`{column}`, '{schema}, _misfit STRING', {_READ_OPTIONS})),
+            parsed -> parsed IS NOT NULL AND (parsed._misfit IS NULL OR json_object_keys(`{column}`) IS NOT NULL)))
     """)
 
 
+def mended_map(parsed: str, text: str) -> str:
+    """SQL for the text map `parsed`, which was read from the column `text`, without two quirks of `from_json`.
+
+    Of a name that was sent twice it keeps both entries, where only the last should count. And within
+    nested values it escapes emoji and other characters beyond 16 bits. Both are rare, so a map is
+    rebuilt only if it is affected.
+    """
+    last_of_each_name = f"""
+        map_from_entries(filter(
+            map_entries({parsed}),
+            (entry, i) -> NOT array_contains(slice(map_keys({parsed}), i + 2, size({parsed})), entry.key)))
+    """
+    return rf"""
+        CASE WHEN contains(array_join(map_values({parsed}), ''), r'\uD') AND `{text}` NOT RLIKE r'{_PAIR_LOOKALIKE}'
+             THEN from_json(regexp_replace(to_json({last_of_each_name}), r'{_ESCAPED_PAIR}', '$1$2'), '{TEXT_MAP}')
+             WHEN size(array_distinct(map_keys({parsed}))) < size({parsed})
+             THEN {last_of_each_name}
+             ELSE {parsed} END
+    """
+
+
 def quote_numbers(text: Column, mark: Column) -> Column:
     """Turn every number in JSON `text` into a string between two marks, so no parser respells it.
 
@@ -70,3 +83,8 @@ def unquote_numbers(value: Column, mark: Column) -> Column:
 def sorted_object(entries: Column) -> Column:
     """Compact JSON of an array of (name, value) structs, with the names in order."""
     return F.to_json(F.map_from_entries(F.sort_array(entries)))
+
+
+def json_object(*columns: str | Column) -> Column:
+    """Compact JSON of `columns`, null ones included, with times in UTC."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timeZone": "UTC"})

@@ -30,6 +30,12 @@ def create_table_statement(namespace: str, table: Column, names: Column, key: Co
     )
 
 
+def add_column_statement(namespace: str, table: Column, name: Column) -> Column:
+    """``alter table`` that adds the varchar column `name` if it is absent; null without a name."""
+    opening = F.lit(f"alter table {checked_namespace(namespace)}.")
+    return F.concat(opening, table, F.lit(" add if not exists "), name, F.lit(" varchar"))
+
+
 def upsert_statement(namespace: str, table: Column, names: Column, payload: Column) -> Column:
     """``upsert into`` for those of `names` that `payload` holds. Quotes are doubled and null becomes ''."""
     sent = F.array_intersect(names, F.map_keys(payload))

@@ -1,39 +1,54 @@
-"""All jobs that run over a folder of landed inputs, by name."""
+"""All jobs, by name. Each takes a session first and returns a DataFrame."""
 
 from rowferry.plans.audits import payloads, resends, upserts
 from rowferry.plans.changelogs import topics
 from rowferry.plans.dimensions import history, links, shop
 from rowferry.plans.ingest import changes, decoding, validation
-from rowferry.plans.loads import backfill, compaction, merges, versions
+from rowferry.plans.loads import backfill, compaction, maintenance, merges, versions
 from rowferry.plans.monitoring import offsets, traffic, volume
 from rowferry.plans.routing import accounting, outputs
 from rowferry.plans.rules import replays, review, sink_tables, suggestions
-from rowferry.streaming import changelogs, counters, dimension_sync, enrichment, relays, rule_state
+from rowferry.streaming import (
+    changelogs,
+    consumers,
+    counters,
+    dimension_sync,
+    enrichment,
+    live,
+    publishing,
+    recovery,
+    rule_state,
+)
 
 STREAMING_JOBS = (
     dimension_sync.dim_sync_stream,
     dimension_sync.dim_sync_evolving_schema,
     dimension_sync.upsert_event_time_stream,
+    live.dim_sync_live,
+    recovery.recovery_drill,
     rule_state.rule_sync_stream,
-    relays.route_stream,
-    relays.topic_relay_once,
-    relays.change_table_resume,
+    consumers.route_stream,
+    consumers.change_table_resume,
+    publishing.topic_relay_once,
+    publishing.changelog_publish_stream,
+    publishing.change_select_stream,
     enrichment.order_line_enrich_stream,
     counters.feed_window_counts_stream,
     counters.feed_dedup_stream,
     changelogs.changelog_materialize_stream,
     changelogs.changelog_totals_stream,
     changelogs.changelog_join_stream,
-    changelogs.changelog_publish_stream,
 )
 
 BATCH_JOBS = (
     backfill.dim_sync_batch,
     backfill.upsert_selected_sources,
     backfill.upsert_whole_row,
+    backfill.first_load,
     merges.dim_sync_merge_existing,
     merges.upsert_with_deletes,
     merges.parked_replay,
+    dimension_sync.quarantine_replay,
     versions.store_daily_versions,
     versions.dim_snapshot_as_of,
     compaction.store_compact_bucketed,
@@ -56,6 +71,7 @@ BATCH_JOBS = (
     sink_tables.sink_ddl,
     sink_tables.sink_provision,
     sink_tables.sink_schema_rejects,
+    sink_tables.sink_migrations,
     history.dim_history,
     shop.dim_sku_wide,
     shop.order_line_enrich_as_of,
@@ -66,6 +82,7 @@ BATCH_JOBS = (
     upserts.upsert_skip_unchanged,
     upserts.store_net_changes,
     upserts.key_collisions,
+    upserts.key_shard_moves,
     upserts.stale_overwrites,
     payloads.payload_schema_drift,
     payloads.payload_type_inference,
@@ -78,8 +95,18 @@ BATCH_JOBS = (
     traffic.dim_cardinality_approx,
     traffic.hot_keys_approx,
     volume.feed_volume_forecast,
+    volume.feed_silences,
+    topics.changelog_typed_table,
     topics.changelog_compact,
     topics.changelog_retractions,
 )
 
-JOBS = {job.__name__: job for job in (*STREAMING_JOBS, *BATCH_JOBS)}
+MAINTENANCE_JOBS = (
+    maintenance.store_table,
+    maintenance.store_versions,
+    maintenance.store_restore,
+    maintenance.store_export,
+    maintenance.store_unused_folders,
+)
+
+JOBS = {job.__name__: job for job in (*STREAMING_JOBS, *BATCH_JOBS, *MAINTENANCE_JOBS)}

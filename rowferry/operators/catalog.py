@@ -34,6 +34,16 @@ def collect_definitions(catalog: DataFrame) -> list[TableDefinition]:
     return [TableDefinition(*row) for row in collect_bounded(in_order, "sink tables")]
 
 
+def collect_columns(cells: DataFrame, catalog: DataFrame | None = None) -> dict[str, list[str]]:
+    """Per sink, the columns that `catalog` defines, in its order, then the others that `cells` have, by name."""
+    named = cells.selectExpr("sink_table", "col", "int(NULL) AS col_no")
+    if catalog is not None:
+        named = named.unionByName(catalog.select(named.columns))
+    numbered = named.groupBy("sink_table", "col").agg(F.min("col_no").alias("col_no"))
+    in_order = F.expr("array_sort(collect_list(struct(col_no IS NULL, col_no, col))).col")
+    return dict(collect_bounded(numbered.groupBy("sink_table").agg(in_order), "sink tables"))
+
+
 def existing_definitions(sink_catalog: DataFrame) -> DataFrame:
     """Definitions of tables that no rule created."""
     return sink_catalog.selectExpr("*", "bigint(NULL) AS created_seq", "string(NULL) AS sink_extend")
@@ -85,6 +95,10 @@ def with_misfits(rules: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def sink_layouts(rules: DataFrame) -> DataFrame:
-    """Per sink of a rule snapshot, the `columns` that its usable rules list, in the order of the rules."""
-    listed = "array_sort(collect_list(struct(rule_no, names))).names"
-    return usable(rules).groupBy("sink_table").agg(F.expr(f"array_distinct(flatten({listed})) AS columns"))
+    """Per sink of a rule snapshot, the `columns` that its usable rules list, and the first rule's key and options."""
+    of_sink = usable(rules).groupBy("sink_table")
+    return of_sink.agg(
+        F.expr("array_distinct(flatten(array_sort(collect_list(struct(rule_no, names))).names)) AS columns"),
+        F.expr("min_by(key_column, rule_no) AS key_column"),
+        F.expr("min_by(sink_extend, rule_no) AS sink_extend"),
+    )

@@ -63,8 +63,8 @@ def hide_deleted(winners: DataFrame) -> DataFrame:
 
     The window sees one cell per column of a row, however many writes the row has had.
     """
-    marked = winners.selectExpr("*", f"max(if(col IS NULL, {STAMP}, NULL)) OVER (PARTITION BY sink_table, pk) AS deleted")
-    return marked.where(f"deleted IS NULL OR {STAMP} >= deleted").drop("deleted")
+    deleted = f"max(if(col IS NULL, {STAMP}, NULL)) OVER (PARTITION BY sink_table, pk) AS deleted"
+    return winners.selectExpr("*", deleted).where(f"deleted IS NULL OR {STAMP} >= deleted").drop("deleted")
 
 
 def filled(cells: DataFrame, *columns: str) -> DataFrame:
@@ -80,6 +80,6 @@ def pivot(winners: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame
 
 
 def row_images(winners: DataFrame) -> DataFrame:
-    """One row per dimension row, with its non-null cells as the map `image`."""
+    """One row per dimension row, with its non-null cells, one per column, as the map `image`."""
     image = F.expr("map_from_entries(collect_list(struct(col, val)) FILTER (WHERE val IS NOT NULL)) AS image")
     return winners.groupBy(*ROW).agg(image)

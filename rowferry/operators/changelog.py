@@ -5,14 +5,15 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowferry.functions.json_text import TEXT, parse_object, sorted_object
+from rowferry.functions.json_text import TEXT, json_object, parse_object, sorted_object
 from rowferry.functions.times import micros_between
 from rowferry.operators.cells import hide_deleted, row_images
 from rowferry.operators.joins import lookup
 from rowferry.operators.latest import latest, per_key
 from rowferry.operators.sequences import with_last_known
-from rowferry.sources.schemas import ARRIVAL
+from rowferry.sources.schemas import ARRIVAL, POSITION
 
 TOPIC_KEY = ("topic", "msg_key")
 
@@ -31,6 +32,25 @@ def with_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.withColumn("fields", parse_object("msg_value", dict.fromkeys(names, TEXT)))
 
 
+def message_columns(keys: Sequence[str], values: Sequence[str], deleted: Column) -> list[Column]:
+    """Encode a row as `msg_key` and `msg_value`: a JSON object each, or a tombstone where it is `deleted`."""
+    value = F.when(deleted, None).otherwise(json_object(*values))
+    return [json_object(*keys).alias("msg_key"), value.alias("msg_value")]
+
+
+def typed_rows(messages: DataFrame, key: StructType, value: StructType) -> DataFrame:
+    """Decode messages into their `msg_key` and the declared columns. What doesn't fit its type reads as null."""
+    parsed = with_fields(messages, value.names).withColumn(
+        "key_fields", parse_object("msg_key", dict.fromkeys(key.names, TEXT))
+    )
+    columns = [
+        F.col(part)[field.name].try_cast(field.dataType).alias(field.name)
+        for part, declared in (("key_fields", key), ("fields", value))
+        for field in declared
+    ]
+    return parsed.select("msg_key", *columns)
+
+
 def compact(records: DataFrame, tombstone_retention: timedelta) -> DataFrame:
     """The last record of each key, with the number of records that it `superseded`.
 
@@ -38,7 +58,7 @@ def compact(records: DataFrame, tombstone_retention: timedelta) -> DataFrame:
     reader who is less far behind still learns of the deletion.
     """
     keyed = records.where("msg_key IS NOT NULL").distinct()
-    last = F.max_by(F.struct("msg_value", "shard", "log_offset", "arrived_at"), F.struct(*ARRIVAL))
+    last = F.max_by(F.struct("msg_value", *POSITION, "arrived_at"), F.struct(*ARRIVAL))
     kept = per_key(keyed, TOPIC_KEY, last.alias("last"), (F.count("*") - 1).alias("superseded"))
     topic_ends = records.groupBy("topic").agg(F.max("arrived_at").alias("topic_end"))
     age = micros_between(F.col("last.arrived_at"), F.col("topic_end"))
@@ -55,8 +75,7 @@ def retractions(records: DataFrame) -> DataFrame:
     paired = with_last_known(boxed, TOPIC_KEY, ARRIVAL, {"sent": "previous"})
     images = paired.selectExpr(
         "topic",
-        "shard",
-        "log_offset",
+        *POSITION,
         "msg_key",
         """stack(2,
             if(sent.msg_value IS NULL, 'delete', 'update_before'), previous.msg_value,
@@ -65,21 +84,11 @@ def retractions(records: DataFrame) -> DataFrame:
     return images.where("image IS NOT NULL")
 
 
-def _json(*columns: str) -> Column:
-    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-
-def to_messages(rows: DataFrame, keys: Sequence[str], deleted: Column | None = None) -> DataFrame:
-    """Encode any table as a changelog: `keys` as JSON key, the row as JSON value, a tombstone where `deleted`."""
-    value = _json("*") if deleted is None else F.when(deleted, None).otherwise(_json("*"))
-    return rows.select(_json(*keys).alias("msg_key"), value.alias("msg_value"))
-
-
 def dimension_messages(winners: DataFrame) -> DataFrame:
     """One message per row of the winning cells, in its sink's topic; a tombstone if the row is deleted."""
     image = F.col("image")
     return row_images(hide_deleted(winners)).select(
         F.col("sink_table").alias("topic"),
-        _json("pk").alias("msg_key"),
+        json_object("pk").alias("msg_key"),
         F.when(F.size(image) > 0, sorted_object(F.map_entries(image))).alias("msg_value"),
     )

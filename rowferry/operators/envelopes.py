@@ -1,38 +1,36 @@
 """Change envelopes: JSON bodies that name a source `table` and carry the changed row as `data`."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.functions.json_text import TEXT, TEXT_MAP, parse_object, quote_numbers, text_struct, unquote_numbers
-from rowferry.functions.text import decode_utf8
-from rowferry.operators.joins import lookup
-from rowferry.sizes import input_bytes
-from rowferry.sources.schemas import POSITION
+from rowferry.functions.json_text import (
+    TEXT,
+    TEXT_MAP,
+    json_object,
+    mended_map,
+    parse_object,
+    quote_numbers,
+    text_struct,
+    unquote_numbers,
+)
+from rowferry.operators.records import spread_small_input
+from rowferry.sizes import is_small
+from rowferry.sources.schemas import ARRIVAL
 
 # The envelope's text fields, and the columns that they become.
 HEADER_FIELDS = {"database": "source_db", "table": "source_table", "type": "change_type", "ts": "ts"}
 
-# A scan splits its input no finer than this, though parsing pays off in far smaller tasks.
-_SCAN_TASK_BYTES = 4 << 20
-_PARSE_TASK_BYTES = 256 << 10
+# Set this to ``true`` in a session to have all its jobs keep numbers exactly as they were sent.
+EXACT_NUMBERS_SETTING = "spark.rowferry.exactNumbers"
 
 # How producers usually begin an envelope: with plain string members, one of which names the table.
 _LEADING_TABLE = r'\A\{\s*+(?:"[^"\\]*+":\s*+"[^"\\]*+",\s*+){0,8}?"table":\s*+"([^"\\]*+)"'
 
 
-def spread_small_input(records: DataFrame) -> DataFrame:
-    """Share out an input whose scan would leave cores idle. Large inputs are left as they are."""
-    if records.isStreaming or not set(POSITION) <= set(records.columns):
-        return records
-    size, cores = input_bytes(records), records.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    return records.repartition(tasks, *POSITION) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else records
-
-
 def mentioning(records: DataFrame, words: Sequence[str]) -> DataFrame:
     """Drop, without parsing, records whose body can't hold any of `words` as a whole JSON string.
 
@@ -43,19 +41,31 @@ def mentioning(records: DataFrame, words: Sequence[str]) -> DataFrame:
 
 
 def _skip_other_tables(records: DataFrame, tables: DataFrame) -> DataFrame:
-    """Drop the records that plainly name a table outside `tables`. Any that leave a doubt are kept."""
-    named = records.withColumn("_table", F.regexp_extract("body", _LEADING_TABLE, 1))
-    wanted = tables.select("source_table").distinct().selectExpr("source_table AS _table", "true AS _is_wanted")
-    return lookup(named, wanted, ["_table"], ["body"]).where("_is_wanted OR _table = ''").select(records.columns)
+    """Drop the records that plainly name a table outside `tables`. Any that leave a doubt are kept.
 
+    This only saves parsing, so it isn't worth a shuffle and is left out if `tables` can't be broadcast.
+    """
+    if not is_small(tables):
+        return records
+    wanted = tables.selectExpr("explode(array(source_table, '')) AS _wanted")
+    leading_table = F.regexp_extract("body", _LEADING_TABLE, 1)
+    return records.join(F.broadcast(wanted), leading_table == F.col("_wanted"), "left_semi")
 
-def _parse(records: DataFrame, body: str, objects: dict[str, str]) -> DataFrame:
-    fields = dict.fromkeys(HEADER_FIELDS, TEXT) | objects
-    return records.withColumn("_parsed", parse_object(body, fields)).selectExpr(
+
+def _wants_exact_numbers(records: DataFrame) -> bool:
+    return records.sparkSession.conf.get(EXACT_NUMBERS_SETTING, "false").lower() == "true"
+
+
+def _parse(records: DataFrame, body: str, objects: Mapping[str, str]) -> DataFrame:
+    values = {column: f"_parsed.`{field}`" for field, column in HEADER_FIELDS.items()}
+    for name, kind in objects.items():
+        values[name] = mended_map(f"_parsed.{name}", body) if kind == TEXT_MAP else f"_parsed.{name}"
+    parsed = records.withColumn("_parsed", parse_object(body, {**dict.fromkeys(HEADER_FIELDS, TEXT), **objects}))
+    return parsed.selectExpr(
         "* EXCEPT (_parsed)",
         "_parsed IS NOT NULL AS is_object",
         "_parsed.table IS NOT NULL AND _parsed.data IS NOT NULL AS is_envelope",
-        *(f"_parsed.`{name}` AS `{HEADER_FIELDS.get(name, name)}`" for name in fields),
+        *(f"{value} AS {name}" for name, value in values.items()),
     )
 
 
@@ -68,8 +78,8 @@ def parse_bodies(
     and, on request, `old`. Whatever is missing or of the wrong shape is null. `is_object` tells
     whether the body is a JSON object, and `is_envelope` whether it also has a table and a payload.
 
-    Spark's parser respells some numbers (1.10 as 1.1, 1e3 as 1000.0). `exact_numbers` keeps them as
-    they were sent, at the cost of one more pass over each body.
+    Spark's parser respells some numbers (1.10 as 1.1, 1e3 as 1000.0). With `exact_numbers`, or the
+    session's `EXACT_NUMBERS_SETTING`, they stay as sent, at the cost of one more pass over each body.
 
     Parsing is the largest cost of most jobs. A caller that needs only the envelopes of some tables
     passes those as the column `source_table` of `tables`, and most other records are dropped unparsed.
@@ -78,7 +88,7 @@ def parse_bodies(
     records = spread_small_input(records)
     if tables is not None:
         records = _skip_other_tables(records, tables)
-    if not exact_numbers:
+    if not (exact_numbers or _wants_exact_numbers(records)):
         return _parse(records, "body", maps)
     # No body contains its own digest, so that makes a safe mark.
     mark = F.col("_mark")
@@ -90,10 +100,19 @@ def parse_bodies(
 
 
 def parse_headers(records: DataFrame, entries: Sequence[str] = ()) -> DataFrame:
-    """Like `parse_bodies`, but skips over the payload: `data` is a struct of just the named `entries`."""
+    """Like `parse_bodies`, but skips over the payload: of `data`, just the named `entries` can be read."""
+    if _wants_exact_numbers(records):
+        return parse_bodies(records)
     return _parse(spread_small_input(records), "body", {"data": text_struct(entries or ["_unused"])})
 
 
+def change_table(records: DataFrame) -> DataFrame:
+    """The rows whose body is a JSON object, with the fields under their own names and a processing time."""
+    headers = (f"{column} AS `{field}`" for field, column in HEADER_FIELDS.items())
+    objects = parse_bodies(records, with_old=True).where("is_object")
+    return objects.selectExpr(*ARRIVAL, *headers, "data", "old", "current_timestamp() AS proc_time")
+
+
 def envelope_defect() -> Column:
     """Why a parsed record with a body is no envelope; null if it is one."""
     return F.expr(r"""
@@ -103,26 +122,7 @@ def envelope_defect() -> Column:
     """)
 
 
-def once_per_record(rows: DataFrame, *columns: str | Column) -> DataFrame:
-    """The position and `columns` of each record, with redeliveries removed.
-
-    Narrowing first keeps bodies out of the shuffle, and each task drops its own copies before it.
-    """
-    return rows.select(*POSITION, *columns).distinct()
-
-
-def drop_redeliveries(rows: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
-    """Like `once_per_record`, for whole rows, which may be wide or hold maps."""
-    # The offset goes first because it alone decides nearly every comparison of the sort.
-    return rows.dropDuplicates(list(reversed(position)))
-
-
-def decode_parked(parked: DataFrame) -> DataFrame:
-    """Give raw broker records their `body` as text, dropping those without one."""
-    return parked.where(F.col("raw_body").isNotNull()).withColumn("body", decode_utf8(F.col("raw_body")))
-
-
 def to_envelopes(rows: DataFrame, table: str, change_type: str = "insert") -> DataFrame:
     """One envelope per row, as a single line of JSON in the column `body`."""
-    envelope = F.struct(F.lit(table).alias("table"), F.lit(change_type).alias("type"), F.struct("*").alias("data"))
-    return rows.select(F.to_json(envelope, {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("body"))
+    body = json_object(F.lit(table).alias("table"), F.lit(change_type).alias("type"), F.struct("*").alias("data"))
+    return rows.select(body.alias("body"))

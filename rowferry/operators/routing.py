@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import empty_as_null
-from rowferry.operators.envelopes import drop_redeliveries, envelope_defect, parse_bodies
+from rowferry.operators.envelopes import envelope_defect, parse_bodies
 from rowferry.operators.joins import lookup
+from rowferry.operators.records import drop_redeliveries
 from rowferry.operators.rules import usable
 from rowferry.sources.schemas import ARRIVAL, POSITION, ROW
 

@@ -1,8 +1,8 @@
 """Dimension rows over time, with one DataFrame column per dimension column.
 
 Where only a few columns matter, or a write must see its whole row, this is cheaper than cells: there
-is one row per write instead of one per value. No cell ever holds empty text, so within this module
-empty text stands for a cleared value, and null for a column that the write doesn't name.
+is one row per write instead of one per value. What a write sets a column to is wrapped in a struct
+with the field `val`. So null means that it doesn't name the column, and a null `val` that it clears it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,26 +16,36 @@ from rowferry.operators.latest import per_key
 from rowferry.operators.routing import writes
 from rowferry.operators.sequences import PIECE, with_last_known
 from rowferry.sources.schemas import ARRIVAL, POSITION, ROW
+from rowferry.workspace import materialize
 
 
-def _sent_value(name: str) -> str:
-    """What a write sets the column to that the SQL expression `name` names."""
-    return f"if(map_contains_key(data, {name}) AND array_contains(names, {name}), coalesce(data[{name}], ''), NULL)"
+def _set_by_write(name: str) -> str:
+    """SQL for what a write sets a column to. `name` is SQL for that column's name."""
+    is_named = f"map_contains_key(data, {name}) AND array_contains(names, {name})"
+    return f"if({is_named}, struct(nullif(data[{name}], '') AS val), NULL)"
 
 
-def _after_stored(routed_writes: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each stored cell as a write of that one column, without an arrival."""
-    as_writes = stored.selectExpr(*ROW, "array(col) AS names", "map(col, val) AS data")
-    return routed_writes.unionByName(as_writes, allowMissingColumns=True)
+def _set_by_stored_cell(name: str) -> str:
+    return f"if(col = {name}, struct(val), NULL)"
+
+
+def _changes(routed_writes: DataFrame, stored: DataFrame | None, names: Mapping[str, str]) -> DataFrame:
+    """A row per write, and one without arrival per stored cell. `names` maps result columns to SQL for a name."""
+    sent = (f"{_set_by_write(name)} AS `{column}`" for column, name in names.items())
+    changes = routed_writes.selectExpr(*ROW, *ARRIVAL, "change_type", *sent)
+    if stored is None:
+        return changes
+    held = (f"{_set_by_stored_cell(name)} AS `{column}`" for column, name in names.items())
+    return changes.unionByName(stored.selectExpr(*ROW, *held), allowMissingColumns=True)
 
 
 def column_changes(
     stored: DataFrame, feed: DataFrame, rules: DataFrame, sinks: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """What sets `columns` (plain identifiers) in `sinks`: a row per write, and one without arrival per stored cell."""
+    """What the stored cells and the writes of `sinks` set `columns` to, which are plain identifiers."""
     is_wanted = F.col("sink_table").isin(list(sinks))
-    changes = _after_stored(writes(feed, rules.where(is_wanted)), stored.where(is_wanted))
-    return changes.selectExpr(*ROW, *ARRIVAL, *(f"{_sent_value(repr(name))} AS `{name}`" for name in columns))
+    names = {column: f"'{column}'" for column in columns}
+    return _changes(writes(feed, rules.where(is_wanted)), stored.where(is_wanted), names).drop("change_type")
 
 
 def current_rows(
@@ -43,7 +53,7 @@ def current_rows(
 ) -> DataFrame:
     """Every row of `sinks` after all writes, with the text of `columns`. This takes a single shuffle."""
     arrival = f"struct({', '.join(ARRIVAL)})"
-    values = (F.expr(f"nullif(max_by(`{name}`, nvl2(`{name}`, {arrival}, NULL)), '') AS `{name}`") for name in columns)
+    values = (F.expr(f"max_by(`{name}`.val, nvl2(`{name}`, {arrival}, NULL)) AS `{name}`") for name in columns)
     return per_key(column_changes(stored, feed, rules, sinks, columns), ROW, *values)
 
 
@@ -59,38 +69,41 @@ def lookup_as_of(facts: DataFrame, key: str, changes: DataFrame, sink: str, colu
     timeline = facts.withColumn("_is_change", F.lit(False)).unionByName(history, allowMissingColumns=True)
     carried = {f"_{name}": result for name, result in columns.items()}
     known = with_last_known(timeline, [key], [*ARRIVAL, "_is_change"], carried).where("NOT _is_change")
-    return known.selectExpr(*facts.columns, *(f"nullif(`{result}`, '') AS `{result}`" for result in columns.values()))
+    return known.selectExpr(*facts.columns, *(f"`{result}`.val AS `{result}`" for result in columns.values()))
 
 
 def row_changes(feed: DataFrame, rules: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """The writes that alter their row, each with that row `before` and `after` it, starting from `stored`.
 
     Both are arrays in step with `columns`, the sorted names that the snapshot `rules` list for the
-    sink, and hold empty text where there is no value. `row_known` tells whether the row existed.
-    The arrival, the `change_type` and the `PIECE` of each write are kept.
+    sink. `row_known` tells whether the row existed. The arrival, the `change_type` and the `PIECE` of
+    each write are kept.
 
     All sinks share one plan: the n-th column of each is carried along in the n-th slot.
     """
-    layouts = sink_layouts(rules).withColumn("columns", F.sort_array("columns"))
+    layouts = materialize(sink_layouts(rules).select("sink_table", F.sort_array("columns").alias("columns")))
     slots = range(layouts.selectExpr("max(size(columns))").first()[0] or 1)
 
-    def with_layout(rows: DataFrame) -> DataFrame:
-        return lookup(rows, layouts, ["sink_table"], ["pk", *POSITION], "inner")
+    def with_layout(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+        return lookup(rows, layouts, ["sink_table"], row_id, "inner")
 
-    write_columns = (*ROW, *ARRIVAL, "change_type")
-    changes = writes(feed, rules) if stored is None else _after_stored(writes(feed, rules), stored)
-    timeline = (
-        with_layout(changes)
-        .selectExpr(*write_columns, f"transform(columns, name -> {_sent_value('name')}) AS sent")
-        .selectExpr(*write_columns, "true AS is_row", *(f"get(sent, {i}) AS sent_{i}" for i in slots))
+    timeline = _changes(
+        with_layout(writes(feed, rules), POSITION),
+        None if stored is None else with_layout(stored, ["pk"]),
+        {f"sent_{i}": f"get(columns, {i})" for i in slots},
     )
     carried = {"is_row": "was_row"} | {f"sent_{i}": f"prior_{i}" for i in slots}
-    before = ", ".join(f"coalesce(prior_{i}, '')" for i in slots)
-    after = ", ".join(f"coalesce(sent_{i}, prior_{i}, '')" for i in slots)
-    compared = with_last_known(timeline, ROW, ARRIVAL, carried).selectExpr(
-        *write_columns,
+    known = with_last_known(timeline.withColumn("is_row", F.lit(True)), ROW, ARRIVAL, carried)
+    alters_row = " OR ".join(f"(sent_{i} IS NOT NULL AND sent_{i}.val IS DISTINCT FROM prior_{i}.val)" for i in slots)
+    before = ", ".join(f"prior_{i}.val" for i in slots)
+    after = ", ".join(f"coalesce(sent_{i}, prior_{i}).val" for i in slots)
+    return with_layout(known.where(alters_row), POSITION).selectExpr(
+        *ROW,
+        *ARRIVAL,
         *PIECE,
+        "change_type",
         "was_row IS NOT NULL AS row_known",
-        f"stack(1, array({before}), array({after})) AS (before, after)",
+        "columns",
+        f"slice(array({before}), 1, size(columns)) AS before",
+        f"slice(array({after}), 1, size(columns)) AS after",
     )
-    return with_layout(compared.where("before != after"))

@@ -2,10 +2,11 @@
 
 A plain ``PARTITION BY key ORDER BY time`` sends all rows of a key to one task. Here the history of a
 hot key is first cut into pieces, and the window runs per key and piece. What a piece must know about
-the others is worked out from one summary row per piece. The result is exact wherever the cuts fall,
-and the rows themselves are shuffled once.
+the others is worked out from one summary row per piece. A random draw decides where to cut, but the
+result is exact wherever the cuts fall, and the rows themselves are shuffled once.
 
-Keys compare null-safely. The columns of an `order` are timestamps, integers or booleans.
+Keys compare null-safely. The columns of an `order` are timestamps, integers or booleans. Rows of a
+key that tie in `order` are deliveries of one record.
 """
 
 import json
@@ -19,27 +20,31 @@ from pyspark.sql import functions as F
 from rowferry.sizes import collect_bounded, is_small, shuffle_partitions
 from rowferry.workspace import materialize
 
-# The columns that `in_pieces` adds: a hash of the key, and the piece's number, null unless the key is hot.
-PIECE = ("_key_hash", "_piece")
+# The columns that `in_pieces` adds: a hash of the key, whether the key is hot, and the piece's number if so.
+PIECE = ("_key_hash", "_is_hot", "_piece")
 
 MAX_CUTS = 1 << 14
 _CUTS_PER_PARTITION = 16
 _DRAWS_PER_CUT = 4
 
+# Where a row stands among all rows: the hash of its key, then its order, all as integers.
+Place = tuple[int, ...]
 
-def _draw_cuts(places: DataFrame) -> list[list[int]]:
-    """Where to cut, in order: at every few of a key's places in a random draw, as range partitioning does.
 
-    So the more rows a key has, the more pieces it gets, even if they all share one timestamp.
-    """
-    draws = min(shuffle_partitions(places.sparkSession) * _CUTS_PER_PARTITION, MAX_CUTS) * _DRAWS_PER_CUT
-    drawn = collect_bounded(places.sample(draws / max(places.count(), draws), seed=0), "drawn rows")
-    in_order = sorted(place for (place,) in drawn if None not in place)
-    per_key = (list(of_key) for _, of_key in groupby(in_order, itemgetter(0)))
-    return [cut for of_key in per_key for cut in of_key[_DRAWS_PER_CUT::_DRAWS_PER_CUT]]
+def _draw_places(rows: DataFrame, place: Column) -> list[Place]:
+    """The places of a few random rows per shuffle partition, sorted."""
+    draws = min(shuffle_partitions(rows.sparkSession) * _CUTS_PER_PARTITION, MAX_CUTS) * _DRAWS_PER_CUT
+    drawn = rows.sample(draws / max(rows.count(), draws), seed=0).select(place)
+    return sorted(tuple(row[0]) for row in collect_bounded(drawn, "drawn rows") if None not in row[0])
+
 
+def _cuts(drawn: list[Place]) -> list[Place]:
+    """Every few of each key's drawn places. The more rows a key has, the more cuts, even within one instant."""
+    per_key = (list(places) for _, places in groupby(drawn, itemgetter(0)))
+    return [cut for places in per_key for cut in places[_DRAWS_PER_CUT::_DRAWS_PER_CUT]]
 
-def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:
+
+def _cuts_up_to(place: Column, cuts: list[Place]) -> Column:
     """How many of the sorted `cuts` lie at or before `place`, by binary search."""
     table = F.from_json(F.lit(json.dumps(cuts)), "ARRAY<ARRAY<BIGINT>>")
     strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
@@ -47,7 +52,7 @@ def _cuts_up_to(place: Column, cuts: list[list[int]]) -> Column:
     def advance(count: Column, stride: Column) -> Column:
         return F.when(F.try_element_at(table, count + stride) <= place, count + stride).otherwise(count)
 
-    return F.aggregate(strides, F.lit(0), advance)
+    return F.when(place.isNotNull(), F.aggregate(strides, F.lit(0), advance))
 
 
 def in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -58,18 +63,30 @@ def in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     """
     if set(PIECE) <= set(rows.columns):
         return rows
-    uncut = {"_key_hash": F.xxhash64(*keys), "_piece": F.lit(None).cast("int")}
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    uncut = ("*", "false AS _is_hot", "int(NULL) AS _piece")
     if is_small(rows):
-        return rows.withColumns(uncut)
+        return hashed.selectExpr(*uncut)
 
-    stored, types = materialize(rows).withColumns(uncut), dict(rows.dtypes)
+    types = dict(rows.dtypes)
     ranks = (F.unix_micros(name) if types[name] == "timestamp" else F.col(name).cast("bigint") for name in order)
     place = F.array("_key_hash", *ranks)
-    cuts = _draw_cuts(stored.select(place))
+    stored = materialize(hashed)
+    drawn = _draw_places(stored, place)
+    if len(set(drawn)) < len(drawn):
+        # A record has so many deliveries that it was drawn twice. No cut parts those, but an aggregation removes them.
+        stored = materialize(stored.dropDuplicates([name for name in types if "map<" not in types[name]]))
+        drawn = _draw_places(stored, place)
+    cuts = _cuts(drawn)
     if not cuts:
-        return stored
-    is_hot = F.expr(f"_key_hash IN ({', '.join(sorted({f'{cut[0]}L' for cut in cuts}))})")
-    return stored.withColumn("_piece", F.when(is_hot, _cuts_up_to(place, cuts)))
+        return stored.selectExpr(*uncut)
+    hot_hashes = ", ".join(sorted({f"{cut[0]}L" for cut in cuts}))
+    return (
+        stored.selectExpr("*", f"_key_hash IN ({hot_hashes}) AS _is_hot")
+        .withColumn("_place", F.when(F.col("_is_hot"), place))
+        .withColumn("_piece", _cuts_up_to(F.col("_place"), cuts))
+        .drop("_place")
+    )
 
 
 def _within_piece(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -85,19 +102,18 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 
 def _summaries(pieces: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    return pieces.where("_piece IS NOT NULL").groupBy("_piece", "_key_hash", *keys).agg(*aggregates)
+    return pieces.where("_is_hot").groupBy(*reversed(PIECE), *keys).agg(*aggregates)
 
 
 def with_last_known(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Mapping[str, str]
 ) -> DataFrame:
-    """Give each row the last non-null value that earlier rows of its key had in some columns.
+    """Give each record, once, the last non-null value that earlier records of its key had in some columns.
 
     `carried` maps each such column to the name of its result. To carry a value that may itself be
     null, as `lag` would, wrap it in a struct.
 
-    Rows of a key that tie in `order` are taken for deliveries of one record and returned once. Rows
-    whose `order` is null hold opening values: they come before all others and aren't returned.
+    Rows whose `order` is null hold opening values: they come before all others and aren't returned.
     """
     pieces, rank = in_pieces(rows, keys, order), ", ".join(order)
 
@@ -117,7 +133,7 @@ def with_last_known(
 def with_number_and_next(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], number: str, until: str
 ) -> DataFrame:
-    """Number the rows of each key from 1 as `number`, and add as `until` the next row's first `order` column."""
+    """Number the distinct rows of each key from 1 as `number`, and add the next row's `order[0]` as `until`."""
     pieces, across, within = in_pieces(rows, keys, order), _across_pieces(keys), _within_piece(keys, order)
     piece = F.struct(*keys, "_piece").alias("_key_piece")
     neighbours = _summaries(pieces, keys, F.count("*").alias("_rows"), F.min(order[0]).alias("_start")).select(
@@ -132,3 +148,19 @@ def with_number_and_next(
         (F.coalesce("_rows_before", F.lit(0)) + F.col(number)).alias(number),
         F.coalesce(until, "_end").alias(until),
     )
+
+
+def count_switches(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
+    """Per key: its `records`, how many `values` they hold, how often the value `switches`, and the `last` one."""
+    paired = with_last_known(rows.select(*keys, *order, value.alias("value")), keys, order, {"value": "previous"})
+    per_value = paired.groupBy(*keys, "value").agg(
+        F.count("*").alias("records"),
+        F.expr("count_if(previous != value) AS switches"),
+        F.max(F.struct(*order)).alias("last_seen"),
+    )
+    return per_value.groupBy(*keys).agg(
+        F.sum("records").alias("records"),
+        F.count("*").alias("values"),
+        F.sum("switches").alias("switches"),
+        F.max_by("value", "last_seen").alias("last"),
+    )

@@ -1,6 +1,7 @@
 """Batch jobs and reports, grouped by topic.
 
-Each job is a function of a session and a folder of landed inputs (see `rowferry.sources.landing`) and
-returns a DataFrame. Jobs that write take an `output` folder, by default a new one in the cluster's
-shared checkpoint folder. A ``.sql`` file beside a job states its result in plain SQL, for the tests.
+Each job is a function of a session and the `Locations` of its inputs, and returns a DataFrame. The
+work is done by a function of DataFrames beside it, for callers that have their own. Jobs that write
+take an `output` folder, by default a new one in the cluster's shared checkpoint folder. A ``.sql``
+file beside a job states its result in plain SQL, for the tests.
 """

@@ -1,7 +1,9 @@
 WITH sent AS (
     SELECT source_table, col, count(*) AS seen, count(*) FILTER (coalesce(val, '') = '') AS n_nulls,
            min(arrived_at) AS first_at, max(arrived_at) AS last_at
-    FROM (SELECT source_table, arrived_at, unnest(map_keys(data)) AS col, unnest(map_values(data)) AS val FROM envelopes)
+    FROM (
+        SELECT source_table, arrived_at, unnest(map_keys(data)) AS col, unnest(map_values(data)) AS val FROM envelopes
+    )
     GROUP BY ALL
 ),
 listed AS (SELECT source_table, unnest(names) AS col, true AS is_listed FROM snapshot_rules WHERE usable)

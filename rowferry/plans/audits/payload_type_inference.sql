@@ -11,7 +11,8 @@ WITH counted AS (
     FROM cells GROUP BY sink_table, col
 ),
 chosen AS (
-    SELECT *, if(n_values = 0, 'string', [t FOR t IN map_keys(fits) IF fits[t] * 100 >= n_values * 95][1]) AS inferred_type
+    SELECT *, if(n_values = 0, 'string',
+                 [t FOR t IN map_keys(fits) IF fits[t] * 100 >= n_values * 95][1]) AS inferred_type
     FROM counted
 )
 SELECT sink_table, col, n_values, inferred_type, n_values - fits[inferred_type] AS misfits, max_length FROM chosen

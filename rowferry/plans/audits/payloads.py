@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import matches
-from rowferry.operators.envelopes import drop_redeliveries, parse_bodies
+from rowferry.operators.envelopes import parse_bodies
 from rowferry.operators.joins import lookup
+from rowferry.operators.records import drop_redeliveries
 from rowferry.operators.routing import distinct_writes, to_cells, writes
 from rowferry.operators.rules import snapshot_rules, usable
 from rowferry.operators.sequences import in_pieces, with_last_known
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, POSITION
 
 MIN_FIT_PERCENT = 95
@@ -17,7 +18,7 @@ _INTEGER = r"-?(0|[1-9][0-9]{0,17})"
 
 
 def column_drift(feed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per source table and column that is sent or listed: whether it is kept, how often it is empty, and when it was seen."""
+    """Per source table and column that is sent or listed: its `status`, how often it is empty, and when it came."""
     envelopes = parse_bodies(feed).where("is_envelope")
     emptiness = "transform_values(data, (name, value) -> value IS NULL OR value = '') AS emptiness"
     sent = (
@@ -45,10 +46,13 @@ def column_drift(feed: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the columns that sources send with those that the rules list, and show when each came and went."""
-    landing = Landing(spark, data_dir)
-    return column_drift(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+def payload_schema_drift(spark: SparkSession, data: Locations) -> DataFrame:
+    """Compare the columns that sources send with those that the rules list, and show when each came and went.
+
+    A column is ``kept``, listed but ``never_seen``, ``dropped`` by its table's rule, or ``unrouted``.
+    """
+    inputs = Inputs(spark, data)
+    return column_drift(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
 
 
 def _type_tests(value: Column) -> dict[str, Column]:
@@ -81,10 +85,13 @@ def infer_types(cells: DataFrame) -> DataFrame:
     return chosen.select("sink_table", "col", "n_values", "chosen.*", "max_length")
 
 
-def payload_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a real type for every all-text dimension column, from all values ever written to it."""
-    landing = Landing(spark, data_dir)
-    routed = writes(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+def payload_type_inference(spark: SparkSession, data: Locations) -> DataFrame:
+    """Propose a real type for every all-text dimension column, from all values ever written to it.
+
+    The types are boolean, bigint, decimal, date and string. `misfits` counts the values that a cast would lose.
+    """
+    inputs = Inputs(spark, data)
+    routed = writes(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
     return infer_types(to_cells(distinct_writes(routed)))
 
 
@@ -118,6 +125,6 @@ def chain_breaks(feed: DataFrame) -> DataFrame:
     )
 
 
-def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_chain_breaks(spark: SparkSession, data: Locations) -> DataFrame:
     """Detect lost or reordered changes: updates whose former values don't match what the feed last said."""
-    return chain_breaks(Landing(spark, data_dir).read("change_feed"))
+    return chain_breaks(Inputs(spark, data).read("change_feed"))

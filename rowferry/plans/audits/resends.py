@@ -7,7 +7,7 @@ from rowferry.operators.envelopes import mentioning, parse_headers
 from rowferry.operators.rows import row_changes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.operators.sequences import with_last_known
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, POSITION, ROW
 
 # The change types of a resend: its opening marker, its rows and its closing marker.
@@ -43,21 +43,26 @@ def resend_runs(feed: DataFrame) -> DataFrame:
     )
 
 
-def bootstrap_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the full-table resends in the feed, how many rows each carried and whether it finished."""
-    return resend_runs(Landing(spark, data_dir).read("change_feed"))
+def bootstrap_runs(spark: SparkSession, data: Locations) -> DataFrame:
+    """List the full-table resends in the feed, how many rows each carried and whether it finished.
+
+    A run is ``complete``, was ``restarted`` by another start marker, or is still ``open``.
+    """
+    return resend_runs(Inputs(spark, data).read("change_feed"))
 
 
 def resend_drift(stored: DataFrame, feed: DataFrame, rules: DataFrame) -> DataFrame:
     """The cells in which a resent row differs from what the store held just before it."""
     resent = row_changes(feed, rules, stored).where(F.col("change_type") == INSERT)
-    cells = resent.selectExpr("*", "inline(arrays_zip(columns, before, after)) AS (col, held, sent)")
-    return cells.where("held != sent").selectExpr(
-        *POSITION, *ROW, "col", "nullif(held, '') AS stored_val", "nullif(sent, '') AS source_val", "row_known"
-    )
+    cells = "inline(arrays_zip(columns, before, after)) AS (col, stored_val, source_val)"
+    return resent.selectExpr(*POSITION, *ROW, cells, "row_known").where("stored_val IS DISTINCT FROM source_val")
 
 
-def bootstrap_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Use full-table resends as ground truth to find where the dimension tables had drifted from their source."""
-    landing = Landing(spark, data_dir)
-    return resend_drift(landing.read("dim_store"), landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+def bootstrap_reconcile(spark: SparkSession, data: Locations) -> DataFrame:
+    """Use full-table resends as ground truth to find where the dimension tables had drifted from their source.
+
+    Returns each cell that a resent row corrected, with both values, and whether the store knew the row at all.
+    """
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    return resend_drift(inputs.read("dim_store"), inputs.read("change_feed"), rules)

@@ -9,13 +9,13 @@ from rowferry.operators.latest import latest, per_key
 from rowferry.operators.routing import distinct_writes, to_cells, writes
 from rowferry.operators.rows import row_changes
 from rowferry.operators.rules import snapshot_rules
-from rowferry.operators.sequences import with_last_known
-from rowferry.sources.landing import Landing
+from rowferry.operators.sequences import count_switches
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, CELL, POSITION, ROW
 
 
-def _landed_writes(landing: Landing) -> DataFrame:
-    return writes(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+def _feed_writes(inputs: Inputs) -> DataFrame:
+    return writes(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
 
 
 def column_completeness(routed_writes: DataFrame) -> DataFrame:
@@ -36,22 +36,28 @@ def column_completeness(routed_writes: DataFrame) -> DataFrame:
     return columns.selectExpr("sink_table", "col", "rows_set", "rows_cleared", never_sent, "rows_carried")
 
 
-def upsert_null_vs_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how complete every dimension column is after the upserts, telling cleared values from ones never sent."""
-    return column_completeness(_landed_writes(Landing(spark, data_dir)))
+def upsert_null_vs_absent(spark: SparkSession, data: Locations) -> DataFrame:
+    """Measure how complete every dimension column is after the upserts, telling cleared values from ones never sent.
+
+    `rows_carried` counts the values that replacing whole rows would have lost.
+    """
+    return column_completeness(_feed_writes(Inputs(spark, data)))
 
 
 def effective_writes(stored: DataFrame, feed: DataFrame, rules: DataFrame) -> DataFrame:
     """The writes that change at least one cell, with the `changed_columns`."""
-    changed = "array_join(filter(columns, (name, i) -> before[i] != after[i]), ',') AS changed_columns"
+    changed = "array_join(filter(columns, (name, i) -> before[i] IS DISTINCT FROM after[i]), ',') AS changed_columns"
     return row_changes(feed, rules, stored).selectExpr(*POSITION, *ROW, changed)
 
 
-def upsert_skip_unchanged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spare the store needless upserts: list only the writes that alter a routed column."""
-    landing = Landing(spark, data_dir)
-    rules = snapshot_rules(landing.read("route_rules"))
-    return effective_writes(landing.read("dim_store"), landing.read("change_feed"), rules)
+def upsert_skip_unchanged(spark: SparkSession, data: Locations) -> DataFrame:
+    """Spare the store needless upserts: list only the writes that alter a routed column.
+
+    Applying just these to the existing tables leaves the same values as applying all.
+    """
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    return effective_writes(inputs.read("dim_store"), inputs.read("change_feed"), rules)
 
 
 def net_changes(stored: DataFrame, routed_writes: DataFrame) -> DataFrame:
@@ -81,34 +87,42 @@ def net_changes(stored: DataFrame, routed_writes: DataFrame) -> DataFrame:
     )
 
 
-def store_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell downstream users which dimension rows the feed inserted, updated or left as they were."""
-    landing = Landing(spark, data_dir)
-    return net_changes(landing.read("dim_store"), _landed_writes(landing))
+def store_net_changes(spark: SparkSession, data: Locations) -> DataFrame:
+    """Tell downstream users which dimension rows the feed inserted, updated or left as they were.
+
+    Only the net effect counts: a value that was changed and changed back is unchanged.
+    """
+    inputs = Inputs(spark, data)
+    return net_changes(inputs.read("dim_store"), _feed_writes(inputs))
 
 
 def collisions(routed_writes: DataFrame) -> DataFrame:
     """The rows that several origins (database and table) write to, and how often one took over from another."""
-    origins = routed_writes.select(*ROW, *ARRIVAL, F.struct("source_db", "source_table").alias("origin"))
-    paired = with_last_known(origins, ROW, ARRIVAL, {"origin": "previous"})
-    per_origin = paired.groupBy(*ROW, "origin").agg(
-        F.count("*").alias("writes"),
-        F.expr("count_if(previous != origin) AS takeovers"),
-        F.max(F.struct(*ARRIVAL)).alias("last_arrival"),
-    )
-    rows = per_origin.groupBy(*ROW).agg(
-        F.count("*").alias("origins"),
-        F.sum("writes").alias("writes"),
-        F.sum("takeovers").alias("takeovers"),
-        F.max_by("origin.source_db", "last_arrival").alias("last_db"),
-        F.max_by("origin.source_table", "last_arrival").alias("last_table"),
+    rows = count_switches(routed_writes, ROW, ARRIVAL, F.struct("source_db", "source_table"))
+    return rows.where("values > 1").selectExpr(
+        *ROW,
+        "values AS origins",
+        "records AS writes",
+        "switches AS takeovers",
+        "last.source_db AS last_db",
+        "last.source_table AS last_table",
     )
-    return rows.where("origins > 1")
 
 
-def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_collisions(spark: SparkSession, data: Locations) -> DataFrame:
     """Find the dimension rows into which different databases or source tables write under the same key."""
-    return collisions(_landed_writes(Landing(spark, data_dir)))
+    return collisions(_feed_writes(Inputs(spark, data)))
+
+
+def key_shard_moves(spark: SparkSession, data: Locations) -> DataFrame:
+    """Find the message keys whose changes came through more than one shard. No body is read.
+
+    A broker keeps order only within a shard, so these are the rows whose changes can overtake one
+    another. `moves` counts the records that came through another shard than the one before.
+    """
+    keyed = Inputs(spark, data).read("change_feed").where("msg_key IS NOT NULL")
+    keys = count_switches(keyed, ["msg_key"], ARRIVAL, F.col("shard")).where("values > 1")
+    return keys.selectExpr("msg_key", "values AS shards", "records", "switches AS moves", "last AS last_shard")
 
 
 def stale_cells(routed_writes: DataFrame) -> DataFrame:
@@ -130,6 +144,6 @@ def stale_cells(routed_writes: DataFrame) -> DataFrame:
     )
 
 
-def stale_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_overwrites(spark: SparkSession, data: Locations) -> DataFrame:
     """Find the cells that last-arrival-wins leaves wrong because an older change arrived after a newer one."""
-    return stale_cells(_landed_writes(Landing(spark, data_dir)))
+    return stale_cells(_feed_writes(Inputs(spark, data)))

@@ -1,23 +1,48 @@
-"""Compacting keyed topics, and expanding them for consumers that keep no state."""
+"""Keyed topics in batch: as typed tables, compacted, or expanded for consumers that keep no state."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from rowferry.operators.changelog import compact, retractions
+from rowferry.operators.changelog import alive, compact, last_per_key, retractions, typed_rows
 from rowferry.sinks.snapshots import publish
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.workspace import new_folder
 
 
+def changelog_typed_table(
+    spark: SparkSession,
+    data: Locations,
+    topic: str = "cart_state",
+    key_columns: str = "member_id BIGINT, sku_id BIGINT",
+    value_columns: str = "qty BIGINT",
+) -> DataFrame:
+    """Read one keyed topic as a table with declared, typed columns: a row per live key, with its last value.
+
+    A field that is missing or doesn't fit its type reads as null and keeps the row.
+    """
+    records = Inputs(spark, data).read("keyed_changelog").where(F.col("topic") == topic)
+    key, value = StructType.fromDDL(key_columns), StructType.fromDDL(value_columns)
+    return typed_rows(alive(last_per_key(records)), key, value)
+
+
 def changelog_compact(
-    spark: SparkSession, data_dir: str, output: str | None = None, tombstone_hours: float = 24
+    spark: SparkSession, data: Locations, output: str | None = None, tombstone_hours: float = 24
 ) -> DataFrame:
-    """Write each keyed topic with one record per key, keeping recent tombstones for readers that are behind."""
-    compacted = compact(Landing(spark, data_dir).read("keyed_changelog"), timedelta(hours=tombstone_hours))
+    """Write each keyed topic with one record per key, keeping recent tombstones for readers that are behind.
+
+    Returns the kept records, each with the number of its key's records that it `superseded`.
+    """
+    compacted = compact(Inputs(spark, data).read("keyed_changelog"), timedelta(hours=tombstone_hours))
     return publish(compacted, output or new_folder(spark, "changelog_compact"), folder_by="topic")
 
 
-def changelog_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand keyed upserts and tombstones into inserts, before and after images, and deletes."""
-    return retractions(Landing(spark, data_dir).read("keyed_changelog"))
+def changelog_retractions(spark: SparkSession, data: Locations) -> DataFrame:
+    """Expand keyed upserts and tombstones into a full changelog, from which sums can be kept without state.
+
+    A value for a new key is an ``insert``, and one for a live key an ``update_before`` and an
+    ``update_after``. A tombstone for a live key is a ``delete`` with the former value.
+    """
+    return retractions(Inputs(spark, data).read("keyed_changelog"))

@@ -6,7 +6,7 @@ from rowferry.operators.rows import row_changes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.operators.sequences import PIECE, with_number_and_next
 from rowferry.sinks.snapshots import publish
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, ROW
 from rowferry.workspace import new_folder
 
@@ -16,14 +16,17 @@ def row_versions(feed: DataFrame, rules: DataFrame) -> DataFrame:
 
     A row's first write always alters it, since it sets the key column.
     """
-    image = "map_filter(map_from_arrays(columns, slice(after, 1, size(columns))), (name, value) -> value != '')"
+    image = "map_filter(map_from_arrays(columns, after), (name, value) -> value IS NOT NULL)"
     versions = row_changes(feed, rules).selectExpr(*ROW, *ARRIVAL, *PIECE, f"to_json({image}) AS row_json")
     numbered = with_number_and_next(versions, ROW, ARRIVAL, "version_no", "valid_to")
     return numbered.selectExpr(*ROW, "version_no", "arrived_at AS valid_from", "valid_to", "row_json")
 
 
-def dim_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one history table per sink, with every version of every row, from changes that may name only some columns."""
-    landing = Landing(spark, data_dir)
-    versions = row_versions(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+def dim_history(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+    """Write one history table per sink, with every version of every row and its period of validity.
+
+    A version holds the whole row as `row_json`, even if the change behind it named only some columns.
+    """
+    inputs = Inputs(spark, data)
+    versions = row_versions(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
     return publish(versions, output or new_folder(spark, "dim_history"), folder_by="sink_table")

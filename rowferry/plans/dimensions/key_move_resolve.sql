@@ -5,7 +5,9 @@ WITH RECURSIVE moves AS (
 ),
 links AS (
     SELECT * FROM moves m
-    WHERE NOT EXISTS (SELECT 1 FROM writes w WHERE w.sink_table = m.sink_table AND w.pk = m.old_pk AND w.arrival > m.moved)
+    WHERE NOT EXISTS (
+        SELECT 1 FROM writes w WHERE w.sink_table = m.sink_table AND w.pk = m.old_pk AND w.arrival > m.moved
+    )
 ),
 walks AS (
     SELECT sink_table, old_pk, next_pk, next_pk AS final_pk, 1 AS hops FROM links

@@ -10,7 +10,7 @@ from rowferry.operators.latest import latest
 from rowferry.operators.routing import writes
 from rowferry.operators.rows import current_rows
 from rowferry.operators.rules import snapshot_rules
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL
 from rowferry.workspace import materialize
 
@@ -52,11 +52,14 @@ def orphans(
     return wanted.join(present, ["target_table", "missing_pk"], "left_anti").select(wanted.columns)
 
 
-def dim_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the references between the shop's dimension tables that lead to no row."""
-    landing = Landing(spark, data_dir)
-    rules = snapshot_rules(landing.read("route_rules"))
-    return orphans(landing.read("dim_store"), landing.read("change_feed"), rules, SHOP_FOREIGN_KEYS)
+def dim_orphan_references(spark: SparkSession, data: Locations) -> DataFrame:
+    """Find the references between the shop's dimension tables that lead to no row.
+
+    Returns each missing key once per referring column, with the number of rows that refer to it.
+    """
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    return orphans(inputs.read("dim_store"), inputs.read("change_feed"), rules, SHOP_FOREIGN_KEYS)
 
 
 def flatten_hierarchy(nodes: DataFrame) -> DataFrame:
@@ -79,11 +82,14 @@ def flatten_hierarchy(nodes: DataFrame) -> DataFrame:
     )
 
 
-def category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the category hierarchy, of any depth, and expose broken parents and cycles."""
-    landing = Landing(spark, data_dir)
-    rules = snapshot_rules(landing.read("route_rules"))
-    rows = current_rows(landing.read("dim_store"), landing.read("change_feed"), rules, ["dim_category"], ["parent_id"])
+def category_paths(spark: SparkSession, data: Locations) -> DataFrame:
+    """Flatten the category hierarchy, of any depth, and expose broken parents and cycles.
+
+    A category is ``rooted``, and then has a depth and a path, or lies below an ``orphan`` or a ``cycle``.
+    """
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    rows = current_rows(inputs.read("dim_store"), inputs.read("change_feed"), rules, ["dim_category"], ["parent_id"])
     paths = flatten_hierarchy(rows.selectExpr("pk AS node", "parent_id AS target"))
     return paths.withColumnRenamed("node", "category_id")
 
@@ -102,10 +108,10 @@ def key_moves(feed: DataFrame, rules: DataFrame) -> DataFrame:
     return last_events.where("target IS NOT NULL").select("sink_table", "node", "target")
 
 
-def key_move_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_move_resolve(spark: SparkSession, data: Locations) -> DataFrame:
     """Find the ghost rows that key changes leave behind, and follow each chain of changes to the key now in use."""
-    landing = Landing(spark, data_dir)
-    moves = key_moves(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+    inputs = Inputs(spark, data)
+    moves = key_moves(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
     return follow_links(moves, scope=["sink_table"]).selectExpr(
         "sink_table", "node AS old_pk", "target AS next_pk", "last AS final_pk", "int(hops) AS hops"
     )

@@ -9,7 +9,7 @@ from rowferry.operators.joins import lookup
 from rowferry.operators.rows import column_changes, current_rows, lookup_as_of
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.snapshots import publish
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL
 from rowferry.workspace import materialize, new_folder
 
@@ -41,10 +41,11 @@ def wide_skus(stored: DataFrame, feed: DataFrame, rules: DataFrame) -> DataFrame
     )
 
 
-def dim_sku_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def dim_sku_wide(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Write the sku dimension as one typed, wide table with its product, brand and category names."""
-    landing = Landing(spark, data_dir)
-    skus = wide_skus(landing.read("dim_store"), landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    skus = wide_skus(inputs.read("dim_store"), inputs.read("change_feed"), rules)
     return publish(skus, output or new_folder(spark, "dim_sku_wide"))
 
 
@@ -58,15 +59,16 @@ def order_lines(records: DataFrame) -> DataFrame:
 def lines_as_of(stored: DataFrame, feed: DataFrame, rules: DataFrame) -> DataFrame:
     """Each order line with the price, brand name and member level that held just before it arrived."""
     sinks, columns = ["dim_sku", "dim_brand", "dim_member"], ["price", "brand_id", "name", "level"]
-    changes = materialize(column_changes(stored, feed, rules, sinks, columns).distinct())
-    lines = order_lines(feed).distinct()
+    changes = materialize(column_changes(stored, feed, rules, sinks, columns))
+    lines = order_lines(feed)
     lines = lookup_as_of(lines, "sku_id", changes, "dim_sku", {"price": "sku_price", "brand_id": "brand_id"})
     lines = lookup_as_of(lines, "brand_id", changes, "dim_brand", {"name": "brand_name"})
     lines = lookup_as_of(lines, "member_id", changes, "dim_member", {"level": "member_level"})
     return lines.select("shard", "log_offset", "line_id", "sku_id", "sku_price", "brand_name", "member_level")
 
 
-def order_line_enrich_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_enrich_as_of(spark: SparkSession, data: Locations) -> DataFrame:
     """Give each order line the dimension values that held when it arrived, so that a backfill is repeatable."""
-    landing = Landing(spark, data_dir)
-    return lines_as_of(landing.read("dim_store"), landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    return lines_as_of(inputs.read("dim_store"), inputs.read("change_feed"), rules)

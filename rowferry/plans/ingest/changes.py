@@ -4,37 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import event_time
-from rowferry.operators.envelopes import drop_redeliveries, mentioning, parse_bodies
+from rowferry.operators.envelopes import change_table, mentioning, parse_bodies
+from rowferry.operators.records import drop_redeliveries
 from rowferry.sinks.snapshots import publish
-from rowferry.sources.landing import Landing
-from rowferry.sources.schemas import ARRIVAL, POSITION
+from rowferry.sources.inputs import Inputs, Locations
+from rowferry.sources.schemas import POSITION
 from rowferry.workspace import new_folder
 
 CHANGE_VIEW = "topic_db"
 STREAMING_CHANGE_VIEW = "topic_db_stream"
 
 
-def change_table(records: DataFrame, redelivery_horizon: str = "1 day") -> DataFrame:
-    """The records whose body is a JSON object, each once, as a typed table with a processing time.
+def register_change_views(inputs: Inputs, redelivery_horizon: str = "1 day") -> None:
+    """Declare the feed's `change_table`, with each record once, as a batch view and as a streaming view.
 
-    `records` may be a stream. It then remembers a position for `redelivery_horizon` of processing time,
-    which bounds its state without ever dropping a record for being late.
+    The stream remembers a position for `redelivery_horizon` of processing time. That bounds its state
+    without ever dropping a record for being late.
     """
-    table = parse_bodies(records, with_old=True).where("is_object")
-    table = table.selectExpr(
-        *ARRIVAL, "source_db AS `database`", "source_table AS `table`", "change_type AS `type`", "ts", "data", "old"
-    )
-    if not records.isStreaming:
-        return drop_redeliveries(table).withColumn("proc_time", F.current_timestamp())
-    timed = table.withColumn("proc_time", F.current_timestamp()).withWatermark("proc_time", redelivery_horizon)
-    return timed.dropDuplicatesWithinWatermark(list(POSITION))
+    table = drop_redeliveries(change_table(inputs.read("change_feed")))
+    table.withColumn("proc_time", F.current_timestamp()).createOrReplaceTempView(CHANGE_VIEW)
+    stream = change_table(inputs.stream("change_feed")).withWatermark("proc_time", redelivery_horizon)
+    stream.dropDuplicatesWithinWatermark(list(POSITION)).createOrReplaceTempView(STREAMING_CHANGE_VIEW)
+
 
+def change_table_view(spark: SparkSession, data: Locations) -> DataFrame:
+    """Declare the feed as the typed SQL views ``topic_db`` and ``topic_db_stream``.
 
-def change_table_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the feed as the SQL views ``topic_db`` and ``topic_db_stream``, and describe each row of the first."""
-    landing = Landing(spark, data_dir)
-    change_table(landing.read("change_feed")).createOrReplaceTempView(CHANGE_VIEW)
-    change_table(landing.stream("change_feed")).createOrReplaceTempView(STREAMING_CHANGE_VIEW)
+    They have the text columns `database`, `table`, `type` and `ts`, the text maps `data` and `old`, and
+    a processing time. Returns every row of the first, with the sizes of its maps and the payload's id.
+    """
+    register_change_views(Inputs(spark, data))
     return spark.sql(f"""
         SELECT shard, log_offset, `database` AS source_db, `table` AS source_table, `type` AS change_type, ts,
                nvl2(data, size(data), NULL) AS data_size, nvl2(old, size(old), NULL) AS old_size,
@@ -48,7 +47,7 @@ def column_diffs(feed: DataFrame) -> DataFrame:
     parsed = parse_bodies(mentioning(feed, ["update"]), with_old=True)
     updates = parsed.where("is_envelope AND change_type = 'update'").withColumn("changed_at", event_time(F.col("ts")))
     return (
-        updates.selectExpr("*", "explode(old) AS (col, old_val)")
+        updates.selectExpr("*", "explode_outer(old) AS (col, old_val)")
         .where("map_contains_key(data, col) AND old_val IS DISTINCT FROM data[col]")
         .selectExpr(
             *POSITION,
@@ -64,7 +63,7 @@ def column_diffs(feed: DataFrame) -> DataFrame:
     )
 
 
-def update_column_diffs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def update_column_diffs(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Write an audit log with the former and the new value of every column that an update changed."""
-    feed = Landing(spark, data_dir).read("change_feed")
+    feed = Inputs(spark, data).read("change_feed")
     return publish(column_diffs(feed), output or new_folder(spark, "update_column_diffs"))

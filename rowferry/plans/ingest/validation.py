@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import once_per_record, parse_bodies, parse_headers, spread_small_input
+from rowferry.operators.envelopes import parse_bodies, parse_headers
 from rowferry.operators.joins import lookup
+from rowferry.operators.records import bodies, drop_redeliveries, once_per_record, spread_small_input
 from rowferry.operators.routing import triage, with_rule
 from rowferry.operators.rules import snapshot_rules, usable
-from rowferry.sinks.store import DimensionStore, quarantine_table
+from rowferry.sinks.quarantine import Quarantine
+from rowferry.sinks.store import DimensionStore
 from rowferry.sinks.tables import RecordTable
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import POSITION, SCHEMAS
 from rowferry.workspace import materialize, new_folder
 
@@ -22,19 +24,22 @@ class FatalRecordError(ValueError):
     """A strict load met a record that can't be read."""
 
 
-def envelope_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def envelope_quarantine(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Split the feed into valid envelopes and quarantined records, and return the latter with their reasons.
 
-    Writes the tables ``passed`` and ``quarantine``. Both take a record once, so a second run adds nothing.
+    A body is ``blank`` or ``malformed``, or has ``no_table`` or ``no_data``. An envelope of a routed
+    table may also have an ``empty_payload`` or ``no_pk``. Writes the tables ``passed`` and
+    ``quarantine``. Both take a record once, so a second run adds nothing.
     """
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "envelope_quarantine")
-    feed, rules = landing.read("change_feed"), snapshot_rules(landing.read("route_rules"))
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "envelope_quarantine")
+    feed, rules = inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules"))
     passed = RecordTable(spark, f"{output}/passed", SCHEMAS["change_feed"])
-    quarantine = quarantine_table(spark, f"{output}/quarantine")
+    quarantine = Quarantine(spark, f"{output}/quarantine")
     quarantine.append(triage(parse_bodies(feed), rules).where("reason IS NOT NULL"))
     # Taking the rejects away from the raw feed costs less than parsing it again or caching its bodies.
-    with_body = spread_small_input(feed.where("body IS NOT NULL"))
-    passed.append(with_body.join(quarantine.read(), list(POSITION), "left_anti"))
+    records = drop_redeliveries(spread_small_input(feed.where("body IS NOT NULL")))
+    passed.append(records.join(quarantine.read(), list(POSITION), "left_anti"))
     return quarantine.read()
 
 
@@ -43,7 +48,7 @@ def fatal_record_report(feed: DataFrame, rules: DataFrame) -> DataFrame:
 
     A record is fatal if its body is no JSON object, or if it belongs to a routed table but has no payload.
     """
-    ruled = with_rule(parse_headers(feed.where("body IS NOT NULL")), usable(rules), ["sink_table"])
+    ruled = with_rule(parse_headers(bodies(feed)), usable(rules), ["sink_table"])
     fatal = once_per_record(ruled.where("NOT is_object OR (sink_table IS NOT NULL AND data IS NULL)"))
     stops = fatal.groupBy("shard").agg(F.count("*").alias("fatal_records"), F.min("log_offset").alias("stop"))
     return (
@@ -58,22 +63,23 @@ def fatal_record_report(feed: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def strict_load(feed: DataFrame, rules: DataFrame, store: DimensionStore, report: DataFrame | None = None) -> None:
-    """Load the whole feed, or nothing at all if its `fatal_record_report` shows a fatal record."""
-    report = fatal_record_report(feed, rules) if report is None else report
+def strict_load(feed: DataFrame, rules: DataFrame, store: DimensionStore, report: DataFrame) -> None:
+    """Load the whole feed, or nothing at all if `report`, its `fatal_record_report`, shows a fatal record."""
     stop = report.where("fatal_records > 0").orderBy("shard").first()
     if stop:
         raise FatalRecordError(f"fatal record in shard {stop.shard} at offset {stop.first_fatal_offset}")
     store.apply(triage(parse_bodies(feed), rules))
 
 
-def feed_failfast_gate(spark: SparkSession, data_dir: str, output: str | None = None, fail: bool = False) -> DataFrame:
-    """Load the feed strictly, and report where each shard's reader would stop.
+def feed_failfast_gate(
+    spark: SparkSession, data: Locations, output: str | None = None, fail: bool = False
+) -> DataFrame:
+    """Load the feed only if all of it can be read, and report where each shard's reader would stop.
 
     A refused load commits nothing. It is logged and the report is still returned, unless `fail` is set.
     """
-    landing = Landing(spark, data_dir)
-    feed, rules = landing.read("change_feed"), snapshot_rules(landing.read("route_rules"))
+    inputs = Inputs(spark, data)
+    feed, rules = inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules"))
     report = materialize(fatal_record_report(feed, rules))
     try:
         strict_load(feed, rules, DimensionStore(spark, output or new_folder(spark, "feed_failfast_gate")), report)

@@ -1,7 +1,8 @@
 """Rebuilding dimension tables from scratch, as plain Parquet tables with one text column per listed name."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,21 +14,21 @@ from rowferry.operators.latest import latest, per_key
 from rowferry.operators.routing import to_cells, triage, writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.commits import new_load_id
+from rowferry.sinks.quarantine import Quarantine
 from rowferry.sinks.snapshots import SinkTables, publish
-from rowferry.sinks.store import quarantine_table, split_outcomes
 from rowferry.sizes import collect_bounded
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, CELL, POSITION, ROW, RULE_FIELDS
-from rowferry.workspace import materialize, new_folder
+from rowferry.workspace import materialize, new_folder, run_concurrently
 
 
 def _columns_by_sink(rules: DataFrame) -> dict[str, list[str]]:
-    return {row["sink_table"]: row["columns"] for row in collect_bounded(sink_layouts(rules), "sinks")}
+    return dict(collect_bounded(sink_layouts(rules).select("sink_table", "columns"), "sink tables"))
 
 
 def rebuild(
     feed: DataFrame,
-    route_rules: DataFrame,
+    rules: DataFrame,
     output: str,
     databases: Sequence[str] | None = None,
     types: Sequence[str] | None = None,
@@ -37,9 +38,8 @@ def rebuild(
     With `databases` or `types`, other changes have no effect. Rules that can't be used are listed in
     ``unusable_rules``, and records that can't be applied are added to ``quarantine``.
     """
-    spark, rules = feed.sparkSession, materialize(snapshot_rules(route_rules))
-    publish(rules.where("flaw IS NOT NULL").select("rule_no", *RULE_FIELDS, "flaw"), f"{output}/unusable_rules")
-    tables = SinkTables(spark, f"{output}/tables")
+    spark = feed.sparkSession
+    tables, quarantine = SinkTables(spark, f"{output}/tables"), Quarantine(spark, f"{output}/quarantine")
 
     def write_tables(chosen: DataFrame) -> None:
         if databases is not None:
@@ -48,26 +48,38 @@ def rebuild(
             chosen = chosen.where(F.col("change_type").isin(list(types)))
         tables.replace(latest(to_cells(chosen, *ARRIVAL), CELL, ARRIVAL), _columns_by_sink(rules))
 
-    split_outcomes(triage(parse_bodies(feed), rules), write_tables, quarantine_table(spark, f"{output}/quarantine").append)
+    unusable = rules.where("flaw IS NOT NULL").select("rule_no", *RULE_FIELDS, "flaw")
+    report_rules = partial(publish, unusable, f"{output}/unusable_rules")
+    load_feed = partial(quarantine.sift, triage(parse_bodies(feed), rules), write_tables)
+    run_concurrently(spark, [report_rules, load_feed])
     return tables
 
 
-def dim_sync_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild every dimension table from the whole feed under the rule snapshot, and return their cells."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "dim_sync_batch")
-    return rebuild(landing.read("change_feed"), landing.read("route_rules"), output).cells()
+def dim_sync_batch(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+    """Rebuild every dimension table from the whole feed under the rule snapshot.
+
+    Per cell the last write to arrive wins, whatever its type. Returns the non-null cells of the written tables.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "dim_sync_batch")
+    return rebuild(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")), output).cells()
 
 
 def upsert_selected_sources(
     spark: SparkSession,
-    data_dir: str,
+    data: Locations,
     output: str | None = None,
     databases: Sequence[str] = ("shop",),
     types: Sequence[str] = ("insert", "update", "bootstrap-insert"),
 ) -> DataFrame:
-    """Rebuild the tables from chosen databases and change types, so that no other database or delete overwrites them."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "upsert_selected_sources")
-    return rebuild(landing.read("change_feed"), landing.read("route_rules"), output, databases, types).cells()
+    """Rebuild the tables from chosen databases and change types only, so that no others overwrite them.
+
+    Returns the non-null cells of the written tables.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "upsert_selected_sources")
+    rules = snapshot_rules(inputs.read("route_rules"))
+    return rebuild(inputs.read("change_feed"), rules, output, databases, types).cells()
 
 
 def _last_writes(routed_writes: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -75,30 +87,42 @@ def _last_writes(routed_writes: DataFrame, order: Sequence[str]) -> DataFrame:
     return per_key(routed_writes, ROW, last.alias("last")).select(*ROW, "last.*")
 
 
-def _replace_whole_rows(last_writes: DataFrame, rules: DataFrame, tables: SinkTables) -> None:
+def _replace_whole_rows(last_writes: DataFrame, rules: DataFrame, output: str) -> SinkTables:
+    tables = SinkTables(last_writes.sparkSession, f"{output}/tables")
     image = "map_filter(payload, (name, value) -> value != '') AS image"
     tables.replace_rows(last_writes.selectExpr(*ROW, image), _columns_by_sink(rules))
+    return tables
+
 
+def upsert_whole_row(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+    """Rebuild the tables so that the last write of a key is its whole row, and columns it doesn't name are gone.
 
-def upsert_whole_row(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the tables so that the last write of a key is its whole row, and return their cells with that write."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "upsert_whole_row")
-    rules = snapshot_rules(landing.read("route_rules"))
-    last_writes = materialize(_last_writes(writes(landing.read("change_feed"), rules), ARRIVAL))
-    _replace_whole_rows(last_writes, rules, SinkTables(spark, f"{output}/tables"))
+    Returns the non-null cells, each with the position of that write.
+    """
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    last_writes = materialize(_last_writes(writes(inputs.read("change_feed"), rules), ARRIVAL))
+    _replace_whole_rows(last_writes, rules, output or new_folder(spark, "upsert_whole_row"))
     return filled(to_cells(last_writes, *POSITION), *POSITION)
 
 
-def load_snapshots(sources: Mapping[str, DataFrame], route_rules: DataFrame, output: str) -> SinkTables:
-    """First load: send whole source tables, given by name, through routing as if each row had been inserted.
+def load_snapshots(sources: Mapping[str, DataFrame], rules: DataFrame, output: str) -> SinkTables:
+    """Send whole source tables, given by name, through routing as if each row had been inserted.
 
     The envelopes are kept as JSON lines under ``envelopes``, ready to be replayed into the live topic.
     A snapshot has no order, so of rows that share a key the one with the greatest envelope text counts.
     """
-    spark, rules = route_rules.sparkSession, materialize(snapshot_rules(route_rules))
     folder = f"{output}/envelopes/load={new_load_id()}"
     reduce(DataFrame.union, (to_envelopes(rows, name) for name, rows in sources.items())).write.text(folder)
-    routed = writes(spark.read.text(folder).toDF("body"), rules)
-    tables = SinkTables(spark, f"{output}/tables")
-    _replace_whole_rows(_last_writes(routed, ["body"]), rules, tables)
-    return tables
+    routed = writes(rules.sparkSession.read.text(folder).toDF("body"), rules)
+    return _replace_whole_rows(_last_writes(routed, ["body"]), rules, output)
+
+
+def first_load(spark: SparkSession, data: Locations, tables: Sequence[str], output: str | None = None) -> DataFrame:
+    """Fill the dimension tables from whole exported source tables, before there is any feed.
+
+    `tables` are Parquet paths, each named like its source table. Returns the non-null cells written.
+    """
+    sources = {PurePosixPath(path).name.removesuffix(".parquet"): spark.read.parquet(path) for path in tables}
+    rules = snapshot_rules(Inputs(spark, data).read("route_rules"))
+    return load_snapshots(sources, rules, output or new_folder(spark, "first_load")).cells()

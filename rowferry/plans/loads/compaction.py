@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowferry.operators.joins import lookup
 from rowferry.operators.rules import snapshot_rules, usable
 from rowferry.sinks.snapshots import publish
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import CELL, ROW
 from rowferry.workspace import new_folder
 
@@ -36,14 +36,18 @@ def compact_into_buckets(stored: DataFrame, rules: DataFrame, output: str) -> Da
         if _fingerprint(written) != _fingerprint(kept):
             raise RuntimeError(f"the compacted copy in {output} differs from its input and was not committed")
 
-    # Rebalancing gives a small bucket one file, and still splits a large one over many tasks.
-    bucketed = with_bucket(kept, rules).hint("rebalance", "sink_table", "bucket")
+    # Ranges give a small bucket one file, and share a large one out as files that don't overlap in their keys.
+    bucketed = with_bucket(kept, rules).repartitionByRange("sink_table", "bucket", "pk", "col")
     return publish(bucketed, output, "sink_table", subfolders=["bucket"], sort_by=["pk", "col"], check=check_complete)
 
 
-def store_compact_bucketed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rewrite the existing tables without cleared cells, in the buckets that their rules ask for, and list their rows."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "store_compact_bucketed")
-    written = compact_into_buckets(landing.read("dim_store"), snapshot_rules(landing.read("route_rules")), output)
+def store_compact_bucketed(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+    """Rewrite the existing tables without cleared cells, in as many buckets as their rules ask for.
+
+    Returns every row that has a cell left, with the number of those cells and the bucket that it lies in.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "store_compact_bucketed")
+    written = compact_into_buckets(inputs.read("dim_store"), snapshot_rules(inputs.read("route_rules")), output)
     rows = written.groupBy(*ROW, "buckets", "bucket").agg(F.count("*").alias("filled_cells"))
     return rows.select(*ROW, "filled_cells", "buckets", "bucket")

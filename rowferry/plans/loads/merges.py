@@ -1,38 +1,50 @@
-"""Merging changes into dimension tables that already hold data."""
+"""Merging changes into dimension tables that already hold data.
+
+Each job merges into the `DimensionStore` at `output`. A new store starts as a copy of ``dim_store``.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.operators.cells import UpsertPolicy, filled
-from rowferry.operators.envelopes import decode_parked, parse_bodies
+from rowferry.operators.envelopes import parse_bodies
 from rowferry.operators.latest import latest
+from rowferry.operators.records import decode_parked
 from rowferry.operators.routing import to_cells, triage
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.snapshots import publish
 from rowferry.sinks.store import DimensionStore
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import CELL, POSITION, ROW
-from rowferry.workspace import cached, new_folder
+from rowferry.workspace import cached, new_folder, run_concurrently
 
 
-def _merge_feed(landing: Landing, output: str, policy: UpsertPolicy) -> DataFrame:
-    store = DimensionStore(landing.spark, output)
-    store.seed(landing.read("dim_store"))
-    rules = snapshot_rules(landing.read("route_rules"))
-    store.apply(triage(parse_bodies(landing.read("change_feed")), rules), policy=policy)
+def _merge_feed(inputs: Inputs, output: str, policy: UpsertPolicy) -> DataFrame:
+    store = DimensionStore(inputs.spark, output)
+    store.seed(inputs.read("dim_store"))
+    rules = snapshot_rules(inputs.read("route_rules"))
+    store.apply(triage(parse_bodies(inputs.read("change_feed")), rules), policy=policy)
     return store.cells()
 
 
-def dim_sync_merge_existing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the feed into a copy of the existing tables, and return every cell with the record that wrote it."""
-    cells = _merge_feed(Landing(spark, data_dir), output or new_folder(spark, "dim_sync_merge_existing"), UpsertPolicy())
-    return cells.select(*CELL, "val", "written_at", *POSITION)
+def dim_sync_merge_existing(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+    """Merge the feed into the existing tables, column by column, in one atomic step.
+
+    Returns every cell, null ones too, with the position of the record that wrote it, if any did.
+    """
+    output = output or new_folder(spark, "dim_sync_merge_existing")
+    return _merge_feed(Inputs(spark, data), output, UpsertPolicy()).select(*CELL, "val", "written_at", *POSITION)
+
 
+def upsert_with_deletes(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+    """Mirror the source: merge the feed into the existing tables, removing the rows that it deletes.
 
-def upsert_with_deletes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Mirror the source: merge the feed into a copy of the existing tables, removing the rows that it deletes."""
-    policy = UpsertPolicy(apply_deletes=True)
-    return filled(_merge_feed(Landing(spark, data_dir), output or new_folder(spark, "upsert_with_deletes"), policy))
+    A row that is written again holds only what came after its deletion. Returns the non-null cells.
+    """
+    output = output or new_folder(spark, "upsert_with_deletes")
+    return filled(_merge_feed(Inputs(spark, data), output, UpsertPolicy(apply_deletes=True)))
 
 
 def newer_than_stored(parked_writes: DataFrame, stored: DataFrame) -> DataFrame:
@@ -52,17 +64,23 @@ def replay_parked(parked: DataFrame, rules: DataFrame, store: DimensionStore, ou
     reason = "CASE WHEN reason IS NOT NULL THEN reason WHEN sink_table IS NULL THEN 'no_usable_rule' END AS reason"
     without_body = parked.where("raw_body IS NULL").withColumn("reason", F.lit("null_body"))
     with cached(triaged.selectExpr(*parked.columns, *ROW, "payload", reason)) as outcomes:
+        newer = newer_than_stored(outcomes.where("reason IS NULL"), store.cells())
         aside = outcomes.where("reason IS NOT NULL").select(without_body.columns).unionByName(without_body)
-        publish(aside, f"{output}/still_parked", folder_by="reason")
-        applied = publish(newer_than_stored(outcomes.where("reason IS NULL"), store.cells()), f"{output}/applied")
+        keep_newer = partial(publish, newer, f"{output}/applied")
+        keep_aside = partial(publish, aside, f"{output}/still_parked", folder_by="reason")
+        applied, _ = run_concurrently(parked.sparkSession, [keep_newer, keep_aside])
     no_position = dict.fromkeys(POSITION, F.lit(None).cast("bigint"))
     store.versions.merge(applied.withColumns({"written_at": F.col("arrived_at"), **no_position}))
     return applied.select(*CELL, "val", "stored_val", "parked_id")
 
 
-def parked_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay records that were set aside into a copy of the existing tables, without overwriting anything newer."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "parked_replay")
+def parked_replay(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+    """Replay records that were set aside into the existing tables, without overwriting anything newer.
+
+    Returns the cells that were set, each with the value before. A second replay sets none.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "parked_replay")
     store = DimensionStore(spark, output)
-    store.seed(landing.read("dim_store"))
-    return replay_parked(landing.read("parked_records"), snapshot_rules(landing.read("route_rules")), store, output)
+    store.seed(inputs.read("dim_store"))
+    return replay_parked(inputs.read("parked_records"), snapshot_rules(inputs.read("route_rules")), store, output)

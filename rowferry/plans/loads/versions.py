@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import utc_day
+from rowferry.operators.catalog import collect_columns
 from rowferry.operators.cells import STAMP, filled, stamp_stored, stamp_writes, winning_cells
 from rowferry.operators.latest import per_key
 from rowferry.operators.routing import writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.snapshots import SinkTables
 from rowferry.sinks.store import DimensionStore
-from rowferry.sizes import collect_bounded
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import CELL, ROW
 from rowferry.workspace import materialize, new_folder
 
@@ -31,11 +31,12 @@ def load_days(feed: DataFrame, rules: DataFrame, store: DimensionStore) -> None:
     All days are reduced and written by one job, and then committed in order. A committed day is
     final, so `feed` should hold whole days only.
     """
-    day, head = utc_day(F.col("arrived_at")), store.versions.log.head()
+    head = store.versions.log.head()
     if head and "day" in head.notes:
         next_midnight = datetime.fromisoformat(head.notes["day"]).replace(tzinfo=UTC) + timedelta(days=1)
         feed = feed.where(F.col("arrived_at") >= next_midnight)
-    cells = stamp_writes(writes(feed, rules)).withColumn("day", day)
+    cells = stamp_writes(writes(feed, rules)).withColumn("day", utc_day(F.col("arrived_at")))
+    # There is a folder per day and sink. Rebalancing keeps their files few, and still splits a large one.
     store.versions.merge_in_steps(winning_cells(cells, per=["day"]).hint("rebalance", "day", "sink_table"), "day")
 
 
@@ -45,12 +46,14 @@ def version_counts(store: DimensionStore) -> DataFrame:
     Instead of reading every version whole, this reads what each day brought, once, works out how
     that moved the counts, and sums the moves up. A row has at most one cell per day and column here.
     """
-    history = store.versions.history().withColumn("day", utc_day(F.col("arrived_at"))).repartition(*ROW)
-    is_filled = F.col("val").isNotNull().cast("int")
-    steps = history.select(
+    history = store.versions.history().select(
+        *CELL, utc_day(F.col("arrived_at")).alias("day"), F.expr("int(val IS NOT NULL) AS filled")
+    )
+    was_filled = F.lag("filled", default=0).over(Window.partitionBy(*CELL).orderBy("day"))
+    steps = history.repartition(*ROW).select(
         "sink_table",
         "day",
-        (is_filled - F.lag(is_filled, default=0).over(Window.partitionBy(*CELL).orderBy("day"))).alias("filled"),
+        (F.col("filled") - was_filled).alias("filled"),
         F.lag(F.struct("day")).over(Window.partitionBy(*ROW).orderBy("day")).alias("previous"),
     )
     moves = steps.groupBy("sink_table", "day").agg(
@@ -66,21 +69,23 @@ def version_counts(store: DimensionStore) -> DataFrame:
             "next_day": F.lead("day").over(by_day),
         }
     )
+    rows_written = "if(day = version_day, written, 0) AS rows_written"
     return (
         totals.withColumn("version_day", F.explode(F.lit(sorted(daily_versions(store))).cast("array<date>")))
         .where("(day IS NULL OR day <= version_day) AND (next_day IS NULL OR version_day < next_day)")
-        .selectExpr(
-            "version_day", "sink_table", "dim_rows", "filled_cells", "if(day = version_day, written, 0) AS rows_written"
-        )
+        .selectExpr("version_day", "sink_table", "dim_rows", "filled_cells", rows_written)
     )
 
 
-def store_daily_versions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the feed day by day into a versioned copy of the existing tables, and return each version's counts."""
-    landing = Landing(spark, data_dir)
+def store_daily_versions(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
+    """Load the feed day by day into a versioned copy of the existing tables, whose earlier versions stay readable.
+
+    A restarted load goes on after the last committed day. Returns the counts of every version and sink.
+    """
+    inputs = Inputs(spark, data)
     store = DimensionStore(spark, output or new_folder(spark, "store_daily_versions"))
-    store.seed(landing.read("dim_store"))
-    load_days(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")), store)
+    store.seed(inputs.read("dim_store"))
+    load_days(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")), store)
     return version_counts(store)
 
 
@@ -99,14 +104,15 @@ def cells_as_of(stored: DataFrame, routed_writes: DataFrame, moment: datetime) -
 
 
 def dim_snapshot_as_of(
-    spark: SparkSession, data_dir: str, output: str | None = None, moment: datetime = DEFAULT_MOMENT
+    spark: SparkSession, data: Locations, output: str | None = None, moment: datetime = DEFAULT_MOMENT
 ) -> DataFrame:
-    """Restore all dimension tables as they stood at `moment`, and return their cells."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "dim_snapshot_as_of")
-    routed = writes(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
-    cells = materialize(cells_as_of(landing.read("dim_store"), routed, moment))
-    columns: dict[str, list[str]] = {}
-    for sink, column in sorted(collect_bounded(cells.select("sink_table", "col").distinct(), "sink columns")):
-        columns.setdefault(sink, []).append(column)
-    SinkTables(spark, f"{output}/tables").replace(cells, columns)
+    """Restore all dimension tables as they stood at a `moment`, as plain Parquet tables under `output`.
+
+    Returns their non-null cells, and whether each still holds the same text after the whole feed.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "dim_snapshot_as_of")
+    routed = writes(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
+    cells = materialize(cells_as_of(inputs.read("dim_store"), routed, moment))
+    SinkTables(spark, f"{output}/tables").replace(cells, collect_columns(cells))
     return cells

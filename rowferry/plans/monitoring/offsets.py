@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import once_per_record
 from rowferry.operators.joins import lookup
+from rowferry.operators.records import once_per_record
 from rowferry.operators.sequences import with_last_known
 from rowferry.sizes import collect_bounded
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import COMMIT_ORDER, POSITION
 from rowferry.workspace import materialize
 
@@ -43,17 +43,20 @@ def offset_runs(feed: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         "repeats",
         "bigint(NULL) AS next_offset",
     )
-    in_blocks = _join_adjacent(singles, "shard", "block").drop("block")
-    at_edge = F.expr("run = 0 OR next_offset IS NULL")
-    runs = in_blocks.where(~at_edge).unionByName(_join_adjacent(in_blocks.where(at_edge), "shard"))
+    in_blocks = _join_adjacent(singles, "shard", "block")
+    edges_pooled = in_blocks.withColumn("block", F.expr("if(run = 0 OR next_offset IS NULL, NULL, block)"))
+    runs = _join_adjacent(edges_pooled, "shard", "block")
     return runs.selectExpr(
         "shard", "first_offset", "last_offset", "repeats", "next_offset - last_offset - 1 AS missing_after"
     )
 
 
-def feed_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the landed feed for holes and repeats before relying on a replay."""
-    return offset_runs(Landing(spark, data_dir).read("change_feed"))
+def feed_offset_audit(spark: SparkSession, data: Locations) -> DataFrame:
+    """Check the landed feed for holes and repeats before relying on a replay.
+
+    Returns each shard's runs of consecutive offsets. A complete shard is a single run.
+    """
+    return offset_runs(Inputs(spark, data).read("change_feed"))
 
 
 def _positions(commits: DataFrame) -> DataFrame:
@@ -100,7 +103,11 @@ def group_lag(feed: DataFrame, commits: DataFrame) -> DataFrame:
     return lags.where("group_name IS NOT NULL")
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far each consumer group is behind the feed."""
-    landing = Landing(spark, data_dir)
-    return group_lag(landing.read("change_feed"), landing.read("offset_commits"))
+def consumer_lag(spark: SparkSession, data: Locations) -> DataFrame:
+    """Show how far each consumer group is behind the feed.
+
+    Returns per group and shard the `pending` records, which gaps in the offsets don't inflate, the
+    arrival of the oldest, and how often the group has gone back.
+    """
+    inputs = Inputs(spark, data)
+    return group_lag(inputs.read("change_feed"), inputs.read("offset_commits"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import event_time, utc_day
-from rowferry.operators.envelopes import once_per_record, parse_headers
+from rowferry.operators.envelopes import parse_headers
+from rowferry.operators.records import once_per_record
 from rowferry.operators.routing import writes
 from rowferry.operators.rules import snapshot_rules
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ROW
 
 DELAY_PERCENTILES = (50, 95, 99)
@@ -33,9 +34,9 @@ def delay_quantiles(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_delay_quantiles(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate how long changes take from the source to the broker, per source table."""
-    return delay_quantiles(Landing(spark, data_dir).read("change_feed"))
+    return delay_quantiles(Inputs(spark, data).read("change_feed"))
 
 
 def key_cardinality(routed_writes: DataFrame) -> DataFrame:
@@ -53,10 +54,10 @@ def key_cardinality(routed_writes: DataFrame) -> DataFrame:
     ).drop("sketch")
 
 
-def dim_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_cardinality_approx(spark: SparkSession, data: Locations) -> DataFrame:
     """Estimate how many distinct rows each sink receives per day and in total, to size tables and merges."""
-    landing = Landing(spark, data_dir)
-    return key_cardinality(writes(landing.read("change_feed"), snapshot_rules(landing.read("route_rules"))))
+    inputs = Inputs(spark, data)
+    return key_cardinality(writes(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules"))))
 
 
 def hot_rows(routed_writes: DataFrame, min_share: float) -> DataFrame:
@@ -70,7 +71,7 @@ def hot_rows(routed_writes: DataFrame, min_share: float) -> DataFrame:
     return counts.withColumn("total_writes", total).where(F.col("est_writes") > F.col("total_writes") * min_share)
 
 
-def hot_keys_approx(spark: SparkSession, data_dir: str, min_share: float = 0.0005) -> DataFrame:
+def hot_keys_approx(spark: SparkSession, data: Locations, min_share: float = 0.0005) -> DataFrame:
     """Find the dimension rows that take a large share of all upserts and would overload the store."""
-    landing = Landing(spark, data_dir)
-    return hot_rows(writes(landing.read("change_feed"), snapshot_rules(landing.read("route_rules"))), min_share)
+    inputs = Inputs(spark, data)
+    return hot_rows(writes(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules"))), min_share)

@@ -1,12 +1,15 @@
-"""Hourly volume per source table, against what earlier days suggest."""
+"""Whether the feed flows as usual: hourly volume against what earlier days suggest, and silent shards."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowferry.functions.times import epoch_hour, hour_start
-from rowferry.operators.envelopes import once_per_record, parse_headers
+from rowferry.functions.times import epoch_hour, hour_start, micros_between
+from rowferry.operators.envelopes import parse_headers
+from rowferry.operators.records import once_per_record
 from rowferry.sizes import collect_bounded
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.workspace import materialize
 
 HOURS_PER_DAY = 24
@@ -40,8 +43,8 @@ def expected_counts(history: DataFrame, days: int) -> DataFrame:
     usual = F.col("envelopes").cast("double")
     if days >= MIN_DAYS_TO_DISCOUNT:
         runner_up = F.lead("envelopes", default=0).over(by_size)
-        ceiling = F.when(F.row_number().over(by_size) == 1, F.ceil(runner_up + ALERT_DEVIATIONS * F.sqrt(runner_up + 1)))
-        usual = F.least(usual, ceiling)
+        ceiling = F.ceil(runner_up + ALERT_DEVIATIONS * F.sqrt(runner_up + 1))
+        usual = F.least(usual, F.when(F.row_number().over(by_size) == 1, ceiling))
     seen = history.withColumn("usual", usual).groupBy("source_table", "hour").agg(F.sum("usual").alias("seen"))
 
     per_hour = dict(collect_bounded(seen.groupBy("hour").sum("seen"), "hours", HOURS_PER_DAY))
@@ -73,6 +76,30 @@ def last_day_alerts(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each source table's usual hourly volume, and flag the hours of the last day in which it stalls or floods."""
-    return last_day_alerts(Landing(spark, data_dir).read("change_feed"))
+def feed_volume_forecast(spark: SparkSession, data: Locations) -> DataFrame:
+    """Learn each source table's usual hourly volume, and flag the hours of the last day in which it stalls or floods.
+
+    The last day is held out: its forecast is made from the earlier days alone.
+    """
+    return last_day_alerts(Inputs(spark, data).read("change_feed"))
+
+
+def silences(feed: DataFrame, longer_than: timedelta) -> DataFrame:
+    """The pauses between successive arrivals in a shard that last longer than `longer_than`.
+
+    Such a pause can't lie within a time slot of that length. So each slot is reduced to its first and
+    last arrival before the shuffle, and the window sees one row per slot, however busy the shard is.
+    """
+    limit = longer_than // timedelta(microseconds=1)
+    slots = feed.groupBy("shard", F.floor(F.unix_micros("arrived_at") / limit).alias("slot")).agg(
+        F.min("arrived_at").alias("silent_until"), F.max("arrived_at").alias("last_arrival")
+    )
+    silent_from = F.lag("last_arrival").over(Window.partitionBy("shard").orderBy("slot")).alias("silent_from")
+    pause = micros_between(F.col("silent_from"), F.col("silent_until"))
+    pauses = slots.select("shard", silent_from, "silent_until").where(pause > limit)
+    return pauses.withColumn("seconds", F.floor(pause / 1_000_000))
+
+
+def feed_silences(spark: SparkSession, data: Locations, minutes: float = 30) -> DataFrame:
+    """Find outages: the stretches of more than `minutes` in which a shard got no record. No body is read."""
+    return silences(Inputs(spark, data).read("change_feed"), timedelta(minutes=minutes))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.text import loose_name
 from rowferry.functions.times import utc_day
-from rowferry.operators.envelopes import once_per_record, parse_bodies, parse_headers
+from rowferry.operators.envelopes import parse_bodies, parse_headers
 from rowferry.operators.joins import lookup
+from rowferry.operators.records import once_per_record
 from rowferry.operators.routing import KEY_VALUE, with_rule
 from rowferry.operators.rules import snapshot_rules, usable
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import POSITION
 
 _OUTCOME = f"""
@@ -45,17 +46,21 @@ def outcome_counts(feed: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row of the feed per day and sink: written, dropped (and why) or repeated."""
-    landing = Landing(spark, data_dir)
-    return outcome_counts(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+def route_counts(spark: SparkSession, data: Locations) -> DataFrame:
+    """Account for every row of the feed per day and sink: written, dropped (and why) or repeated.
+
+    Every row has exactly one outcome, so the counts add up to the size of the feed.
+    """
+    inputs = Inputs(spark, data)
+    return outcome_counts(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
 
 
 def unmatched_tables(feed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per source table without a usable rule: its traffic, and a routed table that differs only in case or padding."""
+    """Per source table without a usable rule: its traffic, and any routed one that differs only in case or padding."""
     ruled = with_rule(parse_headers(feed).where("is_envelope"), rules, ["key_column", "flaw"])
     reason = F.expr("nvl2(flaw, 'unusable_rule', 'no_rule') AS reason")
-    dropped = once_per_record(ruled.where("key_column IS NULL OR flaw IS NOT NULL"), "arrived_at", "source_table", reason)
+    unrouted = ruled.where("key_column IS NULL OR flaw IS NOT NULL")
+    dropped = once_per_record(unrouted, "arrived_at", "source_table", reason)
     tables = dropped.groupBy("source_table", "reason").agg(
         F.count("*").alias("envelopes"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
     )
@@ -64,7 +69,7 @@ def unmatched_tables(feed: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(tables.select("*", loose), routed_names, ["loose"], ["source_table"]).drop("loose")
 
 
-def route_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_unmatched(spark: SparkSession, data: Locations) -> DataFrame:
     """Show which source tables routing drops, how much of them, and whether a misspelt name is the cause."""
-    landing = Landing(spark, data_dir)
-    return unmatched_tables(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+    inputs = Inputs(spark, data)
+    return unmatched_tables(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))

@@ -4,33 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.statements import DEFAULT_NAMESPACE, upsert_statement
-from rowferry.operators.envelopes import drop_redeliveries, once_per_record
+from rowferry.operators.records import drop_redeliveries, once_per_record
 from rowferry.operators.routing import listed_entries, route, writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.snapshots import publish
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, POSITION, ROW
 from rowferry.workspace import cached, new_folder
 
 
-def route_project(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_project(spark: SparkSession, data: Locations) -> DataFrame:
     """Route each envelope by its table, and list the payload entries that its rule keeps, tagged with their sink."""
-    landing = Landing(spark, data_dir)
-    routed = route(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+    inputs = Inputs(spark, data)
+    routed = route(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
     once = drop_redeliveries(routed.select(*POSITION, "sink_table", "payload"))
     return listed_entries(once, *POSITION, "sink_table")
 
 
 def upsert_statements(
-    spark: SparkSession, data_dir: str, output: str | None = None, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession, data: Locations, output: str | None = None, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Write every routed change as an upsert statement, in one folder per sink.
 
     Read in the order of the file names, the statements of one key come in arrival order. The files
     are ranges of that order, so a hot key spans several of them instead of filling one.
     """
-    landing = Landing(spark, data_dir)
-    routed = writes(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+    inputs = Inputs(spark, data)
+    routed = writes(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))
     statement = upsert_statement(namespace, F.col("sink_table"), F.col("names"), F.col("data"))
     with cached(once_per_record(routed, "arrived_at", *ROW, statement.alias("statement"))) as statements:
         written = publish(

@@ -3,26 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import once_per_record, parse_bodies
+from rowferry.operators.envelopes import parse_bodies
 from rowferry.operators.joins import lookup
 from rowferry.operators.latest import latest
+from rowferry.operators.records import once_per_record
 from rowferry.operators.routing import KEY_VALUE, to_cells, with_rule
 from rowferry.operators.rules import final_rules, rule_versions, snapshot_rules, usable
 from rowferry.sinks.snapshots import publish
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, CELL, POSITION
-from rowferry.workspace import new_folder
+from rowferry.workspace import materialize, new_folder
 
 
 def _with_written_names(envelopes: DataFrame, rules: DataFrame, result: str) -> DataFrame:
     """Add the array of the columns that each envelope writes under `rules`; empty if it is no write."""
     written = f"nvl2({KEY_VALUE}, array_intersect(names, map_keys(data)), array()) AS {result}"
-    return with_rule(envelopes, usable(rules), ["names", "key_column"]).selectExpr("* EXCEPT (names, key_column)", written)
+    ruled = with_rule(envelopes, usable(rules), ["names", "key_column"])
+    return ruled.selectExpr("* EXCEPT (names, key_column)", written)
 
 
 def compare_rules(feed: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Per source table, its sink and its writes under either set of rules, and the cells gained and lost."""
-    envelopes = parse_bodies(feed).where("is_envelope")
+    routed_tables = usable(old).select("source_table").union(usable(new).select("source_table"))
+    envelopes = parse_bodies(feed, tables=routed_tables).where("is_envelope")
     both = _with_written_names(_with_written_names(envelopes, old, "old_names"), new, "new_names")
     sizes = once_per_record(
         both,
@@ -44,11 +47,11 @@ def compare_rules(feed: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     return tables.where("old_writes + new_writes > 0").select("source_table", "old_sink", "new_sink", *counts)
 
 
-def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_change_impact(spark: SparkSession, data: Locations) -> DataFrame:
     """Dry run: show what each source table would gain or lose if the final rules replaced the snapshot."""
-    landing = Landing(spark, data_dir)
-    old, new = snapshot_rules(landing.read("route_rules")), final_rules(landing.read("rule_changes"))
-    return compare_rules(landing.read("change_feed"), old, new)
+    inputs = Inputs(spark, data)
+    old, new = snapshot_rules(inputs.read("route_rules")), final_rules(inputs.read("rule_changes"))
+    return compare_rules(inputs.read("change_feed"), old, new)
 
 
 def missed_cells(feed: DataFrame, rule_changes: DataFrame) -> DataFrame:
@@ -57,10 +60,11 @@ def missed_cells(feed: DataFrame, rule_changes: DataFrame) -> DataFrame:
     Each envelope goes by the rule in force if there was a usable one, and otherwise by its table's
     final rule. The cells whose last write went the second way are the ones missing from the store.
     """
-    rule = "struct(sink_table, names, key_column)"
-    envelopes = parse_bodies(feed).where("is_envelope")
-    ruled = with_rule(envelopes, usable(rule_versions(rule_changes)), [f"{rule} AS live_rule"])
-    ruled = with_rule(ruled, usable(final_rules(rule_changes)), [f"{rule} AS final_rule"])
+    versions, rule = materialize(usable(rule_versions(rule_changes))), "struct(sink_table, names, key_column)"
+    envelopes = parse_bodies(feed, tables=versions).where("is_envelope")
+    ruled = with_rule(envelopes, versions, [f"{rule} AS live_rule"])
+    last_versions = versions.where("ended_by IS NULL").drop("valid_from", "valid_to")
+    ruled = with_rule(ruled, last_versions, [f"{rule} AS final_rule"])
     routed = (
         ruled.withColumn("rule", F.coalesce("live_rule", "final_rule"))
         .selectExpr(*ARRIVAL, "data", "rule.*", "live_rule IS NULL AS missed")
@@ -70,12 +74,12 @@ def missed_cells(feed: DataFrame, rule_changes: DataFrame) -> DataFrame:
     return latest(cells, CELL, ARRIVAL).where("missed").selectExpr(*CELL, "val", "arrived_at AS written_at", *ARRIVAL)
 
 
-def rule_onboard_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rule_onboard_backfill(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Write, per sink, a patch with the changes that were dropped before their table had a working rule.
 
     The patch keeps the original stamps, so merging it into a store can't overwrite anything newer.
     """
-    landing = Landing(spark, data_dir)
-    patch = missed_cells(landing.read("change_feed"), landing.read("rule_changes"))
+    inputs = Inputs(spark, data)
+    patch = missed_cells(inputs.read("change_feed"), inputs.read("rule_changes"))
     written = publish(patch, output or new_folder(spark, "rule_onboard_backfill"), folder_by="sink_table")
     return written.select(*CELL, "val", *POSITION)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import once_per_record, parse_headers
+from rowferry.operators.envelopes import parse_headers
+from rowferry.operators.records import once_per_record
 from rowferry.operators.routing import with_rule
 from rowferry.operators.rules import check_rules, final_rules, rule_versions, snapshot_rules
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 
 
 def _traffic(feed: DataFrame, rules: DataFrame, label: str) -> DataFrame:
@@ -15,16 +16,20 @@ def _traffic(feed: DataFrame, rules: DataFrame, label: str) -> DataFrame:
     return once_per_record(met, "label").groupBy(F.col("label").alias(label)).agg(F.count("*").alias("envelopes"))
 
 
-def rule_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every row of the rule snapshot a verdict, and show how much traffic depends on its source table."""
-    landing = Landing(spark, data_dir)
-    route_rules = landing.read("route_rules")
+def rule_validate(spark: SparkSession, data: Locations) -> DataFrame:
+    """Give every row of the rule snapshot a verdict, and show how much traffic depends on its source table.
+
+    A rule is ``ok``, has ``no_source``, is ``superseded`` by a later one, or has a flaw: ``bad_sink``,
+    ``no_columns``, ``empty_name``, ``repeated_name`` or ``key_not_listed``.
+    """
+    inputs = Inputs(spark, data)
+    route_rules = inputs.read("route_rules")
     verdict = """
         CASE WHEN source_table IS NULL THEN 'no_source'
              WHEN rule_no < max(rule_no) OVER (PARTITION BY source_table) THEN 'superseded'
              ELSE coalesce(flaw, 'ok') END AS verdict
     """
-    traffic = _traffic(landing.read("change_feed"), snapshot_rules(route_rules), "source_table")
+    traffic = _traffic(inputs.read("change_feed"), snapshot_rules(route_rules), "source_table")
     return (
         check_rules(route_rules)
         .join(traffic, "source_table", "left")
@@ -32,11 +37,11 @@ def rule_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_history(spark: SparkSession, data: Locations) -> DataFrame:
     """List every version of every rule, when it was in force, what ended it and how many envelopes met it."""
-    landing = Landing(spark, data_dir)
-    versions = rule_versions(landing.read("rule_changes"))
-    return versions.join(_traffic(landing.read("change_feed"), versions, "seq"), "seq", "left").selectExpr(
+    inputs = Inputs(spark, data)
+    versions = rule_versions(inputs.read("rule_changes"))
+    return versions.join(_traffic(inputs.read("change_feed"), versions, "seq"), "seq", "left").selectExpr(
         "seq",
         "op",
         "source_table",
@@ -50,9 +55,9 @@ def rule_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_fold_evict_renamed(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_fold_evict_renamed(spark: SparkSession, data: Locations) -> DataFrame:
     """Fold the rule changes into the final rules, letting a renamed source table retire its old name's rule."""
-    rules = final_rules(Landing(spark, data_dir).read("rule_changes"), evict_renamed=True)
+    rules = final_rules(Inputs(spark, data).read("rule_changes"), evict_renamed=True)
     return rules.selectExpr(
         "source_table", "sink_table", "sink_columns", "key_column", "coalesce(sink_extend, '') AS sink_extend", "seq"
     )

@@ -3,22 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.functions.statements import DEFAULT_NAMESPACE, create_table_statement
-from rowferry.operators.catalog import existing_definitions, new_tables, with_misfits
-from rowferry.operators.envelopes import once_per_record
+from rowferry.functions.statements import DEFAULT_NAMESPACE, add_column_statement, create_table_statement
+from rowferry.operators.catalog import existing_definitions, new_tables, sink_layouts, with_misfits
+from rowferry.operators.records import once_per_record
 from rowferry.operators.routing import route
 from rowferry.operators.rules import check_rules, rule_versions, snapshot_rules, usable
 from rowferry.sinks.metastore import Namespace
 from rowferry.sinks.snapshots import publish
 from rowferry.sinks.store import DimensionStore
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ROW, RULE_FIELDS
 from rowferry.workspace import materialize, new_folder
 
 
-def sink_ddl(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def sink_ddl(spark: SparkSession, data: Locations, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Render the create-table statement of each rule in the snapshot, and say whether the rule is fit to run."""
-    rules = check_rules(Landing(spark, data_dir).read("route_rules"))
+    rules = check_rules(Inputs(spark, data).read("route_rules"))
     ddl = create_table_statement(namespace, rules.sink_table, rules.names, rules.key_column, rules.sink_extend)
     return rules.where("sink_table IS NOT NULL AND sink_columns IS NOT NULL").select(
         "rule_no", "sink_table", ddl.alias("ddl"), rules.flaw.isNull().alias("usable")
@@ -26,21 +26,22 @@ def sink_ddl(spark: SparkSession, data_dir: str, namespace: str = DEFAULT_NAMESP
 
 
 def sink_provision(
-    spark: SparkSession, data_dir: str, output: str | None = None, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession, data: Locations, output: str | None = None, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
     """Create the table of every usable rule that lacks one, and return the columns of all tables.
 
     The tables are defined in the store at `output`, and created, empty, in `namespace` of the session's
     catalog. None is ever altered or dropped. Unusable rules are listed in ``refused_rules``.
     """
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "sink_provision")
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "sink_provision")
     target = Namespace(namespace, f"{output}/tables")
-    versions = materialize(rule_versions(landing.read("rule_changes")))
+    versions = materialize(rule_versions(inputs.read("rule_changes")))
     publish(versions.where("flaw IS NOT NULL").select("seq", *RULE_FIELDS, "flaw"), f"{output}/refused_rules")
 
     catalog = DimensionStore(spark, output).catalog
     if catalog.log.head() is None:
-        catalog.append(existing_definitions(landing.read("sink_catalog")))
+        catalog.append(existing_definitions(inputs.read("sink_catalog")))
     catalog.append(new_tables(catalog.read(), versions))
     target.create_missing(catalog.read().where("created_seq IS NOT NULL"))
     return catalog.read().drop("sink_extend")
@@ -63,8 +64,35 @@ def refused_cells(feed: DataFrame, rules: DataFrame, catalog: DataFrame) -> Data
     )
 
 
-def sink_schema_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def sink_schema_rejects(spark: SparkSession, data: Locations) -> DataFrame:
     """Find the writes that the existing sink tables would refuse because a table or a column is missing."""
-    landing = Landing(spark, data_dir)
-    rules = snapshot_rules(landing.read("route_rules"))
-    return refused_cells(landing.read("change_feed"), rules, landing.read("sink_catalog"))
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    return refused_cells(inputs.read("change_feed"), rules, inputs.read("sink_catalog"))
+
+
+def migrations(feed: DataFrame, rules: DataFrame, catalog: DataFrame, namespace: str) -> DataFrame:
+    """One statement per table and per column that writes need and `catalog` lacks, with the cells waiting for it."""
+    added_column = F.when(F.col("reason") == "no_column", F.col("col")).alias("added_column")
+    gaps = (
+        refused_cells(feed, rules, catalog)
+        .groupBy("sink_table", added_column)
+        .agg(F.sum("writes").alias("waiting_cells"), F.min("first_at").alias("first_at"))
+    )
+    table = F.col("sink_table")
+    create = create_table_statement(namespace, table, F.col("columns"), F.col("key_column"), F.col("sink_extend"))
+    statement = F.coalesce(add_column_statement(namespace, table, F.col("added_column")), create)
+    return gaps.join(sink_layouts(rules), "sink_table").select(
+        "sink_table", statement.alias("statement"), "waiting_cells", "first_at"
+    )
+
+
+def sink_migrations(spark: SparkSession, data: Locations, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Render the statements after which the existing sink tables would refuse no write of the feed.
+
+    Missing tables are created and missing columns added. Columns that are listed but never sent are left out
+    of the latter. Nothing is executed.
+    """
+    inputs = Inputs(spark, data)
+    rules = snapshot_rules(inputs.read("route_rules"))
+    return migrations(inputs.read("change_feed"), rules, inputs.read("sink_catalog"), namespace)

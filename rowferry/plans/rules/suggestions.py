@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import loose_name
-from rowferry.operators.envelopes import drop_redeliveries, parse_bodies
+from rowferry.operators.envelopes import parse_bodies
 from rowferry.operators.joins import lookup
+from rowferry.operators.records import drop_redeliveries
 from rowferry.operators.rules import snapshot_rules, usable
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import POSITION
 from rowferry.workspace import materialize
 
@@ -57,18 +58,20 @@ def table_profiles(columns: DataFrame, rules: DataFrame) -> DataFrame:
     )
     is_usual = f"seen >= {COLUMN_MIN_SEEN} * total AND col != '' AND NOT contains(col, ',')"
     may_be_key = f"{is_usual} AND filled >= {KEY_MIN_FILLED} * total AND changed <= {KEY_MAX_CHANGED} * total + 1"
+    key_rank = "struct(is_known_key, distinct_values, -place, col)"
+    usual_columns = f"array_sort(collect_list(if({is_usual}, struct(place, col), NULL))).col"
     tables = shared.groupBy("source_table").agg(
         F.expr("sum(inserts + updates + deletes) AS changes"),
         *(F.expr(f"try_divide(sum({kind}s), sum(inserts + updates + deletes)) AS {kind}_share") for kind in MIX),
-        F.expr(f"max_by(col, struct(is_known_key, distinct_values, -place, col)) FILTER (WHERE {may_be_key}) AS sink_pk"),
-        F.expr(f"array_join(array_sort(collect_list(if({is_usual}, struct(place, col), NULL))).col, ',') AS sink_columns"),
+        F.expr(f"max_by(col, {key_rank}) FILTER (WHERE {may_be_key}) AS sink_pk"),
+        F.expr(f"array_join({usual_columns}, ',') AS sink_columns"),
     )
     configured = usable(rules).selectExpr("source_table", "true AS is_configured")
     return lookup(tables, configured, ["source_table"], ["source_table"])
 
 
 def _distance_from(dimensions: DataFrame) -> Column:
-    """The squared distance of a table's mix from that of `dimensions`, in units of their spread and its sampling error."""
+    """The squared distance of a table's mix from that of `dimensions`, in units of spread and sampling error."""
     moments = dimensions.selectExpr(*(f"struct(avg({kind}_share), var_pop({kind}_share))" for kind in MIX)).first()
     if moments[0][0] is None:
         return F.lit(None).cast("double")
@@ -113,7 +116,7 @@ def suggest_rules(feed: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def rule_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_suggest(spark: SparkSession, data: Locations) -> DataFrame:
     """Learn from the configured tables which other source tables are dimensions, and propose their key and columns."""
-    landing = Landing(spark, data_dir)
-    return suggest_rules(landing.read("change_feed"), snapshot_rules(landing.read("route_rules")))
+    inputs = Inputs(spark, data)
+    return suggest_rules(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules")))

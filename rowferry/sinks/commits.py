@@ -10,16 +10,11 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from rowferry.files import Location
-from rowferry.functions.text import matches
-from rowferry.sizes import is_small
-
-# Values that may stand in a folder name as they are; others are replaced by their digest.
-FOLDER_NAME = r"[A-Za-z0-9][A-Za-z0-9_.-]{0,127}"
 
 
 @dataclass(frozen=True)
@@ -35,15 +30,17 @@ class Commit:
     parent: int | None
     added: list[str]
     token: str | None = None
-    loads: dict[str, int] = field(default_factory=dict)
+    loads: dict[str, int] | None = None
     notes: dict = field(default_factory=dict)
+    committed_at: str = field(default_factory=lambda: datetime.now(UTC).isoformat())
 
 
 class CommitLog:
     """The markers of one table, numbered from 0 without gaps."""
 
     def __init__(self, spark: SparkSession, table_path: str):
-        self._folder = Location(spark, f"{table_path}/_commits")
+        self.path = f"{table_path}/_commits"
+        self._folder = Location(spark, self.path)
 
     def _lacks(self, version: int) -> bool:
         return not self._folder.has(f"{version}.json")
@@ -57,13 +54,20 @@ class CommitLog:
 
     def get(self, version: int) -> Commit:
         if self._lacks(version):
-            raise LookupError(f"version {version} has not been committed")
+            raise LookupError(f"{self.path} has no version {version}")
         return Commit(**json.loads(self._folder.read_text(f"{version}.json")))
 
     def head(self) -> Commit | None:
         count = self.next_version()
         return self.get(count - 1) if count else None
 
+    def current(self) -> Commit:
+        """Like `head`, for readers to whom a table without versions is an error."""
+        head = self.head()
+        if head is None:
+            raise LookupError(f"{self.path} has no version yet")
+        return head
+
     def parent(self, commit: Commit) -> Commit | None:
         return None if commit.parent is None else self.get(commit.parent)
 
@@ -88,20 +92,6 @@ def new_load_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
-def _folder_name(value: Column) -> Column:
-    return F.when(matches(value, FOLDER_NAME), value).otherwise(F.md5(value))
-
-
-def with_folder(rows: DataFrame, column: str, gather: bool = False) -> DataFrame:
-    """Add `part`, a folder name for the value of `column` that is safe on any file system.
-
-    Every task writes a file into every folder that it has rows for. Where folders are many, `gather`
-    keeps a small batch from leaving tasks times folders tiny files.
-    """
-    labelled = rows.withColumn("part", _folder_name(F.col(column)))
-    return labelled.hint("rebalance", "part") if gather and is_small(rows) else labelled
-
-
-def in_folder(column: str, value: str) -> Column:
-    """Selects the rows with one `value` in `column`, without opening the other folders of `with_folder`."""
-    return (F.col("part") == _folder_name(F.lit(value))) & (F.col(column) == value)
+def is_replay(head: Commit | None, token: str | None) -> bool:
+    """Whether the batch that `token` names has been committed already. Only the last batch is ever replayed."""
+    return token is not None and head is not None and head.token == token

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from rowferry.sources.kafka import Broker
 
+# An idempotent producer, so that at least the client's own retries neither repeat nor reorder messages.
+_PRODUCER_OPTIONS = {"kafka.enable.idempotence": "true", "kafka.acks": "all"}
 
-def as_kafka_records(messages: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
+
+def encode_records(messages: DataFrame, headers: Sequence[str] = ()) -> DataFrame:
     """Shape `topic`, `msg_key` and `msg_value` as the sink expects them, with the columns `headers` as text headers."""
     columns = ["topic", F.col("msg_key").cast("binary").alias("key"), F.col("msg_value").cast("binary").alias("value")]
     if headers:
@@ -22,11 +25,7 @@ def as_kafka_records(messages: DataFrame, headers: Sequence[str] = ()) -> DataFr
     return messages.select(columns)
 
 
-def producer_options(broker: Broker) -> dict[str, str]:
-    """An idempotent producer, so that at least the client's own retries neither repeat nor reorder messages."""
-    return {"kafka.enable.idempotence": "true", "kafka.acks": "all"} | broker.client_options()
-
-
 def send(messages: DataFrame, broker: Broker, headers: Sequence[str] = ()) -> None:
-    """Send one batch of messages, such as what a relay's `apply` returns. A failure fails the batch."""
-    as_kafka_records(messages, headers).write.format("kafka").options(**producer_options(broker)).save()
+    """Send a batch of messages. They go out in no order, so there should be at most one per key."""
+    options = _PRODUCER_OPTIONS | broker.client_options()
+    encode_records(messages, headers).write.save(format=broker.connector, mode="append", **options)

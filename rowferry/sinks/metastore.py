@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.statements import checked_namespace
 from rowferry.operators.catalog import TableDefinition, collect_definitions
-from rowferry.sinks.names import column_labels, distinct_labels, sql_name, sql_text
+from rowferry.sinks.names import column_labels, sql_name, sql_text, table_labels
 from rowferry.sizes import collect_bounded
 from rowferry.sources.schemas import ROW
 from rowferry.workspace import materialize
@@ -51,9 +51,8 @@ class Namespace:
         checked_namespace(self.name)
 
     def _tables(self, catalog: DataFrame) -> dict[str, TableDefinition]:
-        tables = collect_definitions(catalog)
-        labels = distinct_labels(table.name for table in tables)
-        return {f"{sql_name(self.name)}.{sql_name(label)}": table for label, table in zip(labels, tables, strict=True)}
+        labelled = table_labels(collect_definitions(catalog))
+        return {f"{sql_name(self.name)}.{sql_name(label)}": table for label, table in labelled.items()}
 
     def create_missing(self, catalog: DataFrame) -> None:
         """Create an empty table for each sink in `catalog` that doesn't have one.

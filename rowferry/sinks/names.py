@@ -1,7 +1,9 @@
-"""Table and column names that come from routing rules, made fit for Spark."""
+"""Table and column names that come from routing rules, made fit for Spark and for SQL stores."""
 
 from collections.abc import Iterable, Sequence
 
+from rowferry.operators.catalog import TableDefinition
+
 # The column that holds a row's key. The sources of one sink needn't agree on a key column of their own.
 ROW_KEY = "_pk"
 
@@ -16,10 +18,10 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{") + "'"
 
 
-def distinct_labels(names: Iterable[str]) -> list[str]:
+def _distinct_labels(names: Iterable[str]) -> list[str]:
     """A label for each name that Spark takes as it is and can tell from the others.
 
-    Spark ignores case, so ``Kind`` after ``kind`` becomes ``Kind_``.
+    Spark ignores case, as many SQL stores do, so ``Kind`` after ``kind`` becomes ``Kind_``.
     """
     taken: dict[str, str] = {}
     for name in names:
@@ -30,6 +32,11 @@ def distinct_labels(names: Iterable[str]) -> list[str]:
     return list(taken.values())
 
 
+def table_labels(tables: Sequence[TableDefinition]) -> dict[str, TableDefinition]:
+    """The tables by what they are called within one namespace."""
+    return dict(zip(_distinct_labels(table.name for table in tables), tables, strict=True))
+
+
 def column_labels(names: Sequence[str]) -> dict[str, str]:
     """What each of a sink's columns is called in a table that also has `ROW_KEY`."""
-    return dict(zip(names, distinct_labels([ROW_KEY, *names])[1:], strict=True))
+    return dict(zip(names, _distinct_labels([ROW_KEY, *names])[1:], strict=True))

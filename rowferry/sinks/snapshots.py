@@ -1,20 +1,17 @@
 """Results that each run replaces whole. Readers see the earlier result until the new one is complete."""
 
-import hashlib
-import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
-from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.operators.cells import filled, row_images
-from rowferry.sinks.commits import FOLDER_NAME, Commit, CommitLog, in_folder, new_load_id, with_folder
+from rowferry.sinks.commits import Commit, CommitLog, new_load_id
+from rowferry.sinks.folders import folder_name, gather_if_small, in_folder, with_folder
 from rowferry.sinks.names import ROW_KEY, column_labels, sql_name, sql_text
 from rowferry.sources.schemas import ROW
-from rowferry.workspace import materialize, run_concurrently
+from rowferry.workspace import materialize, run_concurrently, scratch_scope
 
 
 def publish(
@@ -32,11 +29,11 @@ def publish(
     the written rows by raising.
     """
     log, load = CommitLog(rows.sparkSession, path), new_load_id()
-    labelled, levels = rows, list(subfolders)
-    if folder_by:
-        labelled, levels = with_folder(rows, folder_by, gather=not sort_by), ["part", *subfolders]
+    labelled, levels = (with_folder(rows, folder_by), ["part", *subfolders]) if folder_by else (rows, subfolders)
     if sort_by:
         labelled = labelled.sortWithinPartitions(*levels, *sort_by)
+    elif levels:
+        labelled = gather_if_small(labelled, levels)
     labelled.write.partitionBy(*levels).parquet(f"{path}/load={load}")
     written = _read_load(rows.sparkSession, path, load, rows.schema)
     if check:
@@ -47,21 +44,14 @@ def publish(
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The rows that `publish` last wrote to `path`."""
-    head = _committed(CommitLog(spark, path), path)
-    return _read_load(spark, path, head.added[0], StructType.fromJson(head.notes["schema"]))
+    commit = CommitLog(spark, path).current()
+    return _read_load(spark, path, commit.added[0], StructType.fromJson(commit.notes["schema"]))
 
 
 def _read_load(spark: SparkSession, path: str, load: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{path}/load={load}").select(schema.names)
 
 
-def _committed(log: CommitLog, path: str) -> Commit:
-    head = log.head()
-    if head is None:
-        raise LookupError(f"nothing has been published to {path}")
-    return head
-
-
 class SinkTables:
     """One plain Parquet table per sink, all replaced together.
 
@@ -73,8 +63,7 @@ class SinkTables:
         self.log = CommitLog(spark, path)
 
     def _folder(self, load: str, sink: str) -> str:
-        name = sink if re.fullmatch(FOLDER_NAME, sink) else hashlib.md5(sink.encode()).hexdigest()
-        return f"{self.path}/load={load}/{name}"
+        return f"{self.path}/load={load}/{folder_name(sink)}"
 
     def replace(self, cells: DataFrame, columns: Mapping[str, Sequence[str]]) -> None:
         """Write a table for each sink in `columns` from `cells`, which has one row per cell."""
@@ -86,15 +75,17 @@ class SinkTables:
         A Spark write has a single schema, so the rows are first sorted into one folder per sink.
         Each table is then written from its own folder alone.
         """
-        staged = materialize(with_folder(images, "sink_table", gather=True), partition_by=["part"])
         load = new_load_id()
 
-        def write(sink: str, names: Sequence[str]) -> None:
-            values = (f"image[{sql_text(name)}] AS {sql_name(label)}" for name, label in column_labels(names).items())
+        def write(staged: DataFrame, sink: str) -> None:
+            labels = column_labels(columns[sink])
+            values = (f"image[{sql_text(name)}] AS {sql_name(label)}" for name, label in labels.items())
             rows = staged.where(in_folder("sink_table", sink)).selectExpr(f"pk AS {ROW_KEY}", *values)
             rows.write.parquet(self._folder(load, sink))
 
-        run_concurrently(self.spark, [partial(write, sink, names) for sink, names in columns.items()])
+        with scratch_scope(self.spark):
+            staged = materialize(gather_if_small(with_folder(images, "sink_table"), ["part"]), partition_by=["part"])
+            run_concurrently(self.spark, [partial(write, staged, sink) for sink in columns])
         self.log.publish_after(self.log.head(), [load], notes={"columns": dict(columns)})
 
     def _read(self, commit: Commit, sink: str) -> DataFrame:
@@ -102,21 +93,24 @@ class SinkTables:
         schema = ", ".join(f"{sql_name(label)} STRING" for label in (ROW_KEY, *labels))
         return self.spark.read.schema(schema).parquet(self._folder(commit.added[0], sink))
 
-    def sinks(self) -> list[str]:
-        return sorted(_committed(self.log, self.path).notes["columns"])
+    def folders(self) -> dict[str, str]:
+        """Where each sink's current table lies, for tools that read Parquet directly."""
+        commit = self.log.current()
+        return {sink: self._folder(commit.added[0], sink) for sink in sorted(commit.notes["columns"])}
 
     def table(self, sink: str) -> DataFrame:
         """One sink's table, as last written."""
-        return self._read(_committed(self.log, self.path), sink)
+        return self._read(self.log.current(), sink)
 
     def cells(self) -> DataFrame:
         """All tables as one frame of their non-null cells: `sink_table`, `pk`, `col` and `val`."""
-        commit = _committed(self.log, self.path)
+        commit = self.log.current()
 
-        def unpivot(sink: str, names: Sequence[str]) -> DataFrame:
-            pairs = ", ".join(f"{sql_text(name)}, {sql_name(label)}" for name, label in column_labels(names).items())
+        def images_of(sink: str) -> DataFrame:
+            labels = column_labels(commit.notes["columns"][sink])
+            pairs = ", ".join(f"{sql_text(name)}, {sql_name(label)}" for name, label in labels.items())
             return self._read(commit, sink).selectExpr(sql_text(sink), ROW_KEY, f"map({pairs})")
 
+        tables = run_concurrently(self.spark, [partial(images_of, sink) for sink in commit.notes["columns"]])
         nothing = self.spark.range(0).selectExpr("'' AS sink_table", "'' AS pk", "map('', '') AS image")
-        images = reduce(DataFrame.union, starmap(unpivot, commit.notes["columns"].items()), nothing)
-        return filled(images.selectExpr(*ROW, "explode(image) AS (col, val)"))
+        return filled(reduce(DataFrame.union, tables, nothing).selectExpr(*ROW, "explode(image) AS (col, val)"))

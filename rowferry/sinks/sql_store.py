@@ -4,14 +4,15 @@ from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.statements import checked_namespace
-from rowferry.operators.catalog import collect_definitions
-from rowferry.operators.joins import lookup
+from rowferry.operators.catalog import TableDefinition, collect_definitions
+from rowferry.sinks.names import column_labels, table_labels
 from rowferry.sources.schemas import ROW
 
 
@@ -19,16 +20,13 @@ def _quoted(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _quoted_column(name: Column) -> Column:
-    return F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+def _quoted_columns(table: TableDefinition) -> dict[str, str]:
+    return {name: _quoted(label) for name, label in column_labels(table.columns).items()}
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a store spells an upsert, and whether it understands the storage options in a rule's `sink_extend`.
-
-    In `upsert`, the arguments are the table, the columns, the parameter marks, the key and the assignments.
-    """
+    """How a store spells an upsert, and whether it understands the storage options in a rule's `sink_extend`."""
 
     upsert: str
     takes_storage_options: bool
@@ -36,9 +34,10 @@ class Dialect:
 
 
 DIALECTS = {
-    "upsert": Dialect("upsert into %1$s(%2$s) values(%3$s)", takes_storage_options=True),
+    "upsert": Dialect("upsert into {table}({columns}) values({marks})", takes_storage_options=True),
     "on-conflict": Dialect(
-        "insert into %1$s(%2$s) values(%3$s) on conflict(%4$s) do update set %5$s", takes_storage_options=False
+        "insert into {table}({columns}) values({marks}) on conflict({key}) do update set {assignments}",
+        takes_storage_options=False,
     ),
 }
 
@@ -59,44 +58,61 @@ class SqlStore:
     def __post_init__(self):
         checked_namespace(self.namespace)
 
+    def _tables(self, catalog: DataFrame) -> dict[str, TableDefinition]:
+        labelled = table_labels(collect_definitions(catalog))
+        return {f"{self.namespace}.{_quoted(label)}": table for label, table in labelled.items()}
+
     def create_missing(self, catalog: DataFrame) -> None:
         """Create the tables that `catalog` defines, leaving those that exist as they are."""
         with closing(self.connect()) as connection:
-            for table in collect_definitions(catalog):
-                columns = (f"{_quoted(c)} varchar{' primary key' if c == table.key_column else ''}" for c in table.columns)
-                options = table.storage_options if self.dialect.takes_storage_options else ""
-                connection.cursor().execute(
-                    f"create table if not exists {self.namespace}.{_quoted(table.name)}({','.join(columns)}){options}"
+            for target, table in self._tables(catalog).items():
+                columns = ",".join(
+                    f"{column} varchar primary key" if name == table.key_column else f"{column} varchar"
+                    for name, column in _quoted_columns(table).items()
                 )
+                options = table.storage_options if self.dialect.takes_storage_options else ""
+                connection.cursor().execute(f"create table if not exists {target}({columns}){options}")
             connection.commit()
 
-    def statements(self, cells: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Per dimension row in `cells`, an upsert `statement` for just those cells, and its `parameters`."""
-        rows = cells.groupBy(*ROW).agg(F.sort_array(F.collect_list(F.struct("col", "val"))).alias("cells"))
-        keys = catalog.where("is_key").selectExpr("sink_table", "col AS key_column")
-        names = F.transform("cells.col", _quoted_column)
-        statement = F.format_string(
-            self.dialect.upsert,
-            F.concat(F.lit(f"{self.namespace}."), _quoted_column(F.col("sink_table"))),
-            F.array_join(names, ","),
-            F.array_join(F.array_repeat(F.lit(self.dialect.parameter_mark), F.size("cells")), ","),
-            _quoted_column(F.col("key_column")),
-            F.array_join(F.transform(names, lambda name: F.concat(name, F.lit("=excluded."), name)), ","),
-        )
-        keyed = lookup(rows, keys, ["sink_table"], ["pk"])
-        return keyed.select("pk", statement.alias("statement"), F.col("cells.val").alias("parameters"))
-
-    def upsert(self, cells: DataFrame, catalog: DataFrame) -> int:
-        """Write `cells`, at most one per column and row, and return the number of rows."""
-        connect = self.connect
+    def _batch_writer(self, catalog: DataFrame) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """The function that each task runs. It holds only plain values, so executors needn't have this package."""
+        connect, template, mark = self.connect, self.dialect.upsert, self.dialect.parameter_mark
+        tables = {
+            table.name: (target, table.key_column, _quoted_columns(table))
+            for target, table in self._tables(catalog).items()
+        }
+
+        def statement(sink: str, names: list[str]) -> str:
+            target, key_column, quoted = tables[sink]
+            return template.format(
+                table=target,
+                key=quoted[key_column],
+                columns=",".join(quoted[name] for name in names),
+                marks=",".join(mark for _ in names),
+                assignments=",".join(f"{quoted[name]}=excluded.{quoted[name]}" for name in names),
+            )
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(connect()) as connection:
                 for batch in batches:
-                    for statement, rows in groupby(batch.to_pylist(), lambda row: row["statement"]):
-                        connection.cursor().executemany(statement, [row["parameters"] for row in rows])
+                    for (sink, names), rows in groupby(batch.to_pylist(), itemgetter("sink_table", "names")):
+                        connection.cursor().executemany(statement(sink, names), [row["parameters"] for row in rows])
                     connection.commit()
                     yield pa.record_batch({"rows": [batch.num_rows]})
 
-        shared_out = self.statements(cells, catalog).repartition(self.connections, "pk").sortWithinPartitions("statement")
-        return shared_out.mapInArrow(write, "rows BIGINT").selectExpr("coalesce(sum(rows), 0)").first()[0]
+        return write
+
+    def upsert(self, cells: DataFrame, catalog: DataFrame) -> int:
+        """Write `cells`, at most one per column and row, and return the number of rows.
+
+        Rows that name the same columns share a statement, so each task sorts them together.
+        """
+        rows = (
+            cells.select(*ROW, "col", "val")
+            .repartition(self.connections, *ROW)
+            .groupBy(*ROW)
+            .agg(F.sort_array(F.collect_list(F.struct("col", "val"))).alias("cells"))
+            .selectExpr("sink_table", "cells.col AS names", "cells.val AS parameters")
+            .sortWithinPartitions("sink_table", "names")
+        )
+        return rows.mapInArrow(self._batch_writer(catalog), "rows BIGINT").selectExpr("sum(rows)").first()[0] or 0

@@ -1,13 +1,12 @@
 """The writable dimension store that batch merges and streaming jobs share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.catalog import CATALOG_SCHEMA
+from rowferry.operators.catalog import CATALOG_SCHEMA, collect_columns
 from rowferry.operators.cells import (
     STAMPED_SCHEMA,
     UpsertPolicy,
@@ -19,36 +18,10 @@ from rowferry.operators.cells import (
 )
 from rowferry.sinks.commits import Commit
 from rowferry.sinks.names import ROW_KEY, column_labels
-from rowferry.sinks.tables import AppendTable, MergeTable, RecordTable
-from rowferry.sizes import collect_bounded
-from rowferry.sources.schemas import ARRIVAL, RECORD_SCHEMA, ROW
-from rowferry.workspace import cached, run_concurrently
-
-Result = TypeVar("Result")
-
-
-def quarantine_table(spark: SparkSession, path: str) -> RecordTable:
-    """Feed records that couldn't be applied, with their original body, in one folder per reason."""
-    schema = f"{RECORD_SCHEMA}, reason STRING, body STRING"
-    return RecordTable(spark, path, schema, folder_by="reason", many_folders=True)
-
-
-def split_outcomes(
-    triaged: DataFrame, on_writes: Callable[[DataFrame], Result], on_rejects: Callable[[DataFrame], object]
-) -> Result:
-    """Hand the writes and the rejected records of `triaged` to two actions, parsing the feed only once.
-
-    Returns the result of `on_writes`.
-    """
-    outcomes = triaged.where("sink_table IS NOT NULL OR NOT is_envelope").selectExpr(
-        *ARRIVAL, *ROW, "source_db", "change_type", "ts", "payload", "reason", "nvl2(reason, body, NULL) AS body"
-    )
-    with cached(outcomes):
-        actions = [
-            partial(on_writes, outcomes.where("reason IS NULL")),
-            partial(on_rejects, outcomes.where("reason IS NOT NULL")),
-        ]
-        return run_concurrently(triaged.sparkSession, actions)[0]
+from rowferry.sinks.quarantine import Quarantine
+from rowferry.sinks.snapshots import SinkTables
+from rowferry.sinks.tables import AppendTable, MergeTable
+from rowferry.sources.schemas import CELL
 
 
 class DimensionStore:
@@ -61,10 +34,10 @@ class DimensionStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.versions = MergeTable(
-            spark, f"{path}/cells", STAMPED_SCHEMA, winning_cells, folder_by="sink_table", many_folders=True
+            spark, f"{path}/cells", STAMPED_SCHEMA, winning_cells, folder_by="sink_table", gather=True
         )
         self.catalog = AppendTable(spark, f"{path}/catalog", CATALOG_SCHEMA)
-        self.quarantine = quarantine_table(spark, f"{path}/quarantine")
+        self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
     def seed(self, stored: DataFrame) -> None:
         """Start from a copy of existing tables, given as cells. A store that already has a version is left alone."""
@@ -77,8 +50,7 @@ class DimensionStore:
 
     def apply(self, triaged: DataFrame, token: str | None = None, policy: UpsertPolicy = UpsertPolicy()) -> Commit:
         """Upsert the writes among `triaged` records, and quarantine those that have a `reason`."""
-        upsert = partial(self.upsert, token=token, policy=policy)
-        return split_outcomes(triaged, upsert, partial(self.quarantine.append, token=token))
+        return self.quarantine.sift(triaged, partial(self.upsert, token=token, policy=policy), token)
 
     def cells(self, version: int | None = None, sink: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The stamped cells, null ones too, now or as of `version`; optionally of one `sink` or some `keys` only."""
@@ -88,18 +60,40 @@ class DimensionStore:
             return hide_deleted(winners).where("col IS NOT NULL")
         return winners
 
-    def columns(self, sink: str) -> list[str]:
-        """The columns that the catalog defines for a table, then any others that its cells have."""
-        defined = self.catalog.read().where(F.col("sink_table") == sink).select("col", "col_no")
-        named = defined.unionByName(self.cells(sink=sink).select("col"), allowMissingColumns=True)
-        in_order = named.groupBy("col").agg(F.min("col_no").alias("col_no")).orderBy(F.asc_nulls_last("col_no"), "col")
-        return [row["col"] for row in collect_bounded(in_order, f"columns in {sink}")]
+    def touched_cells(self, commit: Commit) -> DataFrame:
+        """The winner, as of `commit`, of every cell that it names. Deletions of rows aren't considered.
+
+        Nothing older than the commit's oldest cell can win, so a scan may skip nearly all earlier data.
+        """
+        added = self.versions.added_by(commit)
+        if commit.parent is None or not commit.added:
+            return added
+        oldest = added.selectExpr("unix_micros(min(written_at))").first()[0]
+        recent = f"written_at >= timestamp_micros({oldest})"
+        return self.versions.read_commit(commit, keys=added.select(*CELL), among=recent)
+
+    def columns(self, version: int | None = None, sink: str | None = None) -> dict[str, list[str]]:
+        """Per table, or just for `sink`: the columns that the catalog defines, then any others that its cells have."""
+        defined = self.catalog.read()
+        if sink is not None:
+            defined = defined.where(F.col("sink_table") == sink)
+        return collect_columns(self.cells(version, sink), defined)
 
     def table(self, sink: str, version: int | None = None) -> DataFrame:
         """One dimension table: a row per key, with the key as `ROW_KEY` and one text column per name."""
-        return pivot(self.cells(version, sink), ROW_KEY, column_labels(self.columns(sink)))
+        columns = self.columns(version, sink)
+        if sink not in columns:
+            raise LookupError(f"the store has no table {sink}")
+        return pivot(self.cells(version, sink), ROW_KEY, column_labels(columns[sink]))
 
     def fetch(self, sink: str, facts: DataFrame, key: str, columns: Mapping[str, str]) -> DataFrame:
         """The rows of one table that the column `key` of `facts` refers to, with `columns` under the names given."""
         cells = self.cells(sink=sink, keys=facts.select(F.col(key).alias("pk")))
         return pivot(cells.where(F.col("col").isin(list(columns))), key, columns)
+
+    def export(self, path: str, version: int | None = None) -> SinkTables:
+        """Write all tables, now or as of `version`, as plain Parquet tables that any tool can read."""
+        version = self.versions.log.current().version if version is None else version
+        tables = SinkTables(self.spark, path)
+        tables.replace(self.cells(version), self.columns(version))
+        return tables

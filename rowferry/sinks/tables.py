@@ -1,21 +1,27 @@
-"""Parquet tables that take batch after batch, and that a replayed batch can't change twice."""
+"""Parquet tables that take batch after batch, and that a replayed batch can't change twice.
+
+Plain Parquet has neither ``MERGE INTO`` nor transactions. These classes give the jobs just as much
+of both as they need; all reading, folding and writing is done by ordinary DataFrame operations.
+"""
 
 from collections.abc import Callable, Iterable, Sequence
 from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.files import Location
-from rowferry.operators.envelopes import drop_redeliveries
 from rowferry.operators.joins import keep_matching
-from rowferry.sinks.commits import Commit, CommitLog, in_folder, new_load_id, with_folder
+from rowferry.operators.records import arrival_span, drop_redeliveries
+from rowferry.sinks.commits import Commit, CommitLog, is_replay, new_load_id
+from rowferry.sinks.folders import gather_if_small, in_folder, with_folder
 from rowferry.sources.schemas import POSITION
 from rowferry.workspace import cached
 
 # An append-only table lists all its loads in every n-th marker, so that readers needn't go back further.
-_LISTING_INTERVAL = 64
+LISTING_INTERVAL = 64
+_BEFORE_ANY_ARRIVAL = -(2**63)
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -25,15 +31,16 @@ def _loads_added(commits: Iterable[Commit]) -> list[str]:
 
 
 class _Table:
-    """Writing and scanning loads. With `folder_by`, each value of that column gets a ``part=`` folder."""
+    """Writing and scanning loads.
 
-    _LEVELS = ("load", "part")
+    With `folder_by`, each value of that column gets a ``part=`` folder. Set `gather` if these are many.
+    """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, folder_by: str | None = None, many_folders: bool = False
-    ):
+    _LEVELS: tuple[str, str]
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, folder_by: str | None = None, gather: bool = False):
         self.spark, self.path, self.schema = spark, path, schema
-        self.folder_by, self.many_folders = folder_by, many_folders
+        self.folder_by, self.gather = folder_by, gather
         self.log = CommitLog(spark, path)
         self._fields = StructType.fromDDL(schema)
         self._columns = self._fields.names
@@ -44,9 +51,10 @@ class _Table:
         return f"part=*/load={load}" if self._levels[0] == "part" else f"load={load}"
 
     def _save(self, rows: DataFrame, load: Column) -> None:
-        if self.folder_by:
-            rows = with_folder(rows, self.folder_by, gather=self.many_folders)
-        labelled = rows.withColumn("load", load).selectExpr(*self._columns, *self._levels)
+        labelled = with_folder(rows, self.folder_by) if self.folder_by else rows
+        labelled = labelled.withColumn("load", load).selectExpr(*self._columns, *self._levels)
+        if self.gather:
+            labelled = gather_if_small(labelled, self._levels)
         labelled.write.mode("append").partitionBy(*self._levels).parquet(self.path)
 
     def _write_load(self, rows: DataFrame) -> list[str]:
@@ -79,11 +87,11 @@ class AppendTable(_Table):
     def append(self, rows: DataFrame, token: str | None = None) -> Commit:
         """Add `rows`, unless the last commit already came from the batch that `token` names."""
         head = self.log.head()
-        if token and head and head.token == token:
+        if is_replay(head, token):
             return head
         added, notes = self._write_new(rows, head)
-        is_listing = head and (head.version + 1) % _LISTING_INTERVAL == 0
-        loads = dict.fromkeys(self._loads() + added, 0) if is_listing else {}
+        is_listing = head is not None and (head.version + 1) % LISTING_INTERVAL == 0
+        loads = dict.fromkeys(self._loads() + added, 0) if is_listing else None
         return self.log.publish_after(head, added, token=token, loads=loads, notes=notes)
 
     def _write_new(self, rows: DataFrame, head: Commit | None) -> tuple[list[str], dict]:
@@ -93,7 +101,7 @@ class AppendTable(_Table):
     def _loads(self) -> list[str]:
         recent: list[str] = []
         for commit in self.log.lineage():
-            if commit.loads:
+            if commit.loads is not None:
                 return [*commit.loads, *recent]
             recent += commit.added
         return recent
@@ -112,34 +120,34 @@ class RecordTable(AppendTable):
     exact without a watermark, and without state that grows in the executors.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, position: Sequence[str] = POSITION, **layout):
-        super().__init__(spark, path, schema, **layout)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        folder_by: str | None = None,
+        gather: bool = False,
+        position: Sequence[str] = POSITION,
+    ):
+        super().__init__(spark, path, schema, folder_by, gather)
         self.position = list(position)
 
     def _write_new(self, rows: DataFrame, head: Commit | None) -> tuple[list[str], dict]:
         records = drop_redeliveries(rows.selectExpr(*self._columns), self.position)
-        reached = head.notes["reached"] if head else None
-        if reached is None:
-            return self._write_noting_arrival(records, reached)
-        with cached(records):
-            return self._write_noting_arrival(self._unseen(records), reached)
-
-    def _write_noting_arrival(self, records: DataFrame, reached: int | None) -> tuple[list[str], dict]:
-        written = Observation()
-        latest = F.greatest(F.max(F.unix_micros("arrived_at")), F.lit(reached))
-        added = self._write_load(records.observe(written, latest.alias("reached")))
-        return added, written.get if added else {"reached": reached}
-
-    def _unseen(self, records: DataFrame) -> DataFrame:
-        earliest = records.selectExpr("min(unix_micros(arrived_at))").first()[0]
-        if earliest is None:
-            return records
-
-        def overlaps(commit: Commit) -> bool:
-            return commit.notes["reached"] is not None and commit.notes["reached"] >= earliest
-
-        seen = self._scan(_loads_added(takewhile(overlaps, self.log.lineage())))
-        return records.join(seen.where(f"arrived_at >= timestamp_micros({earliest})"), self.position, "left_anti")
+        reached = head.notes["reached"] if head else _BEFORE_ANY_ARRIVAL
+        if reached == _BEFORE_ANY_ARRIVAL:
+            added = self._write_load(records)
+            span = arrival_span(self._scan(added)) if added else None
+        else:
+            with cached(records):
+                span = arrival_span(records)
+                added = self._write_load(self._unseen(records, since=span[0])) if span else []
+        return added, {"reached": max(reached, span[1]) if span else reached}
+
+    def _unseen(self, records: DataFrame, since: int) -> DataFrame:
+        overlapping = takewhile(lambda commit: commit.notes["reached"] >= since, self.log.lineage())
+        seen = self._scan(_loads_added(overlapping)).where(f"arrived_at >= timestamp_micros({since})")
+        return records.join(seen, self.position, "left_anti")
 
 
 class MergeTable(_Table):
@@ -150,8 +158,19 @@ class MergeTable(_Table):
     loads of one generation have piled up they are folded into one, so a version has few loads.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Fold, fan_in: int = 16, **layout):
-        super().__init__(spark, path, schema, **layout)
+    _LEVELS = ("load", "part")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        fold: Fold,
+        folder_by: str | None = None,
+        gather: bool = False,
+        fan_in: int = 16,
+    ):
+        super().__init__(spark, path, schema, folder_by, gather)
         self.fold, self.fan_in = fold, fan_in
 
     def _folded(self, rows: DataFrame) -> DataFrame:
@@ -168,7 +187,7 @@ class MergeTable(_Table):
         `notes` are kept in this marker and in later ones, until they are given again.
         """
         head = self.log.head()
-        if token and head and head.token == token:
+        if is_replay(head, token):
             return head
         return self._commit(head, self._write_load(self._folded(rows)), token, **notes)
 
@@ -185,8 +204,9 @@ class MergeTable(_Table):
             head = self._commit(head, [load], **{step: load.removeprefix(prefix)})
 
     def _commit(self, head: Commit | None, added: list[str], token: str | None = None, **notes) -> Commit:
-        loads = self._compacted((head.loads if head else {}) | dict.fromkeys(added, 0))
-        return self.log.publish_after(head, added, token=token, loads=loads, notes=(head.notes if head else {}) | notes)
+        earlier_loads, earlier_notes = (head.loads, head.notes) if head else ({}, {})
+        loads = self._compacted(earlier_loads | dict.fromkeys(added, 0))
+        return self.log.publish_after(head, added, token=token, loads=loads, notes=earlier_notes | notes)
 
     def _compacted(self, loads: dict[str, int], generation: int = 0) -> dict[str, int]:
         peers = [load for load in loads if loads[load] == generation]
@@ -196,10 +216,18 @@ class MergeTable(_Table):
         others = {load: loads[load] for load in loads if load not in peers}
         return self._compacted(others | dict.fromkeys(merged, generation + 1), generation + 1)
 
-    def read_commit(self, commit: Commit | None, only: str | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as of `commit`. With `keys`, just the rows that match them are folded and returned."""
+    def read_commit(
+        self, commit: Commit | None, only: str | None = None, keys: DataFrame | None = None, among: str | None = None
+    ) -> DataFrame:
+        """The table as of `commit`.
+
+        To fold less, name the folder to read as `only`, the wanted `keys`, or an SQL condition that the
+        deciding rows are known to be `among`.
+        """
         loads = list(commit.loads) if commit else []
         rows = self._scan(loads, only)
+        if among:
+            rows = rows.where(among)
         if loads and keys is not None:
             rows = keep_matching(rows, keys)
         return self._folded(rows) if len(loads) > 1 else rows
@@ -208,6 +236,14 @@ class MergeTable(_Table):
         """One row per key as the table stands, or just those with the value `only` in the column `folder_by`."""
         return self.read_commit(self.log.head(), only)
 
+    def around(self, commit: Commit, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows that share `keys` with what `commit` brought, as they stood before it and after it."""
+        added = self.added_by(commit)
+        if commit.parent is None or not commit.added:
+            return self._scan([]), added
+        before = self.read_commit(self.log.parent(commit), keys=added.select(*keys))
+        return before, self._folded(before.unionByName(added))
+
     def history(self) -> DataFrame:
         """The rows that each commit leading to the current version brought, not folded with the others'."""
         return self._scan(_loads_added(self.log.lineage()))
@@ -217,10 +253,10 @@ class MergeTable(_Table):
         earlier = self.log.get(version)
         return self.log.publish(Commit(self.log.next_version(), version, [], loads=earlier.loads, notes=earlier.notes))
 
-    def around(self, commit: Commit, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows that share `keys` with what `commit` brought, as they stood before it and after it."""
-        added, parent = self.added_by(commit), self.log.parent(commit)
-        if parent is None:
-            return self._scan([]), added
-        before = self.read_commit(parent, keys=added.select(*keys))
-        return before, self._folded(before.unionByName(added))
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The load folders that none of the last `keep_versions` versions needs. A write under way is among them."""
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
+        kept = map(self.log.get, range(self.log.next_version())[-keep_versions:])
+        needed = {self._pattern(load) for commit in kept for load in (*commit.loads, *commit.added)}
+        return [f"{self.path}/{name}" for name in sorted(self._root.names("load=*")) if name not in needed]

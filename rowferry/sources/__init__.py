@@ -1 +1 @@
-"""Where records come from: landed Parquet logs, Kafka topics and a configuration database."""
+"""Where records come from: Parquet files, Kafka topics and a configuration database."""

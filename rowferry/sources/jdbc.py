@@ -5,16 +5,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.functions.text import split_names
 from rowferry.sources.schemas import RULE_FIELDS
 
 
-def read_rule_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str] | None = None) -> DataFrame:
+def read_rule_table(spark: SparkSession, url: str, table: str, properties: Mapping[str, str]) -> DataFrame:
     """The seven rule fields of `table`. `properties` carry the credentials and any other JDBC options."""
-    return spark.read.jdbc(url, table, properties=dict(properties or {})).select(*RULE_FIELDS)
+    return spark.read.jdbc(url, table, properties=dict(properties)).select(*RULE_FIELDS)
 
 
 def snapshot_as_changes(rules: DataFrame) -> DataFrame:
-    """One put per rule, in the shape of ``rule_changes``, dated and numbered before any real change."""
+    """One put per rule, in the shape of ``rule_changes``, dated and numbered before any real change.
+
+    A table has no order, but the first rule to name a sink fixes that sink's columns. So the rules
+    that list the most names go first, and a hash tells the rest apart.
+    """
     body = F.to_json(F.struct(F.lit("r").alias("op"), F.struct(*RULE_FIELDS).alias("after")))
-    seq = -1 - F.shiftrightunsigned(F.xxhash64(body), 1)
+    width = F.coalesce(F.array_size(split_names(F.col("sink_columns"))), F.lit(0)).cast("bigint")
+    seq = -1 - F.shiftleft(width, 48) - F.shiftrightunsigned(F.xxhash64(body), 16)
     return rules.select(seq.alias("seq"), F.timestamp_seconds(F.lit(0)).alias("arrived_at"), body.alias("body"))

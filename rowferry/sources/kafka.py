@@ -1,6 +1,5 @@
 """Kafka topics as inputs. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -9,55 +8,76 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.text import decode_utf8
 
-# The offset by which Spark's Kafka source is told to read a partition from its beginning.
-_EARLIEST = -2
+# Input per micro-batch and core, so that a backlog is worked off in batches that fit the cluster.
+BATCH_RECORDS_PER_CORE = 1_000_000
+
+# The inputs that are logs, and their columns in terms of a decoded record.
+_LOG_COLUMNS = {
+    "keyed_changelog": ("topic", "shard", "log_offset", "arrived_at", "msg_key", "msg_value"),
+    "change_feed": ("shard", "log_offset", "arrived_at", "msg_key", "msg_value AS body"),
+    "rule_changes": (
+        "if(shard = 0, log_offset, raise_error('the topic of rule changes must have a single partition')) AS seq",
+        "arrived_at",
+        "msg_value AS body",
+    ),
+}
 
 
 @dataclass(frozen=True)
 class Broker:
-    """A Kafka cluster. `settings` are further client properties, such as those for authentication."""
+    """A Kafka cluster. `settings` are further client properties, such as those for authentication.
+
+    `connector` names the Spark data source that talks to it.
+    """
 
     servers: str
     settings: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def client_options(self) -> dict[str, str]:
         return {f"kafka.{name}": value for name, value in {**self.settings, "bootstrap.servers": self.servers}.items()}
 
-    def source_options(
-        self, topic: str, group: str | None = None, positions: Mapping[int, int | None] | None = None
-    ) -> dict[str, str]:
-        """Options to read only the committed records of `topic`, as the consumer `group`.
-
-        Spark keeps its progress in the checkpoint and not with the broker. To take over from another
-        consumer on the first start, pass its next offset for every shard as `positions`, with None for
-        a shard that it never read.
-        """
-        start = "earliest"
-        if positions:
-            start = json.dumps({topic: {shard: _EARLIEST if at is None else at for shard, at in positions.items()}})
-        options = {"subscribe": topic, "startingOffsets": start, "kafka.isolation.level": "read_committed"}
-        return self.client_options() | options | ({"kafka.group.id": group} if group else {})
-
-    def stream(
-        self,
-        spark: SparkSession,
-        topic: str,
-        group: str | None = None,
-        positions: Mapping[int, int | None] | None = None,
-        records_per_core: int = 1_000_000,
-    ) -> DataFrame:
-        """Follow `topic` as raw Kafka records, working off a backlog in batches that fit the cluster."""
-        reader = spark.readStream.format("kafka").options(**self.source_options(topic, group, positions))
-        return reader.option("maxOffsetsPerTrigger", records_per_core * spark.sparkContext.defaultParallelism).load()
-
-    def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        """All that `topic` holds now, as raw Kafka records."""
-        return spark.read.format("kafka").options(**self.source_options(topic)).load()
-
-
-def as_keyed_changelog(kafka_records: DataFrame) -> DataFrame:
-    """Raw Kafka records in the shape of ``keyed_changelog``. A null value stays null."""
-    return kafka_records.select(
+
+@dataclass(frozen=True)
+class KafkaSource:
+    """The committed records of `topics`, a comma-separated list, streamed as the consumer `group`.
+
+    Spark keeps a stream's progress in its checkpoint and not with the broker. To take over from another
+    consumer, pass that consumer's positions as `starting_offsets`, in the JSON form that Spark defines.
+    They count on the first start only.
+    """
+
+    broker: Broker
+    topics: str
+    group: str | None = None
+    starting_offsets: str = "earliest"
+
+    def _options(self, spark: SparkSession) -> dict[str, str]:
+        return self.broker.client_options() | {
+            "subscribe": self.topics,
+            "kafka.isolation.level": "read_committed",
+            # Lets several tasks share a partition that carries much of the traffic.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
+        }
+
+    def read(self, spark: SparkSession, kind: str) -> DataFrame:
+        return decode_records(spark.read.load(format=self.broker.connector, **self._options(spark)), kind)
+
+    def stream(self, spark: SparkSession, kind: str) -> DataFrame:
+        options = self._options(spark) | {
+            "startingOffsets": self.starting_offsets,
+            "maxOffsetsPerTrigger": str(BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism),
+        }
+        if self.group:
+            options["kafka.group.id"] = self.group
+        return decode_records(spark.readStream.load(format=self.broker.connector, **options), kind)
+
+
+def decode_records(kafka_records: DataFrame, kind: str) -> DataFrame:
+    """Raw Kafka records in the shape of the input `kind`. A null key or value stays null."""
+    if kind not in _LOG_COLUMNS:
+        raise ValueError(f"{kind} is no log, so it can't be read from a topic")
+    decoded = kafka_records.select(
         "topic",
         F.col("partition").cast("bigint").alias("shard"),
         F.col("offset").alias("log_offset"),
@@ -65,14 +85,4 @@ def as_keyed_changelog(kafka_records: DataFrame) -> DataFrame:
         decode_utf8(F.col("key")).alias("msg_key"),
         decode_utf8(F.col("value")).alias("msg_value"),
     )
-
-
-def as_change_feed(kafka_records: DataFrame) -> DataFrame:
-    """The raw records of one topic in the shape of ``change_feed``."""
-    return as_keyed_changelog(kafka_records).drop("topic").withColumnRenamed("msg_value", "body")
-
-
-def as_rule_changes(kafka_records: DataFrame) -> DataFrame:
-    """The raw records of a topic with a single partition in the shape of ``rule_changes``."""
-    seq = "if(shard = 0, log_offset, raise_error('the topic of rule changes must have a single partition')) AS seq"
-    return as_change_feed(kafka_records).selectExpr(seq, "arrived_at", "body")
+    return decoded.selectExpr(*_LOG_COLUMNS[kind])

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each job is a class whose `apply` takes one micro-batch, and a function that runs it over landed inputs.
+Each job is a class whose `apply` takes one micro-batch, and a function that runs it over its inputs.
 Their state lies in tables under the job's `output` folder, beside the checkpoint. Calling a job again
 with the same `output` resumes it. Results don't depend on how the input is ordered or cut into
 batches. A ``.sql`` file beside a job states its result in plain SQL, for the tests.

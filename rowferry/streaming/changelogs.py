@@ -1,22 +1,18 @@
-"""Keyed changelogs as tables, and tables as keyed changelogs.
+"""Keyed changelogs read as tables, and tables derived from them that every batch keeps current."""
 
-Derived tables are kept current incrementally: a batch looks up only the keys that it touches.
-"""
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import as_money
-from rowferry.operators.cells import UpsertPolicy
-from rowferry.operators.changelog import TOPIC_KEY, alive, dimension_messages, last_per_key, with_fields
-from rowferry.operators.latest import latest
-from rowferry.operators.routing import writes
-from rowferry.operators.rules import snapshot_rules
-from rowferry.sinks.store import DimensionStore
-from rowferry.sinks.tables import AppendTable, MergeTable, RecordTable
-from rowferry.sources.landing import Landing
-from rowferry.sources.schemas import POSITION, ROW, SCHEMAS
-from rowferry.streaming.runner import Pace, consume
+from rowferry.operators.changelog import TOPIC_KEY, alive, last_per_key, with_fields
+from rowferry.operators.latest import per_key
+from rowferry.sinks.tables import MergeTable, RecordTable
+from rowferry.sources.inputs import Inputs, Locations
+from rowferry.sources.schemas import ARRIVAL, POSITION, SCHEMAS
+from rowferry.streaming.runner import StreamOptions, run_stream
 from rowferry.workspace import new_folder, run_concurrently
 
 ORDERS_TOPIC, PAYMENTS_TOPIC = "order_state", "order_payment"
@@ -36,22 +32,26 @@ class ChangelogTable:
         )
 
     def apply(self, records: DataFrame, token: str) -> None:
-        keyless = records.where("msg_key IS NULL")
-        run_concurrently(
-            records.sparkSession, [lambda: self._last.merge(records, token), lambda: self.quarantine.append(keyless, token)]
-        )
+        writes = [
+            partial(self._last.merge, records, token),
+            partial(self.quarantine.append, records.where("msg_key IS NULL"), token),
+        ]
+        run_concurrently(records.sparkSession, writes)
 
     def read(self, topic: str | None = None) -> DataFrame:
         return alive(self._last.read(only=topic)).select(*TOPIC_KEY, "msg_value", "arrived_at")
 
 
 def changelog_materialize_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Read keyed topics as tables: keep the latest value per key, with null values deleting, and return the live keys."""
+    """Read keyed topics as tables: keep the latest value per key, with null values deleting.
+
+    Returns the live keys with their value and its arrival.
+    """
     output = output or new_folder(spark, "changelog_materialize_stream")
     table = ChangelogTable(spark, output)
-    consume(Landing(spark, data_dir), "keyed_changelog", table.apply, output, pace)
+    run_stream(Inputs(spark, data).stream("keyed_changelog"), table.apply, options.under(output))
     return table.read()
 
 
@@ -86,9 +86,8 @@ class OrderTotals:
         self._orders = _last_records(spark, output)
         self._totals = MergeTable(spark, f"{output}/totals", schema, _sum_per_status)
 
-    def apply(self, records: DataFrame, token: str) -> None:
-        commit = self._orders.merge(records.where(F.col("topic") == ORDERS_TOPIC), token)
-        before, after = self._orders.around(commit, ["msg_key"])
+    def apply(self, orders: DataFrame, token: str) -> None:
+        before, after = self._orders.around(self._orders.merge(orders, token), ["msg_key"])
         self._totals.merge(_contributions(after, 1).unionByName(_contributions(before, -1)), token)
 
     def read(self) -> DataFrame:
@@ -96,86 +95,69 @@ class OrderTotals:
 
 
 def changelog_totals_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Keep the totals per order status right while orders are replaced and deleted, and return them."""
+    """Keep the totals per order status right while orders are replaced and deleted.
+
+    Returns per status the live orders, the exact sum of their amounts, and how many have no valid amount.
+    """
     output = output or new_folder(spark, "changelog_totals_stream")
+    orders = Inputs(spark, data).stream("keyed_changelog").where(F.col("topic") == ORDERS_TOPIC)
     totals = OrderTotals(spark, output)
-    consume(Landing(spark, data_dir), "keyed_changelog", totals.apply, output, pace)
+    run_stream(orders, totals.apply, options.under(output))
     return totals.read()
 
 
+def _join_side(topic: str, names: Sequence[str]) -> Column:
+    """A record of `topic` as a struct that sorts by arrival; null for other topics."""
+    is_alive = F.col("msg_value").isNotNull().alias("is_alive")
+    fields = (F.col("fields")[name].alias(name) for name in names)
+    return F.when(F.col("topic") == topic, F.struct(*ARRIVAL, is_alive, *fields))
+
+
+def _last_of_both_sides(rows: DataFrame) -> DataFrame:
+    return per_key(rows, ["msg_key"], F.max("placed").alias("placed"), F.max("paid").alias("paid"))
+
+
 class OrderPaymentJoin:
-    """Live orders with their payment, if any. A batch joins the keys that it touches anew, on whichever side."""
+    """Live orders with their payment, if any.
 
-    _COLUMNS = "msg_key STRING, status STRING, amount STRING, has_payment BOOLEAN, pay_method STRING, pay_amount STRING"
+    Both topics share their key, so the join is an aggregation: a stored row holds the last record of
+    either side. A batch is merged in without looking anything up, whichever side is ahead.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._sides = _last_records(spark, output)
-        self._joined = MergeTable(
-            spark,
-            f"{output}/joined",
-            f"{self._COLUMNS}, has_order BOOLEAN, version BIGINT",
-            lambda rows: latest(rows, ["msg_key"], ["version"]),
-        )
+        side = "arrived_at TIMESTAMP, shard BIGINT, log_offset BIGINT, is_alive BOOLEAN, amount STRING"
+        schema = f"msg_key STRING, placed STRUCT<{side}, status STRING>, paid STRUCT<{side}, method STRING>"
+        self._joined = MergeTable(spark, f"{output}/joined", schema, _last_of_both_sides)
 
     def apply(self, records: DataFrame, token: str) -> None:
-        commit = self._sides.merge(records.where(F.col("topic").isin(ORDERS_TOPIC, PAYMENTS_TOPIC)), token)
-        _, touched = self._sides.around(commit, ["msg_key"])
-        is_alive = F.col("msg_value").isNotNull()
-        order, payment = (is_alive & (F.col("topic") == topic) for topic in (ORDERS_TOPIC, PAYMENTS_TOPIC))
-        joined = (
-            with_fields(touched, ["status", "amount", "method"])
-            .groupBy("msg_key")
-            .agg(
-                F.bool_or(order).alias("has_order"),
-                F.max(F.when(order, F.col("fields.status"))).alias("status"),
-                F.max(F.when(order, F.col("fields.amount"))).alias("amount"),
-                F.bool_or(payment).alias("has_payment"),
-                F.max(F.when(payment, F.col("fields.method"))).alias("pay_method"),
-                F.max(F.when(payment, F.col("fields.amount"))).alias("pay_amount"),
-            )
-        )
-        self._joined.merge(joined.withColumn("version", F.lit(commit.version).cast("bigint")), token)
+        parsed = with_fields(records.where("msg_key IS NOT NULL"), ["amount", "status", "method"])
+        placed = _join_side(ORDERS_TOPIC, ["amount", "status"]).alias("placed")
+        paid = _join_side(PAYMENTS_TOPIC, ["amount", "method"]).alias("paid")
+        self._joined.merge(parsed.select("msg_key", placed, paid), token)
 
     def read(self) -> DataFrame:
-        return self._joined.read().where("has_order").drop("has_order", "version")
+        live_orders = self._joined.read().where("placed.is_alive")
+        return live_orders.selectExpr(
+            "msg_key",
+            "placed.status",
+            "placed.amount",
+            "paid.is_alive IS TRUE AS has_payment",
+            "paid.method AS pay_method",
+            "paid.amount AS pay_amount",
+        )
+
 
+def changelog_join_stream(
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
+    """Keep the join of orders and payments current as either side is updated or deleted.
 
-def changelog_join_stream(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep the join of orders and payments current as either side is updated or deleted, and return it."""
+    Returns every live order, with nulls for a payment that is missing or deleted.
+    """
     output = output or new_folder(spark, "changelog_join_stream")
+    sides = Inputs(spark, data).stream("keyed_changelog").where(F.col("topic").isin(ORDERS_TOPIC, PAYMENTS_TOPIC))
     join = OrderPaymentJoin(spark, output)
-    consume(Landing(spark, data_dir), "keyed_changelog", join.apply, output, pace)
+    run_stream(sides, join.apply, options.under(output))
     return join.read()
-
-
-class DimensionPublisher:
-    """Publishes, per batch, one message for each dimension row that it changed, to the topic of the row's sink.
-
-    A message holds the whole row, even if the batch named only some columns, or is a tombstone.
-    `sequence` tells the order of a key's messages.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, rules: DataFrame):
-        schema = "topic STRING, msg_key STRING, msg_value STRING, sequence BIGINT"
-        self.topics = AppendTable(spark, f"{output}/topics", schema, folder_by="topic", many_folders=True)
-        self._store, self.rules = DimensionStore(spark, f"{output}/dimensions"), rules
-
-    def apply(self, records: DataFrame, token: str) -> DataFrame:
-        """Returns the messages that this batch published."""
-        commit = self._store.upsert(writes(records, self.rules), token, UpsertPolicy(apply_deletes=True))
-        before, after = map(dimension_messages, self._store.versions.around(commit, ROW))
-        unchanged = [after[column].eqNullSafe(before[column]) for column in after.columns]
-        changed = after.join(before, unchanged, "left_anti").withColumn("sequence", F.lit(commit.version).cast("bigint"))
-        return self.topics.added_by(self.topics.append(changed, token))
-
-
-def changelog_publish_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
-) -> DataFrame:
-    """Publish dimension changes as keyed changelogs, a folder per topic, and return the last message of each key."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "changelog_publish_stream")
-    publisher = DimensionPublisher(spark, output, snapshot_rules(landing.read("route_rules")))
-    consume(landing, "change_feed", publisher.apply, output, pace)
-    return latest(publisher.topics.read(), TOPIC_KEY, ["sequence"]).drop("sequence")

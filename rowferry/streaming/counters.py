@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import epoch_hour, event_time, hour_start, micros_between
-from rowferry.operators.envelopes import parse_headers, spread_small_input
+from rowferry.operators.envelopes import parse_headers
+from rowferry.operators.records import bodies, spread_small_input
 from rowferry.sinks.tables import MergeTable, RecordTable
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, POSITION, RECORD_SCHEMA
-from rowferry.streaming.runner import Pace, consume
+from rowferry.streaming.runner import StreamOptions, run_stream
 from rowferry.workspace import new_folder
 
 # The hourly counts, and which envelopes each includes.
@@ -28,7 +29,7 @@ def _sum_per_hour(counts: DataFrame) -> DataFrame:
 class HourlyCounts:
     """Counts envelopes per source table and hour of source time. No watermark drops any, however late."""
 
-    def __init__(self, spark: SparkSession, output: str, late_after_seconds: float = 60):
+    def __init__(self, spark: SparkSession, output: str, late_after_seconds: float):
         window = "source_table STRING, hour_start TIMESTAMP"
         counts = ", ".join(f"{name} BIGINT" for name in _HOURLY_COUNTS)
         self._journal = RecordTable(
@@ -52,12 +53,19 @@ class HourlyCounts:
 
 
 def feed_window_counts_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace(), late_after_seconds: float = 60
+    spark: SparkSession,
+    data: Locations,
+    output: str | None = None,
+    options: StreamOptions = StreamOptions(),
+    late_after_seconds: float = 60,
 ) -> DataFrame:
-    """Keep counts of the changes per source table and hour of source time, and of those that came late."""
+    """Keep counts of the changes per source table and hour of source time, and of those that came late.
+
+    A late envelope counts in the hour in which it happened. Those without a source time are left out.
+    """
     output = output or new_folder(spark, "feed_window_counts_stream")
     hourly = HourlyCounts(spark, output, late_after_seconds)
-    consume(Landing(spark, data_dir), "change_feed", hourly.apply, output, pace)
+    run_stream(bodies(Inputs(spark, data).stream("change_feed")), hourly.apply, options.under(output))
     return hourly.counts.read()
 
 
@@ -80,19 +88,24 @@ class BodyDeduplication:
     def __init__(self, spark: SparkSession, output: str):
         self._journal = RecordTable(spark, f"{output}/journal", f"{RECORD_SCHEMA}, digest BINARY")
         schema = f"{RECORD_SCHEMA}, digest BINARY, body STRING, records BIGINT, deliveries BIGINT"
-        self.bodies = MergeTable(spark, f"{output}/bodies", schema, _one_per_body)
+        self.distinct_bodies = MergeTable(spark, f"{output}/bodies", schema, _one_per_body)
 
     def apply(self, records: DataFrame, token: str) -> None:
-        rows = spread_small_input(records.where("body IS NOT NULL")).withColumn("digest", F.unhex(F.sha2("body", 256)))
+        rows = spread_small_input(records).withColumn("digest", F.unhex(F.sha2("body", 256)))
         uncounted = self._journal.added_by(self._journal.append(rows, token))
         new_records = uncounted.selectExpr(*ARRIVAL, "digest", "NULL AS body", "1L AS records", "0L AS deliveries")
         deliveries = rows.selectExpr(*ARRIVAL, "digest", "body", "0L AS records", "1L AS deliveries")
-        self.bodies.merge(deliveries.unionByName(new_records), token)
+        self.distinct_bodies.merge(deliveries.unionByName(new_records), token)
 
 
-def feed_dedup_stream(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Remove the copies that producer retries and redelivery put into the feed, and count them per distinct body."""
+def feed_dedup_stream(
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
+    """Remove the copies that producer retries and redelivery put into the feed, however far apart they lie.
+
+    Returns, per distinct body, its first record and the number of records and of deliveries that held it.
+    """
     output = output or new_folder(spark, "feed_dedup_stream")
     deduplication = BodyDeduplication(spark, output)
-    consume(Landing(spark, data_dir), "change_feed", deduplication.apply, output, pace)
-    return deduplication.bodies.read().select(*POSITION, "arrived_at", "records", "deliveries")
+    run_stream(bodies(Inputs(spark, data).stream("change_feed")), deduplication.apply, options.under(output))
+    return deduplication.distinct_bodies.read().select(*POSITION, "arrived_at", "records", "deliveries")

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from rowferry.operators.catalog import new_columns, new_tables, with_misfits
 from rowferry.operators.cells import UpsertPolicy, filled
 from rowferry.operators.envelopes import parse_bodies
-from rowferry.operators.routing import triage
-from rowferry.operators.rules import snapshot_rules
+from rowferry.operators.records import bodies
+from rowferry.operators.routing import triage, writes
+from rowferry.operators.rules import rule_versions, snapshot_rules
 from rowferry.sinks.commits import Commit
 from rowferry.sinks.store import DimensionStore
-from rowferry.sources.landing import Landing
-from rowferry.sources.schemas import POSITION, ROW
+from rowferry.sources.inputs import Inputs, Locations
+from rowferry.sources.schemas import CELL, POSITION, ROW
 from rowferry.streaming.rule_state import RuleWatch
-from rowferry.streaming.runner import Pace, consume
-from rowferry.workspace import new_folder
+from rowferry.streaming.runner import StreamOptions, run_stream
+from rowferry.workspace import materialize, new_folder
 
 # Why a table with fixed columns turns a write away.
 _MISFIT = """
@@ -39,10 +40,9 @@ class DimensionSync:
         store: DimensionStore,
         read_rule_changes: Callable[[], DataFrame],
         evolve: bool = False,
-        exact_numbers: bool = False,
         print_rows: int = 0,
     ):
-        self.store, self.evolve, self.exact_numbers, self.print_rows = store, evolve, exact_numbers, print_rows
+        self.store, self.evolve, self.print_rows = store, evolve, print_rows
         self._rules = RuleWatch(read_rule_changes, self._provision)
 
     def _provision(self, versions: DataFrame) -> DataFrame:
@@ -53,13 +53,15 @@ class DimensionSync:
         catalog.append(new_tables(catalog.read(), versions))
         return with_misfits(versions, catalog.read())
 
-    def apply(self, records: DataFrame, token: str) -> Commit:
-        parsed, rules = parse_bodies(records, exact_numbers=self.exact_numbers), self._rules.versions()
+    def _triage(self, records: DataFrame) -> DataFrame:
+        parsed, rules = parse_bodies(records), self._rules.versions()
         if self.evolve:
-            triaged = triage(parsed, rules)
-        else:
-            triaged = triage(parsed, rules, "wrong_key", "unknown_names")
-            triaged = triaged.withColumn("reason", F.coalesce("reason", F.expr(_MISFIT)))
+            return triage(parsed, rules)
+        triaged = triage(parsed, rules, "wrong_key", "unknown_names")
+        return triaged.withColumn("reason", F.coalesce("reason", F.expr(_MISFIT)))
+
+    def apply(self, records: DataFrame, token: str) -> Commit:
+        triaged = self._triage(records)
         if self.print_rows:
             routed = triaged.where("pk IS NOT NULL AND reason IS NULL")
             routed.select(*POSITION, *ROW, "payload").show(self.print_rows, truncate=False)
@@ -67,37 +69,80 @@ class DimensionSync:
 
 
 def dim_sync_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace(), print_rows: int = 0
+    spark: SparkSession,
+    data: Locations,
+    output: str | None = None,
+    options: StreamOptions = StreamOptions(),
+    print_rows: int = 0,
 ) -> DataFrame:
-    """Stream the feed through changing rules into tables that are created on demand, and return their cells."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "dim_sync_stream")
+    """Stream the feed through changing rules into keyed tables that are created on demand.
+
+    Per cell the last write to arrive wins. Null or empty text clears it, and columns that a write
+    doesn't name keep their value. Returns the non-null cells of the `DimensionStore` at `output`.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "dim_sync_stream")
     store = DimensionStore(spark, output)
-    sync = DimensionSync(store, partial(landing.read, "rule_changes"), print_rows=print_rows)
-    consume(landing, "change_feed", sync.apply, output, pace)
+    sync = DimensionSync(store, partial(inputs.read, "rule_changes"), print_rows=print_rows)
+    run_stream(bodies(inputs.stream("change_feed")), sync.apply, options.under(output))
     return filled(store.cells())
 
 
 def dim_sync_evolving_schema(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Stream the feed into a copy of the existing tables that gains tables and columns as the rules change."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "dim_sync_evolving_schema")
+    """Stream the feed into a copy of the existing tables that gains tables and columns as the rules change.
+
+    A new column is filled by the writes from then on, and none is ever dropped. Returns the non-null cells.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "dim_sync_evolving_schema")
     store = DimensionStore(spark, output)
-    store.seed(landing.read("dim_store"))
-    sync = DimensionSync(store, partial(landing.read, "rule_changes"), evolve=True)
-    consume(landing, "change_feed", sync.apply, output, pace)
+    store.seed(inputs.read("dim_store"))
+    sync = DimensionSync(store, partial(inputs.read, "rule_changes"), evolve=True)
+    run_stream(bodies(inputs.stream("change_feed")), sync.apply, options.under(output))
     return filled(store.cells())
 
 
 def upsert_event_time_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Stream the feed into tables in which the newest source time wins, so a late record can't overwrite a newer value."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "upsert_event_time_stream")
-    store, rules = DimensionStore(spark, output), snapshot_rules(landing.read("route_rules"))
+    """Stream the feed into tables in which the newest source time wins, rather than the last arrival.
+
+    A late record never overwrites a newer value, but still sets the cells that nothing newer names.
+    Returns the non-null cells, each with the time of its write as `changed_at`.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "upsert_event_time_stream")
+    store, rules = DimensionStore(spark, output), snapshot_rules(inputs.read("route_rules"))
 
     def apply(records: DataFrame, token: str) -> None:
         store.apply(triage(parse_bodies(records), rules), token, UpsertPolicy(by_event_time=True))
 
-    consume(landing, "change_feed", apply, output, pace)
+    run_stream(bodies(inputs.stream("change_feed")), apply, options.under(output))
     return filled(store.cells(), "written_at AS changed_at")
+
+
+def replay_misfits(store: DimensionStore, rule_changes: DataFrame) -> DataFrame:
+    """Give the tables of `store` all columns that rules have listed, and apply the writes refused for lack of one.
+
+    The writes keep their arrival, so they overwrite nothing newer. Returns the cells that they now hold.
+    """
+    versions = materialize(rule_versions(rule_changes))
+    store.catalog.append(new_columns(store.catalog.read(), versions))
+    refused = store.quarantine.read(only="unknown_column")
+    winners = store.touched_cells(store.upsert(writes(refused, versions)))
+    return winners.join(refused, list(POSITION), "left_semi").select(*CELL, "val", *POSITION)
+
+
+def quarantine_replay(
+    spark: SparkSession, data: Locations, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Recover the writes that `dim_sync_stream` quarantined because a rule had outgrown its table.
+
+    The stream with that `output` and `checkpoint` must not be running, and first works off all that has
+    arrived. Returns the recovered cells, each with the position of its record.
+    """
+    output = output or new_folder(spark, "quarantine_replay")
+    dim_sync_stream(spark, data, output, StreamOptions(checkpoint))
+    return replay_misfits(DimensionStore(spark, output), Inputs(spark, data).read("rule_changes"))

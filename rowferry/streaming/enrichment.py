@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators.joins import lookup
+from rowferry.operators.records import bodies
 from rowferry.operators.routing import writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.plans.dimensions.shop import order_lines
 from rowferry.sinks.store import DimensionStore
 from rowferry.sinks.tables import RecordTable
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import POSITION, RECORD_SCHEMA
-from rowferry.streaming.runner import Pace, consume
+from rowferry.streaming.runner import StreamOptions, run_stream
 from rowferry.workspace import cached, new_folder
 
 _LINE_COLUMNS = ("line_id", "sku_id", "member_id", "sku_title", "sku_price", "member_level")
@@ -32,13 +33,17 @@ class OrderLineEnrichment:
 
 
 def order_line_enrich_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
-    """Bring a copy of the dimension tables up to date, then stream the order lines past it, and return them enriched."""
-    landing, output = Landing(spark, data_dir), output or new_folder(spark, "order_line_enrich_stream")
+    """Bring a copy of the dimension tables up to date, then stream the order lines past it to enrich them.
+
+    A reference that leads nowhere gives nulls and keeps the line. Returns all enriched lines.
+    """
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "order_line_enrich_stream")
     store = DimensionStore(spark, f"{output}/dimensions")
-    store.seed(landing.read("dim_store"))
-    store.upsert(writes(landing.read("change_feed"), snapshot_rules(landing.read("route_rules"))))
+    store.seed(inputs.read("dim_store"))
+    store.upsert(writes(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules"))))
     enrichment = OrderLineEnrichment(spark, output, store)
-    consume(landing, "change_feed", enrichment.apply, output, pace)
+    run_stream(bodies(inputs.stream("change_feed")), enrichment.apply, options.under(output))
     return enrichment.lines.read().drop("arrived_at")

@@ -1,57 +1,104 @@
 """The dimension sync between live systems: a broker, a configuration database and an external keyed store."""
 
 from collections.abc import Callable
+from functools import partial
+from importlib import import_module
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowferry.sinks.sql_store import SqlStore
+from rowferry.functions.statements import DEFAULT_NAMESPACE
+from rowferry.operators.cells import filled
+from rowferry.operators.records import bodies
+from rowferry.properties import read_properties
+from rowferry.sinks.sql_store import DIALECTS, SqlStore
 from rowferry.sinks.store import DimensionStore
 from rowferry.sinks.tables import AppendTable
-from rowferry.sources.jdbc import snapshot_as_changes
-from rowferry.sources.kafka import as_change_feed, as_rule_changes
-from rowferry.sources.schemas import CELL, SCHEMAS
+from rowferry.sources.inputs import Inputs, Locations
+from rowferry.sources.jdbc import read_rule_table, snapshot_as_changes
+from rowferry.sources.schemas import SCHEMAS
 from rowferry.streaming.dimension_sync import DimensionSync
-from rowferry.streaming.runner import Pace, run_stream
+from rowferry.streaming.runner import StreamOptions, run_stream
+
+
+class KeyedStore(Protocol):
+    """Tables outside the job's own folder, such as a `SqlStore` or a catalog `Namespace`."""
+
+    def create_missing(self, catalog: DataFrame) -> None:
+        """Create the tables that `catalog` defines, leaving those that exist as they are."""
+
+    def upsert(self, cells: DataFrame, catalog: DataFrame) -> object:
+        """Set `cells`, at most one per column and row. Other columns keep their values."""
 
 
 class LiveSync:
-    """Keeps the tables of `target` in step with a change topic, under rules that are read snapshot first.
+    """Keeps the tables of `target` in step with the feed, under rules that are read snapshot first.
 
-    `rule_table` is read on the first start only. `read_rule_topic` returns the raw Kafka records with
-    the changes to it since. Each batch is merged into a `DimensionStore` under `output`, and `target`
-    gets the winning value of every cell that the batch touched. So it needs no notion of order, and a
-    late or repeated record can't set it back.
+    `read_rule_table` is called on the first start only; the input ``rule_changes`` has the changes
+    since. Each batch is merged into a `DimensionStore` under `output`, and `target` gets the winning
+    value of every cell that the batch touched. So it needs no notion of order, and a late or repeated
+    record can't set it back.
     """
 
     def __init__(
         self,
-        spark: SparkSession,
+        inputs: Inputs,
         output: str,
-        rule_table: DataFrame,
-        read_rule_topic: Callable[[], DataFrame],
-        target: SqlStore,
-        exact_numbers: bool = False,
+        read_rule_table: Callable[[], DataFrame],
+        target: KeyedStore,
         print_rows: int = 0,
     ):
-        snapshot = AppendTable(spark, f"{output}/rule_snapshot", SCHEMAS["rule_changes"])
-        if snapshot.log.head() is None:
-            snapshot.append(snapshot_as_changes(rule_table))
-
-        def read_rule_changes() -> DataFrame:
-            return snapshot.read().unionByName(as_rule_changes(read_rule_topic()))
-
-        self.output, self.target, self.store = output, target, DimensionStore(spark, output)
-        self._sync = DimensionSync(self.store, read_rule_changes, exact_numbers=exact_numbers, print_rows=print_rows)
+        self.inputs, self.output, self.target = inputs, output, target
+        self.store = DimensionStore(inputs.spark, output)
+        self._read_rule_table = read_rule_table
+        self._snapshot = AppendTable(inputs.spark, f"{output}/rule_snapshot", SCHEMAS["rule_changes"])
+        self._sync = DimensionSync(self.store, self._rule_changes, print_rows=print_rows)
         self._provisioned = None
 
+    def _rule_changes(self) -> DataFrame:
+        return self._snapshot.read().unionByName(self.inputs.read("rule_changes"))
+
     def apply(self, records: DataFrame, token: str) -> None:
-        commit, catalog = self._sync.apply(records, token), self.store.catalog
-        if self._provisioned != catalog.log.head():
-            self.target.create_missing(catalog.read())
-            self._provisioned = catalog.log.head()
-        _, touched = self.store.versions.around(commit, CELL)
-        self.target.upsert(touched, catalog.read())
-
-    def run(self, kafka_records: DataFrame, pace: Pace = Pace(follow=True)) -> None:
-        """Consume a stream of raw Kafka records, going on from the checkpoint under `output`."""
-        run_stream(as_change_feed(kafka_records), self.apply, f"{self.output}/checkpoint", pace)
+        commit = self._sync.apply(records, token)
+        catalog, catalog_version = self.store.catalog.read(), self.store.catalog.log.current().version
+        if self._provisioned != catalog_version:
+            self.target.create_missing(catalog)
+            self._provisioned = catalog_version
+        self.target.upsert(self.store.touched_cells(commit), catalog)
+
+    def run(self, options: StreamOptions = StreamOptions()) -> DataFrame:
+        """Consume the feed, going on from the checkpoint, and return the non-null cells that `target` was given."""
+        if self._snapshot.log.head() is None:
+            self._snapshot.append(snapshot_as_changes(self._read_rule_table()))
+        run_stream(bodies(self.inputs.stream("change_feed")), self.apply, options.under(self.output))
+        return filled(self.store.cells())
+
+
+def dim_sync_live(
+    spark: SparkSession,
+    data: Locations,
+    output: str,
+    rules_url: str,
+    rules_table: str,
+    store_module: str,
+    store_url: str,
+    options: StreamOptions = StreamOptions(),
+    rules_properties: str | None = None,
+    store_properties: str | None = None,
+    namespace: str = DEFAULT_NAMESPACE,
+    dialect: str = "upsert",
+    connections: int = 20,
+    print_rows: int = 0,
+) -> DataFrame:
+    """Keep the tables of an external SQL store in step with the feed, under the rules of a configuration database.
+
+    The rules start as `rules_table` at the JDBC address `rules_url`. The store is reached by passing
+    `store_url` to ``connect`` of the DB-API module `store_module`, and speaks `dialect`, ``upsert`` or
+    ``on-conflict``. Credentials come from the files `rules_properties` and `store_properties`.
+    """
+    if dialect not in DIALECTS:
+        raise ValueError(f"the dialect must be one of {', '.join(DIALECTS)}, not {dialect!r}")
+    connect = partial(import_module(store_module).connect, store_url, **read_properties(store_properties))
+    target = SqlStore(connect, namespace, DIALECTS[dialect], connections)
+    rule_table = partial(read_rule_table, spark, rules_url, rules_table, read_properties(rules_properties))
+    return LiveSync(Inputs(spark, data), output, rule_table, target, print_rows).run(options)

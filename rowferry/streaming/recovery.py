@@ -5,11 +5,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.operators.records import bodies
 from rowferry.operators.routing import writes
+from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.store import DimensionStore
 from rowferry.sinks.tables import RecordTable
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, RECORD_SCHEMA, ROW
-from rowferry.streaming.runner import BatchHandler, Pace, run_stream
+from rowferry.streaming.runner import BatchHandler, StreamOptions, run_stream
+from rowferry.workspace import materialize, new_folder
 
 
 class JournaledUpsert:
@@ -54,14 +58,18 @@ def crash_once(apply_batch: BatchHandler) -> BatchHandler:
     return apply_then_crash
 
 
-def recovery_drill(feed: DataFrame, rules: DataFrame, output: str, checkpoint: str, pace: Pace = Pace()) -> DataFrame:
-    """Upsert the stream `feed` through one stop and one crash, and return what each stored row received.
+def recovery_drill(
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
+    """Upsert the feed through one stop and one crash, and count the writes that each stored row received.
 
-    The stop comes after the first batch and the crash in the second. The run that follows the stop
-    shares nothing with the first but what that left in storage.
+    The stop comes after the first batch and the crash in the second, so the feed must come in several.
+    The run that follows the stop shares nothing with the first but what that left in storage.
     """
-    spark = feed.sparkSession
-    run_stream(feed, JournaledUpsert(spark, output, rules).apply, checkpoint, replace(pace, max_batches=1))
+    inputs = Inputs(spark, data)
+    output = output or new_folder(spark, "recovery_drill")
+    feed, rules = bodies(inputs.stream("change_feed")), materialize(snapshot_rules(inputs.read("route_rules")))
+    run_stream(feed, JournaledUpsert(spark, output, rules).apply, replace(options.under(output), max_batches=1))
     resumed = JournaledUpsert(spark, output, rules)
-    run_stream(feed, crash_once(resumed.apply), checkpoint, pace)
+    run_stream(feed, crash_once(resumed.apply), options.under(output))
     return resumed.read()

@@ -1,16 +1,17 @@
 """Keeping up with the routing rules while they change."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators.latest import latest
 from rowferry.operators.rules import CHANGE_ORDER, parse_rule_changes, rule_versions
 from rowferry.sinks.tables import MergeTable, RecordTable
-from rowferry.sources.landing import Landing
+from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import RULE_FIELDS, RULE_SCHEMA, SCHEMAS
-from rowferry.streaming.runner import Pace, consume
-from rowferry.workspace import materialize, new_folder
+from rowferry.streaming.runner import StreamOptions, run_stream
+from rowferry.workspace import materialize, new_folder, run_concurrently
 
 
 class RuleWatch:
@@ -40,23 +41,29 @@ class RuleTable:
 
     def __init__(self, spark: SparkSession, output: str):
         schema = f"{RULE_SCHEMA}, seq BIGINT, arrived_at TIMESTAMP, action STRING"
-        self._last_actions = MergeTable(
-            spark, f"{output}/rules", schema, lambda actions: latest(actions, ["source_table"], CHANGE_ORDER)
-        )
+        last_action = partial(latest, keys=["source_table"], order=CHANGE_ORDER)
+        self._last_actions = MergeTable(spark, f"{output}/rules", schema, last_action)
         self.quarantine = RecordTable(spark, f"{output}/quarantine", SCHEMAS["rule_changes"], position=["seq"])
 
-    def apply(self, changes: DataFrame, token: str) -> None:
-        parsed = parse_rule_changes(changes.where("body IS NOT NULL"))
-        self.quarantine.append(parsed.where("action IS NULL"), token)
-        self._last_actions.merge(parsed.where("action IS NOT NULL"), token)
+    def apply(self, parsed_changes: DataFrame, token: str) -> None:
+        writes = [
+            partial(self._last_actions.merge, parsed_changes.where("action IS NOT NULL"), token),
+            partial(self.quarantine.append, parsed_changes.where("action IS NULL AND body IS NOT NULL"), token),
+        ]
+        run_concurrently(parsed_changes.sparkSession, writes)
 
     def read(self) -> DataFrame:
         return self._last_actions.read().where("action = 'put'").select(*RULE_FIELDS, "seq")
 
 
-def rule_sync_stream(spark: SparkSession, data_dir: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep a stored rule table current from the stream of rule changes, and return it."""
+def rule_sync_stream(
+    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
+) -> DataFrame:
+    """Keep a stored rule table current from the stream of rule changes.
+
+    Returns each source table's last rule as it was sent, usable or not, with the `seq` of its put.
+    """
     output = output or new_folder(spark, "rule_sync_stream")
     rules = RuleTable(spark, output)
-    consume(Landing(spark, data_dir), "rule_changes", rules.apply, output, pace)
+    run_stream(parse_rule_changes(Inputs(spark, data).stream("rule_changes")), rules.apply, options.under(output))
     return rules.read()

@@ -3,13 +3,13 @@
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
+from typing import Self
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from rowferry.sources.landing import Landing
 from rowferry.workspace import scratch_scope
 
 _log = logging.getLogger(__name__)
@@ -17,24 +17,33 @@ _log = logging.getLogger(__name__)
 # Takes a micro-batch and its token. A batch that is replayed after a failure comes with the same token.
 BatchHandler = Callable[[DataFrame, str], object]
 
+# Failures further back than this no longer count against a stream's restarts.
+RESTART_WINDOW = timedelta(days=30)
+
 
 @dataclass(frozen=True)
-class Pace:
+class StreamOptions:
     """How a stream is run.
 
     By default it works off what has arrived and ends. With `follow` it keeps running, with a batch and
-    a checkpoint every `interval_seconds`. `max_batches` stops it early, leaving the rest to the next
-    run. After a failure it is restarted, but no more than `max_restarts` times within `restart_window`.
+    a `checkpoint` every `interval_seconds`. `max_batches` stops it early, leaving the rest to the next
+    run. After a failure it is restarted, but no more than `max_restarts` times within `RESTART_WINDOW`.
     """
 
+    checkpoint: str | None = None
     follow: bool = False
     interval_seconds: float = 5
-    files_per_batch: int | None = None
     max_batches: int | None = None
     max_restarts: int = 3
-    restart_window: timedelta = timedelta(days=30)
     restart_delay_seconds: float = 3
 
+    def under(self, output: str) -> Self:
+        """These options, with the checkpoint in the folder `output` unless they name another place."""
+        return replace(self, checkpoint=self.checkpoint or f"{output}/checkpoint")
+
+    def trigger(self) -> dict:
+        return {"processingTime": f"{self.interval_seconds} seconds"} if self.follow else {"availableNow": True}
+
 
 class _BatchLimitReached(Exception):
     """Ends a query before a batch is applied, so that the checkpoint doesn't record it as done."""
@@ -52,35 +61,34 @@ class _Dispatcher:
             raise _BatchLimitReached
         # The query's id lives in its checkpoint, so batches of a new checkpoint can't pass for replays.
         query_id = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        started = time.monotonic()
         with scratch_scope(records.sparkSession):
             self.apply_batch(records, f"{query_id}/{batch_id}")
+        _log.info("applied batch %d in %.1f s", batch_id, time.monotonic() - started)
         if self.remaining:
             self.remaining -= 1
 
 
-def run_stream(source: DataFrame, apply_batch: BatchHandler, checkpoint: str, pace: Pace = Pace()) -> None:
-    """Feed `source` to `apply_batch`, going on from `checkpoint`. An error in a batch fails that batch."""
-    if not checkpoint:
+def run_stream(source: DataFrame, apply_batch: BatchHandler, options: StreamOptions) -> None:
+    """Feed `source` to `apply_batch`, going on from the checkpoint. An error in a batch fails that batch."""
+    if not options.checkpoint:
         raise ValueError("a stream needs a checkpoint location, or a restart would lose or repeat records")
-    trigger = {"processingTime": f"{pace.interval_seconds} seconds"} if pace.follow else {"availableNow": True}
-    dispatcher = _Dispatcher(apply_batch, pace.max_batches)
-    writer = source.writeStream.foreachBatch(dispatcher).option("checkpointLocation", checkpoint).trigger(**trigger)
+    dispatcher = _Dispatcher(apply_batch, options.max_batches)
+    writer = source.writeStream.foreachBatch(dispatcher).trigger(**options.trigger())
     failures: list[float] = []
     while True:
+        query = writer.start(checkpointLocation=options.checkpoint)
         try:
-            writer.start().awaitTermination()
+            query.awaitTermination()
             return
         except StreamingQueryException:
             if dispatcher.has_stopped:
                 return
             now = time.monotonic()
-            failures = [moment for moment in failures if now - moment < pace.restart_window.total_seconds()] + [now]
-            if len(failures) > pace.max_restarts:
+            failures = [moment for moment in failures if now - moment < RESTART_WINDOW.total_seconds()] + [now]
+            if len(failures) > options.max_restarts:
                 raise
-            _log.warning("stream at %s failed; restart %d of %d", checkpoint, len(failures), pace.max_restarts)
-            time.sleep(pace.restart_delay_seconds)
-
-
-def consume(landing: Landing, kind: str, apply_batch: BatchHandler, output: str, pace: Pace) -> None:
-    """Run `apply_batch` over the landed input `kind`, with the checkpoint under `output`."""
-    run_stream(landing.stream(kind, pace.files_per_batch), apply_batch, f"{output}/checkpoint", pace)
+        finally:
+            query.stop()
+        _log.warning("stream at %s failed; restart %d of %d", options.checkpoint, len(failures), options.max_restarts)
+        time.sleep(options.restart_delay_seconds)
