@@ -7,7 +7,7 @@ from rowferry.plans.ingest import changes, decoding, validation
 from rowferry.plans.loads import backfill, compaction, maintenance, merges, versions
 from rowferry.plans.monitoring import offsets, traffic, volume
 from rowferry.plans.routing import accounting, outputs
-from rowferry.plans.rules import replays, review, sink_tables, suggestions
+from rowferry.plans.rules import replays, reports, sink_tables, suggestions
 from rowferry.streaming import (
     changelogs,
     consumers,
@@ -62,9 +62,9 @@ BATCH_JOBS = (
     outputs.upsert_statements,
     accounting.route_counts,
     accounting.route_unmatched,
-    review.rule_validate,
-    review.rule_history,
-    review.rule_fold_evict_renamed,
+    reports.rule_validate,
+    reports.rule_history,
+    reports.rule_fold_evict_renamed,
     replays.rule_change_impact,
     replays.rule_onboard_backfill,
     suggestions.rule_suggest,

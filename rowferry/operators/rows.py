@@ -29,23 +29,15 @@ def _set_by_stored_cell(name: str) -> str:
     return f"if(col = {name}, struct(val), NULL)"
 
 
-def _changes(routed_writes: DataFrame, stored: DataFrame | None, names: Mapping[str, str]) -> DataFrame:
-    """A row per write, and one without arrival per stored cell. `names` maps result columns to SQL for a name."""
-    sent = (f"{_set_by_write(name)} AS `{column}`" for column, name in names.items())
-    changes = routed_writes.selectExpr(*ROW, *ARRIVAL, "change_type", *sent)
-    if stored is None:
-        return changes
-    held = (f"{_set_by_stored_cell(name)} AS `{column}`" for column, name in names.items())
-    return changes.unionByName(stored.selectExpr(*ROW, *held), allowMissingColumns=True)
-
-
 def column_changes(
     stored: DataFrame, feed: DataFrame, rules: DataFrame, sinks: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """What the stored cells and the writes of `sinks` set `columns` to, which are plain identifiers."""
+    """What sets `columns` (plain identifiers) in `sinks`: a row per write, and one without arrival per stored cell."""
     is_wanted = F.col("sink_table").isin(list(sinks))
-    names = {column: f"'{column}'" for column in columns}
-    return _changes(writes(feed, rules.where(is_wanted)), stored.where(is_wanted), names).drop("change_type")
+    sent = (f"{_set_by_write(repr(name))} AS `{name}`" for name in columns)
+    held = (f"{_set_by_stored_cell(repr(name))} AS `{name}`" for name in columns)
+    changes = writes(feed, rules.where(is_wanted)).selectExpr(*ROW, *ARRIVAL, *sent)
+    return changes.unionByName(stored.where(is_wanted).selectExpr(*ROW, *held), allowMissingColumns=True)
 
 
 def current_rows(
@@ -87,11 +79,15 @@ def row_changes(feed: DataFrame, rules: DataFrame, stored: DataFrame | None = No
     def with_layout(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         return lookup(rows, layouts, ["sink_table"], row_id, "inner")
 
-    timeline = _changes(
-        with_layout(writes(feed, rules), POSITION),
-        None if stored is None else with_layout(stored, ["pk"]),
-        {f"sent_{i}": f"get(columns, {i})" for i in slots},
-    )
+    def in_slots(rows: DataFrame, value: str, *others: str) -> DataFrame:
+        # One loop rather than an expression per slot, whose code would grow too long for the JVM to compile.
+        sent = rows.selectExpr(*ROW, *others, f"transform(columns, name -> {value}) AS sent")
+        return sent.selectExpr(*ROW, *others, *(f"get(sent, {i}) AS sent_{i}" for i in slots))
+
+    timeline = in_slots(with_layout(writes(feed, rules), POSITION), _set_by_write("name"), *ARRIVAL, "change_type")
+    if stored is not None:
+        opening = in_slots(with_layout(stored, ["pk"]), _set_by_stored_cell("name"))
+        timeline = timeline.unionByName(opening, allowMissingColumns=True)
     carried = {"is_row": "was_row"} | {f"sent_{i}": f"prior_{i}" for i in slots}
     known = with_last_known(timeline.withColumn("is_row", F.lit(True)), ROW, ARRIVAL, carried)
     alters_row = " OR ".join(f"(sent_{i} IS NOT NULL AND sent_{i}.val IS DISTINCT FROM prior_{i}.val)" for i in slots)

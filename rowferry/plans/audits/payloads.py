@@ -9,7 +9,7 @@ from rowferry.operators.joins import lookup
 from rowferry.operators.records import drop_redeliveries
 from rowferry.operators.routing import distinct_writes, to_cells, writes
 from rowferry.operators.rules import snapshot_rules, usable
-from rowferry.operators.sequences import in_pieces, with_last_known
+from rowferry.operators.sequences import with_last_known
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, POSITION
 
@@ -98,28 +98,28 @@ def payload_type_inference(spark: SparkSession, data: Locations) -> DataFrame:
 def chain_breaks(feed: DataFrame) -> DataFrame:
     """The former values that updates claim, where the feed last showed another value for that row and column.
 
+    Most claims are settled by the row's previous payload. A column is followed further only from
+    where a payload leaves it out, so few values are ever shuffled on their own.
+
     Updates that change the id itself aren't checked, as their former values belong to another row.
     """
     source_row = ("source_db", "source_table", "row_id")
-    envelopes = parse_bodies(feed, with_old=True).where("is_envelope AND data['id'] != ''")
-    changes = envelopes.selectExpr(
-        *ARRIVAL,
-        "source_db",
-        "source_table",
-        "data['id'] AS row_id",
-        "data",
-        "if(change_type = 'update' AND NOT map_contains_key(old, 'id'), old, map()) AS claims",
-    )
-    entries = in_pieces(changes, source_row, ARRIVAL).selectExpr(
-        "*", "explode(array_union(map_keys(data), map_keys(claims))) AS col"
-    )
-    timeline = entries.where("col != 'id'").selectExpr(
-        "* EXCEPT (data, claims)",
-        "if(map_contains_key(data, col), struct(data[col] AS val), NULL) AS sent",
+    claims = "if(change_type = 'update' AND NOT map_contains_key(old, 'id'), old, map()) AS claims"
+    envelopes = parse_bodies(feed, with_old=True).where("is_envelope")
+    changes = envelopes.selectExpr(*ARRIVAL, "source_db", "source_table", "data['id'] AS row_id", "data", claims)
+    paired = with_last_known(changes.where("(row_id != '') IS TRUE"), source_row, ARRIVAL, {"data": "previous"})
+
+    claimed_or_left_out = "array_union(map_keys(claims), array_except(map_keys(previous), map_keys(data)))"
+    columns = paired.selectExpr("*", f"explode({claimed_or_left_out}) AS col").selectExpr(
+        "* EXCEPT (data, claims, previous)",
+        "NOT map_contains_key(data, col) AS is_left_out",
+        "if(map_contains_key(previous, col), struct(previous[col] AS val), NULL) AS shown",
         "if(map_contains_key(claims, col), struct(claims[col] AS val), NULL) AS claimed",
     )
+    unsettled = columns.where("is_left_out OR claimed IS DISTINCT FROM shown")
     return (
-        with_last_known(timeline, ["col", *source_row], ARRIVAL, {"sent": "seen"})
+        with_last_known(unsettled, ["col", *source_row], ARRIVAL, {"shown": "shown_earlier"})
+        .withColumn("seen", F.coalesce("shown", "shown_earlier"))
         .where("claimed != seen")
         .selectExpr(*POSITION, *source_row, "col", "claimed.val AS claimed_val", "seen.val AS seen_val")
     )

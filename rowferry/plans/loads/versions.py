@@ -36,8 +36,7 @@ def load_days(feed: DataFrame, rules: DataFrame, store: DimensionStore) -> None:
         next_midnight = datetime.fromisoformat(head.notes["day"]).replace(tzinfo=UTC) + timedelta(days=1)
         feed = feed.where(F.col("arrived_at") >= next_midnight)
     cells = stamp_writes(writes(feed, rules)).withColumn("day", utc_day(F.col("arrived_at")))
-    # There is a folder per day and sink. Rebalancing keeps their files few, and still splits a large one.
-    store.versions.merge_in_steps(winning_cells(cells, per=["day"]).hint("rebalance", "day", "sink_table"), "day")
+    store.versions.merge_in_steps(winning_cells(cells, per=["day"]), "day")
 
 
 def version_counts(store: DimensionStore) -> DataFrame:

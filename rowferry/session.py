@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording where each column was built takes several calls to the JVM, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch generates more classes than Spark keeps by default, so each would compile them all anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -33,7 +33,8 @@ class Quarantine(RecordTable):
         )
         with cached(outcomes):
             rejects = dict(collect_bounded(outcomes.groupBy("reason").count(), "reasons"))
-            _log.info("%d rows to write; set aside in %s: %s", rejects.pop(None, 0), self.path, rejects or "none")
+            accepted = rejects.pop(None, 0)
+            _log.info("%d rows to write; set aside in %s: %s", accepted, self.path, rejects or "none")
             actions = [partial(on_writes, outcomes.where("reason IS NULL"))]
             if rejects:
                 actions.append(partial(self.append, outcomes.where("reason IS NOT NULL"), token))

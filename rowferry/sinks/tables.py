@@ -16,6 +16,7 @@ from rowferry.operators.joins import keep_matching
 from rowferry.operators.records import arrival_span, drop_redeliveries
 from rowferry.sinks.commits import Commit, CommitLog, is_replay, new_load_id
 from rowferry.sinks.folders import gather_if_small, in_folder, with_folder
+from rowferry.sizes import is_small
 from rowferry.sources.schemas import POSITION
 from rowferry.workspace import cached
 
@@ -50,17 +51,17 @@ class _Table:
     def _pattern(self, load: str) -> str:
         return f"part=*/load={load}" if self._levels[0] == "part" else f"load={load}"
 
-    def _save(self, rows: DataFrame, load: Column) -> None:
+    def _save(self, rows: DataFrame, load: Column, as_partitioned: bool = False) -> None:
         labelled = with_folder(rows, self.folder_by) if self.folder_by else rows
         labelled = labelled.withColumn("load", load).selectExpr(*self._columns, *self._levels)
-        if self.gather:
+        if self.gather and not as_partitioned:
             labelled = gather_if_small(labelled, self._levels)
         labelled.write.mode("append").partitionBy(*self._levels).parquet(self.path)
 
-    def _write_load(self, rows: DataFrame) -> list[str]:
+    def _write_load(self, rows: DataFrame, as_partitioned: bool = False) -> list[str]:
         """Write `rows` as an uncommitted load, and return its id unless it turned out empty."""
         load = new_load_id()
-        self._save(rows, F.lit(load))
+        self._save(rows, F.lit(load), as_partitioned)
         return [load] if self._root.has_match(self._pattern(load)) else []
 
     def _scan(self, loads: Sequence[str], only: str | None = None) -> DataFrame:
@@ -179,7 +180,7 @@ class MergeTable(_Table):
     def start_from(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, version 0. A table that already has a version is left as it is."""
         if self.log.head() is None:
-            self._commit(None, self._write_load(rows))
+            self._commit(None, self._write_load(rows, as_partitioned=True))
 
     def merge(self, rows: DataFrame, token: str | None = None, **notes) -> Commit:
         """Merge `rows`, unless the last commit already came from the batch that `token` names.
@@ -198,6 +199,9 @@ class MergeTable(_Table):
         """
         prefix = f"{new_load_id()}-"
         head = self.log.head()
+        if not is_small(folded):
+            # Steps multiply the folders. Rebalancing keeps their files few, and still splits a large one.
+            folded = folded.hint("rebalance", step, self.folder_by or step)
         self._save(folded, F.concat(F.lit(prefix), F.col(step).cast("string")))
         for name in sorted(self._root.names(f"load={prefix}*")):
             load = name.removeprefix("load=")

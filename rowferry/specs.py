@@ -7,21 +7,19 @@ import inspect
 from collections.abc import Callable
 from pathlib import Path
 
+# Definitions that all statements build on: envelopes, rules, writes, cells and so on.
+_TERMS = Path(__file__).with_name("terms.sql")
 
-def _spec_file(job: Callable) -> Path:
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+
+def _spec_file(job: Callable, name: str | None = None) -> Path:
+    return Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
 
 
 def has_sql_spec(job: Callable) -> bool:
     return _spec_file(job).exists()
 
 
-def with_terms(query: str) -> str:
-    """Put the shared definitions (envelopes, rules, writes, cells and so on) in front of `query`."""
-    terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
+def sql_spec(job: Callable, name: str | None = None) -> str:
+    """The whole statement in a file beside `job`: the one called `name`, by default the one called like the job."""
+    terms, query = (path.read_text(encoding="utf-8") for path in (_TERMS, _spec_file(job, name)))
     return f"{terms}\nSELECT * FROM (\n{query}\n)"
-
-
-def sql_spec(job: Callable) -> str:
-    """The whole statement for `job`, from the file of its name beside its module."""
-    return with_terms(_spec_file(job).read_text(encoding="utf-8"))

@@ -114,7 +114,7 @@ def _body(random: Random, second: float) -> str | None:
 def _feed(random: Random) -> list[tuple]:
     rows = []
     for shard in range(3):
-        # The offsets straddle a round power of two.
+        # The offsets straddle a power of two.
         for offset in random.sample(range(65536 - 170, 65536 + 170), 300):
             second = _second(random)
             body = random.choice(rows)[-1] if rows and random.random() < 0.05 else _body(random, second)

@@ -17,17 +17,10 @@ from rowferry.plans.monitoring.traffic import (
 from rowferry.plans.monitoring.volume import feed_volume_forecast, last_day_alerts
 from rowferry.plans.rules.suggestions import rule_suggest, suggest_rules
 from rowferry.sources.inputs import Inputs
-from rowferry.specs import with_terms
+from rowferry.specs import sql_spec
 from tests.builders import DAY, HOUR, at, envelope, frame, numbered, record, rule
 from tests.comparing import rows_of, sql_rows
 
-DELAYS = """
-    SELECT source_table, list_sort(list(epoch_us(arrived_at) // 1000 - epoch_ms(event_time)))
-    FROM envelopes WHERE event_time IS NOT NULL GROUP BY ALL
-"""
-DAILY_KEYS = "SELECT sink_table, arrival_day, count(*), list(DISTINCT pk) FROM writes GROUP BY ALL ORDER BY ALL"
-HOURLY_COUNTS = "SELECT source_table, arrival_day, hour(arrived_at), count(*) FROM envelopes GROUP BY ALL"
-
 
 @pytest.fixture(params=["awkward_dir", "larger_sample_dir"])
 def inputs_dir(request) -> str:
@@ -44,7 +37,7 @@ def assert_quantiles(row: tuple, delays: list[int]) -> None:
 
 
 def test_delay_quantiles_are_close_in_rank(spark, inputs_dir):
-    delays = dict(sql_rows(with_terms(DELAYS), inputs_dir))
+    delays = dict(sql_rows(sql_spec(feed_delay_quantiles, "sorted_delays"), inputs_dir))
     rows = rows_of(feed_delay_quantiles(spark, inputs_dir))
     assert [row[0] for row in rows] == sorted(delays)
     for row in rows:
@@ -59,7 +52,7 @@ def test_delay_quantiles_stay_close_once_the_summaries_are_compressed(spark):
 
 
 def test_cardinalities_are_close(spark, inputs_dir):
-    exact, to_date = sql_rows(with_terms(DAILY_KEYS), inputs_dir), defaultdict(set)
+    exact, to_date = sorted(sql_rows(sql_spec(dim_cardinality_approx, "daily_keys"), inputs_dir)), defaultdict(set)
     for row, (sink, day, writes, keys) in zip(rows_of(dim_cardinality_approx(spark, inputs_dir)), exact, strict=True):
         to_date[sink].update(keys)
         assert row[:3] == (sink, day, writes)
@@ -74,7 +67,8 @@ def test_cardinalities_stay_close_once_the_sketches_are_full(spark):
 
 
 def test_the_forecast_does_no_worse_than_hourly_means_on_the_held_out_day(spark, larger_sample_dir):
-    counts = {row[:3]: row[3] for row in sql_rows(with_terms(HOURLY_COUNTS), larger_sample_dir)}
+    hourly = sql_rows(sql_spec(feed_volume_forecast, "hourly_envelopes"), larger_sample_dir)
+    counts = {row[:3]: row[3] for row in hourly}
     first_day, *_, last_day = sorted({day for _, day, _ in counts})
     means = defaultdict(float)
     for (table, day, hour), count in counts.items():

@@ -12,7 +12,7 @@ from rowferry.plans.changelogs import topics
 from rowferry.plans.ingest import changes, decoding
 from rowferry.plans.monitoring import offsets, traffic, volume
 from rowferry.plans.routing import accounting, outputs
-from rowferry.plans.rules import replays, review
+from rowferry.plans.rules import replays, reports
 from rowferry.sources.inputs import Inputs
 from rowferry.workspace import materialize
 from tests.comparing import plan_of
@@ -25,7 +25,7 @@ from tests.comparing import plan_of
         accounting.route_counts,
         accounting.route_unmatched,
         changes.change_table_view,
-        review.rule_history,
+        reports.rule_history,
         replays.rule_change_impact,
         payloads.payload_schema_drift,
         payloads.change_chain_breaks,
