@@ -17,7 +17,7 @@ from rowferry.functions.json_text import (
     text_struct,
     unquote_numbers,
 )
-from rowferry.operators.records import spread_small_input
+from rowferry.operators.records import balanced
 from rowferry.sizes import is_small
 from rowferry.sources.schemas import ARRIVAL
 
@@ -72,7 +72,7 @@ def _parse(records: DataFrame, body: str, objects: Mapping[str, str]) -> DataFra
 def parse_bodies(
     records: DataFrame, with_old: bool = False, exact_numbers: bool = False, tables: DataFrame | None = None
 ) -> DataFrame:
-    """Parse each `body` once, keeping all rows and columns.
+    """Parse each `body` once, keeping all records and columns. Some deliveries may be merged, as `balanced` tells.
 
     Adds the text columns `source_db`, `source_table`, `change_type` and `ts`, the text map `data`
     and, on request, `old`. Whatever is missing or of the wrong shape is null. `is_object` tells
@@ -85,7 +85,7 @@ def parse_bodies(
     passes those as the column `source_table` of `tables`, and most other records are dropped unparsed.
     """
     maps = dict.fromkeys(["data", "old"] if with_old else ["data"], TEXT_MAP)
-    records = spread_small_input(records)
+    records = balanced(records)
     if tables is not None:
         records = _skip_other_tables(records, tables)
     if not (exact_numbers or _wants_exact_numbers(records)):
@@ -103,7 +103,7 @@ def parse_headers(records: DataFrame, entries: Sequence[str] = ()) -> DataFrame:
     """Like `parse_bodies`, but skips over the payload: of `data`, just the named `entries` can be read."""
     if _wants_exact_numbers(records):
         return parse_bodies(records)
-    return _parse(spread_small_input(records), "body", {"data": text_struct(entries or ["_unused"])})
+    return _parse(balanced(records), "body", {"data": text_struct(entries or ["_unused"])})
 
 
 def change_table(records: DataFrame) -> DataFrame:

@@ -6,13 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import decode_utf8
-from rowferry.sizes import input_bytes
+from rowferry.sizes import UNKNOWN_BYTES, input_bytes
 from rowferry.sources.schemas import ARRIVAL, POSITION
 
 # A scan splits its input no finer than the first size, though parsing pays off in tasks of the second.
 _SCAN_TASK_BYTES = 4 << 20
 _PARSE_TASK_BYTES = 256 << 10
 
+# With this many deliveries a record holds up its task. Such records are looked for in this share of the
+# rows, and so many of them are merged early. Any further ones just take longer.
+_MANY_DELIVERIES = 20_000
+_SAMPLE_SHARE = 0.001
+_MAX_MERGED_RECORDS = 1000
+
 
 def bodies(feed: DataFrame) -> DataFrame:
     """The arrival and the `body` of each row that has one.
@@ -27,13 +33,35 @@ def decode_parked(parked: DataFrame) -> DataFrame:
     return parked.where("raw_body IS NOT NULL").withColumn("body", decode_utf8(F.col("raw_body")))
 
 
-def spread_small_input(records: DataFrame) -> DataFrame:
-    """Share out an input whose scan would leave cores idle. Large inputs are left as they are."""
+def _merge_mass_deliveries(rows: DataFrame) -> DataFrame:
+    """Reduce each record with very many `deliveries` to one row. A thin sample of positions finds them."""
+    counts = rows.select(*POSITION).sample(_SAMPLE_SHARE, seed=0).groupBy(*POSITION).count()
+    heaviest = counts.where(f"count >= {_MANY_DELIVERIES * _SAMPLE_SHARE}").orderBy("count", ascending=False)
+    offsets = [row.log_offset for row in heaviest.take(_MAX_MERGED_RECORDS)]
+    if not offsets:
+        return rows
+    is_heavy, record = F.col("log_offset").isin(offsets), rows.drop("deliveries").columns
+    merged = rows.where(is_heavy).groupBy(*record).agg(F.sum("deliveries").alias("deliveries"))
+    return rows.where(~is_heavy).unionByName(merged)
+
+
+def balanced(records: DataFrame) -> DataFrame:
+    """Even out costly work on raw `records`, such as parsing. Adds `deliveries`, the rows that each row stands for.
+
+    A scan shares out files by their bytes, which fails in two cases. The copies of a record that was
+    delivered very often compress to nothing and fill one task, so they are merged first; other
+    redeliveries stay as they are. And a small input leaves cores idle, so it is shuffled.
+    """
+    rows = records.selectExpr("*", "1L AS deliveries")
     if records.isStreaming or not set(POSITION) <= set(records.columns):
-        return records
+        return rows
     size, cores = input_bytes(records), records.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _PARSE_TASK_BYTES)
-    return records.repartition(tasks, *POSITION) if tasks > 1 and size < cores * _SCAN_TASK_BYTES else records
+    if not 2 * _PARSE_TASK_BYTES <= size < UNKNOWN_BYTES:
+        return rows
+    rows = _merge_mass_deliveries(rows)
+    if size < cores * _SCAN_TASK_BYTES:
+        return rows.repartition(min(cores, size // _PARSE_TASK_BYTES), *POSITION)
+    return rows
 
 
 def once_per_record(rows: DataFrame, *columns: str | Column) -> DataFrame:

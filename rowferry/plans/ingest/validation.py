@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.envelopes import parse_bodies, parse_headers
 from rowferry.operators.joins import lookup
-from rowferry.operators.records import bodies, drop_redeliveries, once_per_record, spread_small_input
+from rowferry.operators.records import balanced, bodies, drop_redeliveries, once_per_record
 from rowferry.operators.routing import triage, with_rule
 from rowferry.operators.rules import snapshot_rules, usable
 from rowferry.sinks.quarantine import Quarantine
@@ -38,7 +38,7 @@ def envelope_quarantine(spark: SparkSession, data: Locations, output: str | None
     quarantine = Quarantine(spark, f"{output}/quarantine")
     quarantine.append(triage(parse_bodies(feed), rules).where("reason IS NOT NULL"))
     # Taking the rejects away from the raw feed costs less than parsing it again or caching its bodies.
-    records = drop_redeliveries(spread_small_input(feed.where("body IS NOT NULL")))
+    records = drop_redeliveries(balanced(feed.where("body IS NOT NULL")))
     passed.append(records.join(quarantine.read(), list(POSITION), "left_anti"))
     return quarantine.read()
 

@@ -32,8 +32,9 @@ def outcome_counts(feed: DataFrame, rules: DataFrame) -> DataFrame:
         "outcome",
         "if(outcome IN ('no_pk', 'written'), sink_table, '') AS sink_table",
         "coalesce(octet_length(body), 0) AS size",
+        "deliveries",
     )
-    records = rows.groupBy(*rows.columns).agg(F.count("*").alias("deliveries"))
+    records = rows.groupBy(*rows.drop("deliveries").columns).agg(F.sum("deliveries").alias("deliveries"))
     shares = records.selectExpr(
         "arrival_day",
         "size",

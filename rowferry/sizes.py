@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 SMALL_INPUT_SETTING = "spark.rowferry.smallInputBytes"
 DEFAULT_SMALL_INPUT_BYTES = 10 << 20
 MAX_COLLECTED_ROWS = 100_000
+# Spark reports at least this for a source whose size it doesn't know, such as a Kafka topic.
+UNKNOWN_BYTES = 1 << 60
 
 
 def input_bytes(rows: DataFrame) -> int:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.times import epoch_hour, event_time, hour_start, micros_between
 from rowferry.operators.envelopes import parse_headers
-from rowferry.operators.records import bodies, spread_small_input
+from rowferry.operators.records import balanced, bodies
 from rowferry.sinks.tables import MergeTable, RecordTable
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, POSITION, RECORD_SCHEMA
@@ -91,10 +91,10 @@ class BodyDeduplication:
         self.distinct_bodies = MergeTable(spark, f"{output}/bodies", schema, _one_per_body)
 
     def apply(self, records: DataFrame, token: str) -> None:
-        rows = spread_small_input(records).withColumn("digest", F.unhex(F.sha2("body", 256)))
+        rows = balanced(records).withColumn("digest", F.unhex(F.sha2("body", 256)))
         uncounted = self._journal.added_by(self._journal.append(rows, token))
         new_records = uncounted.selectExpr(*ARRIVAL, "digest", "NULL AS body", "1L AS records", "0L AS deliveries")
-        deliveries = rows.selectExpr(*ARRIVAL, "digest", "body", "0L AS records", "1L AS deliveries")
+        deliveries = rows.selectExpr(*ARRIVAL, "digest", "body", "0L AS records", "deliveries")
         self.distinct_bodies.merge(deliveries.unionByName(new_records), token)
 
 
