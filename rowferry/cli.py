@@ -31,6 +31,14 @@ _OPTION_FORMS = {
     Broker: {"metavar": "SERVERS"},
 }
 
+# Parameters that many jobs share. Each job's description explains its own.
+_OPTION_HELP = {
+    "output": "the folder for all that the job writes; name it again to resume or repeat the job",
+    "checkpoint": "default: the folder checkpoint within the output",
+    "store": "the output folder of the job that fills the store",
+    "broker": "also send the messages to this Kafka cluster",
+}
+
 
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
@@ -49,11 +57,12 @@ def _type_of(parameter: inspect.Parameter) -> object:
 def _add_option(add_argument: Callable, parameter: inspect.Parameter) -> None:
     # Without an `output`, a job writes to a new scratch folder, which no later run could find and resume.
     required = parameter.default is parameter.empty or parameter.name == "output"
+    default = None if required else parameter.default
     add_argument(
         _flag(parameter.name),
         required=required,
-        default=None if required else parameter.default,
-        help=None if required or parameter.default is None else "default: %(default)s",
+        default=default,
+        help=_OPTION_HELP.get(parameter.name, "default: %(default)s" if default else None),
         **_OPTION_FORMS[_type_of(parameter)],
     )
 

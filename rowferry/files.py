@@ -27,9 +27,12 @@ class Location:
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
+    def paths(self, pattern: str) -> list[str]:
+        """The files and folders that a relative glob pattern matches."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._child(pattern)) or []]
+
     def names(self, pattern: str) -> list[str]:
-        """The names of the files and folders that a relative glob pattern matches."""
-        return [status.getPath().getName() for status in self._files.globStatus(self._child(pattern)) or []]
+        return [path.rpartition("/")[2] for path in self.paths(pattern)]
 
     def has_match(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._child(pattern)))

@@ -78,8 +78,8 @@ def listed_entries(routed: DataFrame, *columns: str) -> DataFrame:
     """One row per entry of `payload`, as `col` and `val`, after `columns` (names or SQL expressions).
 
     While the whole `data` is still at hand, it is exploded instead and filtered afterwards. That
-    stays in generated code, which `map_filter` doesn't, and takes about half the time. The outer form
-    keeps the optimizer from adding a test for empty maps, which would compute `data` anew.
+    stays in generated code, which `map_filter` doesn't. The outer form keeps the optimizer from adding
+    a test for empty maps, which would compute `data` anew.
     """
     if "data" not in routed.columns:
         return routed.selectExpr(*columns, "explode(payload) AS (col, val)")

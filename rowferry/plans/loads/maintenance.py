@@ -10,13 +10,13 @@ def store_table(spark: SparkSession, store: str, sink: str, version: int | None
     return DimensionStore(spark, store).table(sink, version)
 
 
-def store_versions(spark: SparkSession, store: str) -> DataFrame:
-    """List the versions of a store, newest first, with the micro-batch or the day that each came from."""
-    markers = spark.read.json(
-        f"{DimensionStore(spark, store).versions.log.path}/*.json",
-        "version BIGINT, parent BIGINT, committed_at TIMESTAMP, token STRING, notes STRUCT<day DATE>",
-    )
-    return markers.select("version", "parent", "committed_at", "token", "notes.day").orderBy(markers.version.desc())
+def store_versions(spark: SparkSession, store: str, last: int = 100) -> DataFrame:
+    """List the `last` versions of a store, newest first, with the micro-batch or the day that each came from."""
+    versions = [
+        (commit.version, commit.parent, commit.committed_at, commit.token, commit.notes.get("day"))
+        for commit in DimensionStore(spark, store).versions.log.latest(last)
+    ]
+    return spark.createDataFrame(versions, "version INT, parent INT, committed_at STRING, batch STRING, day STRING")
 
 
 def store_restore(spark: SparkSession, store: str, version: int) -> DataFrame:

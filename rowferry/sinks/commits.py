@@ -68,6 +68,10 @@ class CommitLog:
             raise LookupError(f"{self.path} has no version yet")
         return head
 
+    def latest(self, count: int) -> list[Commit]:
+        """Up to `count` versions, newest first."""
+        return [self.get(version) for version in range(self.next_version())[::-1][:count]]
+
     def parent(self, commit: Commit) -> Commit | None:
         return None if commit.parent is None else self.get(commit.parent)
 

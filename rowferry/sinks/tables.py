@@ -69,8 +69,15 @@ class _Table:
         if not loads:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields)
             return self.spark.range(1).selectExpr(*nulls).limit(0)
+        if len(loads) == 1:
+            # Given a single pattern, Spark first takes it for a folder and logs a stack trace.
+            paths = self._root.paths(self._pattern(loads[0]))
+            if not paths:
+                raise FileNotFoundError(f"{self.path} no longer holds the load {loads[0]}")
+        else:
+            paths = [f"{self.path}/{self._pattern(load)}" for load in loads]
         reader = self.spark.read.schema(", ".join([self.schema, *(f"{level} STRING" for level in self._levels)]))
-        rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{self._pattern(load)}" for load in loads))
+        rows = reader.option("basePath", self.path).parquet(*paths)
         if only is not None:
             rows = rows.where(in_folder(self.folder_by, only))
         return rows.drop(*self._levels)
@@ -261,6 +268,6 @@ class MergeTable(_Table):
         """The load folders that none of the last `keep_versions` versions needs. A write under way is among them."""
         if keep_versions < 1:
             raise ValueError("at least the current version must be kept")
-        kept = map(self.log.get, range(self.log.next_version())[-keep_versions:])
+        kept = self.log.latest(keep_versions)
         needed = {self._pattern(load) for commit in kept for load in (*commit.loads, *commit.added)}
         return [f"{self.path}/{name}" for name in sorted(self._root.names("load=*")) if name not in needed]

@@ -27,7 +27,7 @@ class StreamOptions:
 
     By default it works off what has arrived and ends. With `follow` it keeps running, with a batch and
     a `checkpoint` every `interval_seconds`. `max_batches` stops it early, leaving the rest to the next
-    run. After a failure it is restarted, but no more than `max_restarts` times within `RESTART_WINDOW`.
+    run. After a failure it is restarted, but no more than `max_restarts` times in 30 days.
     """
 
     checkpoint: str | None = None
