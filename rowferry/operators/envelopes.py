@@ -1,4 +1,8 @@
-"""Change envelopes: JSON bodies that name a source `table` and carry the changed row as `data`."""
+"""Change envelopes: JSON bodies that name a source `table` and carry the changed row as `data`.
+
+Parsing is the largest cost of most jobs. Those that need only some envelopes first drop most others
+unparsed, with `mentioning` or `of_tables`.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -37,11 +41,12 @@ def mentioning(records: DataFrame, words: Sequence[str]) -> DataFrame:
     `words` consist of ASCII letters, ``_`` and ``-``, which JSON either spells out or escapes as ``\\u00..``.
     """
     body = F.col("body")
-    return records.where(reduce(or_, (body.contains(f'"{word}"') for word in words), body.contains("\\u00")))
+    may_hold_one = reduce(or_, (body.contains(f'"{word}"') for word in words), body.contains("\\u00"))
+    return balanced(records).where(may_hold_one)
 
 
-def _skip_other_tables(records: DataFrame, tables: DataFrame) -> DataFrame:
-    """Drop the records that plainly name a table outside `tables`. Any that leave a doubt are kept.
+def of_tables(records: DataFrame, tables: DataFrame) -> DataFrame:
+    """Drop, without parsing, records that plainly name no `source_table` of `tables`. Doubtful ones are kept.
 
     This only saves parsing, so it isn't worth a shuffle and is left out if `tables` can't be broadcast.
     """
@@ -49,7 +54,7 @@ def _skip_other_tables(records: DataFrame, tables: DataFrame) -> DataFrame:
         return records
     wanted = tables.selectExpr("explode(array(source_table, '')) AS _wanted")
     leading_table = F.regexp_extract("body", _LEADING_TABLE, 1)
-    return records.join(F.broadcast(wanted), leading_table == F.col("_wanted"), "left_semi")
+    return balanced(records).join(F.broadcast(wanted), leading_table == F.col("_wanted"), "left_semi")
 
 
 def _wants_exact_numbers(records: DataFrame) -> bool:
@@ -69,9 +74,7 @@ def _parse(records: DataFrame, body: str, objects: Mapping[str, str]) -> DataFra
     )
 
 
-def parse_bodies(
-    records: DataFrame, with_old: bool = False, exact_numbers: bool = False, tables: DataFrame | None = None
-) -> DataFrame:
+def parse_bodies(records: DataFrame, with_old: bool = False, exact_numbers: bool = False) -> DataFrame:
     """Parse each `body` once, keeping all records and columns. Some deliveries may be merged, as `balanced` tells.
 
     Adds the text columns `source_db`, `source_table`, `change_type` and `ts`, the text map `data`
@@ -80,14 +83,9 @@ def parse_bodies(
 
     Spark's parser respells some numbers (1.10 as 1.1, 1e3 as 1000.0). With `exact_numbers`, or the
     session's `EXACT_NUMBERS_SETTING`, they stay as sent, at the cost of one more pass over each body.
-
-    Parsing is the largest cost of most jobs. A caller that needs only the envelopes of some tables
-    passes those as the column `source_table` of `tables`, and most other records are dropped unparsed.
     """
     maps = dict.fromkeys(["data", "old"] if with_old else ["data"], TEXT_MAP)
     records = balanced(records)
-    if tables is not None:
-        records = _skip_other_tables(records, tables)
     if not (exact_numbers or _wants_exact_numbers(records)):
         return _parse(records, "body", maps)
     # No body contains its own digest, so that makes a safe mark.

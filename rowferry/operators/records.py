@@ -51,7 +51,11 @@ def balanced(records: DataFrame) -> DataFrame:
     A scan shares out files by their bytes, which fails in two cases. The copies of a record that was
     delivered very often compress to nothing and fill one task, so they are merged first; other
     redeliveries stay as they are. And a small input leaves cores idle, so it is shuffled.
+
+    Records that have `deliveries` are balanced already. Filter on bodies afterwards, or the sample would read them.
     """
+    if "deliveries" in records.columns:
+        return records
     rows = records.selectExpr("*", "1L AS deliveries")
     if records.isStreaming or not set(POSITION) <= set(records.columns):
         return rows

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import empty_as_null
-from rowferry.operators.envelopes import envelope_defect, parse_bodies
+from rowferry.operators.envelopes import envelope_defect, of_tables, parse_bodies
 from rowferry.operators.joins import lookup
 from rowferry.operators.records import drop_redeliveries
 from rowferry.operators.rules import usable
@@ -47,7 +47,7 @@ def route(records: DataFrame, rules: DataFrame, *rule_columns: str, with_old: bo
 
     `payload` holds the listed entries, and `pk` may be null. Redelivered rows are still among them.
     """
-    envelopes = parse_bodies(records, with_old, tables=usable(rules)).where("is_envelope")
+    envelopes = parse_bodies(of_tables(records, usable(rules)), with_old).where("is_envelope")
     return _project(envelopes, rules, "inner", rule_columns)
 
 

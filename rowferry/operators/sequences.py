@@ -10,6 +10,7 @@ key that tie in `order` are deliveries of one record.
 """
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -73,8 +74,8 @@ def in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     place = F.array("_key_hash", *ranks)
     stored = materialize(hashed)
     drawn = _draw_places(stored, place)
-    if len(set(drawn)) < len(drawn):
-        # A record has so many deliveries that it was drawn twice. No cut parts those, but an aggregation removes them.
+    if max(Counter(drawn).values(), default=0) > _DRAWS_PER_CUT:
+        # The deliveries of one record overfill a piece. No cut parts them, but an aggregation removes them.
         stored = materialize(stored.dropDuplicates([name for name in types if "map<" not in types[name]]))
         drawn = _draw_places(stored, place)
     cuts = _cuts(drawn)

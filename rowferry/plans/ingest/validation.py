@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowferry.operators.envelopes import parse_bodies, parse_headers
 from rowferry.operators.joins import lookup
-from rowferry.operators.records import balanced, bodies, drop_redeliveries, once_per_record
+from rowferry.operators.records import balanced, drop_redeliveries, once_per_record
 from rowferry.operators.routing import triage, with_rule
 from rowferry.operators.rules import snapshot_rules, usable
 from rowferry.sinks.quarantine import Quarantine
@@ -33,12 +33,12 @@ def envelope_quarantine(spark: SparkSession, data: Locations, output: str | None
     """
     inputs = Inputs(spark, data)
     output = output or new_folder(spark, "envelope_quarantine")
-    feed, rules = inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules"))
+    feed, rules = balanced(inputs.read("change_feed")), snapshot_rules(inputs.read("route_rules"))
     passed = RecordTable(spark, f"{output}/passed", SCHEMAS["change_feed"])
     quarantine = Quarantine(spark, f"{output}/quarantine")
     quarantine.append(triage(parse_bodies(feed), rules).where("reason IS NOT NULL"))
     # Taking the rejects away from the raw feed costs less than parsing it again or caching its bodies.
-    records = drop_redeliveries(balanced(feed.where("body IS NOT NULL")))
+    records = drop_redeliveries(feed.where("body IS NOT NULL"))
     passed.append(records.join(quarantine.read(), list(POSITION), "left_anti"))
     return quarantine.read()
 
@@ -48,7 +48,7 @@ def fatal_record_report(feed: DataFrame, rules: DataFrame) -> DataFrame:
 
     A record is fatal if its body is no JSON object, or if it belongs to a routed table but has no payload.
     """
-    ruled = with_rule(parse_headers(bodies(feed)), usable(rules), ["sink_table"])
+    ruled = with_rule(parse_headers(feed).where("body IS NOT NULL"), usable(rules), ["sink_table"])
     fatal = once_per_record(ruled.where("NOT is_object OR (sink_table IS NOT NULL AND data IS NULL)"))
     stops = fatal.groupBy("shard").agg(F.count("*").alias("fatal_records"), F.min("log_offset").alias("stop"))
     return (

@@ -110,12 +110,12 @@ def load_snapshots(sources: Mapping[str, DataFrame], rules: DataFrame, output: s
     """Send whole source tables, given by name, through routing as if each row had been inserted.
 
     The envelopes are kept as JSON lines under ``envelopes``, ready to be replayed into the live topic.
-    A snapshot has no order, so of rows that share a key the one with the greatest envelope text counts.
+    A snapshot has no order, so of rows that share a key a hash picks one, the same on every run.
     """
     folder = f"{output}/envelopes/load={new_load_id()}"
     reduce(DataFrame.union, (to_envelopes(rows, name) for name, rows in sources.items())).write.text(folder)
-    routed = writes(rules.sparkSession.read.text(folder).toDF("body"), rules)
-    return _replace_whole_rows(_last_writes(routed, ["body"]), rules, output)
+    routed = writes(rules.sparkSession.read.text(folder).toDF("body"), rules).withColumn("rank", F.xxhash64("body"))
+    return _replace_whole_rows(_last_writes(routed, ["rank"]), rules, output)
 
 
 def first_load(spark: SparkSession, data: Locations, tables: Sequence[str], output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import parse_bodies
+from rowferry.operators.envelopes import of_tables, parse_bodies
 from rowferry.operators.joins import lookup
 from rowferry.operators.latest import latest
 from rowferry.operators.records import once_per_record
@@ -25,7 +25,7 @@ def _with_written_names(envelopes: DataFrame, rules: DataFrame, result: str) ->
 def compare_rules(feed: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Per source table, its sink and its writes under either set of rules, and the cells gained and lost."""
     routed_tables = usable(old).select("source_table").union(usable(new).select("source_table"))
-    envelopes = parse_bodies(feed, tables=routed_tables).where("is_envelope")
+    envelopes = parse_bodies(of_tables(feed, routed_tables)).where("is_envelope")
     both = _with_written_names(_with_written_names(envelopes, old, "old_names"), new, "new_names")
     sizes = once_per_record(
         both,
@@ -61,7 +61,7 @@ def missed_cells(feed: DataFrame, rule_changes: DataFrame) -> DataFrame:
     final rule. The cells whose last write went the second way are the ones missing from the store.
     """
     versions, rule = materialize(usable(rule_versions(rule_changes))), "struct(sink_table, names, key_column)"
-    envelopes = parse_bodies(feed, tables=versions).where("is_envelope")
+    envelopes = parse_bodies(of_tables(feed, versions)).where("is_envelope")
     ruled = with_rule(envelopes, versions, [f"{rule} AS live_rule"])
     last_versions = versions.where("ended_by IS NULL").drop("valid_from", "valid_to")
     ruled = with_rule(ruled, last_versions, [f"{rule} AS final_rule"])

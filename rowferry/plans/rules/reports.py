@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.envelopes import parse_headers
+from rowferry.operators.envelopes import of_tables, parse_headers
 from rowferry.operators.records import once_per_record
 from rowferry.operators.routing import with_rule
 from rowferry.operators.rules import check_rules, final_rules, rule_versions, snapshot_rules
@@ -12,7 +12,8 @@ from rowferry.sources.inputs import Inputs, Locations
 
 def _traffic(feed: DataFrame, rules: DataFrame, label: str) -> DataFrame:
     """How many `envelopes` meet the rules with each value of the column `label`."""
-    met = with_rule(parse_headers(feed).where("is_envelope"), rules, [f"{label} AS label"], "inner")
+    envelopes = parse_headers(of_tables(feed, rules)).where("is_envelope")
+    met = with_rule(envelopes, rules, [f"{label} AS label"], "inner")
     return once_per_record(met, "label").groupBy(F.col("label").alias(label)).agg(F.count("*").alias("envelopes"))
 
 

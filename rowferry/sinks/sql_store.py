@@ -16,28 +16,30 @@ from rowferry.sinks.names import column_labels, table_labels
 from rowferry.sources.schemas import ROW
 
 
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _quoted_columns(table: TableDefinition) -> dict[str, str]:
-    return {name: _quoted(label) for name, label in column_labels(table.columns).items()}
-
-
 @dataclass(frozen=True)
 class Dialect:
-    """How a store spells an upsert, and whether it understands the storage options in a rule's `sink_extend`."""
+    """How a store spells an upsert, and whether it understands the storage options in a rule's `sink_extend`.
+
+    Names are always quoted. If the store turns unquoted names into upper case, so does `upper_case`, and
+    tables that were created without quotes are found.
+    """
 
     upsert: str
-    takes_storage_options: bool
+    takes_storage_options: bool = False
+    upper_case: bool = False
     parameter_mark: str = "?"
 
+    def quoted(self, name: str) -> str:
+        return '"' + (name.upper() if self.upper_case else name).replace('"', '""') + '"'
+
+    def quoted_columns(self, table: TableDefinition) -> dict[str, str]:
+        return {name: self.quoted(label) for name, label in column_labels(table.columns).items()}
+
 
 DIALECTS = {
-    "upsert": Dialect("upsert into {table}({columns}) values({marks})", takes_storage_options=True),
+    "upsert": Dialect("upsert into {table}({columns}) values({marks})", takes_storage_options=True, upper_case=True),
     "on-conflict": Dialect(
-        "insert into {table}({columns}) values({marks}) on conflict({key}) do update set {assignments}",
-        takes_storage_options=False,
+        "insert into {table}({columns}) values({marks}) on conflict({key}) do update set {assignments}"
     ),
 }
 
@@ -60,7 +62,7 @@ class SqlStore:
 
     def _tables(self, catalog: DataFrame) -> dict[str, TableDefinition]:
         labelled = table_labels(collect_definitions(catalog))
-        return {f"{self.namespace}.{_quoted(label)}": table for label, table in labelled.items()}
+        return {f"{self.namespace}.{self.dialect.quoted(label)}": table for label, table in labelled.items()}
 
     def create_missing(self, catalog: DataFrame) -> None:
         """Create the tables that `catalog` defines, leaving those that exist as they are."""
@@ -68,7 +70,7 @@ class SqlStore:
             for target, table in self._tables(catalog).items():
                 columns = ",".join(
                     f"{column} varchar primary key" if name == table.key_column else f"{column} varchar"
-                    for name, column in _quoted_columns(table).items()
+                    for name, column in self.dialect.quoted_columns(table).items()
                 )
                 options = table.storage_options if self.dialect.takes_storage_options else ""
                 connection.cursor().execute(f"create table if not exists {target}({columns}){options}")
@@ -78,7 +80,7 @@ class SqlStore:
         """The function that each task runs. It holds only plain values, so executors needn't have this package."""
         connect, template, mark = self.connect, self.dialect.upsert, self.dialect.parameter_mark
         tables = {
-            table.name: (target, table.key_column, _quoted_columns(table))
+            table.name: (target, table.key_column, self.dialect.quoted_columns(table))
             for target, table in self._tables(catalog).items()
         }
 

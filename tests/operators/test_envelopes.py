@@ -8,6 +8,7 @@ from rowferry.operators.envelopes import (
     EXACT_NUMBERS_SETTING,
     envelope_defect,
     mentioning,
+    of_tables,
     parse_bodies,
     parse_headers,
     to_envelopes,
@@ -104,7 +105,7 @@ def test_skipping_other_tables_never_loses_a_wanted_envelope(spark):
         '{"note":"\\"table\\":\\"other\\"","table":"sku","data":{}}',
     ]
     records = feed(spark, [*wanted, envelope("other", {})])
-    parsed = parse_bodies(records, tables=frame(spark, "source_table STRING", [("sku",), ("sku",)]))
+    parsed = parse_bodies(of_tables(records, frame(spark, "source_table STRING", [("sku",), ("sku",)])))
     assert rows_of(parsed, "log_offset", "source_table") == [(offset, "sku") for offset in range(len(wanted))]
     assert mentioning(records, ["sku"]).count() == len(wanted)
 

@@ -46,7 +46,7 @@ def test_an_error_of_the_sql_store_fails_the_write(spark, catalog, tmp_path):
         store.upsert(cells(spark, {"id": "1"}), catalog)
 
 
-def test_the_upsert_dialect_passes_storage_options_on(spark, catalog, tmp_path):
+def test_the_upsert_dialect_has_upper_case_names_and_passes_storage_options_on(spark, catalog, tmp_path):
     transcript = tmp_path / "statements"
 
     class Recorder:
@@ -64,8 +64,8 @@ def test_the_upsert_dialect_passes_storage_options_on(spark, catalog, tmp_path):
     store.create_missing(catalog.where("col_no <= 2"))
     store.upsert(cells(spark, {"id": "1", "kind": "it's"}), catalog)
     assert transcript.read_text().splitlines() == [
-        'create table if not exists dims."dim_t"("id" varchar primary key,"kind" varchar) VERSIONS = 2',
-        """upsert into dims."dim_t"("id","kind") values(?,?) [['1', "it's"]]""",
+        'create table if not exists dims."DIM_T"("ID" varchar primary key,"KIND" varchar) VERSIONS = 2',
+        """upsert into dims."DIM_T"("ID","KIND") values(?,?) [['1', "it's"]]""",
     ]
 
 
