@@ -16,6 +16,8 @@ _READ_OPTIONS = """
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?=\s*[,}}\]])'
+# Finds every number that the parser could respell, and some text that only looks like one.
+_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE])"
 
 # The escapes of a surrogate pair, once more escaped as part of a JSON string.
 _ESCAPED_PAIR = r"\\(\\uD[89AB][0-9A-F]{2})\\(\\uD[C-F][0-9A-F]{2})"
@@ -66,12 +68,18 @@ def mended_map(parsed: str, text: str) -> str:
     """
 
 
+def number_mark(text: Column) -> Column:
+    """A mark for `quote_numbers`, or null if JSON `text` needs none. No text contains its own digest."""
+    return F.when(text.rlike(_FRAGILE_NUMBER), F.concat(F.lit("n"), F.md5(text)))
+
+
 def quote_numbers(text: Column, mark: Column) -> Column:
     """Turn every number in JSON `text` into a string between two marks, so no parser respells it.
 
-    `mark` must be alphanumeric and must not occur in `text`. Invalid JSON stays invalid.
+    Invalid JSON stays invalid. Without a `mark`, the text is left as it is.
     """
-    return F.regexp_replace(text, F.lit(_NEXT_NUMBER), F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"')))
+    quoted = F.concat(F.lit('$1"'), mark, F.lit("$2"), mark, F.lit('"'))
+    return F.coalesce(F.regexp_replace(text, F.lit(_NEXT_NUMBER), quoted), text)
 
 
 def unquote_numbers(value: Column, mark: Column) -> Column:

@@ -16,6 +16,7 @@ from rowferry.functions.json_text import (
     TEXT_MAP,
     json_object,
     mended_map,
+    number_mark,
     parse_object,
     quote_numbers,
     text_struct,
@@ -88,13 +89,13 @@ def parse_bodies(records: DataFrame, with_old: bool = False, exact_numbers: bool
     records = balanced(records)
     if not (exact_numbers or _wants_exact_numbers(records)):
         return _parse(records, "body", maps)
-    # No body contains its own digest, so that makes a safe mark.
     mark = F.col("_mark")
-    marked = records.withColumn("_mark", F.concat(F.lit("n"), F.md5("body")))
+    marked = records.withColumn("_mark", number_mark(F.col("body")))
     parsed = _parse(marked.withColumn("_quoted", quote_numbers(F.col("body"), mark)), "_quoted", maps)
     restored = {name: F.transform_values(name, lambda _, value: unquote_numbers(value, mark)) for name in maps}
     restored |= {name: unquote_numbers(F.col(name), mark) for name in HEADER_FIELDS.values()}
-    return parsed.withColumns(restored).drop("_mark", "_quoted")
+    where_marked = {name: F.nvl2(mark, value, name) for name, value in restored.items()}
+    return parsed.withColumns(where_marked).drop("_mark", "_quoted")
 
 
 def parse_headers(records: DataFrame, entries: Sequence[str] = ()) -> DataFrame:

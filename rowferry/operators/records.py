@@ -57,14 +57,17 @@ def balanced(records: DataFrame) -> DataFrame:
     if "deliveries" in records.columns:
         return records
     rows = records.selectExpr("*", "1L AS deliveries")
-    if records.isStreaming or not set(POSITION) <= set(records.columns):
+    if records.isStreaming:
         return rows
     size, cores = input_bytes(records), records.sparkSession.sparkContext.defaultParallelism
     if not 2 * _PARSE_TASK_BYTES <= size < UNKNOWN_BYTES:
         return rows
-    rows = _merge_mass_deliveries(rows)
+    position = POSITION if set(POSITION) <= set(records.columns) else ()
+    if position:
+        rows = _merge_mass_deliveries(rows)
     if size < cores * _SCAN_TASK_BYTES:
-        return rows.repartition(min(cores, size // _PARSE_TASK_BYTES), *POSITION)
+        # Shuffled by position, the rows need no second shuffle to be rid of redeliveries.
+        return rows.repartition(min(cores, size // _PARSE_TASK_BYTES), *position)
     return rows
 
 

@@ -83,9 +83,15 @@ def test_exact_numbers_keep_their_spelling(spark):
     assert rows_of(parsed, "ts", "body") == [("1.50", body)]
 
 
+def test_a_single_fragile_number_is_noticed_wherever_it_stands(spark):
+    values = ["-0", " 1.0", "\n2E1", "[1.10]", "[7,\t-3e0]", '{"k":0.50}', "9" * 30]
+    bodies = [f'{{"table":"t","data":{{"a":{value}}}}}' for value in values]
+    assert payloads(parse_bodies(feed(spark, bodies), exact_numbers=True)) == [read_envelope(b)[1] for b in bodies]
+
+
 @pytest.mark.parametrize("exact_numbers", [False, True])
 def test_long_values_are_read_whole(spark, exact_numbers):
-    data = {"text": 'say "1", \\' * 100_000, "list": list(range(20_000))}
+    data = {"text": 'say "1", \\' * 100_000, "list": [*range(20_000), 0.5]}
     (payload,) = payloads(parse_bodies(feed(spark, [envelope("t", data)]), exact_numbers=exact_numbers))
     assert (payload["text"], json.loads(payload["list"])) == tuple(data.values())
 
