@@ -34,14 +34,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/rowferry/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that is removed at the end of the enclosing `scratch_scope`, if there is one."""
+    folder = new_folder(spark, "scratch")
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = (), lasting: bool = False) -> DataFrame:
     """Compute `rows` once into shared storage. The copy has no lineage and outlives any executor.
 
     It is removed at the end of an enclosing `scratch_scope`, unless it is `lasting`.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    if not lasting:
-        _scoped_folders.get([]).append(folder)
+    folder = new_folder(rows.sparkSession, "scratch") if lasting else scratch_folder(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
