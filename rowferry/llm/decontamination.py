@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.documents import KEY, keyed_texts, spread, text_of, with_findings
+from rowferry.llm.documents import KEY, computed_once, keyed_texts, spread, text_of, with_findings
 from rowferry.llm.storage import stored, storing_result
 from rowferry.sizes import collect_bounded, is_small
 
@@ -69,17 +69,13 @@ def _benchmark_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def _with_windows(spans: Column, text: Column) -> Column:
-    """Add to each of the `spans` the `window` of the text's words that it covers."""
+def _with_windows(words: Column) -> Column:
+    """The `spans` of a text, each with the `window` of its `words` that it covers."""
 
-    def read(words: Column) -> Column:
-        def window(span: Column) -> Column:
-            return F.array_join(F.slice(words, span.start + 1, span["length"]), " ")
+    def with_window(span: Column) -> Column:
+        return span.withField("window", F.array_join(F.slice(words, span.start + 1, span["length"]), " "))
 
-        return F.transform(spans, lambda span: span.withField("window", window(span)))
-
-    # Binding the words by a lambda keeps Catalyst from splitting the text anew for every span.
-    return F.transform(F.array(_words(text)), read)[0]
+    return F.transform("spans", with_window)
 
 
 @storing_result
@@ -107,7 +103,7 @@ def find_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORD
     )
     return (
         with_findings(spread(docs), stored(candidates), "inner")
-        .select(*KEY, F.inline(_with_windows(F.col("spans"), text_of("document.text"))))
+        .select(*KEY, F.inline(computed_once(_words(text_of("document.text")), _with_windows)))
         .join(_benchmark_side(windows.drop("length")), "window")
         .groupBy(*KEY)
         .agg(

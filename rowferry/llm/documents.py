@@ -3,6 +3,8 @@
 Findings are keyed by `doc_id` and a hash of the text. So they reach the right rows even if ids are null or repeated.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def text_of(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit("")))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a costly value that is used within a loop, where Catalyst would compute it in every round."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def key_columns() -> list[Column]:
     return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 

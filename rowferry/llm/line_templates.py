@@ -12,10 +12,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.documents import KEY, keyed_texts, text_of, with_findings
+from rowferry.llm.documents import KEY, computed_once, keyed_texts, text_of, with_findings
 from rowferry.llm.kernels import ragged
 from rowferry.llm.kernels.words import SpanHasher, Words, mix
 from rowferry.llm.storage import stored, storing_result
@@ -118,13 +118,17 @@ def find_boilerplate(docs: DataFrame, options: TemplateOptions = TemplateOptions
     return dropped.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("dropped_lines"))
 
 
+def _remaining_text(lines: Column) -> Column:
+    remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines")
+    return F.array_join(F.transform(remaining, lambda number: F.get(lines, number)), "\n")
+
+
 def _cleaned(docs: DataFrame, options: TemplateOptions) -> DataFrame:
     found, dropped = with_findings(docs, find_boilerplate(docs, options)), F.col("dropped_lines")
-    split = found.withColumn("lines", F.when(dropped.isNotNull(), F.split(text_of("document.text"), "\n")))
-    remaining = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), dropped)
-    rejoined = F.array_join(F.transform(remaining, lambda number: F.get("lines", number)), "\n")
-    text = F.when(dropped.isNull(), F.col("document.text")).otherwise(rejoined)
-    return split.select("doc_id", text.alias("text"), F.coalesce(dropped, F.array()).alias("dropped_lines"), "document")
+    stripped = computed_once(F.split(text_of("document.text"), "\n"), _remaining_text)
+    # As a generator of one row, the text isn't computed again for a filter on it.
+    text = F.explode_outer(F.array(F.when(dropped.isNull(), F.col("document.text")).otherwise(stripped)))
+    return found.select("doc_id", text.alias("text"), F.coalesce(dropped, F.array()).alias("dropped_lines"), "document")
 
 
 def strip_boilerplate(docs: DataFrame, options: TemplateOptions = TemplateOptions()) -> DataFrame:
