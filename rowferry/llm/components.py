@@ -12,7 +12,7 @@ _DOWNWARDS = ("greatest(a, b) AS node", "least(a, b) AS target")
 def connected_components(links: DataFrame) -> DataFrame:
     """For `links` between integers `a` and `b`: each `node` that can reach a smaller one, and the smallest as `root`.
 
-    In every round each node takes its smallest neighbour as its parent. The link to the parent is moved on to the
+    In every pass each node takes its smallest neighbour as its parent. The link to the parent is moved on to the
     grandparent, which halves the height of all trees, and any other link is moved to the parents of its two ends, which
     merges trees. No task ever holds the neighbours of a node, so a hub may have any number of them.
     """

@@ -69,10 +69,10 @@ class SubwordModel:
         pieces = (piece.replace("▁", " ").encode() for piece in file.id_to_piece(ids))
         return cls.from_scores(dict(zip(pieces, scores)))
 
-    def adapted(self, word_counts: DataFrame, texts: int, rounds: int) -> Self:
+    def adapted(self, word_counts: DataFrame, texts: int, iterations: int) -> Self:
         """Reweigh the same pieces for a corpus (`word`, `count`) of so many `texts`, by expectation maximisation."""
         model, prior_counts = self, np.exp(self.scores) * len(self.scores) * _PRIOR_COUNT_PER_PIECE
-        for _ in range(rounds):
+        for _ in range(iterations):
             counts = prior_counts + model._expected_counts(word_counts)
             counts[-1] += texts
             model = replace(self, scores=np.log(counts / counts.sum()))
@@ -160,13 +160,13 @@ def score_likelihood(
     docs: DataFrame,
     model: SubwordModel,
     is_training: Column | None = None,
-    adaptation_rounds: int = 2,
+    iterations: int = 2,
     common_words: int = COMMON_WORDS,
 ) -> DataFrame:
     """Score every document, after learning from all those for which `is_training` is true (by default, from all).
 
-    The `model` is adapted to them in so many rounds; with 0 it is used as it is. A document's tokens are its words and
-    one end, so an empty or null text has the probability of the end. `common_words` has no effect on the result.
+    The `model` is adapted to them in so many `iterations`; with 0 it is used as it is. A document's tokens are its
+    words and one end, so an empty or null text has the probability of the end. `common_words` doesn't alter the result.
 
     Returns per document: `doc_id`, `n_tokens`, the `n_known` among them that occur in training, the number of all
     `train_tokens`, and two decimal logarithms of its probability: `score` under the model, and `base_score` under the
@@ -181,7 +181,7 @@ def score_likelihood(
     totals = _Totals(*tokens.agg(*map(F.zeroifnull, sums)).first())
 
     words = spread(tokens.where(~is_end))
-    model = model.adapted(words.where("count > 0"), totals.texts, adaptation_rounds)
+    model = model.adapted(words.where("count > 0"), totals.texts, iterations)
     summed = _sum_over_words(texts, stored(model.score_words(words)), common_words)
     n_tokens, log_total = F.col("n_words") + 1, log10(totals.tokens + 0.5 * (totals.distinct_tokens + 1))
     return summed.select(

@@ -115,12 +115,12 @@ class QualityModel:
     def score(self, statistics: DataFrame) -> DataFrame:
         """Per row of `document_statistics`: `doc_id`, the probability of label 1 as `score`, and its `log_odds`."""
 
-        def judge(part: pa.RecordBatch) -> Columns:
+        def evaluate(part: pa.RecordBatch) -> Columns:
             points = _matrix(part)
             log_odds = self.prior_log_odds + (self.good.log_density(points) - self.bad.log_density(points))
             return {"doc_id": part["doc_id"], "score": np.exp(-np.logaddexp(0, -log_odds)), "log_odds": log_odds}
 
-        return map_slices(statistics, judge, "doc_id BIGINT, score DOUBLE, log_odds DOUBLE")
+        return map_slices(statistics, evaluate, "doc_id BIGINT, score DOUBLE, log_odds DOUBLE")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:

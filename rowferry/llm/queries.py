@@ -21,7 +21,7 @@ from rowferry.llm.packing import pack
 from rowferry.llm.quality import score_quality
 from rowferry.llm.repeated_passages import remove_repeated_passages
 from rowferry.llm.tokenizing import tokenize_in_pieces
-from rowferry.workspace import new_folder
+from rowferry.workspace import scratch_folder
 
 FOLDS = 5
 # Below one half, because a good document lost costs more than a bad one kept.
@@ -67,8 +67,8 @@ def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, folder: str, index_folder: str | None = None) -> DataFrame:
-    """Which document stays for each text. Without an `index_folder` to add to, a new index is started."""
-    index = DigestIndex(spark, index_folder or new_folder(spark, "digests"))
+    """Which document stays for each text. Without an `index_folder` to add to, a scratch index is used."""
+    index = DigestIndex(spark, index_folder or scratch_folder(spark))
     decided = index.add(read_table(spark, folder, "documents"))
     return decided.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
@@ -96,6 +96,11 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return pack(token_pieces(read_table(spark, folder, "documents"), tokenizer_dir).drop("token_ids"))
 
 
+def formatted_turns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each turn as segments with loss flags, and whether its conversation is in order."""
+    return format_turns(read_table(spark, folder, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """What can be read back from each formatted conversation."""
     return read_back(format_turns(turns))
@@ -114,3 +119,17 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     identified = fit_languages(docs).identify(docs).withColumnRenamed("language", "lang_pred")
     return identified.select("doc_id", in_fold(0).alias("held_out"), *identified.columns[1:])
+
+
+JOBS = (
+    languages,
+    quality_scores,
+    likelihood_scores,
+    exact_duplicates,
+    near_duplicates,
+    boilerplate_removal,
+    repeated_passages,
+    benchmark_contamination,
+    packed_pieces,
+    formatted_turns,
+)

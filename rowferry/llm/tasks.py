@@ -92,7 +92,9 @@ def map_groups(rows: DataFrame, key: str, kernel: Callable[[pa.RecordBatch], Col
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
-def text_function(spark: SparkSession, kernel: Callable[[pa.Array], Columns], schema: str) -> Callable[[Column], Column]:
+def text_function(
+    spark: SparkSession, kernel: Callable[[pa.Array], Columns], schema: str
+) -> Callable[[Column], Column]:
     """A column function whose value is a struct. `kernel` gets some texts and returns a row for each."""
     supply_package(spark)
     result_type = DataType.fromDDL(schema)

@@ -72,7 +72,8 @@ def test_odd_documents_and_items_have_defined_results(spark):
 
 def test_empty_tables(spark):
     assert rows_of(contamination(documents(spark, []), benchmark(spark, [(1, ITEM)]))) == []
-    assert rows_of(contamination(documents(spark, [(1, ITEM)]), benchmark(spark, [])), *FINDING) == [(1, 12, 0, [], False)]
+    found = contamination(documents(spark, [(1, ITEM)]), benchmark(spark, []))
+    assert rows_of(found, *FINDING) == [(1, 12, 0, [], False)]
 
 
 def test_the_sample_corpus_matches_sql(spark, sample_dir):

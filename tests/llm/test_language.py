@@ -41,9 +41,11 @@ def plain_probability(counts, gram):
         return 1 / ALPHABET_SIZE
     lower = plain_probability(Counter(longer[1:] for longer in counts), gram[1:])
     followers = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
+    if not followers:
+        return lower
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = (once + 1) / (once + 2 * twice + 2)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def test_cross_entropies_follow_the_recursive_definition_across_blocks(monkeypatch):
@@ -76,7 +78,8 @@ def test_odd_documents_and_the_whole_of_a_long_one(spark, identifier):
     kept = [(None, EXAMPLES[0][1]), (4, long), (4, long)]
     docs = documents(spark, [(1, None), (2, ""), (3, "12 + 3́"), *kept])
     found = identifier.identify(docs)
-    assert rows_of(found, "doc_id", "language") == [(None, "aa"), (1, "und"), (2, "und"), (3, "und"), (4, "bb"), (4, "bb")]
+    expected = [(None, "aa"), (1, "und"), (2, "und"), (3, "und"), (4, "bb"), (4, "bb")]
+    assert rows_of(found, "doc_id", "language") == expected
     assert set(rows_of(found.where("language = 'und'"), "score", "cross_entropy", "rejected")) == {(0, None, True)}
     assert rows_of(identifier.drop_rejected(docs)) == rows_of(documents(spark, kept))
     assert rows_of(identifier.identify(documents(spark, []))) == []

@@ -66,8 +66,8 @@ def test_documents_get_their_marginal_whichever_words_are_broadcast(spark, commo
 
 
 def test_very_long_texts_and_words_do_not_underflow(spark):
-    scored = score_likelihood(documents(spark, [(1, "x " * 500_000), (2, "x" * 999_999), (3, "ab" * 9000)]), MODEL, None, 0)
-    scores = dict(rows_of(scored, "doc_id", "score"))
+    docs = documents(spark, [(1, "x " * 500_000), (2, "x" * 999_999), (3, "ab" * 9000)])
+    scores = dict(rows_of(score_likelihood(docs, MODEL, iterations=0), "doc_id", "score"))
     assert [scores[1], scores[2]] == pytest.approx([10**6 * log10(PIECES[b"x"]) + log10(END)] * 2)
     assert 9000 * log10(PIECES[b"ab"]) < scores[3] < 0
 
@@ -85,5 +85,5 @@ def test_the_sample_corpus_has_the_base_scores_and_adapting_helps_on_held_out_te
 
     model = SubwordModel.from_sentencepiece(vocabulary_file(SUBWORD_VOCABULARY))
     assert sum(map(exp, model.scores)) == pytest.approx(1)
-    as_given = score_likelihood(docs.where(in_fold(1)), model, adaptation_rounds=0)
+    as_given = score_likelihood(docs.where(in_fold(1)), model, iterations=0)
     assert rows_of(as_given, "sum(score)") < rows_of(adapted.where("held_out"), "sum(score)") < [(0,)]

@@ -33,7 +33,8 @@ def brute_force(docs, options=TemplateOptions()):
         votes[field] += 1
     for text, shape in ((text, shape) for text, own in shapes.items() for shape in own if shape):
         texts[template_of(shape)].add(text)
-    recurring = {shape for own in shapes.values() for shape in own if shape and len(texts[template_of(shape)]) >= options.min_texts}
+    distinct = {shape for own in shapes.values() for shape in own if shape}
+    recurring = {shape for shape in distinct if len(texts[template_of(shape)]) >= options.min_texts}
     return [(doc_id, [n for n, shape in enumerate(shapes[text]) if shape in recurring]) for doc_id, text in docs]
 
 
@@ -66,7 +67,7 @@ def test_lines_of_few_distinct_words_match_brute_force(spark, as_if_large, optio
 
 def test_odd_documents_keep_their_columns_and_those_left_blank_go(spark):
     long = "\n".join(prose(n, 3) for n in range(30_000))
-    before = [(None, f"a\n{FOOTER}"), (1, f"b\n{FOOTER}"), (1, f"b\n{FOOTER}"), (1, f"{FOOTER}\nc"), (2, None), (3, " ")]
+    before = [(None, f"a\n{FOOTER}"), *[(1, f"b\n{FOOTER}")] * 2, (1, f"{FOOTER}\nc"), (2, None), (3, " ")]
     after = [(None, "a"), (1, "b"), (1, "b"), (1, "c"), (2, None), (3, " "), (5, long)]
     docs = documents(spark, [*before, (4, f"{FOOTER}\n"), (5, f"{long}\n {FOOTER}\r")])
     assert rows_of(drop_boilerplate(docs)) == rows_of(documents(spark, after))

@@ -62,7 +62,8 @@ def test_drifting_families_match_brute_force(spark, as_if_large, monkeypatch, si
         words[at : at + draw.randint(0, size)] = random_words((number,), draw.randint(0, size), vocabulary=2000)
         family.append(words)
     texts = [" ".join(words) for words in draw.sample(family, len(family))]
-    assert rows_of(near_duplicate_groups(documents(spark, enumerate(texts)), similarity)) == brute_force(texts, similarity)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), similarity)
+    assert rows_of(groups) == brute_force(texts, similarity)
 
 
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
@@ -75,7 +76,12 @@ def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
 
 def test_a_large_family_is_united_without_comparing_all_pairs(spark, monkeypatch):
     verified, compared = module._verified, []
-    monkeypatch.setattr(module, "_verified", lambda pairs, *more: compared.append(pairs.count()) or verified(pairs, *more))
+
+    def count_and_verify(pairs, *arguments):
+        compared.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    monkeypatch.setattr(module, "_verified", count_and_verify)
     near = [f"{prose(0, 150)} {prose((n,), 3)}" for n in range(1500)]
     quoting = [f"{prose(0, 100)} {prose((n, n), 100)}" for n in range(1500)]
     groups = near_duplicate_groups(documents(spark, enumerate(near + [near[0]] * 1500 + quoting)))

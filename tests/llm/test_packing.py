@@ -70,7 +70,7 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, forget
 
 @pytest.mark.parametrize("name, wordwise", [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_documents_are_cut_only_if_too_long(spark, name, wordwise):
-    docs = [(None, "x"), (1, None), (2, ""), (3, "a" + " a" * 6), (3, "a" + " a" * 6), (4, "a" + " a" * 7), (5, prose(0, 20_000))]
+    docs = [(None, "x"), (1, None), (2, ""), *[(3, "a" + " a" * 6)] * 2, (4, "a" + " a" * 7), (5, prose(0, 20_000))]
     pieces = tokenize_in_pieces(documents(spark, docs), vocabulary_file(name), 0, 8, wordwise)
     assert rows_of(pieces) == in_order(plain_pieces(Tokenizer.from_file(vocabulary_file(name)), docs, 8))
 

@@ -36,7 +36,8 @@ def test_the_wavelet_tree_ranks_and_finds_minima():
     for value in range(11):
         ranks = tree.descend(np.full(129, value), positions)
         assert (ranks - ranks[0]).tolist() == ragged.offsets_of(values == value).tolist()
-    assert tree.smallest(np.stack([positions[:-5], positions[5:]])).tolist() == [min(values[n : n + 5]) for n in range(124)]
+    minima = tree.smallest(np.stack([positions[:-5], positions[5:]]))
+    assert minima.tolist() == [min(values[n : n + 5]) for n in range(124)]
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
@@ -66,7 +67,7 @@ def test_patchwork_texts_match_brute_force_whatever_the_shards(spark, as_if_larg
 
 def test_fifty_words_count_but_not_fewer_nor_repeats_within_a_document(spark):
     fifty, fewer = prose(0, 50), prose(1, 49)
-    texts = [f"{fifty} x {fifty} {fewer}", f"y {fewer}\n{fifty.replace(' ', '\t ')} z", fifty.upper()]
+    texts = [f"{fifty} x {fifty} {fewer}", f"y {fewer}\n{fifty} z".replace(" ", "\t "), fifty.upper()]
     cleaned = remove_repeated_passages(documents(spark, enumerate(texts)))
     assert rows_of(cleaned, "doc_id", "removed", "text") == [
         (0, [], texts[0]),

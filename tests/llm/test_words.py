@@ -21,7 +21,8 @@ def test_texts_split_into_the_words_and_characters_that_python_finds(texts):
     sliced = pa.array(["not this one", *texts])[1:]
     words = Words(sliced)
     assert ragged.to_lists(words.values, words.offsets).to_pylist() == list(map(words_of, texts))
-    assert words.joined(np.arange(len(words.values)), words.offsets).to_pylist() == [" ".join(words_of(t)) for t in texts]
+    rejoined = words.joined(np.arange(len(words.values)), words.offsets)
+    assert rejoined.to_pylist() == [" ".join(words_of(text)) for text in texts]
     assert ragged.to_lists(*code_points(sliced)).to_pylist() == [list(map(ord, text)) for text in texts]
 
 
