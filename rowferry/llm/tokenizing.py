@@ -1,6 +1,8 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -11,13 +13,13 @@ from tokenizers import AddedToken, Tokenizer
 
 from rowferry.llm.documents import keyed_texts
 from rowferry.llm.kernels import ragged
-from rowferry.llm.kernels.words import Words
-from rowferry.llm.tasks import Columns, map_partitions
+from rowferry.llm.kernels.words import Words, hash_strings
+from rowferry.llm.tasks import Columns, map_slices
 
 SEQUENCE_TOKENS = 2048
 
-# A task remembers the ids of words until they take this much memory.
-MEMO_BYTES = 32 << 20
+# A worker remembers the ids of words until they take this much memory.
+MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 500
 _SLICE_BYTES = 6 << 20
 _PROBE = "It's  two,\nor 3.5\tWORDS "
@@ -50,7 +52,9 @@ class WordwiseEncoder(TextEncoder):
         self._forget()
 
     def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+        # A word's hash selects a slot, which holds the number of the last word learnt for it. Word 0 matches none.
+        self._slots = np.zeros(self._memo_bytes // 8, np.int32)
+        self._words, self._ids, self._offsets = pa.array([""]), np.empty(0, "<u4"), np.zeros(2, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
         calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
@@ -65,14 +69,28 @@ class WordwiseEncoder(TextEncoder):
             self._forget()
         words = Words(texts)
         vocabulary, numbers = words.encoded()
-        entries = pc.index_in(vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
+        slots = hash_strings(vocabulary) % len(self._slots)
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(vocabulary, self._words.take(entries)).to_numpy(zero_copy_only=False))
+        entries[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
         self._learn(vocabulary.take(new))
-        starts, lengths = self._offsets[entries][numbers], np.diff(self._offsets)[entries][numbers]
+        starts = self._offsets[entries][numbers]
+        lengths = self._offsets[entries + 1][numbers] - starts
         return self._ids[ragged.ranges(starts, lengths)], ragged.offsets_of(lengths)[words.offsets]
 
 
+@dataclass
+class _SharedEncoder:
+    """As the value of a broadcast, this lives as long as a worker serves the job. So its tasks share one memo."""
+
+    definition: str
+    wordwise: bool
+
+    @cached_property
+    def encode(self) -> TextEncoder:
+        return (WordwiseEncoder if self.wordwise else TextEncoder)(self.definition)
+
+
 def _read_definition(path: str, wordwise: bool) -> str:
     tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
@@ -94,24 +112,22 @@ def tokenize_in_pieces(
     Returns per piece: `doc_id`, its number as `piece`, its `start` among the document's ids, its `length`, and the
     `token_ids` as little-endian unsigned 32-bit integers.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_read_definition(tokenizer_path, wordwise))
-
-    def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encode = None
-        for part in parts:
-            encode = encode or (WordwiseEncoder if wordwise else TextEncoder)(shared.value)
-            ids, offsets = encode(part["text"])
-            totals = np.diff(offsets) + 1
-            counts = -(-totals // max_tokens)
-            rows, numbers = ragged.row_of_each(counts), ragged.ranges(0, counts)
-            lengths = np.minimum(totals[rows] - numbers * max_tokens, max_tokens)
-            yield {
-                "doc_id": part["doc_id"].take(rows),
-                "piece": numbers,
-                "start": numbers * max_tokens,
-                "length": lengths,
-                "token_ids": ragged.to_binaries(np.insert(ids, offsets[1:], end_id), ragged.offsets_of(lengths)),
-            }
+    encoder = _SharedEncoder(_read_definition(tokenizer_path, wordwise), wordwise)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def cut(part: pa.RecordBatch) -> Columns:
+        ids, offsets = shared.value.encode(part["text"])
+        totals = np.diff(offsets) + 1
+        counts = -(-totals // max_tokens)
+        rows, numbers = ragged.row_of_each(counts), ragged.ranges(0, counts)
+        lengths = np.minimum(totals[rows] - numbers * max_tokens, max_tokens)
+        return {
+            "doc_id": part["doc_id"].take(rows),
+            "piece": numbers,
+            "start": numbers * max_tokens,
+            "length": lengths,
+            "token_ids": ragged.to_binaries(np.insert(ids, offsets[1:], end_id), ragged.offsets_of(lengths)),
+        }
 
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, token_ids BINARY"
-    return map_partitions(keyed_texts(docs).drop("text_hash"), cut, schema, _SLICE_BYTES)
+    return map_slices(keyed_texts(docs).drop("text_hash"), cut, schema, _SLICE_BYTES)
