@@ -74,7 +74,7 @@ def _add_input_options(command: ArgumentParser) -> None:
         inputs.add_argument(_flag(kind), metavar="LOCATION")
     inputs.add_argument("--files-per-batch", type=int, help="cut a stream of files by their number instead of size")
     inputs.add_argument("--kafka-properties", metavar="FILE", help="further client settings, as name=value lines")
-    inputs.add_argument("--exact-numbers", action="store_true", help="keep 1.10 and 1e3 as sent; parses more slowly")
+    inputs.add_argument("--respell-numbers", action="store_true", help="let 1.10 become 1.1; parses a little faster")
 
 
 def _add_job_options(command: ArgumentParser, job: Callable) -> None:
@@ -112,7 +112,8 @@ def _source(location: str, given: Namespace) -> Source:
     if not location.startswith("kafka://"):
         return ParquetSource(location, given.files_per_batch)
     address = urlsplit(location)
-    return KafkaSource(_broker(address.netloc, given), address.path.lstrip("/"), **dict(parse_qsl(address.query)))
+    options = {name: int(value) if name == "partitions" else value for name, value in parse_qsl(address.query)}
+    return KafkaSource(_broker(address.netloc, given), address.path.lstrip("/"), **options)
 
 
 def _argument(parameter: inspect.Parameter, given: Namespace) -> object:
@@ -137,8 +138,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = JOBS[given.job]
     arguments = arguments_for(job, given)
     spark = get_session(f"rowferry {given.job}")
-    if getattr(given, "exact_numbers", False):
-        spark.conf.set(EXACT_NUMBERS_SETTING, "true")
+    if getattr(given, "respell_numbers", False):
+        spark.conf.set(EXACT_NUMBERS_SETTING, "false")
     with scratch_scope(spark):
         result = job(spark, **arguments)
         if given.save:

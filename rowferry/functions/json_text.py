@@ -9,7 +9,8 @@ TEXT = "STRING"
 TEXT_MAP = "MAP<STRING, STRING>"
 
 _READ_OPTIONS = """
-    map('columnNameOfCorruptRecord', '_misfit', 'allowUnquotedControlChars', 'true', 'maxStringLen', '2147483647')
+    map('columnNameOfCorruptRecord', '_misfit', 'allowSingleQuotes', 'false', 'allowUnquotedControlChars', 'true',
+        'maxStringLen', '2147483647')
 """
 
 # Tokens of the JSON grammar. The possessive quantifiers keep matching linear on values of any length.

@@ -1,7 +1,7 @@
 """Change envelopes: JSON bodies that name a source `table` and carry the changed row as `data`.
 
 Parsing is the largest cost of most jobs. Those that need only some envelopes first drop most others
-unparsed, with `mentioning` or `of_tables`.
+unparsed, with `mentioning` or `of_tables`. Both keep whatever the parser could read as wanted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -29,11 +29,12 @@ from rowferry.sources.schemas import ARRIVAL
 # The envelope's text fields, and the columns that they become.
 HEADER_FIELDS = {"database": "source_db", "table": "source_table", "type": "change_type", "ts": "ts"}
 
-# Set this to ``true`` in a session to have all its jobs keep numbers exactly as they were sent.
+# Set this to ``false`` in a session to save a pass over each body, at the price of respelt and rounded numbers.
 EXACT_NUMBERS_SETTING = "spark.rowferry.exactNumbers"
 
 # How producers usually begin an envelope: with plain string members, one of which names the table.
 _LEADING_TABLE = r'\A\{\s*+(?:"[^"\\]*+":\s*+"[^"\\]*+",\s*+){0,8}?"table":\s*+"([^"\\]*+)"'
+_AFTER_FIRST_TABLE = """substr(body, instr(body, '"table"') + 1)"""
 
 
 def mentioning(records: DataFrame, words: Sequence[str]) -> DataFrame:
@@ -49,25 +50,25 @@ def mentioning(records: DataFrame, words: Sequence[str]) -> DataFrame:
 def of_tables(records: DataFrame, tables: DataFrame) -> DataFrame:
     """Drop, without parsing, records that plainly name no `source_table` of `tables`. Doubtful ones are kept.
 
-    This only saves parsing, so it isn't worth a shuffle and is left out if `tables` can't be broadcast.
+    Of a name that occurs twice the parser takes the last, so a body that could name `table` again is
+    doubtful too. This only saves parsing, so it is left out if `tables` can't be broadcast.
     """
     if not is_small(tables):
         return records
     wanted = tables.selectExpr("explode(array(source_table, '')) AS _wanted")
-    leading_table = F.regexp_extract("body", _LEADING_TABLE, 1)
+    may_name_two = F.contains(F.expr(_AFTER_FIRST_TABLE), F.lit('"table"')) | F.col("body").contains("\\u00")
+    leading_table = F.when(may_name_two, "").otherwise(F.regexp_extract("body", _LEADING_TABLE, 1))
     return balanced(records).join(F.broadcast(wanted), leading_table == F.col("_wanted"), "left_semi")
 
 
-def _wants_exact_numbers(records: DataFrame) -> bool:
-    return records.sparkSession.conf.get(EXACT_NUMBERS_SETTING, "false").lower() == "true"
-
-
-def _parse(records: DataFrame, body: str, objects: Mapping[str, str]) -> DataFrame:
+def _parse_text(records: DataFrame, body: str, objects: Mapping[str, Sequence[str] | None]) -> DataFrame:
+    """Parse the column `body`. Each of `objects` becomes a struct of the given names, or without them a map."""
     values = {column: f"_parsed.`{field}`" for field, column in HEADER_FIELDS.items()}
-    for name, kind in objects.items():
-        values[name] = mended_map(f"_parsed.{name}", body) if kind == TEXT_MAP else f"_parsed.{name}"
-    parsed = records.withColumn("_parsed", parse_object(body, {**dict.fromkeys(HEADER_FIELDS, TEXT), **objects}))
-    return parsed.selectExpr(
+    kinds = dict.fromkeys(HEADER_FIELDS, TEXT)
+    for name, entries in objects.items():
+        values[name] = f"_parsed.{name}" if entries else mended_map(f"_parsed.{name}", body)
+        kinds[name] = text_struct(entries) if entries else TEXT_MAP
+    return records.withColumn("_parsed", parse_object(body, kinds)).selectExpr(
         "* EXCEPT (_parsed)",
         "_parsed IS NOT NULL AS is_object",
         "_parsed.table IS NOT NULL AND _parsed.data IS NOT NULL AS is_envelope",
@@ -75,6 +76,24 @@ def _parse(records: DataFrame, body: str, objects: Mapping[str, str]) -> DataFra
     )
 
 
+def _parse(records: DataFrame, objects: Mapping[str, Sequence[str] | None], exact_numbers: bool = False) -> DataFrame:
+    records = balanced(records)
+    if not exact_numbers and records.sparkSession.conf.get(EXACT_NUMBERS_SETTING, "true").lower() == "false":
+        return _parse_text(records, "body", objects)
+    mark = F.col("_mark")
+    marked = records.withColumn("_mark", number_mark(F.col("body")))
+    parsed = _parse_text(marked.withColumn("_quoted", quote_numbers(F.col("body"), mark)), "_quoted", objects)
+    restored = {name: unquote_numbers(F.col(name), mark) for name in HEADER_FIELDS.values()}
+    for name, entries in objects.items():
+        if entries:
+            fields = (unquote_numbers(F.col(name)[entry], mark).alias(entry) for entry in entries)
+            restored[name] = F.when(F.isnotnull(name), F.struct(*fields))
+        else:
+            restored[name] = F.transform_values(name, lambda _, value: unquote_numbers(value, mark))
+    where_marked = {name: F.nvl2(mark, value, name) for name, value in restored.items()}
+    return parsed.withColumns(where_marked).drop("_mark", "_quoted")
+
+
 def parse_bodies(records: DataFrame, with_old: bool = False, exact_numbers: bool = False) -> DataFrame:
     """Parse each `body` once, keeping all records and columns. Some deliveries may be merged, as `balanced` tells.
 
@@ -82,27 +101,15 @@ def parse_bodies(records: DataFrame, with_old: bool = False, exact_numbers: bool
     and, on request, `old`. Whatever is missing or of the wrong shape is null. `is_object` tells
     whether the body is a JSON object, and `is_envelope` whether it also has a table and a payload.
 
-    Spark's parser respells some numbers (1.10 as 1.1, 1e3 as 1000.0). With `exact_numbers`, or the
-    session's `EXACT_NUMBERS_SETTING`, they stay as sent, at the cost of one more pass over each body.
+    Numbers stay as sent, although Spark's parser would turn 1.10 into 1.1 and round long decimals.
+    `exact_numbers` insists on that even if the session's `EXACT_NUMBERS_SETTING` waives it.
     """
-    maps = dict.fromkeys(["data", "old"] if with_old else ["data"], TEXT_MAP)
-    records = balanced(records)
-    if not (exact_numbers or _wants_exact_numbers(records)):
-        return _parse(records, "body", maps)
-    mark = F.col("_mark")
-    marked = records.withColumn("_mark", number_mark(F.col("body")))
-    parsed = _parse(marked.withColumn("_quoted", quote_numbers(F.col("body"), mark)), "_quoted", maps)
-    restored = {name: F.transform_values(name, lambda _, value: unquote_numbers(value, mark)) for name in maps}
-    restored |= {name: unquote_numbers(F.col(name), mark) for name in HEADER_FIELDS.values()}
-    where_marked = {name: F.nvl2(mark, value, name) for name, value in restored.items()}
-    return parsed.withColumns(where_marked).drop("_mark", "_quoted")
+    return _parse(records, dict.fromkeys(["data", "old"] if with_old else ["data"]), exact_numbers)
 
 
 def parse_headers(records: DataFrame, entries: Sequence[str] = ()) -> DataFrame:
     """Like `parse_bodies`, but skips over the payload: of `data`, just the named `entries` can be read."""
-    if _wants_exact_numbers(records):
-        return parse_bodies(records)
-    return _parse(balanced(records), "body", {"data": text_struct(entries or ["_unused"])})
+    return _parse(records, {"data": entries or ["_unused"]})
 
 
 def change_table(records: DataFrame) -> DataFrame:

@@ -76,9 +76,10 @@ def test_of_a_repeated_name_the_last_counts(spark):
     assert rows_of(parsed, "size(data)", "data['a']", "data['b']") == [(2, None, "2")]
 
 
-def test_exact_numbers_keep_their_spelling(spark):
+def test_numbers_keep_their_spelling(spark):
     body = '{"table":"t","ts":1.50,"data":{"a":1.10,"b":1e3,"c":-0,"d":[0.10 ,{"e":2E+2}],"f":"1.10, 2"}}'
-    parsed = parse_bodies(feed(spark, [body]), exact_numbers=True)
+    assert rows_of(parse_headers(feed(spark, [body]), ["a", "z"]), "ts", "data.*") == [("1.50", "1.10", None)]
+    parsed = parse_bodies(feed(spark, [body]))
     assert payloads(parsed) == [{"a": "1.10", "b": "1e3", "c": "-0", "d": '[0.10,{"e":2E+2}]', "f": "1.10, 2"}]
     assert rows_of(parsed, "ts", "body") == [("1.50", body)]
 
@@ -89,10 +90,11 @@ def test_a_single_fragile_number_is_noticed_wherever_it_stands(spark):
     assert payloads(parse_bodies(feed(spark, bodies), exact_numbers=True)) == [read_envelope(b)[1] for b in bodies]
 
 
-@pytest.mark.parametrize("exact_numbers", [False, True])
+@pytest.mark.parametrize("exact_numbers", ["false", "true"])
 def test_long_values_are_read_whole(spark, exact_numbers):
     data = {"text": 'say "1", \\' * 100_000, "list": [*range(20_000), 0.5]}
-    (payload,) = payloads(parse_bodies(feed(spark, [envelope("t", data)]), exact_numbers=exact_numbers))
+    with setting(spark, EXACT_NUMBERS_SETTING, exact_numbers):
+        (payload,) = payloads(parse_bodies(feed(spark, [envelope("t", data)])))
     assert (payload["text"], json.loads(payload["list"])) == tuple(data.values())
 
 
@@ -108,6 +110,8 @@ def test_skipping_other_tables_never_loses_a_wanted_envelope(spark):
         envelope("sku", {}),
         '{"table":"\\u0073ku","data":{}}',
         '{"data":{"table":"other"},"table":"sku"}',
+        '{"table":"other","table":"sku","data":{}}',
+        '{"table":"other","data":{},"t\\u0061ble":"sku"}',
         '{"note":"\\"table\\":\\"other\\"","table":"sku","data":{}}',
     ]
     records = feed(spark, [*wanted, envelope("other", {})])
