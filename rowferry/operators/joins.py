@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.sizes import is_small, shuffle_partitions
+from rowferry.sizes import collect_bounded, is_small, shuffle_partitions
 from rowferry.workspace import materialize
 
-# A key with more than this share of the rows is hot. There can be at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
-MAX_SALTS = 1000
+# Keys are counted in a sample of so many rows per shuffle partition. Those with more than half a partition's share
+# are hot, so they number at most about twice the partitions.
+_DRAWS_PER_PARTITION = 200
+# Salts go to tasks by hash, so it takes several per partition to load the tasks evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def _measurable(table: DataFrame) -> DataFrame:
@@ -35,13 +37,13 @@ def lookup(
     """Add to `rows` the other columns of `table`, matched on equal `keys` and an optional `condition`.
 
     `table` must not have more rows than its inputs. If it is small, it is broadcast. Otherwise both
-    sides are shuffled, with the rows of hot keys spread over many tasks by their `row_id` columns.
+    sides are stored and shuffled, with the rows of hot keys spread over many tasks by their `row_id` columns.
     """
     table = _measurable(table)
     if is_small(table):
         table = F.broadcast(table)
     else:
-        rows, table = _salt_hot_keys(rows, table, keys, row_id)
+        rows, table = _salt_hot_keys(materialize(rows), table, keys, row_id)
         keys = [*keys, "_salt"]
     renamed = {key: f"_table_{key}" for key in keys}
     terms = [F.col(key) == F.col(renamed[key]) for key in keys]
@@ -50,13 +52,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), terms, how).drop("_salt", *renamed.values())
 
 
+def hot_keys(stored: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key, null included, that would overfill a task, with the salts it needs: a power of two."""
+    draws = shuffle_partitions(stored.sparkSession) * _DRAWS_PER_PARTITION
+    drawn = stored.select(F.xxhash64(*keys).alias("key")).sample(draws / max(stored.count(), draws), seed=0)
+    shares = drawn.groupBy("key").agg((F.count("*") / _DRAWS_PER_PARTITION).alias("partitions"))
+    hot = collect_bounded(shares.where("partitions > 0.5"), "hot keys", draws)
+    return {key: 1 << int(partitions * _SALTS_PER_PARTITION).bit_length() for key, partitions in hot}
+
+
 def _salt_hot_keys(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """Give rows of hot keys, null included, one of many salts, and the table one copy per salt."""
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot_hashes), min(shuffle_partitions(rows.sparkSession) * 4, MAX_SALTS)).otherwise(1)
+    """Give each row of a hot key one of its salts, and the table one copy per salt."""
+    hot, salts = hot_keys(rows, keys), F.lit(1)
+    for count in set(hot.values()):
+        salts = F.when(F.xxhash64(*keys).isin([key for key in hot if hot[key] == count]), count).otherwise(salts)
     return (
         rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts)),
         table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),

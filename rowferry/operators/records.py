@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowferry.functions.text import decode_utf8
-from rowferry.sizes import UNKNOWN_BYTES, input_bytes
+from rowferry.functions.times import epoch_hour
+from rowferry.sizes import UNKNOWN_BYTES, collect_bounded, input_bytes, is_read_whole
 from rowferry.sources.schemas import ARRIVAL, POSITION
 
 # A scan splits its input no finer than the first size, though parsing pays off in tasks of the second.
@@ -19,6 +20,10 @@ _MANY_DELIVERIES = 20_000
 _SAMPLE_SHARE = 0.001
 _MAX_MERGED_RECORDS = 1000
 
+# A first and a last arrival, in microseconds since 1970.
+Span = tuple[int, int]
+_SPAN = ("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))")
+
 
 def bodies(feed: DataFrame) -> DataFrame:
     """The arrival and the `body` of each row that has one.
@@ -50,7 +55,8 @@ def balanced(records: DataFrame) -> DataFrame:
 
     A scan shares out files by their bytes, which fails in two cases. The copies of a record that was
     delivered very often compress to nothing and fill one task, so they are merged first; other
-    redeliveries stay as they are. And a small input leaves cores idle, so it is shuffled.
+    redeliveries stay as they are. And a small input leaves cores idle, so it is shuffled. Looking
+    for such records would read a micro-batch twice, so there all deliveries are merged instead.
 
     Records that have `deliveries` are balanced already. Filter on bodies afterwards, or the sample would read them.
     """
@@ -63,6 +69,9 @@ def balanced(records: DataFrame) -> DataFrame:
     if not 2 * _PARSE_TASK_BYTES <= size < UNKNOWN_BYTES:
         return rows
     position = POSITION if set(POSITION) <= set(records.columns) else ()
+    if position and is_read_whole(records):
+        merged = [f"first({name}) AS {name}" for name in records.columns if name not in position]
+        return records.groupBy(*reversed(position)).agg(*map(F.expr, merged), F.count("*").alias("deliveries"))
     if position:
         rows = _merge_mass_deliveries(rows)
     if size < cores * _SCAN_TASK_BYTES:
@@ -85,7 +94,13 @@ def drop_redeliveries(rows: DataFrame, position: Sequence[str] = POSITION) -> Da
     return rows.dropDuplicates(list(reversed(position)))
 
 
-def arrival_span(records: DataFrame) -> tuple[int, int] | None:
-    """The first and the last `arrived_at`, in microseconds since 1970; None if there are no records."""
-    first, last = records.selectExpr("unix_micros(min(arrived_at))", "unix_micros(max(arrived_at))").first()
+def arrival_span(records: DataFrame) -> Span | None:
+    """The first and the last `arrived_at`; None if there are no records."""
+    first, last = records.selectExpr(*_SPAN).first()
     return None if first is None else (first, last)
+
+
+def hourly_spans(records: DataFrame) -> dict[int, Span]:
+    """The `arrival_span` within each `epoch_hour` that has records."""
+    spans = records.groupBy(epoch_hour(F.col("arrived_at"))).agg(*map(F.expr, _SPAN))
+    return {hour: (first, last) for hour, first, last in collect_bounded(spans, "hours in one batch")}

@@ -1,5 +1,6 @@
 """The size checks that stand before every broadcast and every collect."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Row, SparkSession
 
 SMALL_INPUT_SETTING = "spark.rowferry.smallInputBytes"
@@ -9,10 +10,19 @@ MAX_COLLECTED_ROWS = 100_000
 UNKNOWN_BYTES = 1 << 60
 
 
+def _sources(rows: DataFrame) -> list[JavaObject]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that `rows` reads. Sources of unknown size count as huge."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(rows))
+
+
+def is_read_whole(rows: DataFrame) -> bool:
+    """Whether every scan of `rows` reads all their columns, as that of a micro-batch does."""
+    return any(source.nodeName() == "LogicalRDD" for source in _sources(rows))
 
 
 def is_small(rows: DataFrame) -> bool:

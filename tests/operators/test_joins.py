@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from rowferry.operators.joins import keep_matching, lookup
+from rowferry.operators.joins import hot_keys, keep_matching, lookup
 from tests.builders import frame, setting
 from tests.comparing import largest_task_share, plan_of, rows_of
 
@@ -28,6 +28,11 @@ def test_a_large_table_is_not_and_hot_keys_are_spread(spark, as_if_large):
         assert largest_task_share(joined) < 0.25
 
 
+def test_only_keys_that_would_overfill_a_task_are_salted(spark):
+    facts = frame(spark, "id INT, key INT", FACTS)
+    assert (len(hot_keys(facts, ["key"])), hot_keys(facts, ["id"])) == (2, {})
+
+
 def test_a_table_from_large_inputs_is_broadcast_once_it_has_proved_small(spark):
     names = spark.range(10**7).where("id < 3").select(F.col("id").alias("key"), F.lit("x").alias("name"))
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):

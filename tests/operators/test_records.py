@@ -5,6 +5,7 @@ from rowferry.operators.records import balanced
 from rowferry.plans.routing.accounting import route_counts
 from rowferry.sources.inputs import Inputs
 from rowferry.streaming.counters import feed_dedup_stream
+from rowferry.streaming.runner import StreamOptions, run_stream
 from tests.builders import record
 from tests.comparing import plan_of, rows_of
 
@@ -34,3 +35,16 @@ def test_mass_copies_are_merged_and_every_delivery_still_counts(spark, folder, s
 def test_only_a_small_input_is_shuffled_without_mass_copies(spark, folder, size):
     folder.add("change_feed", [record(offset, "body") for offset in range(1000)] * 2)
     assert ("Exchange" in plan_of(balanced(Inputs(spark, folder.path).read("change_feed")))) == (size == "small")
+
+
+def test_a_micro_batch_is_balanced_without_a_pass_of_its_own(spark, folder, output, size):
+    folder.add("change_feed", [record(1, "mass")] * MASS + [record(2, "twice")] * 2)
+    context, seen = spark.sparkContext, []
+
+    def apply(batch, token):
+        rows = balanced(batch)
+        seen.append(context.statusTracker().getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id")))
+        seen.append(rows_of(rows, "body", "deliveries"))
+
+    run_stream(Inputs(spark, folder.path).stream("change_feed"), apply, StreamOptions(output))
+    assert seen == [[], [("mass", MASS), ("twice", 2)]]
