@@ -17,8 +17,8 @@ HOURS_PER_DAY = 24
 ALERT_DEVIATIONS = 4
 # The daily rhythm of all tables together weighs as much as this many of a table's own envelopes in an hour.
 RHYTHM_WEIGHT = 10
-# With fewer days to learn from, a one-off flood can't be told from a habit.
-MIN_DAYS_TO_DISCOUNT = 10
+# A flood that was seen once may be a habit. Each day without it leaves this much of that belief.
+FLOOD_BELIEF_PER_DAY = 0.5
 
 
 def hourly_counts(feed: DataFrame) -> DataFrame:
@@ -37,14 +37,13 @@ def expected_counts(history: DataFrame, days: int) -> DataFrame:
 
     A table's own mean for an hour is noisy when its traffic is thin. So it is drawn towards the table's
     level times the rhythm of all tables, the more the fewer envelopes back it (a gamma-Poisson model).
-    A flood on a single day, such as a resend, is first cut down to what wouldn't have raised an alert.
+    What the busiest day had beyond an alert over the next, as in a resend, counts less with every other day.
     """
     by_size = Window.partitionBy("source_table", "hour").orderBy(F.desc("envelopes"))
-    usual = F.col("envelopes").cast("double")
-    if days >= MIN_DAYS_TO_DISCOUNT:
-        runner_up = F.lead("envelopes", default=0).over(by_size)
-        ceiling = F.ceil(runner_up + ALERT_DEVIATIONS * F.sqrt(runner_up + 1))
-        usual = F.least(usual, F.when(F.row_number().over(by_size) == 1, ceiling))
+    runner_up = F.lead("envelopes", default=0).over(by_size)
+    excess = F.col("envelopes") - F.ceil(runner_up + ALERT_DEVIATIONS * F.sqrt(runner_up + 1))
+    flood = F.when((F.row_number().over(by_size) == 1) & (excess > 0), excess).otherwise(0)
+    usual = F.col("envelopes") - flood * (1 - FLOOD_BELIEF_PER_DAY ** (days - 1))
     seen = history.withColumn("usual", usual).groupBy("source_table", "hour").agg(F.sum("usual").alias("seen"))
 
     per_hour = dict(collect_bounded(seen.groupBy("hour").sum("seen"), "hours", HOURS_PER_DAY))
@@ -85,21 +84,31 @@ def feed_volume_forecast(spark: SparkSession, data: Locations) -> DataFrame:
 
 
 def silences(feed: DataFrame, longer_than: timedelta) -> DataFrame:
-    """The pauses between successive arrivals in a shard that last longer than `longer_than`.
+    """The stretches of the feed's span of time, longer than `longer_than`, in which a shard has no arrival.
 
     Such a pause can't lie within a time slot of that length. So each slot is reduced to its first and
     last arrival before the shuffle, and the window sees one row per slot, however busy the shard is.
     """
     limit = longer_than // timedelta(microseconds=1)
     slots = feed.groupBy("shard", F.floor(F.unix_micros("arrived_at") / limit).alias("slot")).agg(
-        F.min("arrived_at").alias("silent_until"), F.max("arrived_at").alias("last_arrival")
+        F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
     )
-    silent_from = F.lag("last_arrival").over(Window.partitionBy("shard").orderBy("slot")).alias("silent_from")
+    slots = materialize(slots)
+    span = slots.selectExpr("unix_micros(min(first))", "unix_micros(max(last))").first()
+    began, reached = (F.timestamp_micros(F.lit(moment).cast("bigint")) for moment in span)
+
+    previous = F.coalesce(F.lag("last").over(Window.partitionBy("shard").orderBy("slot")), began)
+    ended = slots.select("shard", previous, "first", F.lit(False))
+    ongoing = slots.groupBy("shard").agg(F.max("last"), reached, F.lit(True))
     pause = micros_between(F.col("silent_from"), F.col("silent_until"))
-    pauses = slots.select("shard", silent_from, "silent_until").where(pause > limit)
+    pauses = ended.union(ongoing).toDF("shard", "silent_from", "silent_until", "ongoing").where(pause > limit)
     return pauses.withColumn("seconds", F.floor(pause / 1_000_000))
 
 
 def feed_silences(spark: SparkSession, data: Locations, minutes: float = 30) -> DataFrame:
-    """Find outages: the stretches of more than `minutes` in which a shard got no record. No body is read."""
+    """Find outages: the stretches of more than `minutes` in which a shard got no record. No body is read.
+
+    A shard that started late was silent from the feed's first arrival on. One that hasn't come back is
+    silent until the feed's last, and marked as `ongoing`.
+    """
     return silences(Inputs(spark, data).read("change_feed"), timedelta(minutes=minutes))

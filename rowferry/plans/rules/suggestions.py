@@ -13,16 +13,15 @@ from rowferry.sources.schemas import POSITION
 from rowferry.workspace import materialize
 
 # A table's mix of changes is described by these shares of its inserts, updates and deletes.
-MIX = ("insert", "update")
+KINDS = ("insert", "update", "delete")
+MIX = KINDS[:2]
 # The 99% point of the chi-squared distribution with one degree of freedom per share.
 MAX_DISTANCE = 9.21
 # No share is taken to vary less than this between dimensions, however alike the configured ones are.
 MIN_SPREAD = 0.05
-# Tables with fewer changes are neither learnt from nor judged.
-MIN_CHANGES = 10
 # A key is filled in at least this share of the payloads, and changed by at most that share.
 KEY_MIN_FILLED, KEY_MAX_CHANGED = 0.9, 0.05
-# Names in fewer of the payloads than this are taken for typos.
+# Names in fewer of the payloads than this may be typos or new, and are listed apart from the proposed ones.
 COLUMN_MIN_SEEN = 0.05
 
 
@@ -34,7 +33,7 @@ def column_profiles(feed: DataFrame) -> DataFrame:
     envelopes = parse_bodies(feed, with_old=True).where("is_envelope")
     digests = "transform_values(data, (name, value) -> if(value != '', xxhash64(value), NULL)) AS digests"
     digested = envelopes.selectExpr(*POSITION, "source_table", "change_type", "map_keys(old) AS changed_names", digests)
-    entries = drop_redeliveries(digested).selectExpr("*", "posexplode(digests) AS (place, col, digest)")
+    entries = drop_redeliveries(digested).selectExpr("*", "posexplode_outer(digests) AS (place, col, digest)")
     return entries.groupBy("source_table", "col").agg(
         F.expr("count(*) AS seen"),
         F.expr("count(digest) AS filled"),
@@ -42,12 +41,12 @@ def column_profiles(feed: DataFrame) -> DataFrame:
         F.expr("approx_count_distinct(digest) AS distinct_values"),
         F.expr("avg(place) AS place"),
         F.expr("count_if(place = 0) AS payloads"),
-        *(F.expr(f"count_if(place = 0 AND change_type = '{kind}') AS {kind}s") for kind in (*MIX, "delete")),
+        *(F.expr(f"count_if(nvl(place, 0) = 0 AND change_type = '{kind}') AS {kind}s") for kind in KINDS),
     )
 
 
 def table_profiles(columns: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per source table: its mix of changes, its likeliest key and its usual columns.
+    """Per source table: its mix of changes, its likeliest key, its usual columns and all others.
 
     Of the columns that are nearly always filled and hardly ever changed, the key is one that rules
     already use as a key, or else the one with the most values.
@@ -65,6 +64,7 @@ def table_profiles(columns: DataFrame, rules: DataFrame) -> DataFrame:
         *(F.expr(f"try_divide(sum({kind}s), sum(inserts + updates + deletes)) AS {kind}_share") for kind in MIX),
         F.expr(f"max_by(col, {key_rank}) FILTER (WHERE {may_be_key}) AS sink_pk"),
         F.expr(f"array_join({usual_columns}, ',') AS sink_columns"),
+        F.expr(f"to_json(array_sort(collect_list(if({is_usual}, NULL, col)))) AS rare_columns"),
     )
     configured = usable(rules).selectExpr("source_table", "true AS is_configured")
     return lookup(tables, configured, ["source_table"], ["source_table"])
@@ -72,11 +72,15 @@ def table_profiles(columns: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _distance_from(dimensions: DataFrame) -> Column:
     """The squared distance of a table's mix from that of `dimensions`, in units of spread and sampling error."""
-    moments = dimensions.selectExpr(*(f"struct(avg({kind}_share), var_pop({kind}_share))" for kind in MIX)).first()
-    if moments[0][0] is None:
+    # A table's shares vary by the spread and by at most this sampling error, so small tables weigh less.
+    weighted = dimensions.where("changes > 0").selectExpr("*", f"1 / ({MIN_SPREAD**2}D + 0.25D / changes) AS weight")
+    sums = (f"struct(sum(weight * {kind}_share), sum(weight * pow({kind}_share, 2)))" for kind in MIX)
+    weight, *moments = weighted.selectExpr("sum(weight)", *sums).first()
+    if weight is None:
         return F.lit(None).cast("double")
     distance = F.lit(0.0)
-    for kind, (mean, variance) in zip(MIX, moments):
+    for kind, (shares, squares) in zip(MIX, moments):
+        mean, variance = shares / weight, squares / weight - (shares / weight) ** 2
         noise = F.try_divide(F.lit(mean * (1 - mean)), "changes")
         distance += (F.col(f"{kind}_share") - mean) ** 2 / (max(variance, MIN_SPREAD**2) + noise)
     return distance
@@ -86,15 +90,17 @@ def suggest_rules(feed: DataFrame, rules: DataFrame) -> DataFrame:
     """A `verdict` for each source table without a usable rule, and a rule for those that look like dimensions.
 
     Dimensions are mostly updated, whereas facts are mostly inserted. What that means in numbers is
-    learnt from the configured tables, so only examples of one class are needed.
+    learnt from the configured tables, so only examples of one class are needed. Every table with a
+    change is judged, and the fewer it has, the further it must stray to count as a fact. Names that a
+    proposal leaves out are given as `rare_columns`, a JSON array.
     """
     tables = materialize(table_profiles(column_profiles(feed), rules))
-    distance = _distance_from(tables.where(f"is_configured AND changes >= {MIN_CHANGES}"))
+    distance = _distance_from(tables.where("is_configured"))
     source = F.col("source_table")
     spellings = Window.partitionBy(loose_name(source)).orderBy(F.desc("is_configured"), F.desc("changes"), source)
     verdict = (
         F.when(F.row_number().over(spellings) > 1, "misspelt")
-        .when(F.col("changes") < MIN_CHANGES, "too_few_changes")
+        .when(F.col("changes") == 0, "no_changes")
         .when(distance.isNull(), "no_examples")
         .when(distance > MAX_DISTANCE, "fact")
         .when(F.col("sink_pk").isNull(), "no_key")
@@ -103,8 +109,7 @@ def suggest_rules(feed: DataFrame, rules: DataFrame) -> DataFrame:
     judged = tables.withColumn("verdict", verdict).where("is_configured IS NULL")
     proposal = {
         "sink_table": F.concat(F.lit("dim_"), F.regexp_replace(source, "[^A-Za-z0-9_]", "_")),
-        "sink_pk": F.col("sink_pk"),
-        "sink_columns": F.col("sink_columns"),
+        **{name: F.col(name) for name in ("sink_pk", "sink_columns", "rare_columns")},
     }
     return judged.select(
         source,

@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import pairwise
 from math import sqrt
 
 import numpy as np
@@ -14,7 +15,7 @@ from rowferry.plans.monitoring.traffic import (
     feed_delay_quantiles,
     key_cardinality,
 )
-from rowferry.plans.monitoring.volume import feed_volume_forecast, last_day_alerts
+from rowferry.plans.monitoring.volume import expected_counts, feed_volume_forecast, last_day_alerts
 from rowferry.plans.rules.suggestions import rule_suggest, suggest_rules
 from rowferry.sources.inputs import Inputs
 from rowferry.specs import sql_spec
@@ -95,6 +96,17 @@ def test_a_stall_and_a_flood_are_flagged_but_not_the_echo_of_an_earlier_flood(sp
     assert alerts == [(at(11 * DAY + 10 * HOUR),), (at(11 * DAY + 20 * HOUR),)]
 
 
+def test_a_single_flood_fades_from_the_forecast_without_a_jump(spark):
+    def surplus(days):
+        counts = [("t", day, hour, 30 if day else 3000) for day in range(days) for hour in range(24)]
+        history = frame(spark, "source_table STRING, day INT, hour INT, envelopes BIGINT", counts)
+        return expected_counts(history, days).first().expected - 30
+
+    surpluses = [surplus(days) for days in range(1, 13)]
+    assert surpluses[0] == pytest.approx(2970)
+    assert all(0.25 < later / earlier < 1 for earlier, later in pairwise(surpluses))
+
+
 def test_rules_that_are_held_out_are_suggested_again_and_facts_are_not(spark, larger_sample_dir):
     inputs = Inputs(spark, larger_sample_dir)
     rules = snapshot_rules(inputs.read("route_rules")).where("source_table NOT IN ('brand', 'coupon', 'code_list')")
@@ -105,14 +117,19 @@ def test_rules_that_are_held_out_are_suggested_again_and_facts_are_not(spark, la
     assert {suggested[table].verdict for table in ("order_line", "order_head", "payment", "review")} == {"fact"}
 
 
-def test_tables_that_cannot_be_judged_get_no_rule(spark, folder):
+def test_every_table_gets_a_verdict_and_every_column_is_accounted_for(spark, folder):
     payloads = {"sku": {"id": 1}, "SKU ": {"id": 1}, "a b": {"id": 1, "x,y": 1}, "keyless": {"id": None}}
-    bodies = [envelope(table, data) for table, data in payloads.items()] * 20 + [envelope("rare", {"id": 1}), "", None]
+    bodies = [envelope(table, data) for table, data in payloads.items()] * 30
+    bodies += ["", None, envelope("idle", {}, "bootstrap-start")]
+    bodies += [envelope("a b", {"id": 1, "new": 1}), envelope("rare", {"id": 1}), envelope("log", {"id": 1}, "insert")]
     folder.add("change_feed", [record(offset, body) for offset, body in enumerate(bodies)])
     folder.add("route_rules", numbered(rule("sku", "dim_sku", "id")))
-    assert rows_of(rule_suggest(spark, folder.path), "source_table", "verdict", "sink_table", "sink_columns") == [
-        ("SKU ", "misspelt", None, None),
-        ("a b", "dimension", "dim_a_b", "id"),
-        ("keyless", "no_key", None, None),
-        ("rare", "too_few_changes", None, None),
+    columns = ("source_table", "verdict", "sink_table", "sink_columns", "rare_columns")
+    assert rows_of(rule_suggest(spark, folder.path), *columns) == [
+        ("SKU ", "misspelt", None, None, None),
+        ("a b", "dimension", "dim_a_b", "id", '["new","x,y"]'),
+        ("idle", "no_changes", None, None, None),
+        ("keyless", "no_key", None, None, None),
+        ("log", "fact", None, None, None),
+        ("rare", "dimension", "dim_rare", "id", "[]"),
     ]
