@@ -4,36 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowferry.functions.times import event_time
-from rowferry.operators.envelopes import change_table, mentioning, parse_bodies
+from rowferry.operators.envelopes import HEADER_FIELDS, change_table, mentioning, parse_bodies
 from rowferry.operators.records import drop_redeliveries
 from rowferry.sinks.snapshots import publish
 from rowferry.sources.inputs import Inputs, Locations
-from rowferry.sources.schemas import POSITION
+from rowferry.sources.schemas import ARRIVAL, POSITION
 from rowferry.workspace import new_folder
 
 CHANGE_VIEW = "topic_db"
 STREAMING_CHANGE_VIEW = "topic_db_stream"
 
 
-def register_change_views(inputs: Inputs, redelivery_horizon: str = "1 day") -> None:
-    """Declare the feed's `change_table`, with each record once, as a batch view and as a streaming view.
-
-    The stream remembers a position for `redelivery_horizon` of processing time. That bounds its state
-    without ever dropping a record for being late.
-    """
-    table = drop_redeliveries(change_table(inputs.read("change_feed")))
+def register_change_views(inputs: Inputs, redelivery_horizon: str | None = None) -> None:
+    """Declare the feed's `change_table`, with each record once, as a batch view and as a streaming view."""
+    # Deliveries of a record agree in all of these. Naming them lets filters on them pass below the deduplication.
+    identity = (*HEADER_FIELDS, *ARRIVAL)
+    table = drop_redeliveries(change_table(inputs.read("change_feed")), identity)
     table.withColumn("proc_time", F.current_timestamp()).createOrReplaceTempView(CHANGE_VIEW)
-    stream = change_table(inputs.stream("change_feed")).withWatermark("proc_time", redelivery_horizon)
-    stream.dropDuplicatesWithinWatermark(list(POSITION)).createOrReplaceTempView(STREAMING_CHANGE_VIEW)
+    stream = change_table(inputs.stream("change_feed"))
+    if redelivery_horizon:
+        stream = stream.withWatermark("proc_time", redelivery_horizon).dropDuplicatesWithinWatermark(list(POSITION))
+    else:
+        stream = drop_redeliveries(stream)
+    stream.createOrReplaceTempView(STREAMING_CHANGE_VIEW)
 
 
-def change_table_view(spark: SparkSession, data: Locations) -> DataFrame:
+def change_table_view(spark: SparkSession, data: Locations, redelivery_horizon: str | None = None) -> DataFrame:
     """Declare the feed as the typed SQL views ``topic_db`` and ``topic_db_stream``.
 
     They have the text columns `database`, `table`, `type` and `ts`, the text maps `data` and `old`, and
     a processing time. Returns every row of the first, with the sizes of its maps and the payload's id.
+
+    A query of the stream remembers every position. To bound that state, give a `redelivery_horizon` of
+    processing time, such as ``1 day``. A record that comes again after it is then shown twice.
     """
-    register_change_views(Inputs(spark, data))
+    register_change_views(Inputs(spark, data), redelivery_horizon)
     return spark.sql(f"""
         SELECT shard, log_offset, `database` AS source_db, `table` AS source_table, `type` AS change_type, ts,
                nvl2(data, size(data), NULL) AS data_size, nvl2(old, size(old), NULL) AS old_size,

@@ -56,6 +56,14 @@ def test_the_topic_is_chosen_in_the_scan(spark, sample_dir):
     assert "EqualTo(topic,cart_state)" in plan_of(topics.changelog_typed_table(spark, sample_dir))
 
 
+def test_filters_on_the_change_table_pass_below_its_deduplication(spark, sample_dir):
+    changes.change_table_view(spark, sample_dir)
+    query = "SELECT data FROM topic_db WHERE `table` = 'sku' AND arrived_at >= TIMESTAMP '2024-03-09'"
+    plan = plan_of(spark.sql(query))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(arrived_at", plan)
+    assert plan.rindex("= sku") < plan.index("partial_first")
+
+
 def test_routing_needs_no_shuffle_and_an_upsert_one_that_follows_a_partial_aggregation(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     routed = writes(inputs.read("change_feed"), materialize(snapshot_rules(inputs.read("route_rules"))))
