@@ -18,6 +18,7 @@ from rowferry.streaming import (
     publishing,
     recovery,
     rule_state,
+    takeover,
 )
 
 STREAMING_JOBS = (
@@ -25,6 +26,7 @@ STREAMING_JOBS = (
     dimension_sync.dim_sync_evolving_schema,
     dimension_sync.upsert_event_time_stream,
     live.dim_sync_live,
+    takeover.dim_takeover_stream,
     recovery.recovery_drill,
     rule_state.rule_sync_stream,
     consumers.route_stream,
@@ -107,6 +109,7 @@ MAINTENANCE_JOBS = (
     maintenance.store_restore,
     maintenance.store_export,
     maintenance.store_unused_folders,
+    rule_state.late_rule_changes,
 )
 
 JOBS = {job.__name__: job for job in (*STREAMING_JOBS, *BATCH_JOBS, *MAINTENANCE_JOBS)}

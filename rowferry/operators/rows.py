@@ -49,6 +49,20 @@ def current_rows(
     return per_key(column_changes(stored, feed, rules, sinks, columns), ROW, *values)
 
 
+def final_images(routed_writes: DataFrame, layouts: DataFrame, width: int) -> DataFrame:
+    """Every row after all writes, as the map `image` of the `columns` that `layouts` give its sink, at most `width`.
+
+    The writes are shuffled once. All sinks share one aggregation, with the n-th column of each in the n-th slot.
+    """
+    sent = "transform(columns, name -> if(map_contains_key(payload, name), struct(payload[name] AS val), NULL))"
+    laid_out = lookup(routed_writes, layouts, ["sink_table"], POSITION, "inner")
+    slots = laid_out.selectExpr(*ROW, f"struct({', '.join(ARRIVAL)}) AS arrival", f"{sent} AS sent")
+    last = (f"max_by(nullif(get(sent, {i}).val, ''), nvl2(get(sent, {i}), arrival, NULL))" for i in range(width))
+    rows = per_key(slots, ROW, F.expr(f"array({', '.join(last)}) AS last"))
+    image = "map_from_arrays(columns, slice(last, 1, size(columns))) AS image"
+    return lookup(rows, layouts, ["sink_table"], ["pk"], "inner").selectExpr(*ROW, image)
+
+
 def lookup_as_of(facts: DataFrame, key: str, changes: DataFrame, sink: str, columns: Mapping[str, str]) -> DataFrame:
     """Each fact once, with the `columns` that the row `key` of `sink` had just before the fact arrived.
 

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from rowferry.operators.catalog import sink_layouts
 from rowferry.operators.cells import filled
 from rowferry.operators.envelopes import parse_bodies, to_envelopes
-from rowferry.operators.latest import latest, per_key
+from rowferry.operators.latest import per_key
 from rowferry.operators.routing import to_cells, triage, writes
+from rowferry.operators.rows import final_images
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.commits import new_load_id
 from rowferry.sinks.quarantine import Quarantine
 from rowferry.sinks.snapshots import SinkTables, publish
 from rowferry.sizes import collect_bounded
 from rowferry.sources.inputs import Inputs, Locations
-from rowferry.sources.schemas import ARRIVAL, CELL, POSITION, ROW, RULE_FIELDS
+from rowferry.sources.schemas import ARRIVAL, POSITION, ROW, RULE_FIELDS
 from rowferry.workspace import materialize, new_folder, run_concurrently
 
 
@@ -41,16 +42,18 @@ def rebuild(
     spark = feed.sparkSession
     tables, quarantine = SinkTables(spark, f"{output}/tables"), Quarantine(spark, f"{output}/quarantine")
 
-    def write_tables(chosen: DataFrame) -> None:
+    def write_tables(chosen: DataFrame, _: int | None) -> None:
         if databases is not None:
             chosen = chosen.where(F.col("source_db").isin(list(databases)))
         if types is not None:
             chosen = chosen.where(F.col("change_type").isin(list(types)))
-        tables.replace(latest(to_cells(chosen, *ARRIVAL), CELL, ARRIVAL), _columns_by_sink(rules))
+        columns, layouts = _columns_by_sink(rules), sink_layouts(rules).select("sink_table", "columns")
+        tables.replace_rows(final_images(chosen, layouts, max(map(len, columns.values()), default=1)), columns)
 
     unusable = rules.where("flaw IS NOT NULL").select("rule_no", *RULE_FIELDS, "flaw")
     report_rules = partial(publish, unusable, f"{output}/unusable_rules")
-    load_feed = partial(quarantine.sift, triage(parse_bodies(feed), rules), write_tables)
+    triaged = triage(parse_bodies(feed), rules).where("sink_table IS NOT NULL OR NOT is_envelope")
+    load_feed = partial(quarantine.sift, triaged, write_tables)
     run_concurrently(spark, [report_rules, load_feed])
     return tables
 

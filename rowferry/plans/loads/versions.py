@@ -1,6 +1,6 @@
 """Going back in time: daily versions of the store, and tables as of any moment."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from rowferry.operators.routing import writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.snapshots import SinkTables
 from rowferry.sinks.store import DimensionStore
+from rowferry.sizes import collect_bounded
 from rowferry.sources.inputs import Inputs, Locations
-from rowferry.sources.schemas import CELL, ROW
+from rowferry.sources.schemas import CELL, POSITION, ROW
 from rowferry.workspace import materialize, new_folder
 
 DEFAULT_MOMENT = datetime(2024, 3, 11, tzinfo=UTC)
@@ -25,18 +26,37 @@ def daily_versions(store: DimensionStore) -> dict[str, int]:
     return {commit.notes["day"]: commit.version for commit in store.versions.log.lineage() if "day" in commit.notes}
 
 
+def _day_checksums(feed: DataFrame) -> dict[str, int]:
+    """For each UTC day, a sum over the positions of its rows. No body is read."""
+    checksums = feed.groupBy(utc_day(F.col("arrived_at")).cast("string")).agg(F.sum(F.hash(*POSITION)))
+    return dict(collect_bounded(checksums, "days"))
+
+
 def load_days(feed: DataFrame, rules: DataFrame, store: DimensionStore) -> None:
-    """Commit one version per UTC day with writes, going on after the last day committed.
+    """Commit one version per UTC day with writes, going on from the first day whose rows aren't all loaded.
 
-    All days are reduced and written by one job, and then committed in order. A committed day is
-    final, so `feed` should hold whole days only.
+    Each version notes checksums of the days that it added. If a loaded day has gained rows since, its
+    version and the later ones are made anew, and keep what they held. All days are reduced and
+    written by one job, and then committed in order.
     """
-    head = store.versions.log.head()
-    if head and "day" in head.notes:
-        next_midnight = datetime.fromisoformat(head.notes["day"]).replace(tzinfo=UTC) + timedelta(days=1)
-        feed = feed.where(F.col("arrived_at") >= next_midnight)
-    cells = stamp_writes(writes(feed, rules)).withColumn("day", utc_day(F.col("arrived_at")))
-    store.versions.merge_in_steps(winning_cells(cells, per=["day"]), "day")
+    versions = [commit for commit in store.versions.log.lineage() if commit.added and "day" in commit.notes]
+    loaded = {day: checksum for commit in reversed(versions) for day, checksum in commit.notes["checksums"].items()}
+    checksums = _day_checksums(feed)
+    first_day = min((day for day in checksums if checksums[day] != loaded.get(day)), default=None)
+    if first_day is None:
+        return
+    pending = {day: checksum for day, checksum in checksums.items() if day >= first_day}
+
+    def notes_for(day: str) -> dict:
+        return {"day": day, "checksums": {other: pending.pop(other) for other in sorted(pending) if other <= day}}
+
+    since_first_day = F.col("arrived_at") >= datetime.fromisoformat(first_day).replace(tzinfo=UTC)
+    cells = stamp_writes(writes(feed.where(since_first_day), rules))
+    outdated = [commit for commit in versions if commit.notes["day"] >= first_day]
+    if outdated:
+        cells = cells.unionByName(store.versions.history().where(since_first_day))
+    daily = winning_cells(cells.withColumn("day", utc_day(F.col("arrived_at"))), per=["day"])
+    store.versions.merge_in_steps(daily, "day", notes_for, after=outdated[-1].parent if outdated else None)
 
 
 def version_counts(store: DimensionStore) -> DataFrame:
@@ -79,7 +99,8 @@ def version_counts(store: DimensionStore) -> DataFrame:
 def store_daily_versions(spark: SparkSession, data: Locations, output: str | None = None) -> DataFrame:
     """Load the feed day by day into a versioned copy of the existing tables, whose earlier versions stay readable.
 
-    A restarted load goes on after the last committed day. Returns the counts of every version and sink.
+    A restarted load goes on after the last committed day, or from an earlier one that has gained records.
+    Returns the counts of every version and sink.
     """
     inputs = Inputs(spark, data)
     store = DimensionStore(spark, output or new_folder(spark, "store_daily_versions"))

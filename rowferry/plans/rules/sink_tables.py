@@ -8,7 +8,7 @@ from rowferry.operators.catalog import existing_definitions, new_tables, sink_la
 from rowferry.operators.records import once_per_record
 from rowferry.operators.routing import route
 from rowferry.operators.rules import check_rules, rule_versions, snapshot_rules, usable
-from rowferry.sinks.metastore import Namespace
+from rowferry.sinks.parquet_namespace import ParquetNamespace
 from rowferry.sinks.snapshots import publish
 from rowferry.sinks.store import DimensionStore
 from rowferry.sources.inputs import Inputs, Locations
@@ -31,11 +31,12 @@ def sink_provision(
     """Create the table of every usable rule that lacks one, and return the columns of all tables.
 
     The tables are defined in the store at `output`, and created, empty, in `namespace` of the session's
-    catalog. None is ever altered or dropped. Unusable rules are listed in ``refused_rules``.
+    catalog, where `dim_sync_stream` with the same options fills them. None is ever altered or dropped.
+    Unusable rules are listed in ``refused_rules``.
     """
     inputs = Inputs(spark, data)
     output = output or new_folder(spark, "sink_provision")
-    target = Namespace(namespace, f"{output}/tables")
+    target = ParquetNamespace(namespace, f"{output}/tables")
     versions = materialize(rule_versions(inputs.read("rule_changes")))
     publish(versions.where("flaw IS NOT NULL").select("seq", *RULE_FIELDS, "flaw"), f"{output}/refused_rules")
 

@@ -22,8 +22,8 @@ class Commit:
     """One version of a table.
 
     `parent` is the version that it builds on, and `added` the loads that it brought. `token`
-    identifies the micro-batch that it came from. `loads`, where given, lists all loads of the version,
-    each with the number of times that its rows have been compacted.
+    identifies the micro-batch that it came from. `loads`, for a table of several, lists all loads of the
+    version, each with the number of times that its rows have been compacted.
     """
 
     version: int

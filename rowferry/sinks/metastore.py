@@ -14,6 +14,11 @@ from rowferry.sources.schemas import ROW
 from rowferry.workspace import materialize
 
 
+def sent_rows(cells: DataFrame) -> DataFrame:
+    """One row per dimension row, with its cells, null ones too, as the map `sent`."""
+    return cells.groupBy(*ROW).agg(F.expr("map_from_entries(collect_list((col, val))) AS sent"))
+
+
 def merged_values(table: TableDefinition) -> dict[str, str]:
     """SQL for each column of a `stored` row after an upsert: what the map `change.sent` holds, or else as it was."""
     return {
@@ -40,7 +45,8 @@ def merge_statement(table: TableDefinition, target: str, changes: str) -> str:
 class Namespace:
     """All-text tables in a catalog namespace. If that has to be created, they keep their files under `location`.
 
-    `upsert` needs a `table_format` with row-level operations, such as Delta Lake or Iceberg.
+    `upsert` needs a `table_format` with row-level operations, such as Delta Lake or Iceberg. Without
+    one, use a `ParquetNamespace`.
     """
 
     name: str
@@ -54,6 +60,15 @@ class Namespace:
         labelled = table_labels(collect_definitions(catalog))
         return {f"{sql_name(self.name)}.{sql_name(label)}": table for label, table in labelled.items()}
 
+    def _labels(self, table: TableDefinition) -> list[str]:
+        return [sql_name(label) for label in column_labels(table.columns).values()]
+
+    def _layout(self) -> str:
+        return ""
+
+    def _properties(self, table: TableDefinition) -> dict[str, str]:
+        return {"key_column": table.key_column, "sink_extend": table.storage_options}
+
     def create_missing(self, catalog: DataFrame) -> None:
         """Create an empty table for each sink in `catalog` that doesn't have one.
 
@@ -63,17 +78,17 @@ class Namespace:
         spark = catalog.sparkSession
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_name(self.name)} LOCATION {sql_text(self.location)}")
         for target, table in self._tables(catalog).items():
-            columns = ", ".join(f"{sql_name(label)} STRING" for label in column_labels(table.columns).values())
-            key, options = sql_text(table.key_column), sql_text(table.storage_options)
+            columns = ", ".join(f"{label} STRING" for label in self._labels(table))
+            properties = ", ".join(f"{name} = {sql_text(value)}" for name, value in self._properties(table).items())
             spark.sql(f"""
-                CREATE TABLE IF NOT EXISTS {target} ({columns}) USING {self.table_format}
-                TBLPROPERTIES (key_column = {key}, sink_extend = {options})
+                CREATE TABLE IF NOT EXISTS {target} ({columns}) USING {self.table_format} {self._layout()}
+                TBLPROPERTIES ({properties})
             """)
 
     def upsert(self, cells: DataFrame, catalog: DataFrame) -> None:
         """Merge `cells`, at most one per column and row, into their tables. Other columns keep their values."""
         spark, view = cells.sparkSession, f"changes_{uuid.uuid4().hex}"
-        changes = materialize(cells.groupBy(*ROW).agg(F.expr("map_from_entries(collect_list((col, val))) AS sent")))
+        changes = materialize(sent_rows(cells))
         touched = {row.sink_table for row in collect_bounded(changes.select("sink_table").distinct(), "sinks")}
         changes.createTempView(view)
         try:

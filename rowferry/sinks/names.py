@@ -6,6 +6,8 @@ from rowferry.operators.catalog import TableDefinition
 
 # The column that holds a row's key. The sources of one sink needn't agree on a key column of their own.
 ROW_KEY = "_pk"
+# The column by which a catalog table is partitioned.
+BUCKET = "_bucket"
 
 
 def sql_name(identifier: str) -> str:
@@ -38,5 +40,5 @@ def table_labels(tables: Sequence[TableDefinition]) -> dict[str, TableDefinition
 
 
 def column_labels(names: Sequence[str]) -> dict[str, str]:
-    """What each of a sink's columns is called in a table that also has `ROW_KEY`."""
-    return dict(zip(names, _distinct_labels([ROW_KEY, *names])[1:], strict=True))
+    """What each of a sink's columns is called in a table that also has `ROW_KEY` or `BUCKET`."""
+    return dict(zip(names, _distinct_labels([ROW_KEY, BUCKET, *names])[2:], strict=True))

@@ -6,6 +6,7 @@ from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.sinks.tables import RecordTable
 from rowferry.sizes import collect_bounded
@@ -23,19 +24,24 @@ class Quarantine(RecordTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{RECORD_SCHEMA}, reason STRING, body STRING", folder_by="reason", gather=True)
 
-    def sift(self, triaged: DataFrame, on_writes: Callable[[DataFrame], Result], token: str | None = None) -> Result:
+    def sift(
+        self, triaged: DataFrame, on_writes: Callable[[DataFrame, int | None], Result], token: str | None = None
+    ) -> Result:
         """Keep the `triaged` records that have a reason, and return what `on_writes` makes of the writes.
 
-        The outcomes are cached and counted first, so the feed is parsed once for both.
+        That also gets the last arrival of all records, in microseconds. The outcomes are cached and
+        counted first, so the feed is parsed once for both.
         """
-        outcomes = triaged.where("sink_table IS NOT NULL OR NOT is_envelope").selectExpr(
+        outcomes = triaged.selectExpr(
             *ARRIVAL, *ROW, "source_db", "change_type", "ts", "payload", "reason", "nvl2(reason, body, NULL) AS body"
         )
+        tallies = F.expr("count(coalesce(reason, sink_table))"), F.expr("unix_micros(max(arrived_at))")
         with cached(outcomes):
-            rejects = dict(collect_bounded(outcomes.groupBy("reason").count(), "reasons"))
-            accepted = rejects.pop(None, 0)
+            counted = collect_bounded(outcomes.groupBy("reason").agg(*tallies), "reasons")
+            rejects = {reason: count for reason, count, _ in counted}
+            accepted, last_arrival = rejects.pop(None, 0), max((last for _, _, last in counted), default=None)
             _log.info("%d rows to write; set aside in %s: %s", accepted, self.path, rejects or "none")
-            actions = [partial(on_writes, outcomes.where("reason IS NULL"))]
+            actions = [partial(on_writes, outcomes.where("reason IS NULL AND sink_table IS NOT NULL"), last_arrival)]
             if rejects:
                 actions.append(partial(self.append, outcomes.where("reason IS NOT NULL"), token))
             return run_concurrently(triaged.sparkSession, actions)[0]

@@ -1,7 +1,6 @@
 """The writable dimension store that batch merges and streaming jobs share."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +28,14 @@ class DimensionStore:
 
     ``cells`` holds the tables as stamped cells, with a folder per sink; ``catalog`` holds their
     definitions, and ``quarantine`` the records that were turned away.
+
+    A writer that sets `by_key` lays the cells out so that `fetch` opens only the folders of the wanted keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.versions = MergeTable(
-            spark, f"{path}/cells", STAMPED_SCHEMA, winning_cells, folder_by="sink_table", gather=True
-        )
+    def __init__(self, spark: SparkSession, path: str, by_key: bool = False):
+        self.spark, self.path = spark, path
+        layout = {"lookup_key": ["pk"] if by_key else [], "folder_by": "sink_table", "gather": True}
+        self.versions = MergeTable(spark, f"{path}/cells", STAMPED_SCHEMA, winning_cells, **layout)
         self.catalog = AppendTable(spark, f"{path}/catalog", CATALOG_SCHEMA)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
@@ -43,14 +43,26 @@ class DimensionStore:
         """Start from a copy of existing tables, given as cells. A store that already has a version is left alone."""
         self.versions.start_from(stamp_stored(stored))
 
-    def upsert(self, writes: DataFrame, token: str | None = None, policy: UpsertPolicy = UpsertPolicy()) -> Commit:
+    def upsert(
+        self, writes: DataFrame, token: str | None = None, policy: UpsertPolicy = UpsertPolicy(), **notes
+    ) -> Commit:
         """Merge `writes` column by column. Merging the same writes again changes nothing."""
-        notes = {"has_deletions": True} if policy.apply_deletes else {}
+        notes |= {"has_deletions": True} if policy.apply_deletes else {}
         return self.versions.merge(stamp_writes(writes, policy), token, **notes)
 
     def apply(self, triaged: DataFrame, token: str | None = None, policy: UpsertPolicy = UpsertPolicy()) -> Commit:
         """Upsert the writes among `triaged` records, and quarantine those that have a `reason`."""
-        return self.quarantine.sift(triaged, partial(self.upsert, token=token, policy=policy), token)
+
+        def upsert(writes: DataFrame, last_arrival: int | None) -> Commit:
+            reached = max({last_arrival, self.last_arrival()} - {None}, default=None)
+            return self.upsert(writes, token, policy, last_arrival=reached)
+
+        return self.quarantine.sift(triaged, upsert, token)
+
+    def last_arrival(self) -> int | None:
+        """The latest `arrived_at` of any record that `apply` has seen, routed or not, in microseconds since 1970."""
+        head = self.versions.log.head()
+        return head.notes.get("last_arrival") if head else None
 
     def cells(self, version: int | None = None, sink: str | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The stamped cells, null ones too, now or as of `version`; optionally of one `sink` or some `keys` only."""

@@ -4,88 +4,132 @@ Plain Parquet has neither ``MERGE INTO`` nor transactions. These classes give th
 of both as they need; all reading, folding and writing is done by ordinary DataFrame operations.
 """
 
-from collections.abc import Callable, Iterable, Sequence
-from itertools import takewhile
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowferry.files import Location
+from rowferry.functions.times import epoch_hour
 from rowferry.operators.joins import keep_matching
-from rowferry.operators.records import arrival_span, drop_redeliveries
+from rowferry.operators.records import Span, arrival_span, drop_redeliveries, hourly_spans
 from rowferry.sinks.commits import Commit, CommitLog, is_replay, new_load_id
-from rowferry.sinks.folders import gather_if_small, in_folder, with_folder
-from rowferry.sizes import is_small
+from rowferry.sinks.folders import folder_name, gather_if_small, in_folder, with_folder
+from rowferry.sizes import UNKNOWN_BYTES, collect_bounded, input_bytes, is_small
 from rowferry.sources.schemas import POSITION
-from rowferry.workspace import cached
+from rowferry.workspace import cached, materialize
 
-# An append-only table lists all its loads in every n-th marker, so that readers needn't go back further.
-LISTING_INTERVAL = 64
-_BEFORE_ANY_ARRIVAL = -(2**63)
+# A table with a lookup key spreads each load over a power of two of folders, one for about so much input.
+BUCKET_BYTES, MIN_BUCKETS, MAX_BUCKETS = 32 << 20, 16, 1 << 16
+# The one folder of a load that hasn't been sorted into hours yet.
+_ANY_HOUR = "any"
 
 Fold = Callable[[DataFrame], DataFrame]
 
 
-def _loads_added(commits: Iterable[Commit]) -> list[str]:
-    return [load for commit in commits for load in commit.added]
-
-
 class _Table:
-    """Writing and scanning loads.
+    """Writing, scanning and compacting loads.
 
     With `folder_by`, each value of that column gets a ``part=`` folder. Set `gather` if these are many.
+    Whenever `fan_in` loads of one generation have piled up they are rewritten as one, so the loads
+    of a version, which its marker lists, grow only with the logarithm of the number of batches.
     """
 
-    _LEVELS: tuple[str, str]
+    _LEVELS: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, folder_by: str | None = None, gather: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        folder_by: str | None = None,
+        gather: bool = False,
+        fan_in: int = 16,
+    ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.folder_by, self.gather = folder_by, gather
+        self.folder_by, self.gather, self.fan_in = folder_by, gather, fan_in
         self.log = CommitLog(spark, path)
         self._fields = StructType.fromDDL(schema)
         self._columns = self._fields.names
-        self._levels = self._LEVELS if folder_by else ("load",)
+        self._levels = [level for level in self._LEVELS if folder_by or level != "part"]
         self._root = Location(spark, path)
 
-    def _pattern(self, load: str) -> str:
-        return f"part=*/load={load}" if self._levels[0] == "part" else f"load={load}"
+    def _pattern(self, load: str, **wanted: Collection) -> str:
+        """Matches the innermost folders of `load`, at some levels only those of the `wanted` values."""
+        choices = {"load": load} | {level: f"{{{','.join(map(str, values))}}}" for level, values in wanted.items()}
+        return "/".join(f"{level}={choices.get(level, '*')}" for level in self._levels)
 
-    def _save(self, rows: DataFrame, load: Column, as_partitioned: bool = False) -> None:
-        labelled = with_folder(rows, self.folder_by) if self.folder_by else rows
-        labelled = labelled.withColumn("load", load).selectExpr(*self._columns, *self._levels)
-        if self.gather and not as_partitioned:
+    def _labelled(self, rows: DataFrame, **labels: Column) -> DataFrame:
+        rows = with_folder(rows, self.folder_by) if self.folder_by else rows
+        return rows.withColumns(labels).selectExpr(*self._columns, *self._levels)
+
+    def _save(self, rows: DataFrame, gather: bool, **labels: Column) -> None:
+        labelled = self._labelled(rows, **labels)
+        if gather:
             labelled = gather_if_small(labelled, self._levels)
         labelled.write.mode("append").partitionBy(*self._levels).parquet(self.path)
 
-    def _write_load(self, rows: DataFrame, as_partitioned: bool = False) -> list[str]:
+    def _unless_empty(self, load: str) -> list[str]:
+        return [load] if self._root.has_match(self._pattern(load)) else []
+
+    def _write_load(self, rows: DataFrame, gather: bool, **labels: Column) -> list[str]:
         """Write `rows` as an uncommitted load, and return its id unless it turned out empty."""
         load = new_load_id()
-        self._save(rows, F.lit(load), as_partitioned)
-        return [load] if self._root.has_match(self._pattern(load)) else []
+        self._save(rows, gather, load=F.lit(load), **labels)
+        return self._unless_empty(load)
 
-    def _scan(self, loads: Sequence[str], only: str | None = None) -> DataFrame:
-        """The rows of `loads`; with `only`, just the folder of that value of `folder_by`."""
-        if not loads:
+    def _write_compacted(self, rows: DataFrame) -> list[str]:
+        return self._write_load(rows, gather=True)
+
+    def _commit(self, head: Commit | None, added: list[str], token: str | None = None, **notes) -> Commit:
+        earlier_loads, earlier_notes = (head.loads, head.notes) if head else ({}, {})
+        loads = self._compacted(earlier_loads | dict.fromkeys(added, 0))
+        return self.log.publish_after(head, added, token=token, loads=loads, notes=earlier_notes | notes)
+
+    def _compacted(self, loads: dict[str, int], generation: int = 0) -> dict[str, int]:
+        peers = [load for load in loads if loads[load] == generation]
+        if len(peers) < self.fan_in:
+            return loads
+        merged = self._write_compacted(self._scan(peers))
+        others = {load: loads[load] for load in loads if load not in peers}
+        return self._compacted(others | dict.fromkeys(merged, generation + 1), generation + 1)
+
+    def _read_folders(self, folders: Sequence[str], only: str | None = None) -> DataFrame:
+        if not folders:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._fields)
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        if len(loads) == 1:
-            # Given a single pattern, Spark first takes it for a folder and logs a stack trace.
-            paths = self._root.paths(self._pattern(loads[0]))
-            if not paths:
-                raise FileNotFoundError(f"{self.path} no longer holds the load {loads[0]}")
-        else:
-            paths = [f"{self.path}/{self._pattern(load)}" for load in loads]
         reader = self.spark.read.schema(", ".join([self.schema, *(f"{level} STRING" for level in self._levels)]))
-        rows = reader.option("basePath", self.path).parquet(*paths)
+        rows = reader.option("basePath", self.path).parquet(*folders)
         if only is not None:
             rows = rows.where(in_folder(self.folder_by, only))
         return rows.drop(*self._levels)
 
+    def _load_pattern(self, load: str) -> str:
+        return f"part=*/load={load}" if self._levels[0] == "part" else f"load={load}"
+
+    def _scan(self, loads: Collection[str], only: str | None = None) -> DataFrame:
+        """The rows of `loads`; with `only`, just the folder of that value of `folder_by`."""
+        patterns = [self._load_pattern(load) for load in loads]
+        if len(patterns) != 1:
+            return self._read_folders([f"{self.path}/{pattern}" for pattern in patterns], only)
+        # Given a single pattern, Spark first takes it for a folder and logs a stack trace.
+        if not (folders := self._root.paths(patterns[0])):
+            raise FileNotFoundError(f"{self.path} no longer holds {patterns[0]}")
+        return self._read_folders(folders, only)
+
     def added_by(self, commit: Commit) -> DataFrame:
         """The rows that one commit brought."""
         return self._scan(commit.added)
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The load folders that none of the last `keep_versions` versions needs. A write under way is among them."""
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
+        needed = {load for commit in self.log.latest(keep_versions) for load in (*commit.loads, *commit.added)}
+        folders = self._root.paths(self._load_pattern("*"))
+        return sorted(folder for folder in folders if folder.rpartition("load=")[2] not in needed)
+
 
 class AppendTable(_Table):
     """A table that only grows, laid out as one folder per value of `folder_by`."""
@@ -98,96 +142,115 @@ class AppendTable(_Table):
         if is_replay(head, token):
             return head
         added, notes = self._write_new(rows, head)
-        is_listing = head is not None and (head.version + 1) % LISTING_INTERVAL == 0
-        loads = dict.fromkeys(self._loads() + added, 0) if is_listing else None
-        return self.log.publish_after(head, added, token=token, loads=loads, notes=notes)
+        return self._commit(head, added, token, **notes)
 
     def _write_new(self, rows: DataFrame, head: Commit | None) -> tuple[list[str], dict]:
         """Write what `rows` add to the version `head`, and return those loads with the notes for their marker."""
-        return self._write_load(rows), {}
-
-    def _loads(self) -> list[str]:
-        recent: list[str] = []
-        for commit in self.log.lineage():
-            if commit.loads is not None:
-                return [*commit.loads, *recent]
-            recent += commit.added
-        return recent
+        return self._write_load(rows, self.gather), {}
 
     def read(self, only: str | None = None) -> DataFrame:
         """All committed rows, or just those with the value `only` in the column `folder_by`."""
-        return self._scan(self._loads(), only)
+        head = self.log.head()
+        return self._scan(head.loads if head else [], only)
+
+
+def _load_spans(commit: Commit | None) -> dict[str, Span]:
+    """The first and last arrival in each load. One that was just compacted spans those that it replaces."""
+    if commit is None:
+        return {}
+    noted = commit.notes["spans"]
+    replaced = [end for load, span in noted.items() if load not in commit.loads for end in span]
+    return {load: noted.get(load) or (min(replaced), max(replaced)) for load in commit.loads}
 
 
 class RecordTable(AppendTable):
     """An append-only table that takes each log record once, however often and late it is delivered.
 
-    A redelivered row repeats the record's `arrived_at`, and every marker notes the latest arrival
-    up to it. So a batch is compared only with the loads that reach into its own span of time: with
-    none or one while the feed comes in order, and with as many as needed when it doesn't. That is
-    exact without a watermark, and without state that grows in the executors.
+    A redelivered row repeats the record's `arrived_at`. The last marker notes the span of time of each
+    load, and compaction sorts rows into a folder per hour. So a batch is compared only with the hours
+    that it has rows of: with none while the feed comes in order, and with one for an old row, however
+    old. That is exact without a watermark, and without state that grows in the executors.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        folder_by: str | None = None,
-        gather: bool = False,
-        position: Sequence[str] = POSITION,
-    ):
-        super().__init__(spark, path, schema, folder_by, gather)
+    _LEVELS = ("part", "load", "hour")
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, position: Sequence[str] = POSITION, **layout):
+        super().__init__(spark, path, schema, **layout)
         self.position = list(position)
 
+    def last_arrival(self) -> int | None:
+        """The latest `arrived_at` of any row, in microseconds since 1970."""
+        return max((last for _, last in _load_spans(self.log.head()).values()), default=None)
+
+    def _write_compacted(self, rows: DataFrame) -> list[str]:
+        return self._write_load(rows, gather=True, hour=epoch_hour(F.col("arrived_at")))
+
     def _write_new(self, rows: DataFrame, head: Commit | None) -> tuple[list[str], dict]:
-        records = drop_redeliveries(rows.selectExpr(*self._columns), self.position)
-        reached = head.notes["reached"] if head else _BEFORE_ANY_ARRIVAL
-        if reached == _BEFORE_ANY_ARRIVAL:
-            added = self._write_load(records)
-            span = arrival_span(self._scan(added)) if added else None
-        else:
+        records, spans = drop_redeliveries(rows.selectExpr(*self._columns), self.position), _load_spans(head)
+        if spans:
             with cached(records):
-                span = arrival_span(records)
-                added = self._write_load(self._unseen(records, since=span[0])) if span else []
-        return added, {"reached": max(reached, span[1]) if span else reached}
+                unseen = records.join(self._around(hourly_spans(records), spans), self.position, "left_anti")
+                added = self._write_load(unseen, self.gather, hour=F.lit(_ANY_HOUR))
+        else:
+            added = self._write_load(records, self.gather, hour=F.lit(_ANY_HOUR))
+        return added, {"spans": spans | {load: arrival_span(self._scan(added)) for load in added}}
 
-    def _unseen(self, records: DataFrame, since: int) -> DataFrame:
-        overlapping = takewhile(lambda commit: commit.notes["reached"] >= since, self.log.lineage())
-        seen = self._scan(_loads_added(overlapping)).where(f"arrived_at >= timestamp_micros({since})")
-        return records.join(seen, self.position, "left_anti")
+    def _around(self, hours: Mapping[int, Span], loads: Mapping[str, Span]) -> DataFrame:
+        """The folders of `loads` that may hold a row from within one of the spans of `hours`."""
+        folders = []
+        for load, (first, last) in loads.items():
+            if shared := [hour for hour, (start, end) in hours.items() if start <= last and first <= end]:
+                folders += self._root.paths(self._pattern(load, hour=[_ANY_HOUR, *shared]))
+        return self._read_folders(folders)
+
+
+def _bucket_count(load: str) -> int:
+    return int(load.partition("_")[2] or 1)
 
 
 class MergeTable(_Table):
     """A keyed table whose merges cost as much as the batch, not as much as the table.
 
     `fold` reduces rows to one per key and must be associative and commutative, like "latest wins"
-    or a sum. A merge writes just the folded batch, and readers fold the loads. Whenever `fan_in`
-    loads of one generation have piled up they are folded into one, so a version has few loads.
+    or a sum. A merge writes just the folded batch, and readers and compactions fold the loads.
+
+    With a `lookup_key`, rows are sorted by it and dealt to ``bucket=`` folders by its hash. Reading
+    some keys then opens only their folders.
     """
 
-    _LEVELS = ("load", "part")
+    _LEVELS = ("load", "part", "bucket")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        fold: Fold,
-        folder_by: str | None = None,
-        gather: bool = False,
-        fan_in: int = 16,
+        self, spark: SparkSession, path: str, schema: str, fold: Fold, lookup_key: Sequence[str] = (), **layout
     ):
-        super().__init__(spark, path, schema, folder_by, gather)
-        self.fold, self.fan_in = fold, fan_in
+        super().__init__(spark, path, schema, **layout)
+        self.fold, self.lookup_key = fold, lookup_key
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows.selectExpr(*self._columns)).selectExpr(*self._columns)
 
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup_key), F.lit(buckets))
+
+    def _write_keyed(self, rows: DataFrame, gather: bool) -> list[str]:
+        if not self.lookup_key:
+            return self._write_load(rows, gather, bucket=F.lit(0))
+        size, cores = input_bytes(rows), self.spark.sparkContext.defaultParallelism
+        wanted = size // BUCKET_BYTES if size < UNKNOWN_BYTES else cores
+        buckets = min(max(1 << wanted.bit_length(), MIN_BUCKETS), MAX_BUCKETS)
+        load, levels = f"{new_load_id()}_{buckets}", self._levels[1:]
+        labelled = self._labelled(rows, load=F.lit(load), bucket=self._bucket(buckets)).drop("load")
+        dealt = labelled.repartition(max(wanted, cores), *levels).sortWithinPartitions(*levels, *self.lookup_key)
+        dealt.write.partitionBy(*levels).parquet(f"{self.path}/load={load}")
+        return self._unless_empty(load)
+
+    def _write_compacted(self, rows: DataFrame) -> list[str]:
+        return self._write_keyed(self._folded(rows), self.gather)
+
     def start_from(self, rows: DataFrame) -> None:
         """Make `rows`, one per key, version 0. A table that already has a version is left as it is."""
         if self.log.head() is None:
-            self._commit(None, self._write_load(rows, as_partitioned=True))
+            self._commit(None, self._write_keyed(rows, gather=False))
 
     def merge(self, rows: DataFrame, token: str | None = None, **notes) -> Commit:
         """Merge `rows`, unless the last commit already came from the batch that `token` names.
@@ -197,49 +260,53 @@ class MergeTable(_Table):
         head = self.log.head()
         if is_replay(head, token):
             return head
-        return self._commit(head, self._write_load(self._folded(rows)), token, **notes)
+        return self._commit(head, self._write_keyed(self._folded(rows), self.gather), token, **notes)
 
-    def merge_in_steps(self, folded: DataFrame, step: str) -> None:
+    def merge_in_steps(
+        self, folded: DataFrame, step: str, notes_for: Callable[[str], dict], after: int | None = None
+    ) -> None:
         """Commit one version per value of the column `step`, in text order, from a single write.
 
-        `folded` holds one row per step and key. Each marker notes its value under the name `step`.
+        `folded` holds one row per step and key, and `notes_for` gives the notes of a value's marker.
+        With `after`, the steps build on that earlier version instead of the current one.
         """
         prefix = f"{new_load_id()}-"
-        head = self.log.head()
         if not is_small(folded):
             # Steps multiply the folders. Rebalancing keeps their files few, and still splits a large one.
             folded = folded.hint("rebalance", step, self.folder_by or step)
-        self._save(folded, F.concat(F.lit(prefix), F.col(step).cast("string")))
+        self._save(folded, self.gather, load=F.concat(F.lit(prefix), F.col(step).cast("string")), bucket=F.lit(0))
+        head = self.log.head() if after is None else self.restore(after)
         for name in sorted(self._root.names(f"load={prefix}*")):
             load = name.removeprefix("load=")
-            head = self._commit(head, [load], **{step: load.removeprefix(prefix)})
-
-    def _commit(self, head: Commit | None, added: list[str], token: str | None = None, **notes) -> Commit:
-        earlier_loads, earlier_notes = (head.loads, head.notes) if head else ({}, {})
-        loads = self._compacted(earlier_loads | dict.fromkeys(added, 0))
-        return self.log.publish_after(head, added, token=token, loads=loads, notes=earlier_notes | notes)
-
-    def _compacted(self, loads: dict[str, int], generation: int = 0) -> dict[str, int]:
-        peers = [load for load in loads if loads[load] == generation]
-        if len(peers) < self.fan_in:
-            return loads
-        merged = self._write_load(self._folded(self._scan(peers)))
-        others = {load: loads[load] for load in loads if load not in peers}
-        return self._compacted(others | dict.fromkeys(merged, generation + 1), generation + 1)
+            head = self._commit(head, [load], **notes_for(load.removeprefix(prefix)))
+
+    def _scan_for(self, keys: DataFrame, loads: Collection[str], only: str | None) -> DataFrame:
+        """The folders of `loads` that may hold one of `keys`."""
+        finest = max(map(_bucket_count, loads))
+        if finest == 1 or not self.lookup_key or not set(self.lookup_key) <= set(keys.columns):
+            return self._scan(loads, only)
+        touched = [row[0] for row in collect_bounded(keys.select(self._bucket(finest)).distinct(), "buckets", finest)]
+        if len(touched) == finest:
+            return self._scan(loads, only)
+        part = {} if only is None else {"part": [folder_name(only)]}
+        buckets = {load: {bucket % _bucket_count(load) for bucket in touched} for load in loads if touched}
+        patterns = (self._pattern(load, bucket=wanted, **part) for load, wanted in buckets.items())
+        return self._read_folders([folder for pattern in patterns for folder in self._root.paths(pattern)], only)
 
     def read_commit(
         self, commit: Commit | None, only: str | None = None, keys: DataFrame | None = None, among: str | None = None
     ) -> DataFrame:
         """The table as of `commit`.
 
-        To fold less, name the folder to read as `only`, the wanted `keys`, or an SQL condition that the
-        deciding rows are known to be `among`.
+        To read and fold less, name the folder to read as `only`, the wanted `keys`, or an SQL condition
+        that the deciding rows are known to be `among`.
         """
-        loads = list(commit.loads) if commit else []
-        rows = self._scan(loads, only)
+        loads = commit.loads if commit else {}
+        by_key = bool(loads) and keys is not None
+        rows = self._scan_for(keys, loads, only) if by_key else self._scan(loads, only)
         if among:
             rows = rows.where(among)
-        if loads and keys is not None:
+        if by_key:
             rows = keep_matching(rows, keys)
         return self._folded(rows) if len(loads) > 1 else rows
 
@@ -248,26 +315,21 @@ class MergeTable(_Table):
         return self.read_commit(self.log.head(), only)
 
     def around(self, commit: Commit, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The rows that share `keys` with what `commit` brought, as they stood before it and after it."""
+        """The rows that share `keys` with what `commit` brought, as they stood before it and after it.
+
+        The earlier loads are read once, however often the results are used.
+        """
         added = self.added_by(commit)
         if commit.parent is None or not commit.added:
             return self._scan([]), added
-        before = self.read_commit(self.log.parent(commit), keys=added.select(*keys))
+        before = materialize(self.read_commit(self.log.parent(commit), keys=added.select(*keys)))
         return before, self._folded(before.unionByName(added))
 
     def history(self) -> DataFrame:
         """The rows that each commit leading to the current version brought, not folded with the others'."""
-        return self._scan(_loads_added(self.log.lineage()))
+        return self._scan([load for commit in self.log.lineage() for load in commit.added])
 
     def restore(self, version: int) -> Commit:
         """Make an earlier version current again, as a new version and without copying data."""
         earlier = self.log.get(version)
         return self.log.publish(Commit(self.log.next_version(), version, [], loads=earlier.loads, notes=earlier.notes))
-
-    def unused_folders(self, keep_versions: int) -> list[str]:
-        """The load folders that none of the last `keep_versions` versions needs. A write under way is among them."""
-        if keep_versions < 1:
-            raise ValueError("at least the current version must be kept")
-        kept = self.log.latest(keep_versions)
-        needed = {self._pattern(load) for commit in kept for load in (*commit.loads, *commit.added)}
-        return [f"{self.path}/{name}" for name in sorted(self._root.names("load=*")) if name not in needed]

@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowferry.sources.kafka import KafkaSource
 from rowferry.sources.parquet import ParquetSource
 from rowferry.sources.schemas import SCHEMAS
 
@@ -27,6 +29,14 @@ def folder_sources(folder: str, files_per_batch: int | None = None) -> dict[str,
     return {kind: ParquetSource(f"{folder}/{kind}.parquet", files_per_batch) for kind in SCHEMAS}
 
 
+def _at_or_after(positions: list[tuple[int, int]]) -> Column:
+    """Whether a record has reached the offset of its shard, as a shallow tree of tests that a scan can take over."""
+    if len(positions) == 1:
+        ((shard, offset),) = positions
+        return (F.col("shard") == shard) & (F.col("log_offset") >= offset)
+    return _at_or_after(positions[::2]) | _at_or_after(positions[1::2])
+
+
 class Inputs:
     """Opens the inputs at `locations`. Nothing is touched until it is asked for."""
 
@@ -43,5 +53,12 @@ class Inputs:
     def read(self, kind: str) -> DataFrame:
         return self._source(kind).read(self.spark, kind)
 
-    def stream(self, kind: str) -> DataFrame:
-        return self._source(kind).stream(self.spark, kind)
+    def stream(self, kind: str, start: Mapping[int, int] | None = None) -> DataFrame:
+        """With `start`, each shard is read from its offset on: of a topic by seeking, of files by a pushed filter."""
+        source = self._source(kind)
+        if not start:
+            return source.stream(self.spark, kind)
+        if isinstance(source, KafkaSource):
+            source = source.starting_at(start)
+        is_unread = ~F.col("shard").isin(list(start)) | _at_or_after(sorted(start.items()))
+        return source.stream(self.spark, kind).where(is_unread)

@@ -1,7 +1,9 @@
 """Kafka topics as inputs. Needs Spark's ``spark-sql-kafka-0-10`` package on the class path."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from rowferry.functions.text import decode_utf8
 
 # Input per micro-batch and core, so that a backlog is worked off in batches that fit the cluster.
 BATCH_RECORDS_PER_CORE = 1_000_000
+# How Spark spells the beginning of a partition among offsets.
+_EARLIEST = -2
 
 # The inputs that are logs, and their columns in terms of a decoded record.
 _LOG_COLUMNS = {
@@ -42,15 +46,24 @@ class Broker:
 class KafkaSource:
     """The committed records of `topics`, a comma-separated list, streamed as the consumer `group`.
 
-    Spark keeps a stream's progress in its checkpoint and not with the broker. To take over from another
-    consumer, pass that consumer's positions as `starting_offsets`, in the JSON form that Spark defines.
-    They count on the first start only.
+    Spark keeps a stream's progress in its checkpoint and not with the broker, so `starting_offsets`, in
+    the JSON form that Spark defines, count on the first start only.
     """
 
     broker: Broker
     topics: str
     group: str | None = None
     starting_offsets: str = "earliest"
+    partitions: int = 0
+
+    def starting_at(self, positions: Mapping[int, int]) -> Self:
+        """This source, seeking to the offset given for each partition, and reading the others from their beginning.
+
+        Spark wants all partitions named. Set their number as `partitions` if the last may have no position.
+        """
+        count = max(self.partitions, max(positions) + 1)
+        offsets = {str(partition): positions.get(partition, _EARLIEST) for partition in range(count)}
+        return replace(self, starting_offsets=json.dumps(dict.fromkeys(self.topics.split(","), offsets)))
 
     def _options(self, spark: SparkSession) -> dict[str, str]:
         return self.broker.client_options() | {

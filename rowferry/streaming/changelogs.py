@@ -18,15 +18,15 @@ from rowferry.workspace import new_folder, run_concurrently
 ORDERS_TOPIC, PAYMENTS_TOPIC = "order_state", "order_payment"
 
 
-def _last_records(spark: SparkSession, output: str) -> MergeTable:
-    return MergeTable(spark, f"{output}/last_records", SCHEMAS["keyed_changelog"], last_per_key, folder_by="topic")
+def _last_records(spark: SparkSession, output: str, **layout) -> MergeTable:
+    return MergeTable(spark, f"{output}/last_records", SCHEMAS["keyed_changelog"], last_per_key, **layout)
 
 
 class ChangelogTable:
     """The live keys of keyed topics with their latest values. Records without a key go to `quarantine`."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self._last = _last_records(spark, output)
+        self._last = _last_records(spark, output, folder_by="topic")
         self.quarantine = RecordTable(
             spark, f"{output}/quarantine", SCHEMAS["keyed_changelog"], position=["topic", *POSITION]
         )
@@ -49,7 +49,7 @@ def changelog_materialize_stream(
 
     Returns the live keys with their value and its arrival.
     """
-    output = output or new_folder(spark, "changelog_materialize_stream")
+    output = options.output_folder(spark, output, "changelog_materialize_stream")
     table = ChangelogTable(spark, output)
     run_stream(Inputs(spark, data).stream("keyed_changelog"), table.apply, options.under(output))
     return table.read()
@@ -83,7 +83,7 @@ class OrderTotals:
 
     def __init__(self, spark: SparkSession, output: str):
         schema = "status STRING, n_orders BIGINT, total_amount DECIMAL(38,2), bad_amounts BIGINT"
-        self._orders = _last_records(spark, output)
+        self._orders = _last_records(spark, output, lookup_key=["msg_key"])
         self._totals = MergeTable(spark, f"{output}/totals", schema, _sum_per_status)
 
     def apply(self, orders: DataFrame, token: str) -> None:
@@ -101,7 +101,7 @@ def changelog_totals_stream(
 
     Returns per status the live orders, the exact sum of their amounts, and how many have no valid amount.
     """
-    output = output or new_folder(spark, "changelog_totals_stream")
+    output = options.output_folder(spark, output, "changelog_totals_stream")
     orders = Inputs(spark, data).stream("keyed_changelog").where(F.col("topic") == ORDERS_TOPIC)
     totals = OrderTotals(spark, output)
     run_stream(orders, totals.apply, options.under(output))
@@ -156,7 +156,7 @@ def changelog_join_stream(
 
     Returns every live order, with nulls for a payment that is missing or deleted.
     """
-    output = output or new_folder(spark, "changelog_join_stream")
+    output = options.output_folder(spark, output, "changelog_join_stream")
     sides = Inputs(spark, data).stream("keyed_changelog").where(F.col("topic").isin(ORDERS_TOPIC, PAYMENTS_TOPIC))
     join = OrderPaymentJoin(spark, output)
     run_stream(sides, join.apply, options.under(output))

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from rowferry.functions.text import join_names
 from rowferry.operators.envelopes import parse_headers
-from rowferry.operators.joins import lookup
 from rowferry.operators.latest import latest
 from rowferry.operators.records import bodies
 from rowferry.operators.routing import route
 from rowferry.sinks.tables import MergeTable, RecordTable
+from rowferry.sizes import collect_bounded
 from rowferry.sources.inputs import Inputs, Locations
-from rowferry.sources.schemas import COMMIT_ORDER, POSITION, RECORD_SCHEMA
+from rowferry.sources.schemas import ARRIVAL, COMMIT_ORDER, POSITION, RECORD_SCHEMA
 from rowferry.streaming.rule_state import RuleWatch
 from rowferry.streaming.runner import StreamOptions, run_stream
-from rowferry.workspace import new_folder
+from rowferry.workspace import cached
 
 
 class RouteFanOut:
@@ -26,7 +26,7 @@ class RouteFanOut:
     def __init__(self, spark: SparkSession, output: str, read_rule_changes: Callable[[], DataFrame]):
         schema = f"{RECORD_SCHEMA}, sink_table STRING, rule_seq BIGINT, pk STRING, payload MAP<STRING, STRING>"
         self.routed = RecordTable(spark, f"{output}/routed", schema, folder_by="sink_table", gather=True)
-        self._rules = RuleWatch(read_rule_changes)
+        self._rules = RuleWatch(read_rule_changes, output, self.routed.last_arrival)
 
     def apply(self, records: DataFrame, token: str) -> None:
         self.routed.append(route(records, self._rules.versions(), "seq AS rule_seq"), token)
@@ -41,7 +41,7 @@ def route_stream(
     the `seq` of its rule, its key if it has one, and the names that were kept.
     """
     inputs = Inputs(spark, data)
-    output = output or new_folder(spark, "route_stream")
+    output = options.output_folder(spark, output, "route_stream")
     fan_out = RouteFanOut(spark, output, partial(inputs.read, "rule_changes"))
     run_stream(bodies(inputs.stream("change_feed")), fan_out.apply, options.under(output))
     kept_columns = join_names(F.map_keys("payload")).alias("kept_columns")
@@ -52,26 +52,33 @@ def _furthest(positions: DataFrame) -> DataFrame:
     return positions.groupBy("shard").agg(F.max("next_offset").alias("next_offset"))
 
 
-class GroupReader:
-    """Consumes the feed from where a consumer group left off, and keeps the group's `positions` up to date.
+class GroupPositions(MergeTable):
+    """The first unread offset of a consumer group in each shard.
 
-    `read_commits` is called on the first start only, and the group's last commits become version 0 of
-    `positions`. From then on the checkpoint says what is left to read.
+    `read_commits` is called on the first start only. The group's last commits become version 0, and
+    stay the `start` of the stream. From there on the checkpoint says what is left to read.
     """
 
+    def __init__(self, spark: SparkSession, output: str, read_commits: Callable[[], DataFrame], group: str):
+        super().__init__(spark, f"{output}/positions", "shard BIGINT, next_offset BIGINT", _furthest)
+        if self.log.head() is None:
+            self.start_from(latest(read_commits().where(F.col("group_name") == group), ["shard"], COMMIT_ORDER))
+        self.start: dict[int, int] = dict(collect_bounded(self.read_commit(self.log.get(0)), "shards"))
+
+
+class GroupReader:
+    """Appends the records from the start of the group's `positions` on to `consumed`, and moves the positions along."""
+
     def __init__(self, spark: SparkSession, output: str, read_commits: Callable[[], DataFrame], group: str):
         schema = f"{RECORD_SCHEMA}, source_table STRING, change_type STRING"
         self.consumed = RecordTable(spark, f"{output}/consumed", schema)
-        self.positions = MergeTable(spark, f"{output}/positions", "shard BIGINT, next_offset BIGINT", _furthest)
-        if self.positions.log.head() is None:
-            commits = read_commits().where(F.col("group_name") == group)
-            self.positions.start_from(latest(commits, ["shard"], COMMIT_ORDER))
-        self._start = self.positions.read_commit(self.positions.log.get(0))
+        self.positions = GroupPositions(spark, output, read_commits, group)
 
     def apply(self, records: DataFrame, token: str) -> None:
-        placed = lookup(bodies(records), self._start, ["shard"], POSITION)
-        self.consumed.append(parse_headers(placed.where("next_offset IS NULL OR log_offset >= next_offset")), token)
-        self.positions.merge(records.selectExpr("shard", "log_offset + 1 AS next_offset"), token)
+        columns = (*ARRIVAL, "source_table", "change_type", "body IS NOT NULL AS has_body")
+        with cached(parse_headers(records).selectExpr(*columns)) as parsed:
+            self.consumed.append(parsed.where("has_body"), token)
+            self.positions.merge(parsed.selectExpr("shard", "log_offset + 1 AS next_offset"), token)
 
 
 def change_table_resume(
@@ -87,7 +94,8 @@ def change_table_resume(
     with their table and type.
     """
     inputs = Inputs(spark, data)
-    output = output or new_folder(spark, "change_table_resume")
+    output = options.output_folder(spark, output, "change_table_resume")
     reader = GroupReader(spark, output, partial(inputs.read, "offset_commits"), group)
-    run_stream(inputs.stream("change_feed").drop("msg_key"), reader.apply, options.under(output))
+    unread = inputs.stream("change_feed", reader.positions.start).drop("msg_key")
+    run_stream(unread, reader.apply, options.under(output))
     return reader.consumed.read()

@@ -10,7 +10,6 @@ from rowferry.sinks.tables import MergeTable, RecordTable
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, POSITION, RECORD_SCHEMA
 from rowferry.streaming.runner import StreamOptions, run_stream
-from rowferry.workspace import new_folder
 
 # The hourly counts, and which envelopes each includes.
 _HOURLY_COUNTS = {
@@ -63,7 +62,7 @@ def feed_window_counts_stream(
 
     A late envelope counts in the hour in which it happened. Those without a source time are left out.
     """
-    output = output or new_folder(spark, "feed_window_counts_stream")
+    output = options.output_folder(spark, output, "feed_window_counts_stream")
     hourly = HourlyCounts(spark, output, late_after_seconds)
     run_stream(bodies(Inputs(spark, data).stream("change_feed")), hourly.apply, options.under(output))
     return hourly.counts.read()
@@ -105,7 +104,7 @@ def feed_dedup_stream(
 
     Returns, per distinct body, its first record and the number of records and of deliveries that held it.
     """
-    output = output or new_folder(spark, "feed_dedup_stream")
+    output = options.output_folder(spark, output, "feed_dedup_stream")
     deduplication = BodyDeduplication(spark, output)
     run_stream(bodies(Inputs(spark, data).stream("change_feed")), deduplication.apply, options.under(output))
     return deduplication.distinct_bodies.read().select(*POSITION, "arrived_at", "records", "deliveries")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from rowferry.operators.records import bodies
 from rowferry.operators.routing import triage, writes
 from rowferry.operators.rules import rule_versions, snapshot_rules
 from rowferry.sinks.commits import Commit
+from rowferry.sinks.parquet_namespace import ParquetNamespace
 from rowferry.sinks.store import DimensionStore
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import CELL, POSITION, ROW
@@ -27,12 +29,26 @@ _MISFIT = """
 """
 
 
+class KeyedStore(Protocol):
+    """Tables that others read, such as a `SqlStore` or a catalog `Namespace`."""
+
+    def create_missing(self, catalog: DataFrame) -> None:
+        """Create the tables that `catalog` defines, leaving those that exist as they are."""
+
+    def upsert(self, cells: DataFrame, catalog: DataFrame) -> object:
+        """Set `cells`, at most one per column and row. Other columns keep their values."""
+
+
 class DimensionSync:
     """Upserts each batch into `store`, every record under the rule that was in force when it arrived.
 
-    A table is created as soon as a usable rule names it. By default that rule fixes its columns and key
-    for good, and a write that doesn't fit is quarantined whole. With `evolve`, tables gain the columns
-    that later rules list, and no write is refused. `print_rows` shows that many routed rows per batch.
+    A table is created as soon as a usable rule names it, even while the feed is idle. By default that
+    rule fixes its columns and key for good, and a write that doesn't fit is quarantined whole. With
+    `evolve`, tables gain the columns that later rules list, and no write is refused. `print_rows` shows
+    that many routed rows per batch.
+
+    A `target` gets the same tables, and the winning value of every cell that a batch touched. So it
+    needs no notion of order, and a late or repeated record can't set it back.
     """
 
     def __init__(
@@ -41,17 +57,17 @@ class DimensionSync:
         read_rule_changes: Callable[[], DataFrame],
         evolve: bool = False,
         print_rows: int = 0,
+        target: KeyedStore | None = None,
     ):
-        self.store, self.evolve, self.print_rows = store, evolve, print_rows
-        self._rules = RuleWatch(read_rule_changes, self._provision)
+        self.store, self.evolve, self.print_rows, self.target = store, evolve, print_rows, target
+        self._rules = RuleWatch(read_rule_changes, store.path, store.last_arrival, self._provision)
 
     def _provision(self, versions: DataFrame) -> DataFrame:
         catalog = self.store.catalog
-        if self.evolve:
-            catalog.append(new_columns(catalog.read(), versions))
-            return versions
-        catalog.append(new_tables(catalog.read(), versions))
-        return with_misfits(versions, catalog.read())
+        catalog.append((new_columns if self.evolve else new_tables)(catalog.read(), versions))
+        if self.target:
+            self.target.create_missing(catalog.read())
+        return versions if self.evolve else with_misfits(versions, catalog.read())
 
     def _triage(self, records: DataFrame) -> DataFrame:
         parsed, rules = parse_bodies(records), self._rules.versions()
@@ -65,7 +81,23 @@ class DimensionSync:
         if self.print_rows:
             routed = triaged.where("pk IS NOT NULL AND reason IS NULL")
             routed.select(*POSITION, *ROW, "payload").show(self.print_rows, truncate=False)
-        return self.store.apply(triaged, token)
+        commit = self.store.apply(triaged, token)
+        if self.target and commit.added:
+            self.target.upsert(self.store.touched_cells(commit), self.store.catalog.read())
+        return commit
+
+    def run(self, records: DataFrame, options: StreamOptions) -> None:
+        """Apply the stream of `records`, going on from the checkpoint."""
+        run_stream(records, self.apply, options, on_idle=self._rules.versions)
+
+
+def catalog_tables(store: DimensionStore, namespace: str) -> ParquetNamespace:
+    """The tables of `store` in a `namespace` of the session's catalog. They start with what it holds already."""
+    tables = ParquetNamespace(namespace, f"{store.path}/tables")
+    if store.versions.log.head() and not tables.has_had_upserts(store.spark):
+        tables.create_missing(store.catalog.read())
+        tables.upsert(store.cells(), store.catalog.read())
+    return tables
 
 
 def dim_sync_stream(
@@ -74,17 +106,20 @@ def dim_sync_stream(
     output: str | None = None,
     options: StreamOptions = StreamOptions(),
     print_rows: int = 0,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Stream the feed through changing rules into keyed tables that are created on demand.
 
     Per cell the last write to arrive wins. Null or empty text clears it, and columns that a write
-    doesn't name keep their value. Returns the non-null cells of the `DimensionStore` at `output`.
+    doesn't name keep their value. With a `namespace`, which every later run must name too, plain SQL
+    finds the tables there. Returns the non-null cells of the `DimensionStore` at `output`.
     """
     inputs = Inputs(spark, data)
-    output = output or new_folder(spark, "dim_sync_stream")
+    output = options.output_folder(spark, output, "dim_sync_stream")
     store = DimensionStore(spark, output)
-    sync = DimensionSync(store, partial(inputs.read, "rule_changes"), print_rows=print_rows)
-    run_stream(bodies(inputs.stream("change_feed")), sync.apply, options.under(output))
+    target = catalog_tables(store, namespace) if namespace else None
+    sync = DimensionSync(store, partial(inputs.read, "rule_changes"), print_rows=print_rows, target=target)
+    sync.run(bodies(inputs.stream("change_feed")), options.under(output))
     return filled(store.cells())
 
 
@@ -96,11 +131,11 @@ def dim_sync_evolving_schema(
     A new column is filled by the writes from then on, and none is ever dropped. Returns the non-null cells.
     """
     inputs = Inputs(spark, data)
-    output = output or new_folder(spark, "dim_sync_evolving_schema")
+    output = options.output_folder(spark, output, "dim_sync_evolving_schema")
     store = DimensionStore(spark, output)
     store.seed(inputs.read("dim_store"))
     sync = DimensionSync(store, partial(inputs.read, "rule_changes"), evolve=True)
-    run_stream(bodies(inputs.stream("change_feed")), sync.apply, options.under(output))
+    sync.run(bodies(inputs.stream("change_feed")), options.under(output))
     return filled(store.cells())
 
 
@@ -113,7 +148,7 @@ def upsert_event_time_stream(
     Returns the non-null cells, each with the time of its write as `changed_at`.
     """
     inputs = Inputs(spark, data)
-    output = output or new_folder(spark, "upsert_event_time_stream")
+    output = options.output_folder(spark, output, "upsert_event_time_stream")
     store, rules = DimensionStore(spark, output), snapshot_rules(inputs.read("route_rules"))
 
     def apply(records: DataFrame, token: str) -> None:

@@ -1,5 +1,7 @@
 """Looking up dimensions for the facts in the stream, at processing time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rowferry.operators.joins import lookup
@@ -12,7 +14,7 @@ from rowferry.sinks.tables import RecordTable
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import POSITION, RECORD_SCHEMA
 from rowferry.streaming.runner import StreamOptions, run_stream
-from rowferry.workspace import cached, new_folder
+from rowferry.workspace import cached, materialize
 
 _LINE_COLUMNS = ("line_id", "sku_id", "member_id", "sku_title", "sku_price", "member_level")
 
@@ -37,13 +39,26 @@ def order_line_enrich_stream(
 ) -> DataFrame:
     """Bring a copy of the dimension tables up to date, then stream the order lines past it to enrich them.
 
-    A reference that leads nowhere gives nulls and keeps the line. Returns all enriched lines.
+    Both steps are streams with a checkpoint of their own, so a restart reads only what is new. With
+    `follow`, each batch updates the dimensions before its lines look them up. A reference that leads
+    nowhere gives nulls and keeps the line. Returns all enriched lines.
     """
     inputs = Inputs(spark, data)
-    output = output or new_folder(spark, "order_line_enrich_stream")
-    store = DimensionStore(spark, f"{output}/dimensions")
+    output = options.output_folder(spark, output, "order_line_enrich_stream")
+    store = DimensionStore(spark, f"{output}/dimensions", by_key=True)
     store.seed(inputs.read("dim_store"))
-    store.upsert(writes(inputs.read("change_feed"), snapshot_rules(inputs.read("route_rules"))))
     enrichment = OrderLineEnrichment(spark, output, store)
-    run_stream(bodies(inputs.stream("change_feed")), enrichment.apply, options.under(output))
+    feed, rules = bodies(inputs.stream("change_feed")), materialize(snapshot_rules(inputs.read("route_rules")))
+
+    def update_dimensions(records: DataFrame, token: str) -> None:
+        store.upsert(writes(records, rules), token)
+
+    def enrich(records: DataFrame, token: str) -> None:
+        if options.follow:
+            update_dimensions(records, token)
+        enrichment.apply(records, token)
+
+    checkpoint = options.under(output).checkpoint
+    if run_stream(feed, update_dimensions, replace(options, checkpoint=f"{checkpoint}/dimensions", follow=False)):
+        run_stream(feed, enrich, replace(options, checkpoint=f"{checkpoint}/order_lines"))
     return enrichment.lines.read().drop("arrived_at")

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from functools import partial
 from importlib import import_module
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,27 +16,15 @@ from rowferry.sinks.tables import AppendTable
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.jdbc import read_rule_table, snapshot_as_changes
 from rowferry.sources.schemas import SCHEMAS
-from rowferry.streaming.dimension_sync import DimensionSync
-from rowferry.streaming.runner import StreamOptions, run_stream
-
-
-class KeyedStore(Protocol):
-    """Tables outside the job's own folder, such as a `SqlStore` or a catalog `Namespace`."""
-
-    def create_missing(self, catalog: DataFrame) -> None:
-        """Create the tables that `catalog` defines, leaving those that exist as they are."""
-
-    def upsert(self, cells: DataFrame, catalog: DataFrame) -> object:
-        """Set `cells`, at most one per column and row. Other columns keep their values."""
+from rowferry.streaming.dimension_sync import DimensionSync, KeyedStore
+from rowferry.streaming.runner import StreamOptions
 
 
 class LiveSync:
     """Keeps the tables of `target` in step with the feed, under rules that are read snapshot first.
 
     `read_rule_table` is called on the first start only; the input ``rule_changes`` has the changes
-    since. Each batch is merged into a `DimensionStore` under `output`, and `target` gets the winning
-    value of every cell that the batch touched. So it needs no notion of order, and a late or repeated
-    record can't set it back.
+    since. What `target` is given is decided by a `DimensionSync` with its store under `output`.
     """
 
     def __init__(
@@ -48,29 +35,20 @@ class LiveSync:
         target: KeyedStore,
         print_rows: int = 0,
     ):
-        self.inputs, self.output, self.target = inputs, output, target
+        self.inputs, self.output = inputs, output
         self.store = DimensionStore(inputs.spark, output)
         self._read_rule_table = read_rule_table
         self._snapshot = AppendTable(inputs.spark, f"{output}/rule_snapshot", SCHEMAS["rule_changes"])
-        self._sync = DimensionSync(self.store, self._rule_changes, print_rows=print_rows)
-        self._provisioned = None
+        self._sync = DimensionSync(self.store, self._rule_changes, print_rows=print_rows, target=target)
 
     def _rule_changes(self) -> DataFrame:
         return self._snapshot.read().unionByName(self.inputs.read("rule_changes"))
 
-    def apply(self, records: DataFrame, token: str) -> None:
-        commit = self._sync.apply(records, token)
-        catalog, catalog_version = self.store.catalog.read(), self.store.catalog.log.current().version
-        if self._provisioned != catalog_version:
-            self.target.create_missing(catalog)
-            self._provisioned = catalog_version
-        self.target.upsert(self.store.touched_cells(commit), catalog)
-
     def run(self, options: StreamOptions = StreamOptions()) -> DataFrame:
         """Consume the feed, going on from the checkpoint, and return the non-null cells that `target` was given."""
         if self._snapshot.log.head() is None:
             self._snapshot.append(snapshot_as_changes(self._read_rule_table()))
-        run_stream(bodies(self.inputs.stream("change_feed")), self.apply, options.under(self.output))
+        self._sync.run(bodies(self.inputs.stream("change_feed")), options.under(self.output))
         return filled(self.store.cells())
 
 

@@ -4,26 +4,26 @@ Each topic is a folder that takes every message exactly once. Given a `broker`,
 committed batch to the Kafka topic of the same name.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowferry.operators.cells import UpsertPolicy
-from rowferry.operators.changelog import TOPIC_KEY, dimension_messages, last_per_key, message_columns
+from rowferry.functions.json_text import json_object
+from rowferry.operators.cells import STAMPED_SCHEMA, UpsertPolicy, hide_deleted, row_images, stamp_writes, winning_cells
+from rowferry.operators.changelog import TOPIC_KEY, dimension_messages, message_columns
 from rowferry.operators.envelopes import change_table, parse_headers
 from rowferry.operators.latest import latest
 from rowferry.operators.records import bodies
 from rowferry.operators.routing import writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.kafka import send
-from rowferry.sinks.store import DimensionStore
-from rowferry.sinks.tables import AppendTable, RecordTable
+from rowferry.sinks.tables import AppendTable, MergeTable, RecordTable
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.kafka import Broker
-from rowferry.sources.schemas import ARRIVAL, POSITION, RECORD_SCHEMA, ROW, SCHEMAS
+from rowferry.sources.schemas import ARRIVAL, POSITION, RECORD_SCHEMA, ROW
 from rowferry.streaming.runner import StreamOptions, run_stream
-from rowferry.workspace import new_folder
 
 # What `change_select_stream` publishes by default: the shop's orders.
 ORDER_CHANGES = "`table` = 'order_head' AND data['id'] != ''"
@@ -34,6 +34,16 @@ ORDER_COLUMNS = (
     "data['total'] AS amount",
 )
 
+# A payload as it was before an update.
+_FORMER_DATA = "map_concat(map_filter(data, (name, value) -> NOT map_contains_key(old, name)), old)"
+# The cells that a change sets. One without a column removes its row.
+_CHANGED_CELLS = """
+    inline(concat(
+        if(`type` <=> 'delete', array((pk, NULL AS col, NULL AS val)),
+           transform(map_entries(payload), entry -> (pk, entry.key AS col, entry.value AS val))),
+        if(former_pk != pk, array((former_pk AS pk, NULL AS col, NULL AS val)), array())))
+"""
+
 
 class TopicRelay:
     """Publishes every body as a keyless UTF-8 message: envelopes to `clean_topic`, the rest to `dirty_topic`."""
@@ -67,33 +77,58 @@ def topic_relay_once(
 
     Returns the messages that readers see, each with the position of its source record.
     """
-    output = output or new_folder(spark, "topic_relay_once")
+    output = options.output_folder(spark, output, "topic_relay_once")
     relay = TopicRelay(spark, output, clean_topic, dirty_topic, broker)
     run_stream(bodies(Inputs(spark, data).stream("change_feed")), relay.apply, options.under(output))
     return relay.topics.read().drop("arrived_at")
 
 
-class DimensionPublisher:
-    """Publishes, per batch, one message for each dimension row that it changed, to the topic of the row's sink.
+class RowPublisher(ABC):
+    """Keeps keyed rows as cells, and publishes per batch one message for each row that it changed.
 
     A message holds the whole row, even if the batch named only some columns, or is a tombstone.
-    `sequence` tells the order of a key's messages.
+    `sequence` tells the order of a key's messages. A batch reads only the stored rows of its own keys.
     """
 
-    def __init__(self, spark: SparkSession, output: str, rules: DataFrame, broker: Broker | None = None):
+    def __init__(self, spark: SparkSession, output: str, broker: Broker | None):
         schema = "topic STRING, msg_key STRING, msg_value STRING, sequence BIGINT"
         self.topics = AppendTable(spark, f"{output}/topics", schema, folder_by="topic", gather=True)
-        self._store = DimensionStore(spark, f"{output}/dimensions")
-        self.rules, self.broker = rules, broker
+        self._rows = MergeTable(spark, f"{output}/rows", STAMPED_SCHEMA, winning_cells, lookup_key=ROW)
+        self.broker = broker
+
+    @abstractmethod
+    def _cells(self, records: DataFrame) -> DataFrame:
+        """The stamped cells and deletions that `records` bring."""
+
+    @abstractmethod
+    def _messages(self, winners: DataFrame) -> DataFrame:
+        """One message for each row of the winning cells."""
 
     def apply(self, records: DataFrame, token: str) -> None:
-        merged = self._store.upsert(writes(records, self.rules), token, UpsertPolicy(apply_deletes=True))
-        before, after = map(dimension_messages, self._store.versions.around(merged, ROW))
+        merged = self._rows.merge(self._cells(records), token)
+        before, after = map(self._messages, self._rows.around(merged, ROW))
         changed = after.join(before, [after[name].eqNullSafe(before[name]) for name in after.columns], "left_anti")
         published = self.topics.append(changed.withColumn("sequence", F.lit(merged.version).cast("bigint")), token)
         if self.broker:
             send(self.topics.added_by(published), self.broker, headers=["sequence"])
 
+    def last_messages(self) -> DataFrame:
+        return latest(self.topics.read(), TOPIC_KEY, ["sequence"]).drop("sequence")
+
+
+class DimensionPublisher(RowPublisher):
+    """Publishes the dimension rows that `rules` route, each to the topic of its sink."""
+
+    def __init__(self, spark: SparkSession, output: str, rules: DataFrame, broker: Broker | None = None):
+        super().__init__(spark, output, broker)
+        self.rules = rules
+
+    def _cells(self, records: DataFrame) -> DataFrame:
+        return stamp_writes(writes(records, self.rules), UpsertPolicy(apply_deletes=True))
+
+    def _messages(self, winners: DataFrame) -> DataFrame:
+        return dimension_messages(winners)
+
 
 def changelog_publish_stream(
     spark: SparkSession,
@@ -107,17 +142,42 @@ def changelog_publish_stream(
     Returns the last message of each key.
     """
     inputs = Inputs(spark, data)
-    output = output or new_folder(spark, "changelog_publish_stream")
+    output = options.output_folder(spark, output, "changelog_publish_stream")
     publisher = DimensionPublisher(spark, output, snapshot_rules(inputs.read("route_rules")), broker)
     run_stream(bodies(inputs.stream("change_feed")), publisher.apply, options.under(output))
-    return latest(publisher.topics.read(), TOPIC_KEY, ["sequence"]).drop("sequence")
-
-
-def selected_messages(records: DataFrame, where: str, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """One message per row of the `change_table` that meets `where`: its `columns`, or a tombstone for a delete."""
-    extras = (*ARRIVAL, "`type` <=> 'delete' AS _deleted")
-    selected = change_table(records).where(where).selectExpr(*extras, *columns)
-    return selected.select(*ARRIVAL, *message_columns(keys, selected.columns[len(extras) :], F.col("_deleted")))
+    return publisher.last_messages()
+
+
+class SelectionPublisher(RowPublisher):
+    """Publishes to `topic` the source rows whose changes meet `where`, as `columns`, of which `keys` form the key."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        topic: str,
+        where: str,
+        columns: Sequence[str],
+        keys: Sequence[str],
+        broker: Broker | None = None,
+    ):
+        super().__init__(spark, output, broker)
+        self.topic, self.where, self.columns, self.keys = topic, where, columns, keys
+
+    def _cells(self, records: DataFrame) -> DataFrame:
+        row = F.struct(*map(F.expr, self.columns))
+        key = json_object(*(row[name].alias(name) for name in self.keys))
+        keyed = change_table(records).where(self.where).withColumns({"pk": key, "payload": F.col("data")})
+        former_key = F.when(F.expr(f"`type` = 'update' AND data IS NOT NULL AND ({self.where})"), key)
+        moved = keyed.withColumn("data", F.expr(_FORMER_DATA)).withColumn("former_pk", former_key)
+        cells = moved.selectExpr(*ARRIVAL, "arrived_at AS written_at", _CHANGED_CELLS)
+        return cells.withColumn("sink_table", F.lit(self.topic))
+
+    def _messages(self, winners: DataFrame) -> DataFrame:
+        images = row_images(hide_deleted(winners)).withColumnRenamed("image", "data")
+        rows = images.selectExpr("pk AS _key", "size(data) = 0 AS _deleted", *self.columns)
+        _, value = message_columns(self.keys, rows.columns[2:], F.col("_deleted"))
+        return rows.select(F.lit(self.topic).alias("topic"), F.col("_key").alias("msg_key"), value)
 
 
 def change_select_stream(
@@ -133,17 +193,12 @@ def change_select_stream(
 ) -> DataFrame:
     """Select changes with SQL and publish them as a keyed changelog, so that fact tables get topics of their own.
 
-    `where` and `columns` are expressions over the view ``topic_db``, and `keys` names the columns that
-    form the key. Returns all messages, in the shape that the jobs on keyed changelogs read.
+    `where` is a condition on the view ``topic_db``. `columns` are expressions over `data`, which holds
+    the last value that any change of the row sent for each name, and `keys` names those that form the
+    key. A delete gives a tombstone. So does an update for the key that it changes, and the new key
+    starts with what that update sent. Returns the last message of each key.
     """
-    output = output or new_folder(spark, "change_select_stream")
-    topics = RecordTable(spark, f"{output}/topics", SCHEMAS["keyed_changelog"], folder_by="topic")
-
-    def apply(records: DataFrame, token: str) -> None:
-        messages = selected_messages(records, where, columns, keys).withColumn("topic", F.lit(topic))
-        commit = topics.append(messages, token)
-        if broker:
-            send(last_per_key(topics.added_by(commit)), broker, headers=ARRIVAL)
-
-    run_stream(bodies(Inputs(spark, data).stream("change_feed")), apply, options.under(output))
-    return topics.read()
+    output = options.output_folder(spark, output, "change_select_stream")
+    publisher = SelectionPublisher(spark, output, topic, where, columns, keys, broker)
+    run_stream(bodies(Inputs(spark, data).stream("change_feed")), publisher.apply, options.under(output))
+    return publisher.last_messages()

@@ -13,7 +13,7 @@ from rowferry.sinks.tables import RecordTable
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import ARRIVAL, RECORD_SCHEMA, ROW
 from rowferry.streaming.runner import BatchHandler, StreamOptions, run_stream
-from rowferry.workspace import materialize, new_folder
+from rowferry.workspace import materialize
 
 
 class JournaledUpsert:
@@ -59,15 +59,17 @@ def crash_once(apply_batch: BatchHandler) -> BatchHandler:
 
 
 def recovery_drill(
-    spark: SparkSession, data: Locations, output: str | None = None, options: StreamOptions = StreamOptions()
+    spark: SparkSession, data: Locations, output: str, options: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Upsert the feed through one stop and one crash, and count the writes that each stored row received.
 
     The stop comes after the first batch and the crash in the second, so the feed must come in several.
-    The run that follows the stop shares nothing with the first but what that left in storage.
+    The run that follows the stop shares nothing with the first but what that left in storage, so
+    the job refuses to start without a location for its tables and its checkpoint.
     """
+    if not output:
+        raise ValueError("recovery_drill needs an output folder, in which its checkpoint lies unless it has its own")
     inputs = Inputs(spark, data)
-    output = output or new_folder(spark, "recovery_drill")
     feed, rules = bodies(inputs.stream("change_feed")), materialize(snapshot_rules(inputs.read("route_rules")))
     run_stream(feed, JournaledUpsert(spark, output, rules).apply, replace(options.under(output), max_batches=1))
     resumed = JournaledUpsert(spark, output, rules)

@@ -1,9 +1,11 @@
 """Keeping up with the routing rules while they change."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowferry.operators.latest import latest
 from rowferry.operators.rules import CHANGE_ORDER, parse_rule_changes, rule_versions
@@ -11,7 +13,38 @@ from rowferry.sinks.tables import MergeTable, RecordTable
 from rowferry.sources.inputs import Inputs, Locations
 from rowferry.sources.schemas import RULE_FIELDS, RULE_SCHEMA, SCHEMAS
 from rowferry.streaming.runner import StreamOptions, run_stream
-from rowferry.workspace import materialize, new_folder, run_concurrently
+from rowferry.workspace import materialize, run_concurrently
+
+_log = logging.getLogger(__name__)
+
+
+class RuleJournal:
+    """Each put and removal, with how far a job had got in the feed when it learnt of it.
+
+    A change that is dated before that point came too late for some records. They met the former rule,
+    or none, and only a backfill can put that right.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        schema = "seq BIGINT, arrived_at TIMESTAMP, action STRING, source_table STRING, applied_until TIMESTAMP"
+        self._entries = RecordTable(spark, f"{output}/rule_journal", schema, position=["seq"])
+
+    @staticmethod
+    def _late(entries: DataFrame) -> DataFrame:
+        span = "arrived_at AS backfill_from", "applied_until AS backfill_until"
+        return entries.where("arrived_at <= applied_until").selectExpr("seq", "action", "source_table", *span)
+
+    def note(self, changes: DataFrame, last_arrival: int | None) -> None:
+        """Enter those of `changes` that are new, and warn if any of them is late."""
+        applied_until = F.timestamp_micros(F.lit(last_arrival).cast("bigint"))
+        actions = parse_rule_changes(changes).where("action IS NOT NULL").withColumn("applied_until", applied_until)
+        commit = self._entries.append(actions)
+        if last_arrival is not None and (late := self._late(self._entries.added_by(commit)).count()):
+            _log.warning("%d rule changes are dated before records already applied; see late_rule_changes", late)
+
+    def late_changes(self) -> DataFrame:
+        """The changes that came too late, each with the span of arrivals of its source table to backfill."""
+        return self._late(self._entries.read())
 
 
 class RuleWatch:
@@ -19,23 +52,39 @@ class RuleWatch:
 
     A stream joined to a static frame never sees files added later, and a join of two streams would
     reroute old records. So each batch looks at the rule changes again, through `read_changes`, and the
-    versions are worked out anew only if that log has grown. `prepare` then runs on them once.
+    versions are worked out anew only if that log has grown. `prepare` then runs on them once, and the
+    `RuleJournal` in `output` gets the changes, with what `last_arrival` says of the records applied.
     """
 
-    def __init__(self, read_changes: Callable[[], DataFrame], prepare: Callable[[DataFrame], DataFrame] | None = None):
-        self._read_changes, self._prepare = read_changes, prepare
+    def __init__(
+        self,
+        read_changes: Callable[[], DataFrame],
+        output: str,
+        last_arrival: Callable[[], int | None],
+        prepare: Callable[[DataFrame], DataFrame] = lambda versions: versions,
+    ):
+        self._read_changes, self._output, self._last_arrival = read_changes, output, last_arrival
+        self._prepare = prepare
         self._extent = self._versions = None
 
     def versions(self) -> DataFrame:
         changes = self._read_changes()
         extent = changes.selectExpr("count(*)", "max(seq)").first()
         if extent != self._extent:
-            versions = materialize(rule_versions(changes), lasting=True)
-            self._versions = self._prepare(versions) if self._prepare else versions
-            self._extent = extent
+            spark = changes.sparkSession
+            steps = [
+                lambda: self._prepare(materialize(rule_versions(changes), lasting=True)),
+                partial(RuleJournal(spark, self._output).note, changes, self._last_arrival()),
+            ]
+            self._versions, self._extent = run_concurrently(spark, steps)[0], extent
         return self._versions
 
 
+def late_rule_changes(spark: SparkSession, store: str) -> DataFrame:
+    """List the rule changes that landed after records that they concern, with the span of arrivals to backfill."""
+    return RuleJournal(spark, store).late_changes()
+
+
 class RuleTable:
     """A stored table with each source table's current rule. Unreadable changes go to `quarantine`."""
 
@@ -63,7 +112,7 @@ def rule_sync_stream(
 
     Returns each source table's last rule as it was sent, usable or not, with the `seq` of its put.
     """
-    output = output or new_folder(spark, "rule_sync_stream")
+    output = options.output_folder(spark, output, "rule_sync_stream")
     rules = RuleTable(spark, output)
     run_stream(parse_rule_changes(Inputs(spark, data).stream("rule_changes")), rules.apply, options.under(output))
     return rules.read()

@@ -1,16 +1,19 @@
 """Running a job over a stream: checkpointed, stoppable between batches, and restarted after failures."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from rowferry.workspace import scratch_scope
+from rowferry.workspace import new_folder, scratch_scope
 
 _log = logging.getLogger(__name__)
 
@@ -19,6 +22,7 @@ BatchHandler = Callable[[DataFrame, str], object]
 
 # Failures further back than this no longer count against a stream's restarts.
 RESTART_WINDOW = timedelta(days=30)
+_MIN_IDLE_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,12 @@ class StreamOptions:
     max_restarts: int = 3
     restart_delay_seconds: float = 3
 
+    def output_folder(self, spark: SparkSession, output: str | None, job: str) -> str:
+        """`output`, or a new scratch folder for a stream that runs once to its end and so needn't be found again."""
+        if not output and (self.follow or self.checkpoint or self.max_batches is not None):
+            raise ValueError(f"{job} needs an output folder, or a restart would lose its checkpoint or its rows")
+        return output or new_folder(spark, job)
+
     def under(self, output: str) -> Self:
         """These options, with the checkpoint in the folder `output` unless they name another place."""
         return replace(self, checkpoint=self.checkpoint or f"{output}/checkpoint")
@@ -54,6 +64,7 @@ class _Dispatcher:
 
     def __init__(self, apply_batch: BatchHandler, limit: int | None):
         self.apply_batch, self.remaining, self.has_stopped = apply_batch, limit, False
+        self._turn, self._was_idle = threading.Lock(), True
 
     def __call__(self, records: DataFrame, batch_id: int) -> None:
         if self.remaining == 0:
@@ -62,15 +73,36 @@ class _Dispatcher:
         # The query's id lives in its checkpoint, so batches of a new checkpoint can't pass for replays.
         query_id = records.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         started = time.monotonic()
-        with scratch_scope(records.sparkSession):
+        with self._turn, scratch_scope(records.sparkSession):
+            self._was_idle = False
             self.apply_batch(records, f"{query_id}/{batch_id}")
         _log.info("applied batch %d in %.1f s", batch_id, time.monotonic() - started)
         if self.remaining:
             self.remaining -= 1
 
+    def if_idle(self, spark: SparkSession, action: Callable[[], object]) -> None:
+        """Run `action` unless a batch has come since the last call, and never alongside one."""
+        with self._turn, scratch_scope(spark):
+            if self._was_idle:
+                action()
+            self._was_idle = True
+
+
+def _await(query: StreamingQuery, tick: Callable[[], None], options: StreamOptions) -> None:
+    while options.follow and not query.awaitTermination(max(options.interval_seconds, _MIN_IDLE_SECONDS)):
+        tick()
+    query.awaitTermination()
+    tick()
 
-def run_stream(source: DataFrame, apply_batch: BatchHandler, options: StreamOptions) -> None:
-    """Feed `source` to `apply_batch`, going on from the checkpoint. An error in a batch fails that batch."""
+
+def run_stream(
+    source: DataFrame, apply_batch: BatchHandler, options: StreamOptions, on_idle: Callable[[], object] = lambda: None
+) -> bool:
+    """Feed `source` to `apply_batch`, going on from the checkpoint. An error in a batch fails that batch.
+
+    `on_idle` is called for each interval, or for a whole run, without a batch. Returns false if
+    `max_batches` left input unread.
+    """
     if not options.checkpoint:
         raise ValueError("a stream needs a checkpoint location, or a restart would lose or repeat records")
     dispatcher = _Dispatcher(apply_batch, options.max_batches)
@@ -79,11 +111,11 @@ def run_stream(source: DataFrame, apply_batch: BatchHandler, options: StreamOpti
     while True:
         query = writer.start(checkpointLocation=options.checkpoint)
         try:
-            query.awaitTermination()
-            return
-        except StreamingQueryException:
+            _await(query, lambda: dispatcher.if_idle(source.sparkSession, on_idle), options)
+            return True
+        except (PySparkException, Py4JJavaError):
             if dispatcher.has_stopped:
-                return
+                return False
             now = time.monotonic()
             failures = [moment for moment in failures if now - moment < RESTART_WINDOW.total_seconds()] + [now]
             if len(failures) > options.max_restarts:

@@ -1,6 +1,7 @@
 """Looking at results, and at what DuckDB makes of the same inputs."""
 
 from collections import Counter
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -36,6 +37,12 @@ def largest_task_share(result: DataFrame) -> float:
     return max(sizes.values()) / sizes.total()
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Make some Parquet files unreadable, so that whatever opens one of them fails."""
+    spoilt = [file.write_bytes(b"unreadable") for file in files]
+    assert spoilt
+
+
 def _query(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

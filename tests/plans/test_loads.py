@@ -95,6 +95,20 @@ def test_an_interrupted_daily_load_goes_on_after_its_last_committed_day(spark, s
     assert values_of(store.cells())["dim_sku", "1", "price"] is None
 
 
+def test_a_daily_load_of_a_feed_that_grew_within_loaded_days_equals_a_fresh_one(spark, shop, folder, output):
+    def load_into(path):
+        counts, store = rows_of(store_daily_versions(spark, shop, path)), DimensionStore(spark, path)
+        return counts, {day: values_of(store.cells(version)) for day, version in daily_versions(store).items()}
+
+    load_into(output)
+    for offset, seconds in ((10, [2 * DAY + 60, 4 * DAY]), (20, [DAY + 60, 3 * DAY])):
+        folder.add("change_feed", [record(offset + n, envelope("sku", {"id": s}), s) for n, s in enumerate(seconds)])
+        assert load_into(output) == load_into(f"{output}-fresh-{offset}")
+    versions = DimensionStore(spark, output).versions.log.next_version()
+    store_daily_versions(spark, shop, output)
+    assert DimensionStore(spark, output).versions.log.next_version() == versions
+
+
 def test_a_first_load_routes_whole_tables(spark, shop, output, tmp_path):
     exported = arrow_table("id BIGINT, title STRING, stock INT", [(1, ' "a"\n木', 5), (2, "", 5), (None, "keyless", 5)])
     paths = [str(tmp_path / f"{name}.parquet") for name in ("sku", "unrouted")]

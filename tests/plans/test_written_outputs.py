@@ -58,7 +58,7 @@ def test_provisioning_creates_missing_tables_once_and_reports_refused_rules(spar
     columns = rows_of(sink_provision(spark, folder.path, output, namespace="provisioned"))
 
     assert rows_of(spark.sql("SHOW TABLES IN provisioned").where("NOT isTemporary"), "tableName") == [("dim_new",)]
-    assert spark.table("provisioned.dim_new").dtypes == [("name", "string"), ("code", "string")]
+    assert spark.table("provisioned.dim_new").dtypes == [(name, "string") for name in ("name", "code", "_bucket")]
     assert rows_of(catalog.read().where("is_key AND created_seq = 1"), "col", "sink_extend") == [("code", " X = 1")]
     assert rows_of(read_published(spark, f"{output}/refused_rules"), "seq", "flaw") == [(2, "bad_sink")]
     assert rows_of(sink_provision(spark, folder.path, output, namespace="provisioned")) == columns

@@ -8,8 +8,10 @@ from pyspark.errors import PythonException
 
 from rowferry.operators.catalog import CATALOG_SCHEMA, TableDefinition
 from rowferry.sinks.metastore import Namespace, merge_statement
+from rowferry.sinks.parquet_namespace import ParquetNamespace
 from rowferry.sinks.sql_store import DIALECTS, SqlStore
 from tests.builders import frame
+from tests.comparing import rows_of
 
 CELLS = "sink_table STRING, pk STRING, col STRING, val STRING"
 NAMES = ("id", "kind", "Kind", 'say "x"')
@@ -78,6 +80,32 @@ def test_catalog_tables_are_all_text_and_never_altered(spark, catalog, output):
     assert properties == {"key_column": "id", "sink_extend": " VERSIONS = 2"}
 
 
+def test_a_parquet_table_grows_partitions_and_an_upsert_rewrites_only_those_touched(spark, catalog, output):
+    namespace = ParquetNamespace("partitioned", output, partition_bytes=8000)
+    namespace.create_missing(catalog)
+    namespace.upsert(cells(spark, {"id": "first", "kind": "a", "Kind": "b"}), catalog)
+    namespace.upsert(cells(spark, *({"id": str(n)} for n in range(3000))), catalog)
+    before = set(spark.table("partitioned.dim_t").inputFiles())
+    namespace.upsert(cells(spark, {"id": "first", "kind": None, 'say "x"': "木"}), catalog)
+    namespace.upsert(cells(spark), catalog)
+
+    table = spark.table("partitioned.dim_t")
+    assert len(before) > 2
+    assert len(before - set(table.inputFiles())) == 1
+    assert rows_of(table.where("id = 'first'").drop("_bucket")) == [("first", None, "b", "木")]
+    assert rows_of(table, "count(*)", "count(DISTINCT id)") == [(3001, 3001)]
+
+
+def test_parquet_tables_reappear_in_a_new_catalog_but_never_replace_those_of_another_folder(spark, catalog, output):
+    first, second = ParquetNamespace("first_home", output), ParquetNamespace("second_home", output)
+    first.create_missing(catalog)
+    first.upsert(cells(spark, {"id": "1"}), catalog)
+    second.create_missing(catalog)
+    with pytest.raises(ValueError, match="exists already"):
+        ParquetNamespace("second_home", f"{output}-other").upsert(cells(spark, {"id": "2"}), catalog)
+    assert rows_of(second.cells(catalog)) == [("dim_t", "1", "id", "1")]
+
+
 def test_spark_resolves_the_merge_and_lacks_only_a_table_format_for_it(spark, catalog, output):
     namespace = Namespace("merged_into", output)
     namespace.create_missing(catalog)

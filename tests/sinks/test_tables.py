@@ -1,15 +1,15 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from rowferry.sinks import tables
 from rowferry.sinks.commits import CommitLog
 from rowferry.sinks.tables import AppendTable, MergeTable, RecordTable
 from rowferry.sources.schemas import SCHEMAS
-from tests.builders import frame, record
-from tests.comparing import rows_of
+from tests.builders import HOUR, START, frame, record
+from tests.comparing import rows_of, spoil
 
 COUNTS = "name STRING, n BIGINT"
 
@@ -53,12 +53,13 @@ def test_rows_written_without_a_commit_are_never_seen(spark, output, monkeypatch
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_all_appends_are_read_across_listings(spark, output, monkeypatch):
-    monkeypatch.setattr(tables, "LISTING_INTERVAL", 2)
-    table = AppendTable(spark, output, COUNTS)
+def test_small_appends_are_compacted_and_all_are_read(spark, output):
+    table = AppendTable(spark, output, COUNTS, folder_by="name", fan_in=2)
     for n in range(6):
         table.append(frame(spark, COUNTS, [("a", n)] if n != 2 else []))
     assert rows_of(table.read(), "n") == [(0,), (1,), (3,), (4,), (5,)]
+    assert len(table.read().inputFiles()) == 2
+    assert len(table.unused_folders(keep_versions=1)) == len(list(Path(output).glob("part=a/load=*"))) - 2
 
 
 def test_any_value_gets_a_folder_of_its_own(spark, output):
@@ -80,19 +81,42 @@ def test_a_batch_in_order_is_not_compared_with_older_loads(spark, output):
     table = RecordTable(spark, output, SCHEMAS["change_feed"])
     oldest = table.append(frame(spark, "change_feed", [record(1, "body")]))
     table.append(frame(spark, "change_feed", [record(2, "body")]))
-    for file in Path(output).glob(f"load={oldest.added[0]}/*.parquet"):
-        file.write_bytes(b"unreadable")
+    spoil(Path(output).glob(f"load={oldest.added[0]}/*/*.parquet"))
     newest = table.append(frame(spark, "change_feed", [record(2, "body"), record(3, "body")]))
     assert rows_of(table.added_by(newest), "log_offset") == [(3,)]
 
 
+def test_an_old_row_opens_only_its_own_hour_and_the_last_marker(spark, output):
+    table = RecordTable(spark, output, SCHEMAS["change_feed"])
+    for hour in range(50):
+        head = table.append(frame(spark, "change_feed", [record(hour, "body", hour * HOUR)]))
+    assert len(head.loads) == 5
+
+    own_hour = f"hour={int(START.timestamp()) // HOUR + 3}"
+    spoil(file for file in Path(output).glob("load=*/hour=*/*.parquet") if file.parent.name != own_hour)
+    spoil(marker for marker in Path(output).glob("_commits/*.json") if marker.stem != str(head.version))
+    batch = [record(3, "again", 3 * HOUR), record(99, "late", 3 * HOUR), record(50, "new", 50 * HOUR)]
+    assert rows_of(table.added_by(table.append(frame(spark, "change_feed", batch))), "body") == [("late",), ("new",)]
+
+
+def test_a_key_is_found_in_loads_with_different_numbers_of_folders(spark, output, monkeypatch):
+    table = MergeTable(spark, output, COUNTS, sum_per_name, lookup_key=["name"])
+    for buckets in (2, 8):
+        monkeypatch.setattr("rowferry.sinks.tables.MIN_BUCKETS", buckets)
+        head = table.merge(frame(spark, COUNTS, [(str(n), 1) for n in range(100)]))
+    found = table.read_commit(head, keys=frame(spark, "name STRING", [("7",)]))
+    assert (rows_of(found), len(found.inputFiles())) == ([("7", 2)], 2)
+    names = [pq.ParquetFile(file).read()["name"].to_pylist() for file in Path(output).glob("load=*/*/*.parquet")]
+    assert [sorted(column) for column in names] == names
+
+
 def test_compaction_keeps_loads_few_and_every_version_readable(spark, output):
     table = MergeTable(spark, output, COUNTS, sum_per_name, fan_in=2)
     commits = [table.merge(frame(spark, COUNTS, [("a", 1), ("a", 1)])) for _ in range(5)]
     assert [len(commit.loads) for commit in commits] == [1, 1, 2, 1, 2]
     assert [rows_of(table.read_commit(commit)) for commit in commits] == [[("a", n)] for n in (2, 4, 6, 8, 10)]
 
-    needed = {Path(file).parent.name for file in table.read().inputFiles()}
+    needed = {Path(file).parents[1].name for file in table.read().inputFiles()}
     unused = {Path(folder).name for folder in table.unused_folders(keep_versions=1)}
     assert unused == {folder.name for folder in Path(output).glob("load=*")} - needed
 

@@ -1,8 +1,14 @@
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
+import pytest
+
+from rowferry.plans.rules.sink_tables import sink_provision
 from rowferry.sinks.store import DimensionStore
 from rowferry.sources.inputs import Inputs, folder_sources
 from rowferry.specs import sql_spec
+from rowferry.streaming.consumers import route_stream
 from rowferry.streaming.dimension_sync import (
     DimensionSync,
     dim_sync_evolving_schema,
@@ -10,7 +16,9 @@ from rowferry.streaming.dimension_sync import (
     quarantine_replay,
 )
 from rowferry.streaming.recovery import recovery_drill
+from rowferry.streaming.rule_state import late_rule_changes
 from rowferry.streaming.runner import StreamOptions, run_stream
+from rowferry.streaming.takeover import dim_takeover_stream
 from tests.builders import at, envelope, numbered, put, record, removal, rule
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -31,6 +39,66 @@ def test_rule_changes_are_taken_up_while_the_stream_runs(spark, folder, output):
     assert rows_of(store.cells(), "sink_table", "pk") == [("dim_brand", "2"), ("dim_sku", "1")]
 
 
+def test_a_put_creates_its_table_while_the_feed_is_idle(spark, folder, output):
+    folder.add("change_feed", [record(1, envelope("sku", {"id": 1}))])
+    dim_sync_stream(spark, folder.path, output)
+    folder.add("rule_changes", [put(1, 5, rule("brand", "dim_brand", "id"))])
+    dim_sync_stream(spark, folder.path, output)
+    assert list(DimensionStore(spark, output).columns()) == ["dim_brand"]
+
+    def appears(table):
+        deadline = time.monotonic() + 60
+        while not spark.catalog.tableExists(table) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return spark.catalog.tableExists(table)
+
+    until_a_batch_comes = StreamOptions(follow=True, interval_seconds=0.1, max_batches=0)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(dim_sync_stream, spark, folder.path, output, until_a_batch_comes, namespace="idle")
+        has_started = appears("idle.dim_brand")
+        folder.add("rule_changes", [put(2, 6, rule("area", "dim_area", "id"))])
+        has_followed = appears("idle.dim_area")
+        folder.add("change_feed", [record(9, "{}")])
+    running.result()
+    assert has_started and has_followed
+
+
+@pytest.mark.parametrize("job", [dim_sync_stream, route_stream])
+def test_a_rule_change_that_lands_after_its_records_is_reported(spark, folder, output, caplog, job):
+    folder.add("rule_changes", [put(1, 0, rule("sku", "dim_sku", "id"))])
+    folder.add("change_feed", [record(5, envelope("brand", {"id": 1})), record(7, envelope("sku", {"id": 1}))])
+    job(spark, folder.path, output)
+    assert "late_rule_changes" not in caplog.text
+    folder.add("rule_changes", [put(2, 3, rule("brand", "dim_brand", "id")), removal(3, 8, "sku")])
+    folder.add("change_feed", [record(9, envelope("brand", {"id": 2}))])
+    job(spark, folder.path, output)
+    assert "1 rule changes are dated before" in caplog.text
+    assert rows_of(late_rule_changes(spark, output)) == [(2, "put", "brand", at(3), at(7))]
+
+
+def test_sql_reads_the_provisioned_tables_as_the_stream_fills_them(spark, folder, output):
+    folder.add("rule_changes", [put(1, 0, rule("sku", "dim_sku", "id,title,price"))])
+    sink_provision(spark, folder.path, output, namespace="filled")
+    for offset, data, row in ((5, {"title": "new"}, ("new", None)), (1, {"title": "old", "price": 5}, ("new", "5"))):
+        folder.add("change_feed", [record(offset, envelope("sku", {"id": 1} | data))])
+        dim_sync_stream(spark, folder.path, output, namespace="filled")
+        assert rows_of(spark.sql("SELECT title, price FROM filled.dim_sku")) == [row]
+
+
+def test_a_takeover_keeps_the_tables_and_skips_what_the_group_has_consumed(spark, folder, output):
+    folder.add("sink_catalog", [("dim_sku", "id", 1, True), ("dim_sku", "title", 2, False)])
+    folder.add("dim_store", [("dim_sku", pk, col, "stored", at(99)) for pk in "123" for col in ("title", "unlisted")])
+    folder.add("offset_commits", [(1, "dim_loader", 0, 2, at(0))])
+    rules = [put(1, 0, rule("sku", "dim_sku", "id,title,price")), put(2, 99, rule("brand", "dim_brand", "id"))]
+    folder.add("rule_changes", rules)
+    sent = [{"id": 1, "title": "consumed"}, {"id": 2, "title": ""}, {"id": 3, "title": "refused", "price": 1}]
+    folder.add("change_feed", [record(data["id"], envelope("sku", data)) for data in sent])
+    cells = dim_takeover_stream(spark, folder.path, output, namespace="taken")
+    assert rows_of(spark.sql("SELECT id, title FROM taken.dim_sku")) == [("1", "stored"), ("2", None), ("3", "stored")]
+    assert rows_of(cells.where("sink_table != 'dim_sku'")) == [("dim_brand", "", "", "")]
+    assert rows_of(DimensionStore(spark, output).quarantine.read(), "log_offset", "reason") == [(3, "unknown_column")]
+
+
 def test_tables_are_created_and_misfits_quarantined_and_later_recovered(spark, folder, output, capsys):
     changes = [
         put(1, 0, rule("idle", "dim_idle", "name,id")),

@@ -1,14 +1,17 @@
 """The jobs on live systems, against stand-ins that run within this process and open no port."""
 
+import json
 import sqlite3
 from contextlib import closing
 
 import pytest
 
 from rowferry.sources.kafka import KafkaSource
+from rowferry.streaming.consumers import change_table_resume
 from rowferry.streaming.live import dim_sync_live
 from rowferry.streaming.publishing import change_select_stream, changelog_publish_stream, topic_relay_once
-from tests.builders import envelope, frame, numbered, put, record, rule
+from tests.builders import at, envelope, frame, numbered, put, record, rule
+from tests.comparing import rows_of
 from tests.folder_broker import FolderBroker
 
 
@@ -59,6 +62,15 @@ def test_topics_and_a_rule_database_keep_an_external_store_in_step(spark, broker
     }
 
 
+def test_a_takeover_asks_the_broker_for_the_positions_of_the_group(spark, broker, folder):
+    folder.add("offset_commits", [(1, "dim_loader", 1, 5, at(0)), (2, "other", 0, 9, at(0))])
+    broker.fill("changes", [record(offset, "body", shard=shard) for shard in range(3) for offset in (4, 5)])
+    sources = folder.file_by_file() | {"change_feed": KafkaSource(broker.address, "changes", partitions=3)}
+    consumed = change_table_resume(spark, sources)
+    assert rows_of(consumed, "shard", "log_offset") == [(0, 4), (0, 5), (1, 5), (2, 4), (2, 5)]
+    assert json.loads(broker.last_options("stream")["startingoffsets"]) == {"changes": {"0": -2, "1": 5, "2": -2}}
+
+
 def test_relayed_messages_are_sent_without_a_key_but_with_their_origin(spark, broker, folder):
     folder.add("change_feed", [record(7, " 木 ", shard=2)] * 2)
     topic_relay_once(spark, folder.path, broker=broker.address)

@@ -3,22 +3,26 @@
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from rowferry.operators.routing import writes
 from rowferry.operators.rules import snapshot_rules
 from rowferry.sinks.store import DimensionStore
+from rowferry.sources.inputs import Inputs
 from rowferry.streaming.changelogs import (
     ChangelogTable,
     OrderPaymentJoin,
     OrderTotals,
     changelog_materialize_stream,
+    changelog_totals_stream,
 )
 from rowferry.streaming.consumers import GroupReader, change_table_resume, route_stream
 from rowferry.streaming.counters import BodyDeduplication
-from rowferry.streaming.enrichment import OrderLineEnrichment
-from rowferry.streaming.publishing import DimensionPublisher
+from rowferry.streaming.enrichment import OrderLineEnrichment, order_line_enrich_stream
+from rowferry.streaming.publishing import DimensionPublisher, change_select_stream, changelog_publish_stream
 from rowferry.streaming.rule_state import RuleTable, rule_sync_stream
 from tests.builders import at, envelope, frame, keyed, numbered, put, record, rule
-from tests.comparing import rows_of
+from tests.comparing import rows_of, spoil
 
 SKU_RULE = rule("sku", "dim_sku", "id,title,price")
 
@@ -35,6 +39,13 @@ def states_after_each(spark, job, records) -> list[list[tuple]]:
     return states
 
 
+def spoil_files_without(folder: str, column: str, key: str) -> None:
+    files = list(Path(folder).rglob("*.parquet"))
+    others = [file for file in files if key not in pq.ParquetFile(file).read()[column].to_pylist()]
+    assert len(others) > 0.9 * len(files)
+    spoil(others)
+
+
 def test_unreadable_rule_changes_are_quarantined(spark, folder, output):
     # The cut-off body is made up for the test.
     folder.add("rule_changes", [put(1, 0, SKU_RULE), put(2, 0, None), (3, at(0), '{"op"'), (4, at(0), None)] * 2)
@@ -122,3 +133,58 @@ def test_every_batch_of_lines_sees_the_store_as_it_then_stands(spark, output):
         new_price = frame(spark, "change_feed", [record(number, envelope("sku", {"id": 1, "price": number}), shard=1)])
         store.upsert(writes(new_price, sku_rules(spark)))
     assert rows_of(enrichment.lines.read(), "line_id", "sku_price") == [("0", None), ("1", "0"), ("2", "1")]
+
+
+def test_the_offsets_to_start_from_are_tested_in_the_scan(spark, folder, output, capsys):
+    folder.add("change_feed", [record(1, "body")])
+    writer = Inputs(spark, folder.path).stream("change_feed", {0: 5, 3: 7}).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=output)
+    query.awaitTermination()
+    query.explain()
+    assert "PushedFilters: [Or(Not(In(shard, [0,3])),Or(And(EqualTo(shard,0),GreaterThanOr" in capsys.readouterr().out
+
+
+def test_publishing_one_key_reads_only_its_folder(spark, folder, output):
+    folder.add("route_rules", numbered(SKU_RULE))
+    folder.add("change_feed", [record(n, envelope("sku", {"id": n, "title": "t"})) for n in range(200)])
+    changelog_publish_stream(spark, folder.path, output)
+    spoil_files_without(f"{output}/rows", "pk", "7")
+    folder.add("change_feed", [record(200, envelope("sku", {"id": 7, "price": "5"}))])
+    messages = dict(rows_of(changelog_publish_stream(spark, folder.path, output), "msg_key", "msg_value"))
+    assert messages['{"pk":"7"}'] == '{"id":"7","price":"5","title":"t"}'
+
+
+def test_totalling_one_key_reads_only_its_folder(spark, folder, output):
+    folder.add("keyed_changelog", [keyed("order_state", n, str(n), '{"status":"new"}') for n in range(200)])
+    changelog_totals_stream(spark, folder.path, output)
+    spoil_files_without(f"{output}/last_records", "msg_key", "7")
+    folder.add("keyed_changelog", [keyed("order_state", 200, "7", '{"status":"paid"}')])
+    totals = changelog_totals_stream(spark, folder.path, output)
+    assert rows_of(totals, "status", "n_orders") == [("new", 199), ("paid", 1)]
+
+
+def test_enriching_one_line_reads_neither_finished_input_nor_other_keys(spark, folder, output):
+    folder.add("route_rules", numbered(SKU_RULE))
+    folder.add("change_feed", [record(n, envelope("sku", {"id": n, "title": "t"})) for n in range(200)])
+    order_line_enrich_stream(spark, folder.path, output)
+    spoil(Path(folder.path).glob("change_feed.parquet/*.parquet"))
+    spoil_files_without(f"{output}/dimensions", "pk", "7")
+    line, price = envelope("order_line", {"id": 1, "sku_id": 7}, "insert"), envelope("sku", {"id": 7, "price": "5"})
+    folder.add("change_feed", [record(200, line), record(201, price)])
+    assert rows_of(order_line_enrich_stream(spark, folder.path, output), "sku_title", "sku_price") == [("t", "5")]
+
+
+def test_a_selection_keeps_unnamed_columns_and_retires_a_changed_key(spark, folder):
+    changes = [
+        envelope("order_head", {"id": 1, "member_id": 8, "status": "new", "total": "9.50"}, "insert"),
+        envelope("order_head", {"id": 2, "status": "new"}, "insert"),
+        envelope("order_head", {"id": 1, "member_id": None, "status": "paid"}, old={"status": "new"}),
+        envelope("order_head", {"id": 3, "status": "moved"}, old={"id": 2}),
+    ]
+    for offsets in ((0, 3), (2, 1)):
+        folder.add("change_feed", [record(offset, changes[offset]) for offset in offsets])
+    assert rows_of(change_select_stream(spark, folder.file_by_file()), "msg_key", "msg_value") == [
+        ('{"order_id":"1"}', '{"order_id":"1","member_id":null,"status":"paid","amount":"9.50"}'),
+        ('{"order_id":"2"}', None),
+        ('{"order_id":"3"}', '{"order_id":"3","member_id":null,"status":"moved","amount":null}'),
+    ]

@@ -1,7 +1,10 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rowferry.jobs import STREAMING_JOBS
 from rowferry.sources.inputs import Inputs
+from rowferry.streaming.live import dim_sync_live
+from rowferry.streaming.recovery import recovery_drill
 from rowferry.streaming.runner import StreamOptions, run_stream
 from tests.builders import record
 
@@ -18,6 +21,17 @@ def test_a_stream_without_a_checkpoint_is_refused(three_batches):
         run_stream(three_batches, print, StreamOptions())
 
 
+@pytest.mark.parametrize("job", [job for job in STREAMING_JOBS if job is not dim_sync_live])
+def test_no_job_follows_a_feed_without_a_location(spark, folder, job):
+    with pytest.raises(ValueError, match="checkpoint"):
+        job(spark, folder.path, None, StreamOptions(follow=True))
+
+
+def test_the_drill_never_starts_without_a_location(spark, folder):
+    with pytest.raises(ValueError, match="checkpoint"):
+        recovery_drill(spark, folder.path, None)
+
+
 def test_a_stopped_stream_goes_on_without_reading_finished_batches_again(spark, three_batches, output):
     offsets = []
 
