@@ -7,6 +7,7 @@ last return the columns that they were given. An empty table passes through as a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.llm.command import run_command
 from rowferry.llm.decontamination import drop_contaminated
 from rowferry.llm.line_templates import TemplateOptions, drop_boilerplate
 from rowferry.llm.near_duplicates import drop_near_duplicates
@@ -69,3 +70,7 @@ def _apply_stages(docs: DataFrame, count: int, sf_dir: str) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in the corpus folder `sf_dir`."""
     return _apply_stages(read_table(spark, sf_dir, "documents"), len(STAGES), sf_dir)
+
+
+if __name__ == "__main__":
+    run_command([run])
