@@ -1,3 +1,3 @@
 """Rule-driven routing of change data into dimension tables, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
