@@ -42,9 +42,17 @@ def keyed_texts(docs: DataFrame, *further: Column) -> DataFrame:
     return spread(docs).select(*key_columns(), text_of().alias("text"), *further)
 
 
+def shuffled(findings: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus but is much narrower than the other.
+
+    It is then never broadcast, however well its files compress, and the wide side needn't be sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Each document's `KEY`, its whole row as the struct `document`, and the other columns of its row in `findings`."""
     keyed = docs.select(*key_columns(), F.struct("*").alias("document"))
     renamed = findings.withColumnsRenamed({name: f"found_{name}" for name in KEY})
     same_key = [F.col(name).eqNullSafe(F.col(f"found_{name}")) for name in KEY]
-    return keyed.join(renamed, same_key, how).drop(*(f"found_{name}" for name in KEY))
+    return keyed.join(shuffled(renamed), same_key, how).drop(*(f"found_{name}" for name in KEY))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.documents import KEY, computed_once, keyed_texts, text_of, with_findings
+from rowferry.llm.documents import KEY, computed_once, keyed_texts, shuffled, text_of, with_findings
 from rowferry.llm.kernels import ragged
 from rowferry.llm.kernels.words import SpanHasher, Words, mix
 from rowferry.llm.storage import stored, storing_result
@@ -106,7 +106,7 @@ def find_boilerplate(docs: DataFrame, options: TemplateOptions = TemplateOptions
     texts, parse = keyed_texts(docs), partial(_parse, leading_tokens=options.leading_tokens)
     leaves = map_slices(texts, parse, "text_hash BIGINT, leaf BIGINT")
     busy_leaves = stored(_shared_by(leaves, "leaf", options.min_texts))
-    lines = stored(map_slices(texts, parse, _LINES).join(busy_leaves, "leaf", "left_semi"))
+    lines = stored(map_slices(texts, parse, _LINES).join(shuffled(busy_leaves), "leaf", "left_semi"))
 
     matched = stored(lines.join(_templates(lines, options.constant_percent), "shape").select(*KEY, "line", "template"))
     recurring = _shared_by(matched, "template", options.min_texts)
