@@ -6,6 +6,7 @@ The operators take *documents*: any DataFrame with an integer `doc_id` and a str
 - Other columns are never read, so their names clash with nothing. Operators that filter or edit documents pass them on.
 - Every input row is a document of its own, even if its `doc_id` is null or occurs twice.
 - No documents give no rows.
+- The documents may be read several times, so they should be a stored table or as steady as one.
 - A *word* is a run of characters other than ASCII white space, unless an operator says otherwise.
 
 Intermediate results are written below ``spark.checkpoint.dir``, so a lost executor costs only its running tasks. Counts

@@ -25,6 +25,8 @@ from rowferry.workspace import scratch_scope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
+# A text is rejected only if it clearly fits no language. One that mixes known languages mostly lies above this.
+MIN_FIT = 0.1
 _CALIBRATE_ON_EVERY = 5
 # With a single language there is no other model to compare with. A foreign text is then taken to cost so much more.
 _ASSUMED_FOREIGN_BITS = 3.0
@@ -147,7 +149,7 @@ class LanguageIdentifier:
             "rejected": ~letters.has_letter | (fit < min_fit),
         }
 
-    def prediction(self, spark: SparkSession, text: str = "text", min_fit: float = 0.5) -> Column:
+    def prediction(self, spark: SparkSession, text: str = "text", min_fit: float = MIN_FIT) -> Column:
         """A struct of the whole text's `language`, its probability as `score`, the `cross_entropy` and `rejected`.
 
         A text is rejected if the probability that it fits its best language is below `min_fit`. Of languages that
@@ -157,11 +159,11 @@ class LanguageIdentifier:
         shared = spark.sparkContext.broadcast(self)
         return text_function(spark, lambda texts: shared.value._predict(texts, min_fit), _PREDICTION)(text_of(text))
 
-    def identify(self, docs: DataFrame, min_fit: float = 0.5) -> DataFrame:
+    def identify(self, docs: DataFrame, min_fit: float = MIN_FIT) -> DataFrame:
         """Per document: `doc_id` and the fields of `prediction`."""
         prediction = self.prediction(docs.sparkSession, min_fit=min_fit).alias("prediction")
         return spread(docs).select("doc_id", prediction).select("doc_id", "prediction.*")
 
-    def drop_rejected(self, docs: DataFrame, min_fit: float = 0.5) -> DataFrame:
+    def drop_rejected(self, docs: DataFrame, min_fit: float = MIN_FIT) -> DataFrame:
         """The rows of `docs` that are in one of the known languages."""
         return spread(docs).where(~self.prediction(docs.sparkSession, min_fit=min_fit).rejected)
