@@ -40,6 +40,13 @@ _SKETCHED = """
 """
 
 
+def _bundles(hashes: np.ndarray, bins: int, **arrays: np.ndarray) -> Columns:
+    """Cut `arrays` into one row for each bin that the upper halves of the ascending `hashes` select."""
+    targets = (hashes >> 32) * bins >> 32
+    bounds = ragged.run_offsets(targets)
+    return {"bin": targets[bounds[:-1]]} | {name: ragged.to_binaries(array, bounds) for name, array in arrays.items()}
+
+
 def _sketch_texts(parts: Iterator[pa.RecordBatch], similarity: Similarity, bins: int) -> Iterator[Columns]:
     """Three kinds of rows: documents, the entries of their distinct sets, and bundles of signatures for each bin.
 
@@ -64,28 +71,29 @@ def _sketch_texts(parts: Iterator[pa.RecordBatch], similarity: Similarity, bins:
         needed = cells.needed - np.bincount(owners[np.repeat(copies > 1, copies)], minlength=len(rows))
         yield {name: hashes[rows] for name, hashes in identity.items()} | {"entry": entries, "needed": needed}
 
-        # The upper half of a signature selects its bin, and the lower is enough within it: a clash only clears less.
+        # Within a bin, the lower half of a signature is enough: a clash only clears less.
         values, senders = cells.values[order[bounds[:-1]]], np.where(copies > 1, 0, entries[owners[bounds[:-1]]])
-        targets = (values >> 32) * bins >> 32
-        bundles = ragged.run_offsets(targets)
-        yield {
-            "bin": targets[bundles[:-1]],
-            "signatures": ragged.to_binaries(values.astype(np.uint32), bundles),
-            "entries": ragged.to_binaries(senders, bundles),
-        }
+        yield _bundles(values, bins, signatures=values.astype(np.uint32), entries=senders)
 
 
-def _count_shared(bundles: pa.RecordBatch) -> Columns:
-    """How many signatures of this bin each entry has in common with some other."""
+def _credit_shared(bundles: pa.RecordBatch, bins: int) -> Columns:
+    """Each entry, once for every signature of this bin that it has in common with some other, bundled by entry."""
     values = ragged.from_binaries(bundles["signatures"], np.uint32)[0]
     order = np.argsort(values)
-    entries = ragged.from_binaries(bundles["entries"], np.int64)[0][order]
+    entries = ragged.from_binaries(bundles["entries"], np.uint64)[0][order]
     bounds = ragged.run_offsets(values[order])
     is_shared = ragged.reduce_rows(np.minimum, entries, bounds) < ragged.reduce_rows(np.maximum, entries, bounds)
-    run_of = ragged.row_of_each(np.diff(bounds))
-    pairs = pa.table({"entry": entries, "run": run_of}).filter(is_shared[run_of] & (entries != 0))
-    counts = pairs.group_by("entry", use_threads=False).aggregate([("run", "count_distinct")])
-    return {"entry": counts["entry"].to_numpy(), "shared": counts["run_count_distinct"].to_numpy()}
+    runs = ragged.row_of_each(np.diff(bounds))
+    credited = np.flatnonzero(is_shared[runs] & (entries != 0))
+    credited = credited[np.argsort(entries[credited], kind="stable")]
+    # Copies of a set in several slices have all sent its signatures.
+    credited = credited[ragged.run_offsets(runs[credited], ragged.run_offsets(entries[credited]))[:-1]]
+    return _bundles(entries[credited], bins, entries=entries[credited])
+
+
+def _count_credits(bundles: pa.RecordBatch) -> Columns:
+    entries, counts = np.unique(ragged.from_binaries(bundles["entries"], np.uint64)[0], return_counts=True)
+    return {"entry": entries, "shared": counts}
 
 
 @storing_result
@@ -97,8 +105,8 @@ def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = stored(map_partitions(keyed_texts(docs), sketch, _SKETCHED))
 
     bundles = sketched.where("bin IS NOT NULL").select("bin", "signatures", "entries")
-    shared = map_groups(bundles, "bin", _count_shared, "entry BIGINT, shared BIGINT")
-    totals = shared.groupBy("entry").agg(F.sum("shared").alias("shared"))
+    credits = map_groups(bundles, "bin", partial(_credit_shared, bins=bins), "bin INT, entries BINARY")
+    totals = map_groups(credits, "bin", _count_credits, "entry BIGINT, shared BIGINT")
     entries = sketched.where("entry IS NOT NULL").groupBy("entry", *_SET).agg(F.min("needed").alias("needed"))
     passed = entries.join(totals, "entry", "left").where("zeroifnull(shared) >= needed")
     suspects = stored(passed.selectExpr(*_SET, "true AS may_link").distinct())
