@@ -115,7 +115,7 @@ def _screen(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _load_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per `node`: the `size`, the one-bit `sketch` and the `shingles` of its set, from the document that it names."""
+    """Per `node`: the `size`, the one-bit `sketch` and the `shingles` of its set, from its `first` document."""
 
     def load(part: pa.RecordBatch) -> Columns:
         shingles, offsets = shingle_sets(part["text"], similarity.shingle_words)
@@ -126,7 +126,7 @@ def _load_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
             "shingles": ragged.to_binaries(shingles, offsets),
         }
 
-    named = with_findings(docs, nodes.select(*KEY, "node"), "inner")
+    named = with_findings(docs, nodes.select("first.doc_id", "first.text_hash", "node"), "inner")
     texts = named.select("node", text_of("document.text").alias("text")).distinct()
     return map_slices(texts, load, "node BIGINT, size BIGINT, sketch ARRAY<BIGINT>, shingles BINARY")
 
@@ -166,21 +166,22 @@ def _may_be_alike(a: Column, b: Column, percent: int) -> Column:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the distinct `pairs` of nodes (`a`, `b`) whose sets are alike."""
+    """Those of the distinct `pairs` of nodes (`a`, `b`) whose sets are alike, with their `jaccard` index."""
 
     def keep_alike(part: pa.RecordBatch) -> Columns:
         lefts, left_offsets = ragged.from_binaries(part["left"], np.uint64)
         rights, right_offsets = ragged.from_binaries(part["right"], np.uint64)
         both = zip(np.split(lefts, left_offsets[1:-1]), np.split(rights, right_offsets[1:-1]))
         common = np.array([len(np.intersect1d(left, right, assume_unique=True)) for left, right in both])
-        is_alike = 100 * common >= percent * (np.diff(left_offsets) + np.diff(right_offsets) - common)
-        return {"a": part["a"].filter(is_alike), "b": part["b"].filter(is_alike)}
+        unions = np.diff(left_offsets) + np.diff(right_offsets) - common
+        alike = np.flatnonzero(100 * common >= percent * unions)
+        return {"a": part["a"].take(alike), "b": part["b"].take(alike), "jaccard": common[alike] / unions[alike]}
 
     described = sets.select("node", F.struct("size", "sketch", "shingles"))
     joined = pairs.join(described.toDF("a", "left"), "a").join(described.toDF("b", "right"), "b")
     plausible = joined.where(_may_be_alike(F.col("left"), F.col("right"), percent))
     plausible = plausible.selectExpr("a", "b", "left.shingles AS left", "right.shingles AS right")
-    return map_slices(plausible, keep_alike, "a BIGINT, b BIGINT")
+    return map_slices(plausible, keep_alike, "a BIGINT, b BIGINT, jaccard DOUBLE")
 
 
 def _with_root(rows: DataFrame, node: str, roots: DataFrame, name: str) -> DataFrame:
@@ -233,21 +234,27 @@ def _grouped_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) ->
     return grouped.select(*_SET, "root")
 
 
+def _by_id() -> Column:
+    return F.struct(F.isnull("doc_id").alias("lacks_id"), *KEY)
+
+
+def _distinct_sets(screened: DataFrame) -> DataFrame:
+    """Each set that isn't empty: its hash, whether it `may_link`, its `first` document, and a number as `node`."""
+    distinct = screened.where("n_shingles > 0").groupBy(*_SET, "may_link").agg(F.min(_by_id()).alias("first"))
+    return stored(distinct.withColumn("node", F.monotonically_increasing_id()))
+
+
 @storing_result
 def _first_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per document: its key, `n_shingles`, and the key of the `first` document of its group."""
     documents = _screen(docs, similarity)
-    by_id = F.struct(F.isnull("doc_id").alias("lacks_id"), *KEY)
-    distinct = documents.where("n_shingles > 0").groupBy(*_SET, "may_link").agg(F.min(by_id).alias("first"))
-    distinct = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
-
-    nodes = distinct.where("may_link").select(*_SET, "node", "first.*")
-    rooted = distinct.join(_grouped_nodes(docs, nodes, similarity), list(_SET), "left")
+    distinct = _distinct_sets(documents)
+    rooted = distinct.join(_grouped_nodes(docs, distinct.where("may_link"), similarity), list(_SET), "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     firsts = stored(rooted.groupBy("root").agg(F.min("first").alias("first")))
     first_of_set = rooted.drop("first").join(firsts, "root").select(*_SET, "first")
     return documents.join(first_of_set, list(_SET), "left").select(
-        *KEY, "n_shingles", F.coalesce("first", by_id).alias("first")
+        *KEY, "n_shingles", F.coalesce("first", _by_id()).alias("first")
     )
 
 
@@ -261,6 +268,25 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     return _first_documents(docs, similarity).selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id")
 
 
+@storing_result
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links behind the `near_duplicate_groups`: `first_id`, a `second_id` that is later, and their `jaccard` index.
+
+    Of documents with equal sets the first stands for all, and each other is linked just with it. Between different sets
+    every link is given. So unlike the groups, the pairs of a family of near copies grow with the square of its size.
+    """
+    documents, percent = _screen(docs, similarity), similarity.percent
+    distinct = _distinct_sets(documents)
+    copies = documents.join(distinct, list(_SET)).where(_by_id() != F.col("first"))
+
+    nodes = distinct.where("may_link").select("node", "first")
+    sets, no_roots = stored(_load_sets(docs, nodes, similarity)), nodes.select("node", "node").limit(0)
+    links = _verified(_pairs_across_groups(_buckets(sets, percent), no_roots, sets, percent), sets, percent)
+    named = links.join(nodes.toDF("a", "one"), "a").join(nodes.toDF("b", "other"), "b")
+    ends = "least(one, other).doc_id AS first_id", "greatest(one, other).doc_id AS second_id"
+    return named.selectExpr(*ends, "jaccard").union(copies.selectExpr("first.doc_id", "doc_id", "1D"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Of each of the `near_duplicate_groups`, the row with the smallest id. Rows equal in id and text count as one."""
     firsts = _first_documents(docs, similarity).where("doc_id <=> first.doc_id AND text_hash = first.text_hash")

@@ -11,7 +11,7 @@ from rowferry.llm.components import connected_components
 from rowferry.llm.kernels import ragged
 from rowferry.llm.kernels.sketches import Similarity, bit_sketches, signatures
 from rowferry.llm.kernels.words import mix
-from rowferry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from rowferry.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from rowferry.llm.queries import near_duplicates
 from tests.builders import frame
 from tests.comparing import assert_matches_sql, rows_of
@@ -26,6 +26,8 @@ def smallest_reachable(nodes, links):
 
 
 def brute_force(texts, similarity):
+    """The groups, and the links."""
+
     def shingles(words):
         width = min(len(words), similarity.shingle_words)
         return {tuple(words[at : at + width]) for at in range(len(words) - width + 1) if words}
@@ -34,8 +36,11 @@ def brute_force(texts, similarity):
         return bool(a) and 100 * len(a & b) >= similarity.percent * len(a | b)
 
     sets = dict(enumerate(shingles(words_of(lowered(text))) for text in texts))
-    roots = smallest_reachable(sets, ((a, b) for a, b in combinations(sets, 2) if are_alike(sets[a], sets[b])))
-    return [(n, len(sets[n]), roots[n]) for n in sets]
+    links = [(a, b) for a, b in combinations(sets, 2) if are_alike(sets[a], sets[b])]
+    roots, copies = smallest_reachable(sets, links), {b for a, b in links if sets[a] == sets[b]}
+    listed = [(a, b) for a, b in links if a not in copies and (b not in copies or sets[a] == sets[b])]
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in listed]
+    return [(n, len(sets[n]), roots[n]) for n in sets], pairs
 
 
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
@@ -62,8 +67,9 @@ def test_drifting_families_match_brute_force(spark, as_if_large, monkeypatch, si
         words[at : at + draw.randint(0, size)] = random_words((number,), draw.randint(0, size), vocabulary=2000)
         family.append(words)
     texts = [" ".join(words) for words in draw.sample(family, len(family))]
-    groups = near_duplicate_groups(documents(spark, enumerate(texts)), similarity)
-    assert rows_of(groups) == brute_force(texts, similarity)
+    docs, (groups, pairs) = documents(spark, enumerate(texts)), brute_force(texts, similarity)
+    assert rows_of(near_duplicate_groups(docs, similarity)) == groups
+    assert rows_of(similar_pairs(docs, similarity)) == pairs
 
 
 def test_the_threshold_is_inclusive_and_long_texts_count_whole(spark):
