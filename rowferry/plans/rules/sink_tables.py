@@ -31,16 +31,17 @@ def sink_provision(
     """Create the table of every usable rule that lacks one, and return the columns of all tables.
 
     The tables are defined in the store at `output`, and created, empty, in `namespace` of the session's
-    catalog, where `dim_sync_stream` with the same options fills them. None is ever altered or dropped.
+    catalog, where `dim_sync_stream` with the same `output` fills them. None is ever altered or dropped.
     Unusable rules are listed in ``refused_rules``.
     """
     inputs = Inputs(spark, data)
     output = output or new_folder(spark, "sink_provision")
-    target = ParquetNamespace(namespace, f"{output}/tables")
+    store = DimensionStore(spark, output)
+    target = ParquetNamespace(store.namespace(namespace), f"{output}/tables")
     versions = materialize(rule_versions(inputs.read("rule_changes")))
     publish(versions.where("flaw IS NOT NULL").select("seq", *RULE_FIELDS, "flaw"), f"{output}/refused_rules")
 
-    catalog = DimensionStore(spark, output).catalog
+    catalog = store.catalog
     if catalog.log.head() is None:
         catalog.append(existing_definitions(inputs.read("sink_catalog")))
     catalog.append(new_tables(catalog.read(), versions))

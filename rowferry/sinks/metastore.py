@@ -85,6 +85,14 @@ class Namespace:
                 TBLPROPERTIES ({properties})
             """)
 
+    def add_missing_columns(self, catalog: DataFrame) -> None:
+        """Give the existing tables the columns that `catalog` has gained since they were created."""
+        spark = catalog.sparkSession
+        for target, table in self._tables(catalog).items():
+            present = set(map(sql_name, spark.table(target).columns))
+            if missing := [f"{label} STRING" for label in self._labels(table) if label not in present]:
+                spark.sql(f"ALTER TABLE {target} ADD COLUMNS ({', '.join(missing)})")
+
     def upsert(self, cells: DataFrame, catalog: DataFrame) -> None:
         """Merge `cells`, at most one per column and row, into their tables. Other columns keep their values."""
         spark, view = cells.sparkSession, f"changes_{uuid.uuid4().hex}"

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowferry.files import Location
+from rowferry.functions.statements import checked_namespace
 from rowferry.operators.catalog import CATALOG_SCHEMA, collect_columns
 from rowferry.operators.cells import (
     STAMPED_SCHEMA,
@@ -22,6 +24,8 @@ from rowferry.sinks.snapshots import SinkTables
 from rowferry.sinks.tables import AppendTable, MergeTable
 from rowferry.sources.schemas import CELL
 
+_NAMESPACE_FILE = "_namespace"
+
 
 class DimensionStore:
     """Keyed, all-text dimension tables under one folder. One commit covers all of them.
@@ -39,6 +43,15 @@ class DimensionStore:
         self.catalog = AppendTable(spark, f"{path}/catalog", CATALOG_SCHEMA)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
+    def namespace(self, given: str | None = None) -> str | None:
+        """Where the session's catalog shows these tables: the `given` namespace, or else the first that ever was."""
+        folder = Location(self.spark, self.path)
+        if folder.has(_NAMESPACE_FILE):
+            return given or folder.read_text(_NAMESPACE_FILE)
+        if given:
+            folder.publish_text(_NAMESPACE_FILE, checked_namespace(given))
+        return given
+
     def seed(self, stored: DataFrame) -> None:
         """Start from a copy of existing tables, given as cells. A store that already has a version is left alone."""
         self.versions.start_from(stamp_stored(stored))

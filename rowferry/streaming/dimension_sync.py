@@ -91,8 +91,10 @@ class DimensionSync:
         run_stream(records, self.apply, options, on_idle=self._rules.versions)
 
 
-def catalog_tables(store: DimensionStore, namespace: str) -> ParquetNamespace:
-    """The tables of `store` in a `namespace` of the session's catalog. They start with what it holds already."""
+def catalog_tables(store: DimensionStore, namespace: str | None = None) -> ParquetNamespace | None:
+    """The tables of `store` in the session's catalog, if it has or gets a `namespace`. They start with its cells."""
+    if not (namespace := store.namespace(namespace)):
+        return None
     tables = ParquetNamespace(namespace, f"{store.path}/tables")
     if store.versions.log.head() and not tables.has_had_upserts(store.spark):
         tables.create_missing(store.catalog.read())
@@ -111,13 +113,13 @@ def dim_sync_stream(
     """Stream the feed through changing rules into keyed tables that are created on demand.
 
     Per cell the last write to arrive wins. Null or empty text clears it, and columns that a write
-    doesn't name keep their value. With a `namespace`, which every later run must name too, plain SQL
-    finds the tables there. Returns the non-null cells of the `DimensionStore` at `output`.
+    doesn't name keep their value. Once this job or `sink_provision` has been given a `namespace`, plain
+    SQL finds the tables there. Returns the non-null cells of the `DimensionStore` at `output`.
     """
     inputs = Inputs(spark, data)
     output = options.output_folder(spark, output, "dim_sync_stream")
     store = DimensionStore(spark, output)
-    target = catalog_tables(store, namespace) if namespace else None
+    target = catalog_tables(store, namespace)
     sync = DimensionSync(store, partial(inputs.read, "rule_changes"), print_rows=print_rows, target=target)
     sync.run(bodies(inputs.stream("change_feed")), options.under(output))
     return filled(store.cells())
@@ -167,6 +169,10 @@ def replay_misfits(store: DimensionStore, rule_changes: DataFrame) -> DataFrame:
     store.catalog.append(new_columns(store.catalog.read(), versions))
     refused = store.quarantine.read(only="unknown_column")
     winners = store.touched_cells(store.upsert(writes(refused, versions)))
+    if tables := catalog_tables(store):
+        tables.create_missing(store.catalog.read())
+        tables.add_missing_columns(store.catalog.read())
+        tables.upsert(winners, store.catalog.read())
     return winners.join(refused, list(POSITION), "left_semi").select(*CELL, "val", *POSITION)
 
 

@@ -81,9 +81,14 @@ def test_sql_reads_the_provisioned_tables_as_the_stream_fills_them(spark, folder
     sink_provision(spark, folder.path, output, namespace="filled")
     for offset, data, row in ((5, {"title": "new"}, ("new", None)), (1, {"title": "old", "price": 5}, ("new", "5"))):
         folder.add("change_feed", [record(offset, envelope("sku", {"id": 1} | data))])
-        dim_sync_stream(spark, folder.path, output, namespace="filled")
+        dim_sync_stream(spark, folder.path, output)
         assert rows_of(spark.sql("SELECT title, price FROM filled.dim_sku")) == [row]
 
+    folder.add("rule_changes", [put(2, 6, rule("sku", "dim_sku", "id,stock"))])
+    folder.add("change_feed", [record(7, envelope("sku", {"id": 1, "stock": 3}))])
+    quarantine_replay(spark, folder.path, output)
+    assert rows_of(spark.sql("SELECT title, stock FROM filled.dim_sku")) == [("new", "3")]
+
 
 def test_a_takeover_keeps_the_tables_and_skips_what_the_group_has_consumed(spark, folder, output):
     folder.add("sink_catalog", [("dim_sku", "id", 1, True), ("dim_sku", "title", 2, False)])
