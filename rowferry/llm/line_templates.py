@@ -7,7 +7,7 @@ few of them have it at that position. Votes are counts, which any number of task
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,9 @@ from rowferry.llm.tasks import Columns, map_slices
 # A token with one of these is a number, date, address or path, and so a variable from the outset.
 _IS_VARIABLE_MARK = np.isin(np.arange(256), list(b"0123456789@/"))
 _WILDCARD = 1
-_LINES = "doc_id BIGINT, text_hash BIGINT, line INT, leaf BIGINT, shape BIGINT, tokens BINARY"
+_LINES = "doc_id BIGINT, text_hash BIGINT, line INT, leaf BIGINT, shape BIGINT, tokens BINARY, likeness BIGINT"
+# Texts resemble each other if no more than so many of the sixteen hex digits of their likenesses differ.
+_MAX_UNLIKE_DIGITS = 5
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class TemplateOptions:
     # A template is boilerplate if this many different texts have it.
     min_texts: int = 5
     # Whether the text with the smallest id keeps its lines of a template, so that nothing vanishes from the corpus.
+    # Texts that resemble it keep them too. They thus stay whole, and a later step can still tell that they are copies.
     keep_first: bool = False
 
     def __post_init__(self) -> None:
@@ -45,7 +48,23 @@ class TemplateOptions:
             raise ValueError(f"out of range: {self}")
 
 
-def _parse(part: pa.RecordBatch, leading_tokens: int) -> Columns:
+def _likenesses(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each text, sixteen MinHashes of its pairs of neighbouring tokens, as one hex digit each."""
+    previous = np.insert(tokens, 0, 0)
+    previous[offsets] = 0
+    pairs, likenesses = mix(previous[:-1]) + tokens, np.zeros(len(offsets) - 1, np.uint64)
+    for multiplier in mix(np.arange(16)) | 1:
+        likenesses = likenesses << 4 | mix(ragged.reduce_rows(np.minimum, pairs * multiplier, offsets)) & 15
+    return likenesses
+
+
+def _are_unlike(likeness: Column, other: Column) -> Column:
+    differences = (F.shiftright(likeness.bitwiseXOR(other), bit) for bit in range(4))
+    in_any_bit = reduce(lambda some, more: some.bitwiseOR(more), differences)
+    return F.bit_count(in_any_bit.bitwiseAND(0x1111111111111111)) > _MAX_UNLIKE_DIGITS
+
+
+def _parse(part: pa.RecordBatch, leading_tokens: int, with_likeness: bool = False) -> Columns:
     """Each non-blank `line`, its masked `tokens` as 32-bit hashes, a hash of them all as `shape`, and its `leaf`."""
     lines, line_offsets = ragged.from_lists(pc.split_pattern(part["text"], "\n"))
     tokens = Words(lines)
@@ -59,7 +78,10 @@ def _parse(part: pa.RecordBatch, leading_tokens: int) -> Columns:
     filled = np.flatnonzero(tokens.counts)
     rows = ragged.row_of_each(np.diff(line_offsets))[filled]
     starts, counts, hash_of = tokens.offsets[filled], tokens.counts[filled], SpanHasher(masked)
-    return {name: part[name].take(rows) for name in KEY} | {
+    of_text = {name: part[name].take(rows) for name in KEY}
+    if with_likeness:
+        of_text["likeness"] = _likenesses(tokens.hashes, tokens.offsets[line_offsets])[rows]
+    return of_text | {
         "line": filled - line_offsets[rows],
         "leaf": mix(counts) + hash_of(starts, np.minimum(counts, leading_tokens)),
         "shape": hash_of(starts, counts),
@@ -106,13 +128,15 @@ def find_boilerplate(docs: DataFrame, options: TemplateOptions = TemplateOptions
     texts, parse = keyed_texts(docs), partial(_parse, leading_tokens=options.leading_tokens)
     leaves = map_slices(texts, parse, "text_hash BIGINT, leaf BIGINT")
     busy_leaves = stored(_shared_by(leaves, "leaf", options.min_texts))
-    lines = stored(map_slices(texts, parse, _LINES).join(shuffled(busy_leaves), "leaf", "left_semi"))
+    lines = map_slices(texts, partial(parse, with_likeness=options.keep_first), _LINES)
+    lines = stored(lines.join(shuffled(busy_leaves), "leaf", "left_semi"))
 
-    matched = stored(lines.join(_templates(lines, options.constant_percent), "shape").select(*KEY, "line", "template"))
+    matched = stored(lines.join(_templates(lines, options.constant_percent), "shape").drop("shape", "leaf", "tokens"))
     recurring = _shared_by(matched, "template", options.min_texts)
     if options.keep_first:
-        firsts = matched.groupBy("template").agg(F.min(F.struct(F.isnull("doc_id"), *KEY)).text_hash.alias("first"))
-        dropped = matched.join(stored(recurring.join(firsts, "template")), "template").where("text_hash != first")
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "likeness")).likeness.alias("first")
+        firsts = stored(recurring.join(matched.groupBy("template").agg(first), "template"))
+        dropped = matched.join(firsts, "template").where(_are_unlike(F.col("likeness"), F.col("first")))
     else:
         dropped = matched.join(stored(recurring), "template")
     return dropped.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("dropped_lines"))

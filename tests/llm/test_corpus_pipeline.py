@@ -31,7 +31,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
     planted = {
         "language_id": {50: None, 51: "", 52: "12 34", 53: speech("ak ik or er am ts", 0, 100)},
         "line_dedup": {54: FOOTER},
-        "ngram_jaccard_join": {55: clean[21], 56: f"{clean[22]} ro"},
+        "ngram_jaccard_join": {55: clean[21]} | {60 + n: f"{clean[22]} {text_in('bb', -n, 2)}" for n in range(9)},
         "benchmark_decontamination": {57: f"{text_in('aa', 57)} {LEAK.upper()}"},
     }
     texts = clean | {doc_id: text for cases in planted.values() for doc_id, text in cases.items()}

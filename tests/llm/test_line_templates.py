@@ -74,10 +74,11 @@ def test_odd_documents_keep_their_columns_and_those_left_blank_go(spark):
     assert rows_of(drop_boilerplate(documents(spark, []))) == []
 
 
-def test_the_first_text_and_its_copies_may_keep_a_template(spark):
-    texts = [f"{prose(n % 6, 5)}\n{FOOTER}" for n in range(7)]
+def test_the_first_text_and_its_near_copies_may_keep_a_template(spark):
+    family = [f"{prose('a', 60)}\n{prose('b', 60)} {prose(n, 2)}\n{FOOTER}" for n in range(9)]
+    texts = [f"{prose(0, 50)}\n{FOOTER}"] * 2 + family + [f"{prose('a', 60)}\n{prose('c', 500)}"]
     stripped = strip_boilerplate(documents(spark, enumerate(texts)), TemplateOptions(keep_first=True))
-    assert rows_of(stripped.where("size(dropped_lines) = 0"), "doc_id") == [(0,), (6,)]
+    assert [lines for _, lines in rows_of(stripped, "doc_id", "dropped_lines")] == [[]] * 2 + [[2]] * 9 + [[0]]
 
 
 def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
