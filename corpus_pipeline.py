@@ -27,7 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines of recurring templates, update `n_chars`, and drop the documents that this leaves blank.
 
-    The first text with a template keeps it. Otherwise a large family of near copies would lose its content altogether.
+    The first text with a template keeps it, as do its near copies. Otherwise a large family of those would lose its
+    content altogether, and the next stage would keep the scraps.
     """
     cleaned = drop_boilerplate(docs, TemplateOptions(keep_first=True))
     if "n_chars" not in docs.columns:
