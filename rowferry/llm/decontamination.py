@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowferry.llm.documents import KEY, computed_once, keyed_texts, spread, text_of, with_findings
+from rowferry.llm.documents import KEY, computed_once, keyed_texts, shuffled, text_of, with_findings
 from rowferry.llm.storage import stored, storing_result
 from rowferry.sizes import collect_bounded, is_small
 
@@ -20,12 +20,15 @@ WINDOW_WORDS = 10
 # Long enough that few places in a corpus hold a shingle of the benchmark, even of a large one.
 SHINGLE_WORDS = 5
 
-_SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SEPARATORS), "")
 
 
 def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.array_remove(F.split(lowered, _SEPARATORS), "")
+    return _split(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
 def _with_runs(rows: DataFrame, width: int) -> DataFrame:
@@ -102,7 +105,7 @@ def find_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORD
         .agg(F.collect_set(F.struct("start", "length")).alias("spans"))
     )
     return (
-        with_findings(spread(docs), stored(candidates), "inner")
+        with_findings(docs, stored(candidates), "inner")
         .select(*KEY, F.inline(computed_once(_words(text_of("document.text")), _with_windows)))
         .join(_benchmark_side(windows.drop("length")), "window")
         .groupBy(*KEY)
@@ -132,9 +135,9 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_
     Returns per document: `doc_id`, `n_words`, the `hits` as (start, length) in words, `n_hit` words within them, the
     `item_ids` as sorted strings, and whether it is `contaminated`.
     """
-    sizes = keyed_texts(docs).select(F.struct(*KEY).alias("key"), F.size(_words(F.col("text"))).alias("n_words"))
+    sizes = keyed_texts(docs).select(F.struct(*KEY).alias("key"), F.size(_split(F.col("text"))).alias("n_words"))
     found = find_hits(docs, items, window_words).select(F.struct(*KEY).alias("key"), "hits", "item_ids")
-    return sizes.join(found, "key", "left").select(
+    return sizes.join(shuffled(found), "key", "left").select(
         "key.doc_id",
         F.col("n_words").cast("bigint").alias("n_words"),
         F.coalesce("hits", F.array()).alias("hits"),
