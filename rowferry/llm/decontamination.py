@@ -12,6 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowferry.llm.bloom import possibly_among
 from rowferry.llm.documents import KEY, computed_once, keyed_texts, shuffled, text_of, with_findings
 from rowferry.llm.storage import stored, storing_result
 from rowferry.sizes import collect_bounded, is_small
@@ -72,6 +73,16 @@ def _benchmark_side(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def _occurrences(docs: DataFrame, parts: DataFrame) -> DataFrame:
+    """Those `_shingles` of the documents that are among the `parts` of some window, each with its document's key."""
+    widths = [row.width for row in collect_bounded(parts.select("width").distinct(), "widths", SHINGLE_WORDS)]
+    words = keyed_texts(docs).select(*KEY, _words(F.col("text")).alias("words"))
+    shingles, wanted = _shingles(words, widths or [SHINGLE_WORDS]), stored(parts.select("shingle").distinct())
+    if is_small(wanted):
+        return shingles.join(F.broadcast(wanted), "shingle", "left_semi")
+    return possibly_among(shingles, wanted, "shingle").join(shuffled(wanted), "shingle", "left_semi")
+
+
 def _with_windows(words: Column) -> Column:
     """The `spans` of a text, each with the `window` of its `words` that it covers."""
 
@@ -86,11 +97,7 @@ def find_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORD
     """For the documents that contain a window: their key, the sorted `hits` (start, length) and the `item_ids`."""
     windows = stored(_windows(items, window_words))
     parts = stored(_window_shingles(windows))
-    widths = [row.width for row in collect_bounded(parts.select("width").distinct(), "widths", SHINGLE_WORDS)]
-
-    wanted = _benchmark_side(stored(parts.select("shingle").distinct()))
-    words = keyed_texts(docs).select(*KEY, _words(F.col("text")).alias("words"))
-    occurrences = stored(_shingles(words, widths or [SHINGLE_WORDS]).join(wanted, "shingle", "left_semi"))
+    occurrences = stored(_occurrences(docs, parts))
 
     frequencies = occurrences.groupBy("shingle").agg(F.count("*").alias("frequency"))
     by_rarity = F.struct(F.zeroifnull("frequency").alias("frequency"), "shingle", "offset", "length")
