@@ -3,17 +3,18 @@
 A window of an item is a set of shingles, all of which a document must contain. So one shingle is a sufficient prefix,
 and the rarest in the corpus is the best. Each occurrence of it tells where the window would have to start. Those that
 leave the window no room in the document are discarded, and the others are compared with it word for word.
+The occurrences of the benchmark's shingles hold all the words that this takes, so the search shuffles no text.
 
 Here words are runs of ASCII letters and digits and of non-ASCII characters, with A to Z in lower case.
 """
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowferry.llm.bloom import possibly_among
-from rowferry.llm.documents import KEY, computed_once, keyed_texts, shuffled, text_of, with_findings
+from rowferry.llm.documents import KEY, keyed_texts, shuffled, text_of, with_findings
 from rowferry.llm.storage import stored, storing_result
 from rowferry.sizes import collect_bounded, is_small
 
@@ -45,10 +46,15 @@ def _with_runs(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
-    """Replace the array `words` by `n_words` and a row for each `position` and `shingle` of one of the `widths`."""
+    """Replace the array `words` by `n_words` and a row for each `position` and `shingle` of one of the `widths`.
+
+    Its `run` has the words of the widest shingle at that position, joined by spaces.
+    """
     runs = _with_runs(rows.withColumn("n_words", F.size("words")), max(widths))
-    hashes = [F.xxhash64(F.lit(width), *(F.get("run", at) for at in range(width))) for width in widths]
-    return runs.withColumn("shingle", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes))).drop("run")
+    words = [F.get("run", at) for at in range(max(widths))]
+    hashes = [F.xxhash64(F.lit(width), *words[:width]) for width in widths]
+    shingles = runs.withColumn("shingle", hashes[0] if len(hashes) == 1 else F.explode(F.array(*hashes)))
+    return shingles.withColumn("run", F.concat_ws(" ", *words))
 
 
 def _windows(items: DataFrame, window_words: int) -> DataFrame:
@@ -83,13 +89,25 @@ def _occurrences(docs: DataFrame, parts: DataFrame) -> DataFrame:
     return possibly_among(shingles, wanted, "shingle").join(shuffled(wanted), "shingle", "left_semi")
 
 
-def _with_windows(words: Column) -> Column:
-    """The `spans` of a text, each with the `window` of its `words` that it covers."""
-
-    def with_window(span: Column) -> Column:
-        return span.withField("window", F.array_join(F.slice(words, span.start + 1, span["length"]), " "))
+def _read_candidates(candidates: DataFrame, occurrences: DataFrame, window_words: int) -> DataFrame:
+    """Each distinct candidate (key, `start`, `length`), with the words that the document has there as `window`.
 
-    return F.transform("spans", with_window)
+    Where a document contains a window, its shingles occur at consecutive positions, and each after the first adds one
+    word. Where that chain breaks off, `window` has fewer words than `length`.
+    """
+    runs = occurrences.select(*KEY, F.col("position").alias("start"), "run")
+    places = (
+        runs.unionByName(candidates, allowMissingColumns=True)
+        .groupBy(*KEY, "start")
+        .agg(F.split(F.max("run"), " ").alias("words"), F.collect_set("length").alias("lengths"))
+        .where("words IS NOT NULL")
+    )
+    ahead = Window.partitionBy(*KEY).orderBy("start").rowsBetween(1, max(window_words - SHINGLE_WORDS, 1))
+    following = F.collect_list(F.struct("start", F.get("words", SHINGLE_WORDS - 1).alias("word"))).over(ahead)
+    chained = F.filter("following", lambda place, at: place.start == F.col("start") + at + 1)
+    window = F.array_join(F.slice(F.concat("words", chained.word), 1, "length"), " ")
+    spans = places.withColumn("following", following).withColumn("length", F.explode("lengths"))
+    return spans.select(*KEY, "start", "length", window.alias("window"))
 
 
 @storing_result
@@ -108,13 +126,11 @@ def find_hits(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORD
         occurrences.join(_benchmark_side(prefixes), "shingle")
         .withColumn("start", F.col("position") - F.col("offset"))
         .where("start >= 0 AND start + length <= n_words")
-        .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("start", "length")).alias("spans"))
+        .select(*KEY, "start", "length")
     )
     return (
-        with_findings(docs, stored(candidates), "inner")
-        .select(*KEY, F.inline(computed_once(_words(text_of("document.text")), _with_windows)))
-        .join(_benchmark_side(windows.drop("length")), "window")
+        _read_candidates(candidates, occurrences, window_words)
+        .join(_benchmark_side(windows), ["window", "length"])
         .groupBy(*KEY)
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "length"))).alias("hits"),

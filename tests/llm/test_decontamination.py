@@ -53,6 +53,15 @@ def test_case_and_punctuation_are_ignored_but_nine_words_are_no_hit(spark):
     ]
 
 
+def test_all_shingles_of_a_window_are_no_hit_unless_they_follow_one_another(spark):
+    words = ITEM.split()[:10]
+    torn = [(cut, " ".join([*words[: cut + 4], "gap", *words[cut:]])) for cut in range(1, 6)]
+    in_two_texts = [(6, " ".join([*words[:9], "other"])), (6, " ".join(["other", *words[1:]]))]
+    docs = documents(spark, [*torn, *in_two_texts, (7, " ".join(words))])
+    found = contamination(docs, benchmark(spark, [(1, " ".join(words))]))
+    assert rows_of(found.where("contaminated"), *FINDING) == [(7, 10, 10, ["1"], True)]
+
+
 def test_odd_documents_and_items_have_defined_results(spark):
     docs = [(1, None), (2, " .,"), (None, ITEM), (4, "nameless"), (4, "nameless"), (4, "clean")]
     docs.append((5, f"{prose(0, 200_000)} {ITEM}"))
