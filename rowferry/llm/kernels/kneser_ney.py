@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ _SPACE = ord(" ")
 # About as many letters as Unicode has. What no context predicts is shared evenly among them.
 ALPHABET_SIZE = 150_000
 _BLOCK_CHARACTERS = 1 << 20
+# About a sentence. A text is cut evenly into segments of at least this length; a shorter text is one segment.
+_SEGMENT_CHARACTERS = 100
 
 
 @cache
@@ -81,14 +84,48 @@ class CharacterModel:
         return probabilities
 
 
+class Costs(NamedTuple):
+    """The `bits` of each segment under each model, the segments' `lengths`, and each text's `offsets` among them."""
+
+    bits: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
+
+    def cross_entropies(self) -> np.ndarray:
+        """Bits per character, with a row for each text and a column for each model."""
+        return np.add.reduceat(self.bits, self.offsets[:-1]) / ragged.row_sums(self.lengths, self.offsets)[:, None]
+
+    def excess(self, allowance: np.ndarray) -> np.ndarray:
+        """Each text's bits per character beyond an `allowance`, if every segment takes the model that suits it best.
+
+        The allowance is in bits per character, either for each model or for each text and model.
+        """
+        per_text = np.broadcast_to(allowance, (len(self.offsets) - 1, self.bits.shape[1]))
+        beyond = self.bits - np.repeat(per_text, np.diff(self.offsets), axis=0) * self.lengths[:, None]
+        return ragged.row_sums(beyond.min(axis=1), self.offsets) / ragged.row_sums(self.lengths, self.offsets)
+
+
+def _in_identifier(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether each character is in a run of ASCII letters and digits that has a digit, as hashes and keys do."""
+    is_digit, lower = (characters >= ord("0")) & (characters <= ord("9")), characters | 32
+    bounds = ragged.run_offsets(is_digit | (lower >= ord("a")) & (lower <= ord("z")), offsets)
+    return np.repeat(ragged.reduce_rows(np.logical_or, is_digit, bounds), np.diff(bounds))
+
+
 class Letters:
-    """Texts as lower-case letters with one space for each run of anything else, seen as n-grams of length `order`."""
+    """Texts as lower-case letters with one space for each run of anything else, seen as n-grams of length `order`.
+
+    Identifiers belong to no language, so their letters count only in a text that has no others.
+    """
 
     def __init__(self, texts: pa.Array, order: int):
         characters, offsets = code_points(texts)
         folded, is_letter = _folding()
-        self.has_letter = ragged.reduce_rows(np.logical_or, is_letter[characters], offsets)
+        letters, ignored = is_letter[characters], _in_identifier(characters, offsets)
+        self.has_letter = ragged.reduce_rows(np.logical_or, letters, offsets)
+        ignored &= np.repeat(ragged.reduce_rows(np.logical_or, letters & ~ignored, offsets), np.diff(offsets))
         symbols = folded[characters]
+        symbols[ignored] = _SPACE
         follows_letter = np.append(False, symbols != _SPACE)
         follows_letter[offsets] = False
         kept = (symbols != _SPACE) | follows_letter[:-1]
@@ -98,10 +135,13 @@ class Letters:
         bounds = ragged.offsets_of(self.lengths)
         self._grams = sliding_window_view(np.insert(symbols[kept], np.repeat(bounds, order), _SPACE), order)
         starts = bounds[:-1] + np.arange(len(texts)) * order + 1
-        self._spans = np.column_stack([starts, starts + self.lengths]).ravel()
+        segments = np.maximum(self.lengths // _SEGMENT_CHARACTERS, 1)
+        rows, numbers = ragged.row_of_each(segments), ragged.ranges(0, segments)
+        edges = [starts[rows] + self.lengths[rows] * number // segments[rows] for number in (numbers, numbers + 1)]
+        self._spans, self._segment_offsets = np.column_stack(edges).ravel(), ragged.offsets_of(segments)
 
     def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Block by block: distinct n-grams, each position's number among them, and offsets whose odd rows are texts."""
+        """Per block: distinct n-grams, each position's number among them, and offsets whose odd rows are segments."""
         for first in range(0, len(self._grams), _BLOCK_CHARACTERS):
             grams, numbers = _distinct_rows(self._grams[first : first + _BLOCK_CHARACTERS])
             yield grams, numbers, np.concatenate([[0], np.clip(self._spans - first, 0, len(numbers)), [len(numbers)]])
@@ -112,10 +152,10 @@ class Letters:
             counts = np.bincount(numbers[ragged.row_of_each(np.diff(offsets)) % 2 == 1], minlength=len(grams))
             yield grams[counts > 0], counts[counts > 0]
 
-    def cross_entropies(self, models: Sequence[CharacterModel]) -> np.ndarray:
-        """Bits per character, with a row for each text and a column for each model."""
-        bits = np.zeros((len(self.lengths), len(models)))
+    def costs(self, models: Sequence[CharacterModel]) -> Costs:
+        """What the texts cost under each of the `models`. An empty text counts as one character that costs nothing."""
+        bits = np.zeros((self._segment_offsets[-1], len(models)))
         for grams, numbers, offsets in self._blocks():
             for column, model in enumerate(models):
                 bits[:, column] -= ragged.row_sums(np.log2(model.probabilities(grams))[numbers], offsets)[1::2]
-        return bits / np.maximum(self.lengths, 1)[:, None]
+        return Costs(bits, np.maximum(np.diff(self._spans)[::2], 1), self._segment_offsets)

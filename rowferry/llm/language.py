@@ -1,8 +1,9 @@
 """Language identification: a text is in the language whose character model needs the fewest bits per character.
 
-A text in none of the known languages still has a best model. To reject it, the model's cross-entropy is turned into a
-probability by a logistic curve. The curve is fitted on texts that the models haven't seen: under their own language's
-model they show a fit, and under the best other model they show what an unknown language looks like.
+A text in none of the known languages still has a best model. To reject it, its bits beyond the usual are turned into a
+probability by a logistic curve. For this each segment may take its own best model, so a text that mixes known languages
+isn't mistaken for an unknown one. The curve is fitted on texts that the models haven't seen: under all models they show
+a fit, and without their own language's model they show what an unknown language looks like.
 """
 
 from collections.abc import Iterator, Sequence
@@ -69,18 +70,27 @@ def _train(sample: DataFrame, order: int) -> dict[str, CharacterModel]:
     return models
 
 
-def _own_and_foreign_bits(sample: DataFrame, models: dict[str, CharacterModel], order: int) -> pa.Table:
-    """Per text: the number of its `language` and of the best `other`, and the cross-entropy under each."""
-    shared, languages = sample.sparkSession.sparkContext.broadcast(list(models.values())), list(models)
+def _calibrate(sample: DataFrame, models: dict[str, CharacterModel], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's median cross-entropy on its own texts, and the curve that judges an excess over those."""
+    shared, languages = sample.sparkSession.sparkContext.broadcast(list(models.values())), pa.array(list(models))
 
-    def measure(part: pa.RecordBatch) -> Columns:
-        bits, rows = Letters(part["text"], order).cross_entropies(shared.value), np.arange(len(part))
-        language = pc.index_in(part["lang"], pa.array(languages)).to_numpy()
-        own_bits = bits[rows, language]
-        bits[rows, language] += np.inf if len(languages) > 1 else _ASSUMED_FOREIGN_BITS
-        return {"language": language, "bits": own_bits, "other": bits.argmin(axis=1), "other_bits": bits.min(axis=1)}
+    def own_bits(part: pa.RecordBatch) -> Columns:
+        bits = Letters(part["text"], order).costs(shared.value).cross_entropies()
+        language = pc.index_in(part["lang"], languages).to_numpy()
+        return {"language": language, "bits": bits[np.arange(len(part)), language]}
 
-    return map_slices(spread(sample), measure, "language INT, bits DOUBLE, other INT, other_bits DOUBLE").toArrow()
+    measured = map_slices(spread(sample), own_bits, "language INT, bits DOUBLE")
+    medians = measured.groupBy("language").agg(F.median("bits"))
+    usual_bits = np.array([bits for _, bits in sorted(collect_bounded(medians, "languages", MAX_LANGUAGES))])
+    handicaps = np.diag(np.full(len(models), np.inf if len(models) > 1 else _ASSUMED_FOREIGN_BITS))
+
+    def excesses(part: pa.RecordBatch) -> Columns:
+        costs = Letters(part["text"], order).costs(shared.value)
+        without_own = usual_bits - handicaps[pc.index_in(part["lang"], languages).to_numpy()]
+        return {"known": costs.excess(usual_bits), "foreign": costs.excess(without_own)}
+
+    examples = map_slices(spread(sample), excesses, "known DOUBLE, foreign DOUBLE").toArrow()
+    return usual_bits, _platt_curve(*(np.sort(column.to_numpy()) for column in examples.columns))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -125,10 +135,7 @@ class LanguageIdentifier:
                 return cls([], [], order, np.empty(0), np.zeros(2))
             ample = sample.where(F.col("number") == _CALIBRATE_ON_EVERY).select("lang")
             is_scarce = ~F.col("lang").isin([row.lang for row in collect_bounded(ample, "languages", MAX_LANGUAGES)])
-            measured = _own_and_foreign_bits(sample.where(is_kept_back | is_scarce), models, order).sort_by("bits")
-        language, bits, other, other_bits = (column.to_numpy() for column in measured.columns)
-        usual_bits = np.array([np.median(bits[language == number]) for number in range(len(models))])
-        curve = _platt_curve(bits - usual_bits[language], other_bits - usual_bits[other])
+            usual_bits, curve = _calibrate(sample.where(is_kept_back | is_scarce), models, order)
         return cls(list(models), list(models.values()), order, usual_bits, curve)
 
     def _predict(self, texts: pa.Array, min_fit: float) -> Columns:
@@ -136,23 +143,25 @@ class LanguageIdentifier:
             count = len(texts)
             return {"language": [UNDETERMINED] * count, "score": [0.0] * count, "rejected": [True] * count}
         letters = Letters(texts, self.order)
-        bits = letters.cross_entropies(self.models)
+        costs = letters.costs(self.models)
+        bits = costs.cross_entropies()
         best, fewest = bits.argmin(axis=1), bits.min(axis=1)
         fit = _logistic(np.polyval(self.curve, fewest - self.usual_bits[best]))
+        known = _logistic(np.polyval(self.curve, costs.excess(self.usual_bits)))
         among_known = 1 / np.exp2((fewest[:, None] - bits) * letters.lengths[:, None]).sum(axis=1)
         return {
             "language": pc.if_else(letters.has_letter, pa.array(self.languages).take(best), UNDETERMINED),
             "score": fit * among_known * letters.has_letter,
             "cross_entropy": pa.array(fewest, mask=~letters.has_letter),
-            "rejected": ~letters.has_letter | (fit < min_fit),
+            "rejected": ~letters.has_letter | (known < min_fit),
         }
 
     def prediction(self, spark: SparkSession, text: str = "text", min_fit: float = 0.5) -> Column:
         """A struct of the whole text's `language`, its probability as `score`, the `cross_entropy` and `rejected`.
 
-        A text is rejected if the probability that it fits its best language is below `min_fit`. Of languages that
-        tie, the first by name wins. Without a letter, or if no language was learnt, a text is `und` and rejected, with
-        a score of 0 and no cross-entropy.
+        A text is rejected if the probability that it is written in known languages is below `min_fit`. A mixture of
+        those gets a low score but isn't rejected. Of languages that tie, the first by name wins. Without a letter, or
+        if no language was learnt, a text is `und` and rejected, with a score of 0 and no cross-entropy.
         """
         shared = spark.sparkContext.broadcast(self)
         return text_function(spark, lambda texts: shared.value._predict(texts, min_fit), _PREDICTION)(text_of(text))

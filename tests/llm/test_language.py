@@ -50,6 +50,7 @@ def plain_probability(counts, gram):
 
 def test_cross_entropies_follow_the_recursive_definition_across_blocks(monkeypatch):
     monkeypatch.setattr(kneser_ney, "_BLOCK_CHARACTERS", 7)
+    monkeypatch.setattr(kneser_ney, "_SEGMENT_CHARACTERS", 5)
     counted = Counter()
     for grams, counts in Letters(pa.array(["Abra, cad-abra!", "", "12 barbara"]), 3).gram_counts():
         counted.update({"".join(map(chr, gram)): count for gram, count in zip(grams, counts)})
@@ -57,7 +58,7 @@ def test_cross_entropies_follow_the_recursive_definition_across_blocks(monkeypat
 
     texts = ["a bad cabana", "木", "abra"]
     expected = [-np.mean([log2(plain_probability(counted, gram)) for gram in trigrams(text)]) for text in texts]
-    assert Letters(pa.array(texts), 3).cross_entropies([model_of(counted)])[:, 0] == pytest.approx(expected)
+    assert Letters(pa.array(texts), 3).costs([model_of(counted)]).cross_entropies()[:, 0] == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("context", ["ab", "xb", "xy"])
@@ -73,6 +74,32 @@ def test_known_languages_are_recognised_and_an_unknown_one_is_rejected(spark, id
     assert [(rejected, score > 0.5) for _, _, rejected, score in found] == [(False, True)] * 3 + [(True, False)] * 2
 
 
+def test_a_mixture_is_rejected_only_for_its_unknown_languages(spark, identifier):
+    main = speech(SYLLABLES["aa"], "new", 150)
+    texts = [f"{main} {speech(SYLLABLES['bb'], 'new', 100)}", f"{main} {speech(UNKNOWN, 'new', 1500)}"]
+    found = identifier.identify(documents(spark, enumerate(texts)))
+    assert rows_of(found, "doc_id", "rejected") == [(0, False), (1, True)]
+    assert rows_of(found.where("doc_id = 0"), "language") == [("aa",)]
+
+
+def test_identifiers_count_only_where_there_are_no_other_letters(spark, identifier):
+    # The checksum is made up for the test.
+    sentence, checksum = speech(SYLLABLES["aa"], "new", 5), "9fd4e0cbbf71dd3cfe8bcdf2fcdb"
+    found = identifier.identify(documents(spark, enumerate([f"{sentence}.", f"{sentence}={checksum}", checksum])))
+    plain, with_checksum, alone = (row[1:] for row in rows_of(found, "doc_id", "language", "rejected", "cross_entropy"))
+    assert plain == with_checksum and plain[:2] == ("aa", False)
+    assert alone[0] in SYLLABLES and alone[1]
+
+
+@pytest.mark.parametrize(
+    "texts, lengths", [(["木3林", "ab", "1 c"], [3, 2, 1]), ([""], [0]), (["", "7", ""], [0] * 3)]
+)
+def test_an_identifier_ends_with_its_script_and_its_text(texts, lengths):
+    letters = Letters(pa.array(texts), 3)
+    assert letters.lengths.tolist() == lengths
+    assert np.isfinite(letters.costs([model_of(Counter(trigrams("abra")))]).excess(np.ones(1))).all()
+
+
 def test_odd_documents_and_the_whole_of_a_long_one(spark, identifier):
     long = f"{speech(SYLLABLES['aa'], 0, 2000)} {speech(SYLLABLES['bb'], 0, 400_000)}"
     kept = [(None, EXAMPLES[0][1]), (4, long), (4, long)]
