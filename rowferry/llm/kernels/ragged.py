@@ -21,6 +21,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def take_rows(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of the rows with the numbers `rows`, in that order."""
+    starts = offsets.take(rows)
+    lengths = offsets[1:].take(rows) - starts
+    return values.take(ranges(starts, lengths)), offsets_of(lengths)
+
+
 def reduce_rows(operation: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Each row reduced to one value; an empty row to 0."""
     filled = offsets[1:] > offsets[:-1]

@@ -1,6 +1,7 @@
 """Turning documents into token ids, in pieces that fit a training sequence."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -9,35 +10,125 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from rowferry.llm.documents import keyed_texts
 from rowferry.llm.kernels import ragged
+from rowferry.llm.kernels.character_runs import RUN_END, RunSplitter, encodes_by_runs
 from rowferry.llm.kernels.words import Words, hash_strings
 from rowferry.llm.tasks import Columns, map_slices
 
 SEQUENCE_TOKENS = 2048
 
-# A worker remembers the ids of words until they take this much memory.
+# A worker remembers the ids of words and their parts until they take this much memory.
 MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 500
 _SLICE_BYTES = 6 << 20
 _PROBE = "It's  two,\nor 3.5\tWORDS "
+_BYTE_LEVEL_SPACE = "\u0120"
 
+# The ids of some strings, and each string's offsets among them.
+Encoded = tuple[np.ndarray, np.ndarray]
 
-def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some texts, and their offsets."""
-    rows = [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for text in texts]
+
+def _encode(tokenizer: Tokenizer, texts: Iterable[str]) -> Encoded:
+    # Only the batch call can skip tracking the tokens' positions, and a batch of one stays on the task's own core.
+    rows = [np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4") for text in texts]
     return np.concatenate([np.empty(0, "<u4"), *rows]), ragged.offsets_of(np.fromiter(map(len, rows), np.int64))
 
 
+def _encode_joined(tokenizer: Tokenizer, strings: pa.Array, separator: str) -> np.ndarray:
+    """The ids of all `strings`, each followed by `separator`."""
+    bounds = np.append(np.arange(0, len(strings), _WORDS_PER_CALL), len(strings))
+    calls = pc.binary_join(ragged.to_lists(strings, bounds), separator).to_pylist()
+    return _encode(tokenizer, (call + separator for call in calls))[0]
+
+
+class _Memo:
+    """Encodes strings that aren't empty, and passes only those to `encode` that it doesn't remember."""
+
+    def __init__(self, encode: Callable[[pa.Array], Encoded], max_bytes: int):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        # A hash selects a slot, which holds the number of the last string learnt for it. String 0 matches none.
+        self._slots = np.zeros(self._max_bytes // 8 + 1, np.int32)
+        self._strings, self._ids, self._offsets = pa.array([""]), np.empty(0, "<u4"), np.zeros(2, np.int64)
+
+    def _learn(self, strings: pa.Array) -> None:
+        ids, offsets = self._encode(strings)
+        self._strings = pa.concat_arrays([self._strings, strings])
+        self._offsets = np.append(self._offsets, len(self._ids) + offsets[1:])
+        self._ids = np.append(self._ids, ids)
+
+    def __call__(self, strings: pa.Array) -> Encoded:
+        if self._strings.nbytes + self._ids.nbytes + self._offsets.nbytes > self._max_bytes:
+            self._forget()
+        numbered = strings.dictionary_encode()
+        distinct = numbered.dictionary.cast(pa.string())
+        slots = hash_strings(distinct) % len(self._slots)
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(distinct, self._strings.take(entries)).to_numpy(zero_copy_only=False))
+        entries[new] = self._slots[slots[new]] = len(self._strings) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return ragged.take_rows(*ragged.take_rows(self._ids, self._offsets, entries), numbered.indices.to_numpy())
+
+
+class _WordEncoder:
+    """Passes whole words through all steps of the tokenizer."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        # No word has a line feed, so as a token of its own it can part the words of one call.
+        tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._tokenizer, self._separator = tokenizer, tokenizer.token_to_id("\n")
+
+    def __call__(self, words: pa.Array) -> Encoded:
+        ids = _encode_joined(self._tokenizer, words, "\n")
+        ends = np.flatnonzero(ids == self._separator) - np.arange(len(words))
+        return ids[ids != self._separator], np.append(0, ends)
+
+
+class _RunEncoder:
+    """Passes runs to the tokenizer's model. Normalising and cutting them again would cost more than the model does."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = Tokenizer(tokenizer.model)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        at_spaces = pre_tokenizers.CharDelimiterSplit(_BYTE_LEVEL_SPACE)
+        self._tokenizer.pre_tokenizer = pre_tokenizers.Sequence([to_bytes, at_spaces])
+        self._last_ids = np.array([n for token, n in self._tokenizer.get_vocab().items() if token.endswith(RUN_END)])
+
+    def __call__(self, runs: pa.Array) -> Encoded:
+        ids = _encode_joined(self._tokenizer, runs, " ")
+        return ids, np.append(0, np.flatnonzero(np.isin(ids, self._last_ids)) + 1)
+
+
+class _RunwiseEncoder:
+    """Encodes words by their runs, so a word in another case or with other punctuation isn't encoded anew."""
+
+    def __init__(self, tokenizer: Tokenizer, memo_bytes: int):
+        self._split, self._encode_whole = RunSplitter(tokenizer), _WordEncoder(tokenizer)
+        self._encode_runs = _Memo(_RunEncoder(tokenizer), memo_bytes)
+
+    def __call__(self, words: pa.Array) -> Encoded:
+        runs, bounds = self._split(words)
+        uncut = np.flatnonzero(np.diff(bounds) == 0)
+        ids, offsets = self._encode_runs(runs)
+        uncut_ids, uncut_offsets = self._encode_whole(words.take(uncut))
+        ids, offsets = np.append(ids, uncut_ids), np.append(offsets[bounds], len(ids) + uncut_offsets[1:])
+        rows = np.arange(len(words))
+        rows[uncut] = len(words) + np.arange(len(uncut))
+        return ragged.take_rows(ids, offsets, rows)
+
+
 class TextEncoder:
     """Gives the ids of an array of texts, and their offsets."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> Encoded:
         return _encode(self._tokenizer, texts.to_pylist())
 
 
@@ -46,37 +137,16 @@ class WordwiseEncoder(TextEncoder):
 
     def __init__(self, definition: str, memo_bytes: int = MEMO_BYTES):
         super().__init__(definition)
-        # No word has a line feed, so as a token of its own it can part the words of one call.
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._separator, self._memo_bytes = self._tokenizer.token_to_id("\n"), memo_bytes
-        self._forget()
-
-    def _forget(self) -> None:
-        # A word's hash selects a slot, which holds the number of the last word learnt for it. Word 0 matches none.
-        self._slots = np.zeros(self._memo_bytes // 8, np.int32)
-        self._words, self._ids, self._offsets = pa.array([""]), np.empty(0, "<u4"), np.zeros(2, np.int64)
+        if encodes_by_runs(json.loads(definition)):
+            # A forgotten word is soon put together again from its runs, so those get most of the memory.
+            self._encode_words = _Memo(_RunwiseEncoder(self._tokenizer, memo_bytes * 3 // 4), memo_bytes // 4)
+        else:
+            self._encode_words = _Memo(_WordEncoder(self._tokenizer), memo_bytes)
 
-    def _learn(self, words: pa.Array) -> None:
-        calls = (words[at : at + _WORDS_PER_CALL].to_pylist() for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = _encode(self._tokenizer, ("\n".join(call) + "\n" for call in calls))[0]
-        ends = np.flatnonzero(ids == self._separator) - np.arange(len(words))
-        self._words = pa.concat_arrays([self._words, words.cast(pa.string())])
-        self._offsets = np.append(self._offsets, len(self._ids) + ends)
-        self._ids = np.append(self._ids, ids[ids != self._separator])
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > self._memo_bytes:
-            self._forget()
+    def __call__(self, texts: pa.Array) -> Encoded:
         words = Words(texts)
-        vocabulary, numbers = words.encoded()
-        slots = hash_strings(vocabulary) % len(self._slots)
-        entries = self._slots[slots]
-        new = np.flatnonzero(pc.not_equal(vocabulary, self._words.take(entries)).to_numpy(zero_copy_only=False))
-        entries[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
-        self._learn(vocabulary.take(new))
-        starts = self._offsets[entries][numbers]
-        lengths = self._offsets[entries + 1][numbers] - starts
-        return self._ids[ragged.ranges(starts, lengths)], ragged.offsets_of(lengths)[words.offsets]
+        ids, offsets = self._encode_words(words.values)
+        return ids, offsets[words.offsets]
 
 
 @dataclass

@@ -1,4 +1,7 @@
+import json
 import random
+import sys
+import unicodedata
 import zlib
 from itertools import accumulate, groupby
 from math import ceil
@@ -12,6 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
+from rowferry.llm import tokenizing
 from rowferry.llm.kernels import ragged
 from rowferry.llm.packing import BestFitPacker, assemble_sequences, pack
 from rowferry.llm.queries import TOKENIZER, packed_pieces, read_table
@@ -40,6 +44,11 @@ def plain_pieces(tokenizer, docs, size):
             yield doc_id, start // size, start, len(ids[start : start + size]), ids[start : start + size].tobytes()
 
 
+def assert_encoded_as_whole_texts(encoder, tokenizer, texts):
+    encoded = ragged.to_lists(*encoder(pa.array(texts, pa.string()))).to_pylist()
+    assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def plain_best_fit(sizes, capacity, open_bins):
     """What each item's bin held before it."""
     levels = []
@@ -68,6 +77,52 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, forget
     assert encoded == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation(tokenizer, monkeypatch):
+    asked, encode = [], tokenizing._encode
+
+    def recording(tokenizer, texts):
+        texts = list(texts)
+        asked.extend(texts)
+        return encode(tokenizer, texts)
+
+    monkeypatch.setattr(tokenizing, "_encode", recording)
+    encoder = WordwiseEncoder(tokenizer.to_str())
+    assert_encoded_as_whole_texts(encoder, tokenizer, ["fähre Fähre fähre,", "(FÄHRE)!"])
+    assert_encoded_as_whole_texts(encoder, tokenizer, ["«Fähre» auto-fähre/42"])
+    assert " ".join(asked).lower().count("fähre") == 1
+
+
+def test_every_character_is_cut_as_the_tokenizer_cuts_it(tokenizer):
+    points = [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, sys.maxunicode, 997)]
+    words = [f"A{character * 2}.{character}7" for character in map(chr, points)]
+    texts = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
+    assert_encoded_as_whole_texts(WordwiseEncoder(tokenizer.to_str()), tokenizer, texts)
+
+
+def test_decomposed_characters_are_composed_before_encoding(tokenizer):
+    composed = (text for text in map(chr, range(sys.maxunicode)) if not unicodedata.is_normalized("NFD", text))
+    texts = [unicodedata.normalize("NFD", character) for character in composed]
+    assert_encoded_as_whole_texts(WordwiseEncoder(tokenizer.to_str()), tokenizer, texts)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda rules: rules.update(normalizer=None),
+        lambda rules: rules.update(pre_tokenizer={"type": "WhitespaceSplit"}),
+        lambda rules: rules["model"].update(end_of_word_suffix=None),
+        lambda rules: rules["model"].update(ignore_merges=True),
+        lambda rules: rules["added_tokens"][0].update(content="rry,4", normalized=True),
+        lambda rules: rules["added_tokens"][0].update(content="RRY,4"),
+    ],
+)
+def test_tokenizers_with_other_rules_keep_their_ids(tokenizer, change):
+    rules = json.loads(tokenizer.to_str())
+    change(rules)
+    definition, texts = json.dumps(rules), ["The FERRY,42 isn't in", "", "ferry,42"]
+    assert_encoded_as_whole_texts(WordwiseEncoder(definition), Tokenizer.from_str(definition), texts)
+
+
 @pytest.mark.parametrize("name, wordwise", [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_odd_documents_are_cut_only_if_too_long(spark, name, wordwise):
     docs = [(None, "x"), (1, None), (2, ""), *[(3, "a" + " a" * 6)] * 2, (4, "a" + " a" * 7), (5, prose(0, 20_000))]
